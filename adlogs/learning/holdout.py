@@ -1,0 +1,14 @@
+"""Honest test data for a model that was trained on the prior export."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from adlogs.operators.joins import as_lookup
+from adlogs.sources import inputs
+from adlogs.sources.cleaned import cleaned_export
+
+
+def new_ads(spark: SparkSession, source: str) -> DataFrame:
+    """The latest export's cleaned rows of ads that the prior export does not mention at all."""
+    known = inputs.read(spark, source, inputs.PRIOR_EXPORT).select("ad_id").distinct()
+    latest = cleaned_export(spark, source, drop_empty=False).where("ad_id IS NOT NULL")
+    return latest.join(as_lookup(known), "ad_id", "left_anti")

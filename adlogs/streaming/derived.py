@@ -1,0 +1,26 @@
+"""Per-day tables that follow another table."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from adlogs.sources.tables import Table
+
+
+def stale_days(source: Table, target: Table) -> list[str] | None:
+    """The days of ``source`` that changed since ``target`` last caught up; None if it is current.
+
+    This follows from the tables and not from the micro-batch, so it also covers a batch that
+    stopped between writing the one and the other.
+    """
+    reflected = target.position()
+    if reflected == source.version():
+        return None
+    return source.partitions_changed_since(reflected or 0)
+
+
+def refresh_days(source: Table, target: Table, build: Callable[[DataFrame], DataFrame]) -> None:
+    """Recompute, with ``build``, the days of ``target`` that have changed in ``source``."""
+    days = stale_days(source, target)
+    if days is not None:
+        target.replace_partitions(build(source.read(days)), days, source.version())

@@ -1,0 +1,57 @@
+"""Per-day campaign metrics and per-ad totals that follow the feed, restatements included."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from adlogs.functions.dates import utc_date
+from adlogs.operators.ad_days import CAMPAIGN_FIGURES, campaign_day_metrics, usable_records
+from adlogs.plans.ad_days import ad_day_table, merge_records
+from adlogs.plans.totals import AD_TOTALS
+from adlogs.sources.warehouse import Warehouse
+from adlogs.streaming.derived import refresh_days
+from adlogs.streaming.runner import append_once, read_feed, start
+
+CAMPAIGN_DAY_METRICS = "campaign_day_metrics"
+LATE_RECORDS = "late_records"
+DAYS_UNTIL_CLOSED = 7
+
+
+def update_day_metrics(feed: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
+    """Set aside the records for days that had closed, and recompute the days of the others.
+
+    Lateness is read off the record and not off the clock, so a replay gives the same tables.
+    """
+    records = usable_records(feed)
+    too_late = F.datediff(utc_date("delivered_at"), "report_date") > DAYS_UNTIL_CLOSED
+    append_once(warehouse.table(LATE_RECORDS), records.where(too_late), batch_id)
+    ad_days = ad_day_table(warehouse, f"{CAMPAIGN_DAY_METRICS}_state")
+    merge_records(records.where(~too_late), ad_days, CAMPAIGN_FIGURES)
+    metrics = warehouse.table(CAMPAIGN_DAY_METRICS, partition_by="report_date")
+    refresh_days(ad_days, metrics, campaign_day_metrics)
+
+
+def update_ad_totals(feed: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
+    """Merge a micro-batch and upsert the ads that it changed. Both are safe to repeat."""
+    ad_days = ad_day_table(warehouse, f"{AD_TOTALS.name}_state")
+    merge_records(usable_records(feed), ad_days, CAMPAIGN_FIGURES)
+    AD_TOTALS.update(warehouse, ad_days)
+
+
+def stream_campaign_day_metrics(
+    spark: SparkSession, source: str, root: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep per-day campaign metrics current, closing each day after a week, and return them."""
+    warehouse = Warehouse.at(spark, root)
+    feed = read_feed(spark, source)
+    start(CAMPAIGN_DAY_METRICS, feed, update_day_metrics, warehouse, every).awaitTermination()
+    return warehouse.read(CAMPAIGN_DAY_METRICS)
+
+
+def stream_ad_totals(
+    spark: SparkSession, source: str, root: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep each ad's totals and rates current from the feed, and return them once caught up."""
+    warehouse = Warehouse.at(spark, root)
+    feed = read_feed(spark, source)
+    start(AD_TOTALS.name, feed, update_ad_totals, warehouse, every).awaitTermination()
+    return AD_TOTALS.read(warehouse)
