@@ -1,0 +1,34 @@
+"""Finding the queries: the public functions that take ``spark`` and a ``source`` folder."""
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from adlogs import learning, plans, quality, reports, streaming
+
+
+def find_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by name, in the order of the packages."""
+    modules = [
+        importlib.import_module(found.name)
+        for package in (plans, streaming, quality, reports, learning)
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_query(function)
+    }
+
+
+def _is_query(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return (
+        not function.__name__.startswith("_")
+        and list(signature.parameters)[:2] == ["spark", "source"]
+        and signature.return_annotation is DataFrame
+    )

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlogs.learning.factors import FactorFit, click_trials
-from adlogs.learning.holdout import new_ads
 from adlogs.operators.frames import local_frame
 from adlogs.operators.joins import as_lookup, join_nulls_equal
 from adlogs.schema import AUDIENCE
 from adlogs.sources import inputs
-from adlogs.sources.cleaned import cleaned_export
+from adlogs.sources.cleaned import cleaned_export, new_ads
 from adlogs.sources.warehouse import Warehouse
 
 CLICK_RATE_MODEL = "click_rate_model"

@@ -68,6 +68,11 @@ def load_csv(export: CsvExport, warehouse: Warehouse, all_or_nothing: bool = Fal
     return CsvLoad(read, cleaned, written, refused, files)
 
 
+def load_csv_files(path: str, warehouse: Warehouse, all_or_nothing: bool = False) -> CsvLoad:
+    """``load_csv`` for a CSV file, a folder tree of them or a glob."""
+    return load_csv(CsvExport.from_files(warehouse.spark, path), warehouse, all_or_nothing)
+
+
 def typed_rows(export: CsvExport) -> DataFrame:
     """The non-blank lines of the accepted files in their declared types, not yet cleaned."""
     accepted = judge_files(export).where("status = 'loaded'")

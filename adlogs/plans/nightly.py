@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 
 from adlogs.operators.models import campaign_metrics, with_report_labels
 from adlogs.plans import gates, models
-from adlogs.plans.csv_load import load_csv
+from adlogs.plans.csv_load import load_csv_files
 from adlogs.plans.runs import RunReport, Step, run_steps
 from adlogs.plans.staging import load_logs
-from adlogs.sources.csv_export import CsvExport
 from adlogs.sources.warehouse import (
     CAMPAIGN_DAILY_METRICS,
     CAMPAIGN_METRICS,
@@ -20,19 +19,21 @@ from adlogs.sources.warehouse import (
     Warehouse,
 )
 
+_STAGING_MODELS = (DAILY_AD_LOGS, CAMPAIGN_DAILY_METRICS)
+
+STEPS_AFTER_LOAD = (
+    Step("check_staging", gates.check_staging),
+    Step("build_staging_models", models.publish_staging_models, _STAGING_MODELS),
+    Step("test_staging_models", gates.check_daily_logs),
+    Step("build_data_model", models.publish_data_model, (DATA_MODEL,)),
+    Step("build_campaign_metrics", models.publish_campaign_metrics, (CAMPAIGN_METRICS,)),
+    Step("test_campaign_metrics", gates.check_campaign_metrics),
+)
+
 
 def nightly_steps(load: Callable[[Warehouse], object]) -> tuple[Step, ...]:
     """The seven steps of a refresh in which ``load`` replaces the staging table."""
-    staging_models = (DAILY_AD_LOGS, CAMPAIGN_DAILY_METRICS)
-    return (
-        Step("load_staging", load, (STAGING,)),
-        Step("check_staging", gates.check_staging),
-        Step("build_staging_models", models.publish_staging_models, staging_models),
-        Step("test_staging_models", gates.check_daily_logs),
-        Step("build_data_model", models.publish_data_model, (DATA_MODEL,)),
-        Step("build_campaign_metrics", models.publish_campaign_metrics, (CAMPAIGN_METRICS,)),
-        Step("test_campaign_metrics", gates.check_campaign_metrics),
-    )
+    return (Step("load_staging", load, (STAGING,)), *STEPS_AFTER_LOAD)
 
 
 def refresh_from_csv(
@@ -42,10 +43,7 @@ def refresh_from_csv(
 
     Refused files are reported and left out; they stop the run only with ``all_or_nothing``.
     """
-
-    def load(target: Warehouse) -> None:
-        load_csv(CsvExport.from_files(target.spark, path), target, all_or_nothing)
-
+    load = partial(load_csv_files, path, all_or_nothing=all_or_nothing)
     return run_steps(warehouse, nightly_steps(load), run_id)
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from adlogs.errors import DataError
+from adlogs.errors import DataError, StaleRunError
 from adlogs.operators.rules import Verdict
 from adlogs.sources.storage import Folder
 from adlogs.sources.warehouse import Warehouse
@@ -14,10 +14,6 @@ from adlogs.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-class StaleRunError(Exception):
-    """A run cannot be resumed because another one has since replaced a table that it wrote."""
-
-
 @dataclass(frozen=True)
 class Step:
     """One step and the tables that it replaces. A gate is a step that returns a ``Verdict``."""

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlogs.operators.csv_parsing import MALFORMED, account_for_files, parse_headers, parse_lines
+from adlogs.operators.joins import as_lookup
 from adlogs.sources.csv_export import CsvExport
+from adlogs.sources.warehouse import Warehouse
+
+FILE_REPORT = "csv_file_report"
+MALFORMED_LINES = "csv_malformed_lines"
 
 
 def malformed_lines(export: CsvExport) -> DataFrame:
@@ -31,6 +36,13 @@ def file_report(export: CsvExport) -> DataFrame:
     )
 
 
+def publish_audit(export: CsvExport, warehouse: Warehouse) -> None:
+    """Publish both reports with the names of the files, ready to be sent back."""
+    names = as_lookup(export.files.select("file_id", "file_name"))
+    warehouse.table(FILE_REPORT).replace(file_report(export).join(names, "file_id"))
+    warehouse.table(MALFORMED_LINES).replace(malformed_lines(export).join(names, "file_id"))
+
+
 def csv_malformed_lines(spark: SparkSession, source: str) -> DataFrame:
     """The malformed lines of the landed CSV export."""
     return malformed_lines(CsvExport.from_tables(spark, source))

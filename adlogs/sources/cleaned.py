@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlogs.operators.ad_days import usable_records
 from adlogs.operators.cleaning import clean_logs
+from adlogs.operators.joins import as_lookup
 from adlogs.sources import inputs
 
 
@@ -17,3 +18,13 @@ def cleaned_export(
 def cleaned_feed(spark: SparkSession, source: str) -> DataFrame:
     """The feed's usable records, with their restatements and redeliveries."""
     return usable_records(inputs.read(spark, source, inputs.FEED))
+
+
+def new_ads(spark: SparkSession, source: str) -> DataFrame:
+    """The latest export's cleaned rows of ads that the prior export does not mention at all.
+
+    These are honest test data for a model that was trained on the prior export.
+    """
+    known = inputs.read(spark, source, inputs.PRIOR_EXPORT).select("ad_id").distinct()
+    latest = cleaned_export(spark, source, drop_empty=False).where("ad_id IS NOT NULL")
+    return latest.join(as_lookup(known), "ad_id", "left_anti")
