@@ -8,20 +8,22 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from adlogs.catalog import find_queries
 from adlogs.errors import DataError, StaleRunError, TableNotFoundError
 from adlogs.operators.ad_days import usable_records
+from adlogs.plans.ad_days import merge_records
 from adlogs.plans.backfill import rebuild_days
 from adlogs.plans.csv_load import load_csv_files
+from adlogs.plans.feed_metrics import apply_delivery
 from adlogs.plans.nightly import STEPS_AFTER_LOAD, nightly_steps
 from adlogs.plans.quarantine import load_with_quarantine
 from adlogs.plans.runs import Step, run_steps
 from adlogs.plans.staging import load_logs
-from adlogs.plans.totals import apply_delivery
 from adlogs.quality.csv_audit import publish_audit
+from adlogs.queries import find_queries
 from adlogs.session import build_session
+from adlogs.sources.catalog import expose_tables
 from adlogs.sources.csv_export import CsvExport
-from adlogs.sources.warehouse import Warehouse
+from adlogs.sources.warehouse import NIGHTLY_TABLES, Warehouse
 
 log = logging.getLogger("adlogs")
 
@@ -47,6 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _refresh(options: Namespace, warehouse: Warehouse) -> None:
     """Run the whole nightly refresh."""
     _run(nightly_steps(_loader(options, warehouse)), warehouse, options.run_id)
+    if options.database:
+        expose_tables(warehouse, NIGHTLY_TABLES, options.database)
 
 
 def _load(options: Namespace, warehouse: Warehouse) -> None:
@@ -65,7 +69,9 @@ def _audit_csv(options: Namespace, warehouse: Warehouse) -> None:
 
 def _merge(options: Namespace, warehouse: Warehouse) -> None:
     """Merge one delivery of the feed and update the feed's campaign metrics."""
-    apply_delivery(usable_records(warehouse.spark.read.parquet(options.delivery)), warehouse)
+    records = usable_records(warehouse.spark.read.parquet(options.delivery))
+    merge_records(records, warehouse)
+    apply_delivery(records, warehouse)
 
 
 def _backfill(options: Namespace, warehouse: Warehouse) -> None:
@@ -91,7 +97,13 @@ def _query(options: Namespace, warehouse: Warehouse) -> None:
 def _describe(options: Namespace, warehouse: Warehouse) -> None:
     """Print a table's columns with their types and descriptions."""
     for field in warehouse.read(options.name).schema:
-        print(f"{field.name:28}{field.dataType.simpleString():16}{field.metadata.get('comment', '')}")
+        description = field.metadata.get("comment", "")
+        print(f"{field.name:28}{field.dataType.simpleString():16}{description}")
+
+
+def _compact(options: Namespace, warehouse: Warehouse) -> None:
+    """Merge the many small folders of a table that a stopped stream has appended to."""
+    warehouse.table(options.name).compact()
 
 
 def _superseded(options: Namespace, warehouse: Warehouse) -> None:
@@ -135,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command("refresh", _refresh)
     refresh.add_argument("--run-id", help="names the run; give the same id again to resume it")
+    refresh.add_argument("--database", help="after a good run, expose the tables as views in it")
     for loading in (refresh, command("load-staging", _load)):
         export = loading.add_mutually_exclusive_group(required=True)
         export.add_argument("--csv", help="a CSV file, a folder of them or a glob")
@@ -156,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--save-as", metavar="TABLE", help="publish the result under this name")
     query.add_argument("--every", help="keep a stream running at this interval, as in '5 minutes'")
     command("describe", _describe).add_argument("name")
+    command("compact", _compact).add_argument("name")
     superseded = command("superseded", _superseded)
     superseded.add_argument("name")
     superseded.add_argument("--keep", type=int, default=2, help="how many versions are still used")

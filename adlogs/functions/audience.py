@@ -4,14 +4,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from adlogs.functions.numbers import UNSIGNED_DIGITS
-from adlogs.functions.text import strip
 from adlogs.schema import UNKNOWN_TEXT
 
 # The dash separates the bounds of an age group, so a bound never holds a minus sign.
 _PADDING = r"\p{IsWhite_Space}*+"
-_BOUND = rf"{_PADDING}\+?{UNSIGNED_DIGITS}(?:[eE]\+?[0-9]++)?{_PADDING}"
+_BOUND = rf"{_PADDING}(\+?{UNSIGNED_DIGITS}(?:[eE]\+?[0-9]++)?){_PADDING}"
 _RANGE = rf"{_BOUND}-{_BOUND}(?:-|\z)"
 _READABLE = rf"\A(?:{_RANGE}|{_BOUND}\z|{_PADDING}(?i:{UNKNOWN_TEXT}){_PADDING}\z)"
+# The form that nearly every age has, and that is read at a quarter of the cost of the others.
+_USUAL_RANGE = r"\A[0-9]{1,3}-[0-9]{1,3}\z"
 
 
 def gender_label(gender: Column) -> Column:
@@ -26,6 +27,10 @@ def is_readable_age(age: Column) -> Column:
 
 def age_midpoint(age: Column) -> Column:
     """The mean of the first two parts of a range such as ``30-34``; null for any other age."""
-    bounds = F.split(age, "-", 3)
-    low, high = (strip(F.get(bounds, part)).try_cast("double") for part in (0, 1))
-    return F.when(age.rlike(rf"\A{_RANGE}"), (low + high) / 2)
+    low, high = (F.substring_index(age, "-", side).try_cast("int") for side in (1, -1))
+    first, second = (
+        F.regexp_extract(age, rf"\A{_RANGE}", bound).try_cast("double") for bound in (1, 2)
+    )
+    return F.when(age.rlike(_USUAL_RANGE), (low + high) / 2).when(
+        age.rlike(rf"\A{_RANGE}"), (first + second) / 2
+    )

@@ -31,9 +31,10 @@ MISSING_TOKENS = (
 )
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
-_UNCLOSED = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+# A quote that never closes takes the rest of the line into its field.
+_COMMA_AND_FIELD = rf',((?:"{_INSIDE_QUOTES})?+[^,]*+)'
+_CLOSED_FIELD = rf'\A"({_INSIDE_QUOTES})"([^,]*+)'
 
 
 def is_blank(line: Column) -> Column:
@@ -41,24 +42,36 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(" \t")) == ""
 
 
-def has_unclosed_quote(line: Column) -> Column:
-    """True if a field opens with a quote that never closes."""
-    return line.contains('"') & line.rlike(_UNCLOSED)
+def split_fields(line: Column) -> Column:
+    """The unquoted fields of a line. A quote is only special at the start of a field.
 
+    A field whose quote never closes is null. Only the last field can be.
+    """
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
+    return F.when(line.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(line, ","))
 
-def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line. A quote is only special at the start of a field."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf"\G,({_FIELD})"), 1)
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
+
+def has_unclosed_quote(fields: Column) -> Column:
+    """True if one of a line's ``split_fields`` opens with a quote that never closes."""
+    return F.element_at(fields, -1).isNull()
+
+
+def is_missing(field: Column) -> Column:
+    """True for a field that is exactly one of the missing tokens."""
+    return field.isin(*MISSING_TOKENS)
 
 
 def null_if_missing(field: Column) -> Column:
     """Null for a missing token, and the untouched text otherwise."""
-    return F.when(~field.isin(*MISSING_TOKENS), field)
+    return F.when(~is_missing(field), field)
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.regexp_extract(field, rf'\A"({_INSIDE_QUOTES})"', 1)
-    after = F.substr(field, F.length(inside) + 3)
-    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    without_quotes = F.replace(field, F.lit('"'))
+    inside, after = (F.regexp_extract(field, _CLOSED_FIELD, group) for group in (1, 2))
+    unescaped = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(F.octet_length(field) - F.octet_length(without_quotes) == 2, without_quotes)
+        .when(field.rlike(_CLOSED_FIELD), unescaped)
+    )

@@ -1,6 +1,6 @@
 """Reading numbers from text, missing numbers, and money."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,6 +59,14 @@ def parse_whole(text: Column) -> Column:
     )
 
 
+def parse_wholes(texts: Sequence[Column]) -> Column:
+    """``parse_whole`` of each text, as an array. If all are bare digits, one match checks them."""
+    are_digits = F.concat_ws("", *texts).rlike(r"\A[0-9]*+\z")
+    return F.when(are_digits, F.array(*[text.try_cast("bigint") for text in texts])).otherwise(
+        F.transform(F.array(*texts), parse_whole)
+    )
+
+
 def whole_cents(amount: str) -> Column:
     """An amount in cents, rounded half up as it is written: 1.005 is 101 cents."""
     return F.expr(f"CAST(CAST({amount} AS DECIMAL(19, 2)) * 100 AS BIGINT)")

@@ -12,9 +12,11 @@ WHITE_SPACE = (
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def strip(text: Column | str) -> Column:
+def strip(text: Column) -> Column:
     """Remove leading and trailing Unicode white space; ``trim`` alone only removes spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Most values start and end with visible ASCII, and checking that is cheaper than trimming.
+    is_bare = text.between("!", "~") & F.right(text, F.lit(1)).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def normalised_name(name: str) -> str:
@@ -24,7 +26,7 @@ def normalised_name(name: str) -> str:
 
 def normalised_header_field(name: Column) -> Column:
     """``normalised_name`` for names that are data, as the fields of a CSV header are."""
-    bare = strip(F.ltrim(name, F.lit(BYTE_ORDER_MARK)))
+    bare = F.btrim(F.ltrim(name, F.lit(BYTE_ORDER_MARK)), F.lit(WHITE_SPACE))
     return F.replace(F.lower(bare), F.lit(" "), F.lit("_"))
 
 

@@ -9,17 +9,17 @@ from adlogs.sources.cleaned import cleaned_export
 
 
 def click_effects(cleaned: DataFrame, max_sweeps: int = 500) -> DataFrame:
-    """Per audience, three factors whose product is its expected click rate, and its expected clicks.
+    """Per audience, three factors whose product is its click rate, and its expected clicks.
 
     Raw rates confuse the three, since ads pair some interests with some ages. The factors
     reproduce the clicks of every age, gender and interest to within 0.1% or half a click. The age
     factor carries the overall level; the other two are relative and lie around 1.
     """
-    fit = FactorFit(click_trials(cleaned), AUDIENCE)
-    fit.converge(share=0.0009, clicks=0.45, max_sweeps=max_sweeps)
+    fit = FactorFit(click_trials(cleaned), AUDIENCE, events="clicks", exposure="impressions")
+    fit.converge(share=0.0009, events=0.45, max_sweeps=max_sweeps)
     return fit.cells.withColumns(
         {
-            "expected_clicks": fit.expected_clicks(),
+            "expected_clicks": fit.expected_events(),
             "age_factor": F.col("age_factor") * fit.base_rate,
         }
     )

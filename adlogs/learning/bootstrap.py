@@ -1,7 +1,8 @@
 """Confidence intervals for cost per click by the Poisson bootstrap.
 
 Instead of drawing n of a campaign's n rows, a resample takes each row a Poisson(1) number of times.
-Rows then need not meet: every task resamples its own, and only partial sums are shuffled.
+Rows then need not meet: every task resamples its own, and only partial sums are shuffled. Rows with
+equal figures are drawn together, k of them a Poisson(k) number of times.
 """
 
 import math
@@ -9,15 +10,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlogs.operators.frames import sums
-from adlogs.operators.grouping import by_campaign
+from adlogs.operators.joins import as_lookup
 from adlogs.sources.cleaned import cleaned_export
-from adlogs.sources.scratch import materialize
 
-_PARTIAL_SUMS = "campaign_id bigint, resample int, clicks double, spent double"
+# A campaign is resampled in parts of about this many rows, so a large one spreads over many tasks.
+ROWS_PER_PART = 2000
+
+_PARTIAL_SUMS = "campaign_id bigint, clicks array<double>, spent array<double>"
 
 
 def cost_intervals(
@@ -27,77 +31,96 @@ def cost_intervals(
 
     A row's draws follow from a hash of its values, so a rerun or a retried task repeats them.
     """
-    row = ["campaign_id", "ad_id", "clicks", "spent"]
-    clicked = cleaned.where("xyz_campaign_id IS NOT NULL AND clicks > 0")
-    # Ranges keep a small campaign within one task and spread a large one over many.
-    rows = materialize(
-        by_campaign(clicked, *row[1:])
-        .agg(F.count("*").alias("copies"))
-        .withColumn("seed", F.xxhash64(F.lit(seed), *row))
-        .drop("ad_id")
-        .repartitionByRange("campaign_id", "seed")
-        .sortWithinPartitions("campaign_id", "seed")
-    )
-    ends = (
-        rows.mapInArrow(_resampler(resamples), _PARTIAL_SUMS)
-        .groupBy("campaign_id", "resample")
-        .agg(F.expr("try_divide(sum(spent), sum(clicks)) AS cost"))
-        .groupBy("campaign_id")
-        .agg(F.percentile("cost", [0.025, 0.975]).alias("ends"))
+    rows = cleaned.where("xyz_campaign_id IS NOT NULL AND clicks > 0").selectExpr(
+        "xyz_campaign_id AS campaign_id", "clicks", "spent"
     )
     observed = rows.groupBy("campaign_id").agg(
-        *sums(row_count="copies"),
-        F.expr("sum(copies * spent) / sum(copies * clicks) AS cost_per_click"),
+        F.expr("count(*) AS row_count"),
+        F.expr("sum(spent) / sum(clicks) AS cost_per_click"),
         F.expr("min(spent / clicks) AS cheapest"),
         F.expr("max(spent / clicks) AS dearest"),
     )
-    return (
-        observed.where(F.col("row_count") >= min_rows)
-        .join(ends, "campaign_id")
-        .selectExpr(
-            "campaign_id",
-            "row_count",
-            "cost_per_click",
-            "least(greatest(ends[0], cheapest), dearest) AS low",
-            "least(greatest(ends[1], cheapest), dearest) AS high",
-        )
+    campaigns = as_lookup(observed.where(F.col("row_count") >= min_rows))
+    partial_sums = (
+        rows.join(campaigns, "campaign_id")
+        .groupBy(*rows.columns, "row_count")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("seed", F.xxhash64(F.lit(seed), *rows.columns))
+        .repartition("campaign_id", F.expr(f"pmod(seed, row_count DIV {ROWS_PER_PART} + 1)"))
+        .sortWithinPartitions("campaign_id", "seed")
+        .mapInArrow(_resampler(resamples), _PARTIAL_SUMS)
+    )
+    costs = "array_compact(zip_with(spent, clicks, (paid, clicked) -> try_divide(paid, clicked)))"
+    ends = (
+        partial_sums.groupBy("campaign_id")
+        .agg(_array_sum("clicks"), _array_sum("spent"))
+        .withColumn("costs", F.sort_array(F.expr(costs)))
+        .select("campaign_id", _quantile(0.025).alias("low"), _quantile(0.975).alias("high"))
+    )
+    return ends.join(campaigns, "campaign_id").selectExpr(
+        "campaign_id",
+        "row_count",
+        "cost_per_click",
+        *[f"least(greatest({end}, cheapest), dearest) AS {end}" for end in ("low", "high")],
     )
 
 
 def bootstrap_cost_intervals(spark: SparkSession, source: str) -> DataFrame:
-    """An interval around the cost per click of every sizeable campaign in the latest export."""
+    """A 95% interval around the cost per click of every sizeable campaign in the latest export.
+
+    It tells whether two campaigns really pay different prices, or only happen to on their ads.
+    """
     return cost_intervals(cleaned_export(spark, source, drop_empty=False))
 
 
+def _array_sum(column: str) -> Column:
+    return vector_to_array(Summarizer.sum(array_to_vector(column))).alias(column)
+
+
+def _quantile(share: float) -> Column:
+    """The point of the sorted ``costs`` at a share of their range, between its two neighbours."""
+    at = (F.size("costs") - 1) * share
+    below, above = (F.get("costs", index.cast("int")) for index in (F.floor(at), F.ceil(at)))
+    return below + (above - below) * (at - F.floor(at))
+
+
 def _resampler(resamples: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task function. It is self-contained, so executors need numpy but not this package."""
-    poisson_cdf = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
+    tabled_copies, rows_at_once = 16, 256
+
+    def poisson_quantiles(mean: int) -> np.ndarray:
+        """The Poisson draw that each value of 16 random bits stands for."""
+        chances = [math.exp(-mean) * mean**times / math.factorial(times) for times in range(64)]
+        return np.searchsorted(np.cumsum(chances), (np.arange(2**16) + 0.5) / 2**16)
 
-    def draw(seeds: np.ndarray, copies: np.ndarray) -> np.ndarray:
-        # SplitMix64 gives each row its own stream, and each 16 bits of that give one draw.
+    def draw(seeds: np.ndarray, copies: np.ndarray, quantiles: np.ndarray) -> np.ndarray:
+        """How often each resample takes each row. SplitMix64 gives every row its own stream."""
         steps = np.arange(1, math.ceil(resamples / 4) + 1, dtype=np.uint64)
         bits = seeds[:, None] + steps * np.uint64(0x9E3779B97F4A7C15)
         bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
         bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
         bits ^= bits >> np.uint64(31)
-        quantiles = np.searchsorted(poisson_cdf, (np.arange(2**16) + 0.5) / 2**16).astype(float)
-        times = quantiles[bits.view(np.uint16)[:, :resamples]]
-        for at in np.flatnonzero(copies > 1):
+        table_start = (np.minimum(copies, tabled_copies)[:, None] - 1) * 2**16
+        times = quantiles.take(table_start + bits.view(np.uint16)[:, :resamples]).astype(float)
+        for at in np.flatnonzero(copies > tabled_copies):
             times[at] = np.random.default_rng(seeds[at]).poisson(copies[at], resamples)
         return times
 
     def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        means = range(1, tabled_copies + 1)
+        quantiles = np.concatenate([poisson_quantiles(mean) for mean in means]).astype(np.uint8)
         for batch in filter(len, batches):
             rows = {name: batch[name].to_numpy() for name in batch.schema.names}
-            times = draw(rows["seed"].view(np.uint64), rows["copies"])
-            campaigns, starts = np.unique(rows["campaign_id"], return_index=True)
-            yield pa.record_batch(
-                {
-                    "campaign_id": np.repeat(campaigns, resamples),
-                    "resample": np.tile(np.arange(resamples, dtype=np.int32), len(campaigns)),
-                    "clicks": np.add.reduceat(times * rows["clicks"][:, None], starts).ravel(),
-                    "spent": np.add.reduceat(times * rows["spent"][:, None], starts).ravel(),
-                }
-            )
+            campaigns, campaign_of_row = np.unique(rows["campaign_id"], return_inverse=True)
+            totals = {name: np.zeros((len(campaigns), resamples)) for name in ("clicks", "spent")}
+            # The draws of a few rows at a time stay in the processor's cache.
+            for start in range(0, len(batch), rows_at_once):
+                chunk = slice(start, start + rows_at_once)
+                times = draw(rows["seed"][chunk].view(np.uint64), rows["copies"][chunk], quantiles)
+                present, firsts = np.unique(campaign_of_row[chunk], return_index=True)
+                for name, total in totals.items():
+                    total[present] += np.add.reduceat(times * rows[name][chunk, None], firsts)
+            arrays = {name: pa.array(list(total)) for name, total in totals.items()}
+            yield pa.record_batch({"campaign_id": campaigns, **arrays})
 
     return resample

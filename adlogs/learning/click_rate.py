@@ -1,15 +1,9 @@
-"""Predicting a new ad's click rate from its campaign and audience.
-
-The model is a table of factors, one row per feature and value, so it grows with the number of
-campaigns without ever having to fit on one machine.
-"""
+"""Predicting a new ad's click rate from its campaign and audience."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlogs.learning.factors import FactorFit, click_trials
-from adlogs.operators.frames import local_frame
-from adlogs.operators.joins import as_lookup, join_nulls_equal
+from adlogs.learning.factors import FactorFit, click_trials, with_rate
 from adlogs.schema import AUDIENCE
 from adlogs.sources import inputs
 from adlogs.sources.cleaned import cleaned_export, new_ads
@@ -18,45 +12,30 @@ from adlogs.sources.warehouse import Warehouse
 CLICK_RATE_MODEL = "click_rate_model"
 FEATURES = (*AUDIENCE, "xyz_campaign_id")
 
-_BASE_RATE = "base_rate"
-
 
 def fit_click_rates(cleaned: DataFrame, prior_clicks: float = 50.0, sweeps: int = 2) -> DataFrame:
-    """The overall click rate and a ``factor`` for each ``value`` of each ``feature``.
+    """The overall click rate and a factor for each age, gender, interest and campaign.
 
     A value needs about ``prior_clicks`` clicks before its own rate counts as much as the overall.
     """
-    fit = FactorFit(click_trials(cleaned), FEATURES)
+    fit = FactorFit(click_trials(cleaned), FEATURES, events="clicks", exposure="impressions")
     for _ in range(sweeps):
         fit.sweep(prior_clicks)
-    entries = ", ".join(f"'{name}', string({name}), {name}_factor" for name in FEATURES)
-    factors = (
-        fit.cells.selectExpr(f"stack({len(FEATURES)}, {entries}) AS (feature, value, factor)")
-        .groupBy("feature", "value")
-        .agg(F.max("factor").alias("factor"))
-    )
-    base = [(_BASE_RATE, None, fit.base_rate)]
-    ddl = "feature string, value string, factor double"
-    return factors.union(local_frame(cleaned.sparkSession, base, ddl))
+    return fit.model()
 
 
 def with_predicted_rate(cleaned: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``predicted_rate``. A value that the model has not seen leaves the rate as it is."""
-    base_rate = model.where(F.col("feature") == _BASE_RATE).select("factor").scalar()
-    scored = cleaned.withColumn("predicted_rate", base_rate)
-    for name in FEATURES:
-        factors = model.where(F.col("feature") == name).selectExpr("value _value", "factor _factor")
-        keyed = scored.withColumn("_value", F.col(name).cast("string"))
-        scored = (
-            join_nulls_equal(keyed, as_lookup(factors), ["_value"], "left")
-            .withColumn("predicted_rate", F.expr("predicted_rate * coalesce(_factor, 1)"))
-            .drop("_value", "_factor")
-        )
+    """Add ``predicted_rate``, from 0 to 1. An unseen value leaves the overall rate as it is."""
+    scored = with_rate(cleaned, model, FEATURES, "predicted_rate")
     return scored.withColumn("predicted_rate", F.expr("least(predicted_rate, 1)"))
 
 
 def predict_click_rate(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
-    """Fit and save the model on the prior export, then score the latest export's new ads with it."""
+    """Predict the click rate of the latest export's new ads from what the prior export teaches.
+
+    The model is published as a table and read back for scoring. The ads' real impressions and
+    clicks are returned beside the prediction, to judge it by.
+    """
     model = Warehouse.at(spark, root).table(CLICK_RATE_MODEL)
     training = cleaned_export(spark, source, inputs.PRIOR_EXPORT, drop_empty=False)
     model.replace(fit_click_rates(training))

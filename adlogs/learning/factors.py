@@ -1,7 +1,8 @@
-"""Multiplicative click-rate factors, fitted by iterative proportional fitting.
+"""Rates as a product of one factor per feature, fitted by iterative proportional fitting.
 
-A cell's expected clicks are its impressions times one factor per feature. A sweep rescales each
-feature's factors in turn, so that every value of it gets the clicks that it really had.
+A rate is events per exposure, such as clicks per impression. A sweep rescales each feature's
+factors in turn, so that every value of the feature is expected to have the events it really had.
+The logs are read once; the sweeps work on one cell per combination of values.
 """
 
 import logging
@@ -11,15 +12,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlogs.functions.logic import any_of
-from adlogs.operators.frames import sums
+from adlogs.operators.frames import local_frame, sums
 from adlogs.operators.joins import as_lookup, join_nulls_equal
-from adlogs.sources.scratch import materialize, materialize_and_measure
+from adlogs.sources.scratch import checkpoint, checkpoint_and_measure
 
 log = logging.getLogger(__name__)
 
+MODEL_SCHEMA = "feature string, value string, factor double"
 # Up to this many cells, totals per value come from a window. Beyond it one value's cells may be
 # too many for a task, and the totals are aggregated and joined on.
-MAX_WINDOWED_CELLS = 250_000
+MAX_WINDOWED_CELLS = 100_000
+
+_BASE_RATE = "base_rate"
 
 
 def click_trials(cleaned: DataFrame) -> DataFrame:
@@ -30,47 +34,62 @@ def click_trials(cleaned: DataFrame) -> DataFrame:
 class FactorFit:
     """A fit in progress. ``cells`` has one row per combination, with ``<feature>_factor`` columns.
 
-    Clicks are expected at ``base_rate`` times the factors, which all start at 1.
+    Events are expected at ``base_rate`` times the factors, which all start at 1.
     """
 
-    def __init__(self, trials: DataFrame, features: Sequence[str]):
-        self.features = features
-        cells = trials.groupBy(*features).agg(*sums("impressions", "clicks"))
-        cells, count = materialize_and_measure(cells, F.count("*"))
-        self._windowed = count <= MAX_WINDOWED_CELLS
-        overall = cells.selectExpr("try_divide(sum(clicks), sum(impressions))")
-        self.base_rate: float = overall.first()[0] or 0.0
+    def __init__(self, rows: DataFrame, features: Sequence[str], events: str, exposure: str):
+        self.features, self.events, self.exposure = features, events, exposure
+        cells, overall = checkpoint_and_measure(
+            rows.groupBy(*features).agg(*sums(exposure, events)),
+            F.expr(f"array(count(*), try_divide(sum({events}), sum({exposure})))"),
+        )
+        self._windowed = overall[0] <= MAX_WINDOWED_CELLS
+        self.base_rate: float = overall[1] or 0.0
         self.cells = cells.withColumns({f"{name}_factor": F.lit(1.0) for name in features})
 
-    def expected_clicks(self) -> Column:
-        """A cell's clicks according to its factors."""
+    def expected_events(self) -> Column:
+        """A cell's events according to its factors."""
         factors = " * ".join(f"{name}_factor" for name in self.features)
-        return F.expr(f"impressions * {self.base_rate!r}D * {factors}")
+        return F.expr(f"{self.exposure} * {self.base_rate!r}D * {factors}")
 
-    def sweep(self, prior_clicks: float = 0.0) -> None:
-        """Rescale every feature once. ``prior_clicks`` holds thinly observed factors near 1."""
-        self.cells = materialize(self._rescaled(prior_clicks))
+    def sweep(self, prior_events: float = 0.0) -> None:
+        """Rescale every feature once. ``prior_events`` holds thinly observed factors near 1."""
+        self.cells = checkpoint(self._rescaled(prior_events))
 
-    def converge(self, share: float, clicks: float, max_sweeps: int) -> None:
-        """Sweep until every value's expected clicks are within a share or a number of its own."""
+    def converge(self, share: float, events: float, max_sweeps: int) -> None:
+        """Sweep until every value's expected events are within a share or a number of its own."""
+        is_off = F.expr(f"abs(expected - observed) > greatest({share} * observed, {events})")
+        # The feature that is rescaled last fits exactly.
+        unsettled = self.features[:-1]
         for _ in range(max_sweeps):
             cells = self._rescaled(0.0)
-            # The feature that was rescaled last fits exactly.
-            unsettled = self.features[:-1]
             for name in unsettled:
-                is_off = F.expr(f"abs(expected - observed) > greatest({share} * observed, {clicks})")
                 cells = self._with_totals(cells, name).withColumn(f"{name}_is_off", is_off)
             misfit = F.count_if(any_of(F.col(f"{name}_is_off") for name in unsettled))
-            cells, misfits = materialize_and_measure(cells, misfit)
+            cells, misfits = checkpoint_and_measure(cells, misfit)
             self.cells = cells.select(self.cells.columns)
             if not misfits:
                 return
         log.warning("the factors had not settled after %d sweeps", max_sweeps)
 
-    def _rescaled(self, prior_clicks: float) -> DataFrame:
+    def model(self) -> DataFrame:
+        """The fit as a table: the base rate, and a ``factor`` for each ``value`` of a ``feature``.
+
+        It grows with the number of values without ever having to fit on one machine.
+        """
+        entries = ", ".join(f"'{name}', string({name}), {name}_factor" for name in self.features)
+        factors = (
+            self.cells.selectExpr(f"stack({len(self.features)}, {entries}) (feature, value, factor)")
+            .groupBy("feature", "value")
+            .agg(F.max("factor").alias("factor"))
+        )
+        base = [(_BASE_RATE, None, self.base_rate)]
+        return factors.union(local_frame(factors.sparkSession, base, MODEL_SCHEMA))
+
+    def _rescaled(self, prior_events: float) -> DataFrame:
         cells = self.cells
         for name in self.features:
-            factor, prior = f"{name}_factor", f"{prior_clicks!r}D"
+            factor, prior = f"{name}_factor", f"{prior_events!r}D"
             refitted = f"try_divide({factor} * (observed + {prior}), expected + {factor} * {prior})"
             cells = self._with_totals(cells, name).withColumn(
                 factor, F.expr(f"coalesce({refitted}, {factor})")
@@ -78,9 +97,25 @@ class FactorFit:
         return cells.select(self.cells.columns)
 
     def _with_totals(self, cells: DataFrame, feature: str) -> DataFrame:
-        totals = {"observed": F.sum("clicks"), "expected": F.sum(self.expected_clicks())}
+        totals = {"observed": F.sum(self.events), "expected": F.sum(self.expected_events())}
         if self._windowed:
             value = Window.partitionBy(feature)
             return cells.withColumns({name: total.over(value) for name, total in totals.items()})
         per_value = cells.groupBy(feature).agg(*[sum_.alias(name) for name, sum_ in totals.items()])
         return join_nulls_equal(cells.drop(*totals), as_lookup(per_value), [feature])
+
+
+def with_rate(rows: DataFrame, model: DataFrame, features: Sequence[str], rate: str) -> DataFrame:
+    """Add the model's rate as the column ``rate``. A value that it has not seen has factor 1."""
+    model = as_lookup(model)
+    base_rate = model.where(F.col("feature") == _BASE_RATE).first().factor
+    rows = rows.withColumn(rate, F.lit(base_rate))
+    for name in features:
+        factors = model.where(F.col("feature") == name).selectExpr("value _value", "factor _factor")
+        keyed = rows.withColumn("_value", F.col(name).cast("string"))
+        rows = (
+            join_nulls_equal(keyed, factors, ["_value"], "left")
+            .withColumn(rate, F.expr(f"{rate} * coalesce(_factor, 1)"))
+            .drop("_value", "_factor")
+        )
+    return rows

@@ -1,52 +1,86 @@
-"""The chance that an ad sells, from its audience and traffic: a logistic regression."""
+"""The chance that an ad sells, from its traffic and from how readily its audience buys.
 
-import uuid
+The audience is first reduced to one number, its purchases per click. A logistic regression then
+weighs the logarithms of that rate and of the traffic. It is fitted on a grid of rounded features
+with row counts as weights, so its many passes do not grow with the logs.
+"""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlogs.operators.frames import local_frame, union_all
+from adlogs.learning.factors import MODEL_SCHEMA, FactorFit, with_rate
+from adlogs.operators.frames import local_frame
 from adlogs.schema import AUDIENCE
 from adlogs.sources import inputs
 from adlogs.sources.cleaned import cleaned_export, new_ads
 from adlogs.sources.warehouse import Warehouse
 
-PURCHASE_MODELS = "purchase_models"
+PURCHASE_MODEL = "purchase_model"
 
-_TRAFFIC = ("impressions", "clicks", "spent")
 _PURCHASED = "approved_conversion > 0"
-# Hashing keeps the model's size fixed and gives unseen and null values a place.
-_AUDIENCE_SLOTS = 4096
+_FEATURES = {
+    "log_impressions": "log1p(impressions)",
+    "log_clicks": "log1p(clicks)",
+    "log_spent": "log1p(spent)",
+    "log_audience_rate": "log1p(1000 * audience_rate)",
+}
+_GRID_STEP = 0.2
+_COEFFICIENT = "coefficient"
 
 
-def fit_purchases(cleaned: DataFrame, penalty: float = 1e-4) -> LogisticRegressionModel:
-    """Fit whether a row had a purchase. Its conversions are the label and never a feature."""
-    # One blank row of each kind keeps the fit defined for logs that are empty or all alike.
-    blanks = local_frame(cleaned.sparkSession, [(0.0,), (1.0,)], "label double")
-    labelled = cleaned.selectExpr(*AUDIENCE, *_TRAFFIC, f"double({_PURCHASED}) AS label")
-    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=30, tol=1e-3)
-    return regression.fit(_with_features(union_all([labelled, blanks], fill=True)))
+def fit_purchases(cleaned: DataFrame, prior_purchases: float = 30.0) -> DataFrame:
+    """The model as one table: the audience factors, and the regression's coefficients.
 
+    A row's conversions are its label and never a feature.
+    """
+    fit = FactorFit(cleaned, AUDIENCE, events="approved_conversion", exposure="clicks")
+    fit.sweep(prior_purchases)
+    factors = fit.model()
+    grid = _grid(with_rate(cleaned, factors, AUDIENCE, "audience_rate"))
+    regression = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4).fit(grid)
+    weights = dict(zip(_FEATURES, regression.coefficients, strict=True))
+    weights["intercept"] = regression.intercept
+    rows = [(_COEFFICIENT, name, float(weight)) for name, weight in weights.items()]
+    return factors.union(local_frame(cleaned.sparkSession, rows, MODEL_SCHEMA))
 
-def with_probability(cleaned: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+
+def with_probability(cleaned: DataFrame, model: DataFrame) -> DataFrame:
     """Add each row's ``probability`` of leading to a purchase."""
-    scored = model.transform(_with_features(cleaned))
-    return scored.select(*cleaned.columns, vector_to_array("probability")[1].alias("probability"))
+    coefficients = model.where(F.col("feature") == _COEFFICIENT).select("value", "factor")
+    weights = dict(coefficients.collect())
+    log_odds = sum(weights[name] * F.expr(value) for name, value in _FEATURES.items())
+    return (
+        with_rate(cleaned, model, AUDIENCE, "audience_rate")
+        .withColumn("probability", 1 / (1 + F.exp(-weights["intercept"] - log_odds)))
+        .drop("audience_rate")
+    )
 
 
 def predict_purchase(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
-    """Fit and save a model on the prior export, then score the latest export's new ads with it."""
-    location = Warehouse.at(spark, root).location(f"{PURCHASE_MODELS}/{uuid.uuid4().hex}")
-    fit_purchases(cleaned_export(spark, source, inputs.PRIOR_EXPORT)).save(location)
-    scored = with_probability(new_ads(spark, source), LogisticRegressionModel.load(location))
+    """Estimate for the latest export's new ads the chance of a purchase, before any is known.
+
+    The model is fitted on the prior export, published as a table and read back for scoring.
+    Whether each ad really ``purchased`` is returned beside the estimate, to judge it by.
+    """
+    model = Warehouse.at(spark, root).table(PURCHASE_MODEL)
+    model.replace(fit_purchases(cleaned_export(spark, source, inputs.PRIOR_EXPORT)))
+    scored = with_probability(new_ads(spark, source), model.read())
     return scored.selectExpr("ad_id", f"{_PURCHASED} AS purchased", "probability")
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    traffic = {f"log_{name}": F.expr(f"log1p(coalesce({name}, 0))") for name in _TRAFFIC}
-    hasher = FeatureHasher(numFeatures=_AUDIENCE_SLOTS, inputCols=[*AUDIENCE], outputCol="audience")
-    assembler = VectorAssembler(inputCols=[*traffic, "audience"], outputCol="features")
-    return assembler.transform(hasher.transform(rows.withColumns(traffic)))
+def _grid(rows: DataFrame) -> DataFrame:
+    """The number of rows with each label at each point of the grid."""
+    rounded = [
+        F.expr(f"rint({value} / {_GRID_STEP}) * {_GRID_STEP} AS {name}")
+        for name, value in _FEATURES.items()
+    ]
+    counts = rows.groupBy(F.expr(f"double({_PURCHASED}) AS label"), *rounded).count()
+    # One blank row of each label keeps the fit defined for logs that are empty or all alike.
+    blanks = local_frame(rows.sparkSession, [(0.0, 1), (1.0, 1)], "label double, count bigint")
+    return (
+        counts.unionByName(blanks, allowMissingColumns=True)
+        .fillna(0)
+        .select("label", "count", array_to_vector(F.array(*_FEATURES)).alias("features"))
+    )

@@ -10,6 +10,7 @@ from adlogs.operators.models import campaign_totals
 from adlogs.schema import MEASURES
 
 AD_DAY = ("ad_id", "report_date")
+CAMPAIGN_DAY = ("report_date", "xyz_campaign_id")
 # Of two records for one ad-day, the one that is greater in these columns stands.
 PRECEDENCE = ("delivered_at", "record_id")
 # What per-campaign and per-ad totals need of a record.
@@ -35,4 +36,4 @@ def standing_records(records: DataFrame, values: Sequence[str] | None = None) ->
 
 def campaign_day_metrics(standing: DataFrame) -> DataFrame:
     """Ads, measure totals and click-through rate per report date and campaign."""
-    return campaign_totals(standing, ["report_date", "xyz_campaign_id"], F.count("*"))
+    return campaign_totals(standing, CAMPAIGN_DAY, F.count("*"))

@@ -78,9 +78,9 @@ def clean_values(
         for field in _measures_of(logs)
     }
     if "age" in logs.columns:
-        cleaned["age"] = F.coalesce(strip("age"), F.lit(unknown_text))
+        cleaned["age"] = F.coalesce(strip(F.col("age")), F.lit(unknown_text))
     if "gender" in logs.columns:
-        cleaned["gender"] = F.coalesce(F.lower(strip("gender")), F.lit(unknown_text))
+        cleaned["gender"] = F.coalesce(F.lower(strip(F.col("gender"))), F.lit(unknown_text))
     if "interest" in logs.columns:
         cleaned["interest"] = interest_text(logs.schema["interest"])
     if supplied:

@@ -11,13 +11,19 @@ Every line gets one ``outcome``, the first of these that applies:
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlogs.functions.csv_fields import has_unclosed_quote, is_blank, null_if_missing, split_fields
-from adlogs.functions.numbers import parse_decimal, parse_whole
-from adlogs.functions.text import BYTE_ORDER_MARK, normalised_header_field, quoted
+from adlogs.functions.csv_fields import (
+    has_unclosed_quote,
+    is_blank,
+    is_missing,
+    null_if_missing,
+    split_fields,
+)
+from adlogs.functions.numbers import parse_decimal, parse_wholes
+from adlogs.functions.text import BYTE_ORDER_MARK, normalised_header_field
 from adlogs.operators.cleaning import clean_values, has_negative_measure
 from adlogs.operators.joins import as_lookup
 from adlogs.schema import EXPORT_COLUMNS, LOG_COLUMNS, LOG_SCHEMA, MEASURES
@@ -28,22 +34,17 @@ READABLE = ("empty", "negative", "staged")
 
 _WHOLE_COLUMNS = tuple(field.name for field in LOG_SCHEMA if field.dataType == T.LongType())
 # A normalised name never holds a space, so no column of an export can clash with this one.
-_SLOTS = "header slots"
+_ABSENT = "absent columns"
 
 
 def parse_headers(files: DataFrame) -> DataFrame:
-    """Each file's normalised ``columns``, and the ``slots`` where the known ones stand.
-
-    A slot counts from 0 and is -1 for a column that the header lacks.
-    """
+    """A lookup of each file's normalised ``columns``, and whether its header repeats a name."""
     names = split_fields(F.ltrim("header", F.lit(BYTE_ORDER_MARK)))
-    slots = [f"int(array_position(columns, '{name}')) - 1 AS {name}" for name in EXPORT_COLUMNS]
-    return files.withColumn("columns", F.transform(names, normalised_header_field)).selectExpr(
-        "file_id",
-        "file_name",
-        "columns",
-        f"struct({', '.join(slots)}) AS slots",
-        "size(array_distinct(columns)) < size(columns) AS bad_header",
+    is_bad = F.expr("size(array_distinct(array_compact(columns))) < size(columns)")
+    return as_lookup(
+        files.withColumn("columns", F.transform(names, normalised_header_field)).select(
+            "file_id", "file_name", "columns", is_bad.alias("bad_header")
+        )
     )
 
 
@@ -52,63 +53,48 @@ def parse_lines(
 ) -> DataFrame:
     """Add each line's ``outcome``, its leftmost ``bad_column`` and its typed ``record``.
 
-    The record holds the export columns and, as text, the given extra ones. Columns that the file
-    lacks and the tail of a short line are null.
+    The record holds the export columns and, as text, the given extra ones. The tail of a short line
+    is null, and so are the columns that the file lacks, which are listed in ``absent``.
     """
-    line = F.col("line")
-    layouts = as_lookup(headers.select("file_id", "columns", "slots", "bad_header"))
-    fields = lines.join(layouts, "file_id", "left").withColumn(
-        "fields", F.transform(split_fields(line), null_if_missing)
+    fields = lines.join(_layouts(headers, extra_columns), "file_id", "left").withColumn(
+        "fields", split_fields(F.col("line"))
     )
-    bad_slots = [
-        f"if({name} IS NULL AND {_field(name)} IS NOT NULL, slots.{name}, NULL)"
-        for name in (*_WHOLE_COLUMNS, "spent")
-    ]
-    bad_column = F.expr(f"get(columns, least({', '.join(bad_slots)}))")
+    texts = {f"{name}_text": _field(f"slots.{name}") for name in EXPORT_COLUMNS}
+    extra_texts = F.array(*[_field(f"extra_slots[{at}]") for at in range(len(extra_columns))])
+    bound = fields.withColumns({**texts, "extra_texts": extra_texts, "outcome": _line_outcome()})
     outcome = (
-        F.when(is_blank(line), "blank")
-        .when(F.isnull("columns"), "unknown_file")
-        .when(F.col("bad_header"), "bad_header")
-        .when(has_unclosed_quote(line), "unclosed_quote")
-        .when(F.expr("size(fields) > size(columns)"), "too_many_fields")
-        .when(bad_column.isNotNull(), "bad_number")
-        .when(F.expr("forall(fields, field -> field IS NULL)"), "empty")
+        F.when(F.isnotnull("outcome"), F.col("outcome"))
+        .when(F.isnotnull("bad_column"), "bad_number")
         .when(has_negative_measure(), "negative")
         .otherwise("staged")
     )
-    extras = [
-        F.get("fields", F.array_position("columns", name).cast("int") - 1).alias(name)
-        for name in extra_columns
-    ]
-    findings = F.struct(
-        "outcome",
-        F.when(F.col("outcome") == "bad_number", bad_column).alias("bad_column"),
-        F.struct(*EXPORT_COLUMNS, *extras).alias("record"),
-    )
-    # Unpacking a one-element array keeps later filters above the parsing. Pushed below it, a
-    # filter would split the line again for every field that it depends on.
+    extras = [F.expr(f"extra_texts[{at}]").alias(name) for at, name in enumerate(extra_columns)]
     return (
-        _with_typed_columns(fields)
-        .withColumn("outcome", outcome)
-        .select("line_id", "file_id", "line", "slots", F.inline(F.array(findings)))
+        _with_typed_columns(bound)
+        .withColumn("bad_column", F.when(F.isnull("outcome"), _leftmost_bad_column()))
+        .select(
+            "line_id",
+            "file_id",
+            "line",
+            outcome.alias("outcome"),
+            "bad_column",
+            "absent",
+            F.struct(*EXPORT_COLUMNS, *extras).alias("record"),
+        )
     )
 
 
-def account_for_files(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Add to each header whether its file loads, what it lacks or adds, and its line counts.
+def account_for_files(parsed: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per file: whether it loads, what its header lacks or adds, and the counts of its lines.
 
-    A file is refused whole, as ``bad_header`` or ``bad_lines``, so it has no row counts.
+    A file is refused whole, as ``bad_header`` or ``bad_lines``, and then has no row counts.
     """
-    counts = (
-        parse_lines(lines, headers)
-        .groupBy("file_id")
-        .agg(
-            F.count("*").alias("line_count"),
-            *[
-                F.expr(f"count_if(outcome = '{outcome}') AS {outcome}")
-                for outcome in ("blank", *MALFORMED, *READABLE)
-            ],
-        )
+    counts = parsed.groupBy("file_id").agg(
+        F.count("*").alias("line_count"),
+        *[
+            F.expr(f"count_if(outcome = '{outcome}') AS {outcome}")
+            for outcome in ("blank", *MALFORMED, *READABLE)
+        ],
     )
     status = (
         F.when(F.col("bad_header"), "bad_header")
@@ -117,7 +103,7 @@ def account_for_files(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
     findings = {
         "status": status,
-        "missing_measures": F.sort_array(F.array_except(F.lit(list(MEASURES)), "columns")),
+        "missing_measures": F.sort_array(_absent_from_header(MEASURES)),
         "extra_columns": F.sort_array(F.array_except("columns", F.lit(list(LOG_COLUMNS)))),
     }
     return (
@@ -125,7 +111,8 @@ def account_for_files(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .fillna(0)
         .withColumns(findings)
         .selectExpr(
-            *headers.columns,
+            "file_id",
+            "file_name",
             *findings,
             "line_count",
             "blank AS blank_lines",
@@ -137,18 +124,58 @@ def account_for_files(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def staged_rows(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The cleaned records of the lines that reach staging, after the line's ``keep`` columns."""
-    rows = parsed.where("outcome = 'staged'").select(*keep, "record.*", F.col("slots").alias(_SLOTS))
-    cleaned = clean_values(rows, supplied=lambda name: F.expr(f"{quoted(_SLOTS)}.{name} >= 0"))
-    return cleaned.drop(_SLOTS)
+    absent = F.col("absent").alias(_ABSENT)
+    rows = parsed.where("outcome = 'staged'").select(*keep, "record.*", absent)
+    return clean_values(rows, supplied=lambda name: ~F.array_contains(_ABSENT, name)).drop(_ABSENT)
+
+
+def _layouts(headers: DataFrame, extra_columns: Sequence[str]) -> DataFrame:
+    """Where each column stands in its file's lines, from 0. A column that is absent has slot -1."""
+    slots = [f"int(array_position(columns, '{name}')) - 1 AS {name}" for name in EXPORT_COLUMNS]
+    extra_slots = [F.array_position("columns", name).cast("int") - 1 for name in extra_columns]
+    return headers.select(
+        "file_id",
+        "bad_header",
+        F.size("columns").alias("width"),
+        _absent_from_header(LOG_COLUMNS).alias("absent"),
+        F.expr(f"struct({', '.join(slots)}) AS slots"),
+        F.array(*extra_slots).alias("extra_slots"),
+    )
+
+
+def _absent_from_header(names: Sequence[str]) -> Column:
+    return F.array_except(F.lit(list(names)), "columns")
+
+
+def _field(slot: str) -> Column:
+    return null_if_missing(F.expr(f"get(fields, {slot})"))
 
 
-def _field(name: str) -> str:
-    return f"get(fields, slots.{name})"
+def _line_outcome() -> Column:
+    """The outcomes that are settled before any number is read; null for all other lines."""
+    return (
+        F.when(is_blank(F.col("line")), "blank")
+        .when(F.isnull("width"), "unknown_file")
+        .when(F.col("bad_header"), "bad_header")
+        .when(has_unclosed_quote(F.col("fields")), "unclosed_quote")
+        .when(F.expr("size(fields) > width"), "too_many_fields")
+        .when(F.forall("fields", is_missing), "empty")
+    )
+
 
+def _with_typed_columns(bound: DataFrame) -> DataFrame:
+    """Add the export columns in their types; a number that cannot be read is null."""
+    texts = {name: F.col(f"{name}_text") for name in EXPORT_COLUMNS}
+    wholes = parse_wholes([texts[name] for name in _WHOLE_COLUMNS])
+    numbers = {name: F.expr(f"wholes[{at}]") for at, name in enumerate(_WHOLE_COLUMNS)}
+    numbers["spent"] = parse_decimal(texts["spent"])
+    return bound.withColumn("wholes", wholes).withColumns(texts | numbers)
 
-def _with_typed_columns(fields: DataFrame) -> DataFrame:
-    whole_texts = F.expr(f"array({', '.join(map(_field, _WHOLE_COLUMNS))})")
-    typed = {name: F.expr(_field(name)) for name in EXPORT_COLUMNS if name not in _WHOLE_COLUMNS}
-    typed["spent"] = parse_decimal(typed["spent"])
-    typed.update({name: F.expr(f"wholes[{at}]") for at, name in enumerate(_WHOLE_COLUMNS)})
-    return fields.withColumn("wholes", F.transform(whole_texts, parse_whole)).withColumns(typed)
+
+def _leftmost_bad_column() -> Column:
+    unread = [
+        f"""if({name} IS NULL AND {name}_text IS NOT NULL,
+               struct(slots.{name} AS slot, '{name}' AS name), NULL)"""
+        for name in (*_WHOLE_COLUMNS, "spent")
+    ]
+    return F.expr(f"least({', '.join(unread)}).name")

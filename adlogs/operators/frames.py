@@ -40,7 +40,7 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def partition_values(frame: DataFrame, column: str) -> list:
-    """The distinct values of a partition column, in order."""
-    rows = collect_bounded(frame.select(column).distinct(), MAX_PARTITIONS, f"values of {column}")
-    return sorted(row[0] for row in rows)
+def partition_sizes(frame: DataFrame, column: str) -> dict:
+    """The number of rows for each value of a partition column."""
+    counts = frame.groupBy(column).count()
+    return dict(collect_bounded(counts, MAX_PARTITIONS, f"values of {column}"))

@@ -1,17 +1,22 @@
-"""Joining a large frame with one row of facts per key."""
+"""Joining a large frame with one row of facts per key, safely for hot keys and at any size."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adlogs.functions.logic import all_of
-from adlogs.sources.scratch import materialize_and_measure
+from adlogs.functions.text import quoted
+from adlogs.sources.scratch import checkpoint_and_measure
 
 BROADCAST_BYTES_SETTING = "spark.adlogs.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+_ROW_BYTES = 16
+_FIELD_BYTES = 8
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
+
 
 def as_lookup(facts: DataFrame) -> DataFrame:
     """Compute the smaller side of a join once, and broadcast it if its measured size allows.
@@ -20,10 +25,21 @@ def as_lookup(facts: DataFrame) -> DataFrame:
     join shuffles both sides. The checkpoint gives that join the plain shape in which adaptive
     execution splits a hot key over many tasks; it does not do so next to an aggregation.
     """
-    row_bytes = " + ".join(["16", *map(_field_bytes, facts.schema)])
-    stored, size = materialize_and_measure(facts, F.expr(f"sum({row_bytes})"))
-    limit = facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return F.broadcast(stored) if size <= int(limit) else stored.hint("merge")
+    fixed_bytes = F.lit(_ROW_BYTES + _FIELD_BYTES * len(facts.columns))
+    variable_bytes = [
+        F.expr(f"coalesce(octet_length(string({quoted(field.name)})), 0)")
+        for field in facts.schema
+        if not isinstance(field.dataType, _FIXED_WIDTH)
+    ]
+    stored, size = checkpoint_and_measure(facts, F.sum(sum(variable_bytes, fixed_bytes)))
+    is_small = (size or 0) <= _broadcast_limit(facts.sparkSession)
+    return stored.hint("broadcast" if is_small else "merge")
+
+
+def fits_broadcast(frame: DataFrame, row_count: int) -> bool:
+    """Whether a frame of numbers and dates, known to have at most so many rows, may be broadcast."""
+    row_bytes = _ROW_BYTES + _FIELD_BYTES * len(frame.columns)
+    return row_count * row_bytes <= _broadcast_limit(frame.sparkSession)
 
 
 def join_nulls_equal(
@@ -35,7 +51,5 @@ def join_nulls_equal(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def _field_bytes(field: T.StructField) -> str:
-    if isinstance(field.dataType, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)):
-        return "8"
-    return f"16 + coalesce(octet_length(CAST(`{field.name}` AS STRING)), 0)"
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -8,6 +8,8 @@
 Both aggregates combine rows before they shuffle, so a hot campaign costs no more than any other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ def campaign_daily_metrics(logs: DataFrame) -> DataFrame:
     return campaign_totals(logs, ["xyz_campaign_id"], F.count_distinct("ad_id"))
 
 
-def campaign_totals(logs: DataFrame, keys: list[str], total_ads: Column) -> DataFrame:
+def campaign_totals(logs: DataFrame, keys: Sequence[str], total_ads: Column) -> DataFrame:
     """The figures of ``campaign_daily_metrics`` for any grouping and way of counting ads."""
     return (
         logs.groupBy(*keys)
@@ -90,11 +92,10 @@ def data_model(staging: DataFrame) -> DataFrame:
 
 def unreadable_ages(staging: DataFrame) -> DataFrame:
     """The age values that are neither unknown, a number nor a range, with their row counts."""
-    return (
-        staging.where(~is_readable_age(F.col("age")))
-        .groupBy("age")
-        .agg(F.count("*").alias("row_count"))
-    )
+    # Judging inside the aggregate reads each different age once, and not that of every row.
+    unreadable_rows = F.when(~is_readable_age(F.col("age")), F.count("*"))
+    ages = staging.groupBy("age").agg(unreadable_rows.alias("row_count"))
+    return ages.where("row_count IS NOT NULL")
 
 
 def campaign_metrics(model: DataFrame) -> DataFrame:

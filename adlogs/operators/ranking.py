@@ -1,18 +1,25 @@
 """Exact order statistics for groups too large for one task.
 
-A window sends a whole group to a single task, and one campaign may hold a third of all rows.
+A window sends a whole group to a single task, and one campaign may hold a third of all rows. Here
+the rows are range-partitioned into evenly sized, ordered slices instead. Each slice is counted by
+itself, and a group that spans several slices carries its count over from one to the next.
+
+Rows with equal keys stay in one slice, so aggregate heavy ties beforehand or end the order with a
+unique column. Slice borders are sampled anew in every job, which is why the slices are stored.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from adlogs.operators.frames import sums
-from adlogs.operators.joins import join_nulls_equal
+from adlogs.operators.joins import as_lookup, join_nulls_equal
 from adlogs.sources.scratch import materialize
 
 _SLICE = "_slice"
+# The median's histogram has this many bins for each factor of e; all doubles fit in 12,000 bins.
+_BINS_PER_E_FOLD = 8
 
 
 def top_per_group(
@@ -27,53 +34,81 @@ def top_per_group(
     return frame.withColumn("place", place).where(F.col("place") <= count)
 
 
+def with_positions(
+    frame: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Add each row's ``position`` in its group, counted from 1, and the ``group_size``."""
+    numbered = materialize(
+        frame.repartitionByRange(*group, *order)
+        .sortWithinPartitions(*group, *order)
+        .withColumns({_SLICE: F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+    )
+    slices = Window.partitionBy(*group).orderBy(_SLICE)
+    offsets = (
+        numbered.groupBy(*group, _SLICE)
+        .agg(F.count("*").alias("rows"), F.max("_row").alias("last_row"))
+        .select(
+            *group,
+            _SLICE,
+            (F.sum("rows").over(_so_far(slices)) - F.col("last_row")).alias("_offset"),
+            F.sum("rows").over(_whole(slices)).alias("group_size"),
+        )
+    )
+    return join_nulls_equal(numbered, as_lookup(offsets), [*group, _SLICE]).select(
+        *frame.columns, F.expr("_row + _offset AS position"), "group_size"
+    )
+
+
 def with_running_totals(
     frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], weights: Sequence[str]
 ) -> DataFrame:
-    """Add ``running_<weight>``, the sum up to and including the row, and ``group_<weight>``.
-
-    The rows are cut into evenly sized, ordered slices. Each slice is summed by itself, and a group
-    that spans several slices carries its totals over from one to the next. Equal keys stay in one
-    slice, so aggregate heavy ties beforehand or end ``order`` with a unique column.
-    """
-    # Slice borders are sampled anew in every job, so the slices are fixed by a checkpoint.
+    """Add ``running_<weight>``, the sum up to and including the row, and ``group_<weight>``."""
     sliced = materialize(
         frame.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
     )
     keys = [*group, _SLICE]
     piece = Window.partitionBy(*keys).orderBy(*order)
-    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_piece = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = {}
     for weight in weights:
         carried = F.expr(f"coalesce(_before_{weight}, 0)")
-        totals[f"running_{weight}"] = carried + F.sum(weight).over(so_far)
-        totals[f"group_{weight}"] = F.coalesce(f"_all_{weight}", F.sum(weight).over(whole_piece))
+        totals[f"running_{weight}"] = carried + F.sum(weight).over(_so_far(piece))
+        totals[f"group_{weight}"] = F.coalesce(f"_all_{weight}", F.sum(weight).over(_whole(piece)))
     # Only the first and the last group of a slice can reach beyond it: two rows a slice at most.
     carry = F.broadcast(_carry_between_slices(sliced, group, weights))
     joined = join_nulls_equal(sliced, carry, keys, "left")
     return joined.withColumns(totals).select(*frame.columns, *totals)
 
 
-def with_positions(
-    frame: DataFrame, group: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
-    """Add each row's ``position`` in its group, counted from 1, and the ``group_size``."""
-    counted = with_running_totals(frame.withColumn("size", F.lit(1)), group, order, ["size"])
-    return counted.withColumnRenamed("running_size", "position").drop("size")
-
-
-def ranked_values(frame: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Each distinct value of a group with its ``count``, ``running_count`` and ``group_count``."""
-    return with_running_totals(frame.groupBy(*group, value).count(), group, [value], ["count"])
-
-
 def lower_medians(frame: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Per group, its ``row_count`` n and the ``median``: the value at position ceil(n / 2)."""
+    """Per group, its ``row_count`` n and the exact ``median``: the value at position ceil(n / 2).
+
+    A coarse histogram finds the bin that holds each median, so only the values in those bins have
+    to be sorted. The values must be finite numbers.
+    """
+    binned = frame.select(*group, value, F.floor(F.asinh(value) * _BINS_PER_E_FOLD).alias("_bin"))
+    bins = Window.partitionBy(*group).orderBy("_bin")
+    middle_bins = (
+        binned.groupBy(*group, "_bin")
+        .count()
+        .withColumns(
+            {
+                "row_count": F.sum("count").over(_whole(bins)),
+                "below": F.sum("count").over(_so_far(bins)) - F.col("count"),
+            }
+        )
+        .withColumn("place_in_bin", F.expr("(row_count + 1) DIV 2 - below"))
+        .where("place_in_bin BETWEEN 1 AND count")
+        .select(*group, "_bin", "row_count", "place_in_bin")
+    )
+    candidates = (
+        join_nulls_equal(binned, as_lookup(middle_bins), [*group, "_bin"])
+        .groupBy(*group, "row_count", "place_in_bin", value)
+        .count()
+    )
     return (
-        ranked_values(frame, group, value)
-        .where("(group_count + 1) DIV 2 BETWEEN running_count - count + 1 AND running_count")
-        .selectExpr(*group, "group_count AS row_count", f"{value} AS median")
+        with_running_totals(candidates, group, [value], ["count"])
+        .where("place_in_bin BETWEEN running_count - count + 1 AND running_count")
+        .selectExpr(*group, "row_count", f"{value} AS median")
     )
 
 
@@ -82,16 +117,23 @@ def _carry_between_slices(
 ) -> DataFrame:
     slices = Window.partitionBy(*group).orderBy(_SLICE)
     before = slices.rowsBetween(Window.unboundedPreceding, -1)
-    every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         sliced.groupBy(*group, _SLICE)
         .agg(*sums(*weights))
         .select(
             *group,
             _SLICE,
-            F.count("*").over(every).alias("_slices"),
+            F.count("*").over(_whole(slices)).alias("_slices"),
             *[F.sum(weight).over(before).alias(f"_before_{weight}") for weight in weights],
-            *[F.sum(weight).over(every).alias(f"_all_{weight}") for weight in weights],
+            *[F.sum(weight).over(_whole(slices)).alias(f"_all_{weight}") for weight in weights],
         )
         .where("_slices > 1")
     )
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

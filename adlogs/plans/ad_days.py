@@ -4,61 +4,55 @@ It is partitioned by report date, so a delivery costs what its own days hold, ho
 history is.
 """
 
-from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlogs.operators.ad_days import AD_DAY, PRECEDENCE, standing_records
-from adlogs.operators.frames import partition_values
+from adlogs.operators.frames import partition_sizes
+from adlogs.plans.deliveries import DEFAULT_CUT, split_by_delivery, stored_counterparts
 from adlogs.sources.cleaned import cleaned_feed
 from adlogs.sources.tables import Table
 from adlogs.sources.warehouse import Warehouse
 
 AD_DAYS = "ad_days"
-SECOND_DELIVERY = datetime(2025, 4, 1, tzinfo=timezone.utc)
 
 
-def ad_day_table(warehouse: Warehouse, name: str = AD_DAYS) -> Table:
-    """A table of standing records."""
-    return warehouse.table(name, partition_by="report_date")
+def merge_records(records: DataFrame, warehouse: Warehouse) -> None:
+    """Insert the new ad-days of a delivery and update the restated ones.
 
-
-def merge_records(records: DataFrame, ad_days: Table, values: Sequence[str] | None = None) -> None:
-    """Insert new ad-days and update restated ones, keeping all columns or only ``values``.
-
-    Stored and delivered records compete on equal terms, so batches may come twice and in any
-    order. Only the days on which a delivered record wins are rewritten.
+    Stored and delivered records compete on equal terms, so deliveries may come twice and in any
+    order. Only the days on which a delivered record wins are rewritten, and all at once.
     """
+    ad_days = warehouse.table(AD_DAYS, partition_by="report_date")
     if not ad_days.exists():
-        ad_days.replace(standing_records(records, values))
+        ad_days.replace(standing_records(records))
     elif days := _days_with_news(records, ad_days):
-        stored = ad_days.read(days)
-        delivered = records.where(F.col("report_date").isin(days)).select(stored.columns)
-        ad_days.replace_partitions(standing_records(stored.union(delivered)), days)
-
-
-def split_by_delivery(records: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
-    """The records delivered before a moment, and the rest."""
-    is_earlier = F.col("delivered_at") < moment
-    return records.where(is_earlier), records.where(~is_earlier)
+        delivered = records.where(F.col("report_date").isin(days))
+        contenders = ad_days.read(days).unionByName(delivered)
+        ad_days.replace_partitions(standing_records(contenders), days)
 
 
 def upsert_ad_reports(
-    spark: SparkSession, source: str, root: str | None = None, cut: datetime = SECOND_DELIVERY
+    spark: SparkSession, source: str, root: str | None = None, cut: datetime = DEFAULT_CUT
 ) -> DataFrame:
-    """Merge the feed into the ad-day table as two deliveries, the first of which then comes again."""
-    ad_days = ad_day_table(Warehouse.at(spark, root))
+    """Merge the feed into the ad-day table, so that restated figures replace the old ones.
+
+    The feed is applied as two deliveries, split at ``cut``, and then the first comes again, as it
+    would after a retry. Returns the table: one row per ad and report date.
+    """
+    warehouse = Warehouse.at(spark, root)
     first, second = split_by_delivery(cleaned_feed(spark, source), cut)
     for delivery in (first, second, first):
-        merge_records(delivery, ad_days)
-    return ad_days.read()
+        merge_records(delivery, warehouse)
+    return warehouse.read(AD_DAYS)
 
 
-def _days_with_news(records: DataFrame, ad_days: Table) -> list:
-    stored = ad_days.read(partition_values(records, "report_date"))
+def _days_with_news(records: DataFrame, ad_days: Table) -> list[date]:
+    stored = stored_counterparts(ad_days, records, AD_DAY)
     contenders = stored.selectExpr(*AD_DAY, *PRECEDENCE, "true AS is_stored").union(
         records.selectExpr(*AD_DAY, *PRECEDENCE, "false AS is_stored")
     )
-    return partition_values(standing_records(contenders).where("NOT is_stored"), "report_date")
+    winners = standing_records(contenders).where("NOT is_stored")
+    return sorted(partition_sizes(winners, "report_date"))

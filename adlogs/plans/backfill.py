@@ -1,12 +1,12 @@
 """Rebuilding some days of the per-day campaign table after late reports have come in."""
 
-from datetime import date, datetime, timedelta, timezone
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlogs.operators.ad_days import CAMPAIGN_FIGURES, campaign_day_metrics, standing_records
-from adlogs.plans.ad_days import split_by_delivery
+from adlogs.plans.deliveries import split_by_delivery
 from adlogs.sources.cleaned import cleaned_feed
 from adlogs.sources.tables import Table
 from adlogs.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ def backfill_report_days(
     spark: SparkSession,
     source: str,
     root: str | None = None,
-    built_at: datetime = datetime(2025, 3, 25, tzinfo=timezone.utc),
+    built_at: datetime = datetime(2025, 3, 25, tzinfo=UTC),
     first_day: date = date(2025, 3, 16),
     last_day: date = date(2025, 3, 22),
 ) -> DataFrame:

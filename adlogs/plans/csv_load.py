@@ -1,18 +1,22 @@
 """Reading a CSV export and loading it into staging. A damaged file is refused whole.
 
-Whether a file loads is only known after its last line, so the lines are parsed twice: once to judge
-the files and once to load them. Neither pass shuffles lines or keeps a copy of them.
+Whether a file loads is only known after its last line. The lines are therefore parsed once into a
+scratch table, from which the files are judged and the accepted rows are taken. No step shuffles
+lines, so it does not matter how large one file is.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from adlogs.errors import DataError
 from adlogs.operators import csv_parsing
 from adlogs.operators.frames import collect_bounded
+from adlogs.operators.joins import as_lookup
+from adlogs.schema import EXPORT_COLUMNS
 from adlogs.sources.csv_export import CsvExport
 from adlogs.sources.scratch import materialize
 from adlogs.sources.warehouse import STAGING, Warehouse
@@ -33,37 +37,25 @@ class CsvLoad:
     files: DataFrame
 
 
-def judge_files(export: CsvExport) -> DataFrame:
-    """Decide which files load, and warn of each one that is refused or lacks a measure."""
-    headers = csv_parsing.parse_headers(export.files)
-    files = materialize(csv_parsing.account_for_files(export.lines, headers))
-    for file in files.where("status != 'loaded' OR size(missing_measures) > 0").toLocalIterator():
-        if file.status == "bad_header":
-            log.warning("refused %s: its header names a column twice", file.file_name)
-        elif file.status == "bad_lines":
-            damage = {reason: file[reason] for reason in csv_parsing.MALFORMED if file[reason]}
-            log.warning("refused %s: malformed lines %s", file.file_name, damage)
-        else:
-            log.warning("%s lacks %s", file.file_name, ", ".join(file.missing_measures))
-    return files
-
-
 def load_csv(export: CsvExport, warehouse: Warehouse, all_or_nothing: bool = False) -> CsvLoad:
     """Clean the accepted files and replace staging with their rows, extra columns included.
 
     With ``all_or_nothing`` a single refused file stops the load and staging stays as it was.
     """
-    files = judge_files(export)
-    read, cleaned, refused = files.selectExpr(
+    headers = csv_parsing.parse_headers(export.files)
+    extra_columns = _extra_columns(headers)
+    accepted_lines, files = _judge(export.lines, headers, extra_columns)
+    read, cleaned, refused, accepted_extras = files.selectExpr(
         "coalesce(sum(empty_rows + negative_rows + staged_rows), 0)",
         "coalesce(sum(staged_rows), 0)",
         "count_if(status != 'loaded')",
+        "array_distinct(flatten(collect_set(extra_columns) FILTER (WHERE status = 'loaded')))",
     ).first()
     if refused and all_or_nothing:
         raise DataError(f"{refused} files of the export are damaged")
-    accepted = files.where("status = 'loaded'")
-    parsed = csv_parsing.parse_lines(export.lines, accepted, _extra_columns(accepted))
-    written = warehouse.table(STAGING).replace(csv_parsing.staged_rows(parsed))
+    only_in_refused_files = set(extra_columns) - set(accepted_extras)
+    rows = csv_parsing.staged_rows(accepted_lines).drop(*only_in_refused_files)
+    written = warehouse.table(STAGING).replace(rows)
     log.info("read %d rows, %d left after cleaning, wrote %d to staging", read, cleaned, written)
     return CsvLoad(read, cleaned, written, refused, files)
 
@@ -75,12 +67,8 @@ def load_csv_files(path: str, warehouse: Warehouse, all_or_nothing: bool = False
 
 def typed_rows(export: CsvExport) -> DataFrame:
     """The non-blank lines of the accepted files in their declared types, not yet cleaned."""
-    accepted = judge_files(export).where("status = 'loaded'")
-    return (
-        csv_parsing.parse_lines(export.lines, accepted)
-        .where(F.col("outcome").isin(*csv_parsing.READABLE))
-        .select("line_id", "file_id", "record.*")
-    )
+    accepted_lines, _ = _judge(export.lines, csv_parsing.parse_headers(export.files))
+    return accepted_lines.where("outcome != 'blank'").select("line_id", "file_id", "record.*")
 
 
 def read_csv_export(spark: SparkSession, source: str) -> DataFrame:
@@ -88,6 +76,30 @@ def read_csv_export(spark: SparkSession, source: str) -> DataFrame:
     return typed_rows(CsvExport.from_tables(spark, source))
 
 
-def _extra_columns(files: DataFrame) -> list[str]:
-    names = files.selectExpr("explode(extra_columns) AS name").where("name != 'ad_name'").distinct()
-    return sorted(row.name for row in collect_bounded(names, MAX_EXTRA_COLUMNS, "extra columns"))
+def _judge(
+    lines: DataFrame, headers: DataFrame, extra_columns: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The parsed lines of the files that load, and the findings for every file."""
+    parsed = materialize(
+        csv_parsing.parse_lines(lines, headers, extra_columns).drop("line", "bad_column")
+    )
+    files = as_lookup(csv_parsing.account_for_files(parsed, headers))
+    for file in files.where("status != 'loaded' OR size(missing_measures) > 0").toLocalIterator():
+        _warn_of(file)
+    return parsed.join(files.where("status = 'loaded'"), "file_id", "left_semi"), files
+
+
+def _warn_of(file: Row) -> None:
+    if file.status == "bad_header":
+        log.warning("refused %s: its header names a column twice", file.file_name)
+    elif file.status == "bad_lines":
+        damage = {reason: file[reason] for reason in csv_parsing.MALFORMED if file[reason]}
+        log.warning("refused %s: malformed lines %s", file.file_name, damage)
+    else:
+        log.warning("%s lacks %s", file.file_name, ", ".join(file.missing_measures))
+
+
+def _extra_columns(headers: DataFrame) -> list[str]:
+    names = headers.selectExpr("explode(columns) AS name").distinct()
+    extras = names.where(~F.col("name").isin(*EXPORT_COLUMNS))
+    return sorted(row.name for row in collect_bounded(extras, MAX_EXTRA_COLUMNS, "extra columns"))

@@ -28,7 +28,7 @@ class Interrupted(Exception):
 class _InterruptedTable(Table):
     """Stops at the worst moment: its files are in storage, but the table is not yet published."""
 
-    def _record(self, commit: Commit) -> None:
+    def commit(self, commit: Commit) -> None:
         raise Interrupted(f"stopped while writing {self.location}")
 
 

@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from adlogs.operators import models
 from adlogs.operators.frames import local_frame
 from adlogs.operators.rules import Rule, Verdict, check, rules_by_column
-from adlogs.schema import IDS
+from adlogs.schema import ACCEPTED_GENDERS, IDS
 from adlogs.sources import inputs
 from adlogs.sources.warehouse import CAMPAIGN_METRICS, DAILY_AD_LOGS, STAGING, Warehouse
 
 log = logging.getLogger(__name__)
 
-ACCEPTED_GENDERS = ("m", "f")
-
 STAGING_CHECKS = (
     Rule("not_null", ("ad_id",)),
     Rule("not_null", ("impressions",)),

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlogs.operators.ad_days import standing_records
-from adlogs.schema import AUDIENCE
+from adlogs.schema import TARGETING
 from adlogs.sources.cleaned import cleaned_feed
 from adlogs.sources.warehouse import Warehouse
 
 TARGETING_HISTORY = "targeting_history"
-TARGETING = ("xyz_campaign_id", "fb_campaign_id", *AUDIENCE)
 
 
 def targeting_versions(records: DataFrame) -> DataFrame:

@@ -11,10 +11,9 @@ from adlogs.functions.logic import any_of, labels_where
 from adlogs.operators.cleaning import clean_logs
 from adlogs.operators.joins import as_lookup
 from adlogs.operators.rules import Rule, failures_of
-from adlogs.plans.gates import ACCEPTED_GENDERS
 from adlogs.plans.nightly import metrics_published_by, nightly_steps
 from adlogs.plans.runs import RunReport, run_steps
-from adlogs.schema import IDS
+from adlogs.schema import ACCEPTED_GENDERS, IDS
 from adlogs.sources import inputs
 from adlogs.sources.warehouse import STAGING, Warehouse
 

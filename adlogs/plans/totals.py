@@ -1,151 +1,94 @@
-"""Totals over all days, brought up to date from what changed in an ad-day table.
+"""Tables of sums that are brought up to date from the new entries of a ledger.
 
-A restated record is taken back and its successor added, so untouched days are never read. Each
-totals table records the ad-day version that it reflects: an update that is repeated does nothing,
+Each table records the ledger version that it reflects. An update that is repeated does nothing,
 and one that was missed is made up for by the next.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlogs.functions.rates import total_ratio
-from adlogs.operators.frames import partition_values, sums, union_all
-from adlogs.operators.models import SEGMENT, SEGMENT_TOTALS, with_report_labels, with_segment_rates
-from adlogs.plans.ad_days import SECOND_DELIVERY, ad_day_table, merge_records, split_by_delivery
-from adlogs.schema import MEASURES
-from adlogs.sources.cleaned import cleaned_feed
-from adlogs.sources.scratch import materialize
+from adlogs.operators.frames import partition_sizes, sums
 from adlogs.sources.tables import Table
 from adlogs.sources.warehouse import Warehouse
 
-# A totals table is hashed into this many partitions when it is created. An update rewrites only
-# those that hold a changed key, so large tables with small batches want a few thousand.
+# A table without a date is hashed into this many partitions when it is created. An update rewrites
+# only those that hold a changed key, so large tables with small batches want a few thousand.
 BUCKETS_SETTING = "spark.adlogs.totalsBuckets"
 DEFAULT_BUCKETS = 8
 
+_BUCKET = "_bucket"
+
 
 @dataclass(frozen=True)
 class Totals:
-    """A table of sums per key.
+    """A table of sums per key. Columns that start with an underscore are its bookkeeping.
 
-    ``contributions`` shapes records with a ``sign`` like rows of the table. ``add_up`` combines
-    any mix of contributions and stored rows into the new rows.
+    ``contributions`` shapes ledger entries like rows of the table. ``add_up`` combines any mix of
+    contributions and stored rows into the new rows. ``bucket`` assigns each row its partition.
     """
 
     name: str
-    keys: Sequence[str]
     contributions: Callable[[DataFrame], DataFrame]
     add_up: Callable[[DataFrame], DataFrame]
+    bucket: Callable[[Table], Column]
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The published totals without their bookkeeping columns."""
-        return warehouse.read(self.name).drop("_bucket", "_records", "_exact_spent")
+        rows = warehouse.read(self.name)
+        return rows.select([name for name in rows.columns if not name.startswith("_")])
 
-    def update(self, warehouse: Warehouse, ad_days: Table) -> None:
-        """Apply whatever has changed in ``ad_days`` since the last update."""
-        table = warehouse.table(self.name, partition_by="_bucket")
-        reflected, current = table.position(), ad_days.version()
+    def update(self, warehouse: Warehouse, ledger: Table) -> None:
+        """Add the ledger's new entries, rewriting only the partitions that they touch."""
+        table = warehouse.table(self.name, partition_by=_BUCKET)
+        reflected, current = table.position() or 0, ledger.version()
         if reflected == current:
             return
-        bucket = self._bucket(table)
-        if reflected is None:
-            rows, touched = self.contributions(ad_days.read().withColumn("sign", F.lit(1))), []
-        else:
-            changes = materialize(self.contributions(_changed_records(ad_days, reflected)))
-            touched = partition_values(changes.select(bucket), "_bucket")
-            rows = union_all([changes, table.read(touched)], fill=True)
+        bucket = self.bucket(table)
+        rows, touched = self.contributions(ledger.read_new_since(reflected)), []
+        if table.exists():
+            touched = list(partition_sizes(rows.select(bucket), _BUCKET))
+            rows = rows.unionByName(table.read(touched), allowMissingColumns=True)
         table.replace_partitions(self.add_up(rows).select("*", bucket), touched, current)
 
-    def _bucket(self, table: Table) -> Column:
-        if table.exists():
-            buckets = table.schema()["_bucket"].metadata["buckets"]
-        else:
-            buckets = int(table.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-        return F.pmod(F.xxhash64(*self.keys), buckets).alias("_bucket", metadata={"buckets": buckets})
 
+def by_week_of(day: str) -> Callable[[Table], Column]:
+    """Partitions of seven days, for totals that have a date among their keys."""
+    return lambda table: F.expr(f"unix_date({day}) DIV 7").alias(_BUCKET)
+
+
+def by_hash_of(*keys: str) -> Callable[[Table], Column]:
+    """Partitions by a hash of the keys. Their number is stored with the table and then stays."""
 
-def _changed_records(ad_days: Table, version: int) -> DataFrame:
-    """The records that have come (``sign`` 1) or gone (-1) since a version."""
-    days = ad_days.partitions_changed_since(version)
-    before, after = ad_days.read(days, version), ad_days.read(days)
-    signed = after.withColumn("sign", F.lit(1)).union(before.withColumn("sign", F.lit(-1)))
-    return signed.groupBy(after.columns).agg(*sums("sign")).where("sign != 0")
+    def bucket(table: Table) -> Column:
+        if table.exists():
+            count = table.schema()[_BUCKET].metadata["buckets"]
+        else:
+            count = int(table.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        return F.pmod(F.xxhash64(*keys), count).alias(_BUCKET, metadata={"buckets": count})
 
+    return bucket
 
-# Spend is carried as a decimal: a double that is added and taken back leaves a residue.
-_SIGNED_SPENT = "CAST(sign * spent AS DECIMAL(38, 15)) AS _exact_spent"
 
+def signed_measures(totals: Mapping[str, str]) -> list[str]:
+    """An entry's contribution to each total, given the measure that each total sums.
 
-def _signed(totals: dict[str, str]) -> list[str]:
-    counts = [f"sign * {measure} AS {name}" for name, measure in totals.items() if measure != "spent"]
-    return [*counts, _SIGNED_SPENT]
+    Spend is carried as a decimal, because a double that is added and taken back leaves a residue.
+    """
+    return [
+        "CAST(sign * spent AS DECIMAL(38, 15)) AS _exact_spent"
+        if measure == "spent"
+        else f"sign * {measure} AS {name}"
+        for name, measure in totals.items()
+    ]
 
 
-def _summed(totals: dict[str, str]) -> list[Column]:
+def summed_measures(totals: Mapping[str, str]) -> list[Column]:
+    """The aggregates that add up ``signed_measures`` and stored totals alike."""
     published = [
         f"double(sum(_exact_spent)) AS {name}" if measure == "spent" else f"sum({name}) AS {name}"
         for name, measure in totals.items()
     ]
     return [*map(F.expr, published), *sums("_exact_spent")]
-
-
-def _segment_contributions(records: DataFrame) -> DataFrame:
-    labelled = with_report_labels(records)
-    return labelled.selectExpr(*SEGMENT, *_signed(SEGMENT_TOTALS), "sign AS _records")
-
-
-def _add_up_segments(rows: DataFrame) -> DataFrame:
-    totals = rows.groupBy(*SEGMENT).agg(*_summed(SEGMENT_TOTALS), *sums("_records"))
-    return with_segment_rates(totals.where("_records > 0"))
-
-
-_AD_MEASURES = {name: name for name in MEASURES}
-
-
-def _ad_contributions(records: DataFrame) -> DataFrame:
-    return records.selectExpr(
-        "ad_id",
-        "xyz_campaign_id AS campaign_id",
-        "sign AS days",
-        "report_date AS last_date",
-        *_signed(_AD_MEASURES),
-        "sign",
-    )
-
-
-def _add_up_ads(rows: DataFrame) -> DataFrame:
-    # On the last day, a new record goes before the one it replaces and before the stored row.
-    campaign = F.expr("max(struct(last_date, sign, campaign_id)).campaign_id AS campaign_id")
-    last_date = F.max("last_date").alias("last_date")
-    totals = rows.groupBy("ad_id").agg(campaign, *sums("days"), last_date, *_summed(_AD_MEASURES))
-    return totals.withColumns(
-        {
-            "click_rate": total_ratio("clicks", "impressions") * 100,
-            "spent_rate": total_ratio("spent", "clicks") * 100,
-        }
-    )
-
-
-SEGMENT_METRICS = Totals("feed_campaign_metrics", SEGMENT, _segment_contributions, _add_up_segments)
-AD_TOTALS = Totals("ad_totals", ("ad_id",), _ad_contributions, _add_up_ads)
-
-
-def apply_delivery(records: DataFrame, warehouse: Warehouse) -> None:
-    """Merge usable records into the ad-day table and update the campaign metrics from it."""
-    ad_days = ad_day_table(warehouse)
-    merge_records(records, ad_days)
-    SEGMENT_METRICS.update(warehouse, ad_days)
-
-
-def incremental_campaign_metrics(
-    spark: SparkSession, source: str, root: str | None = None, cut: datetime = SECOND_DELIVERY
-) -> DataFrame:
-    """Build the campaign metrics from the feed up to ``cut``, then update them with the rest."""
-    warehouse = Warehouse.at(spark, root)
-    for delivery in split_by_delivery(cleaned_feed(spark, source), cut):
-        apply_delivery(delivery, warehouse)
-    return SEGMENT_METRICS.read(warehouse)

@@ -14,16 +14,17 @@ MALFORMED_LINES = "csv_malformed_lines"
 
 def malformed_lines(export: CsvExport) -> DataFrame:
     """The lines that get their file refused, with the reason and the leftmost bad column."""
-    return (
-        parse_lines(export.lines, parse_headers(export.files))
-        .where(F.col("outcome").isin(*MALFORMED))
-        .selectExpr("line_id", "file_id", "outcome AS reason", "bad_column", "line")
-    )
+    parsed = parse_lines(export.lines, parse_headers(export.files))
+    # Spark would push a filter below the parsing, and so repeat the parsing for every field that
+    # the outcome depends on. Exploding an array of at most one reason selects the same lines.
+    reason = F.explode(F.when(F.col("outcome").isin(*MALFORMED), F.array("outcome")))
+    return parsed.select("line_id", "file_id", reason.alias("reason"), "bad_column", "line")
 
 
 def file_report(export: CsvExport) -> DataFrame:
     """Per file: whether it loads, the findings on its header, and where its lines went."""
-    return account_for_files(export.lines, parse_headers(export.files)).select(
+    headers = parse_headers(export.files)
+    return account_for_files(parse_lines(export.lines, headers), headers).select(
         "file_id",
         "status",
         "missing_measures",

@@ -9,8 +9,8 @@ from adlogs.functions.text import quoted
 from adlogs.operators.frames import sums
 from adlogs.operators.models import daily_ad_logs
 from adlogs.operators.rules import failing_rows
-from adlogs.plans.gates import ACCEPTED_GENDERS, DAILY_LOG_TESTS
-from adlogs.schema import IDS
+from adlogs.plans.gates import DAILY_LOG_TESTS
+from adlogs.schema import ACCEPTED_GENDERS, IDS
 from adlogs.sources import inputs
 
 # The row checks of the staging gate, by the names of their counts.

@@ -5,54 +5,68 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlogs.operators.joins import as_lookup
-from adlogs.operators.ranking import ranked_values
+from adlogs.operators.frames import partition_sizes
+from adlogs.operators.joins import fits_broadcast
+from adlogs.operators.ranking import with_running_totals
 from adlogs.schema import MEASURES
 from adlogs.sources.cleaned import cleaned_export
 from adlogs.sources.scratch import materialize
 
 
 def correlations(cleaned: DataFrame) -> DataFrame:
-    """Pearson's and Spearman's correlation of each two measures; null if either is constant."""
+    """Pearson's and Spearman's correlation of each two measures; null if either is constant.
+
+    Only distinct values are sorted. They are far fewer than the rows, which get their ranks by
+    lookup and so are usually not shuffled at all.
+    """
+    rows = cleaned.selectExpr(*[f"double({name}) AS {name}" for name in MEASURES])
+    deviations = materialize(_deviations(rows))
+    distinct_values = partition_sizes(deviations, "measure")
+    for number, name in enumerate(MEASURES):
+        own = deviations.where(F.col("measure") == number).selectExpr(
+            f"value AS {name}", f"from_mean AS {name}_value", f"from_mean_rank AS {name}_rank"
+        )
+        is_small = fits_broadcast(own, distinct_values.get(number, 0))
+        rows = rows.join(F.broadcast(own) if is_small else own, name)
     pairs = [
         f"""struct('{a}' AS measure_a, '{b}' AS measure_b,
-                   {_correlation(a, b)} AS pearson,
+                   {_correlation(f"{a}_value", f"{b}_value")} AS pearson,
                    {_correlation(f"{a}_rank", f"{b}_rank")} AS spearman)"""
         for a, b in combinations(MEASURES, 2)
     ]
-    return (
-        with_mean_ranks(cleaned)
-        .agg(F.expr(f"array({', '.join(pairs)}) AS pairs"))
-        .select(F.inline("pairs"))
-    )
+    return rows.agg(F.expr(f"array({', '.join(pairs)}) AS pairs")).select(F.inline("pairs"))
 
 
-def with_mean_ranks(cleaned: DataFrame) -> DataFrame:
-    """The measures and a ``<measure>_rank`` for each, ties sharing their mean rank.
+def measure_correlations(spark: SparkSession, source: str) -> DataFrame:
+    """The correlations between the five measures over the rows of the latest export.
 
-    Only distinct values are sorted. They are far fewer than the rows, which get their ranks by
-    lookup and so are usually not shuffled at all.
+    The measures have long tails, so a few large ads decide Pearson's figure. Spearman's, which
+    uses ranks, shows whether the relation also holds for ordinary ads.
     """
-    rows = cleaned.selectExpr(*[f"double({name}) AS {name}" for name in MEASURES])
-    values = rows.unpivot([], list(MEASURES), "measure", "value")
-    ranks = materialize(
-        ranked_values(values, ["measure"], "value").selectExpr(
-            "measure", "value", "running_count - (count - 1) / 2 AS rank"
-        )
-    )
-    for name in MEASURES:
-        own = ranks.where(F.col("measure") == name)
-        rows = rows.join(as_lookup(own.selectExpr(f"value AS {name}", f"rank AS {name}_rank")), name)
-    return rows
+    return correlations(cleaned_export(spark, source))
 
 
-def measure_correlations(spark: SparkSession, source: str) -> DataFrame:
-    """The correlations between the five measures over the rows of the latest export."""
-    return correlations(cleaned_export(spark, source))
+def _deviations(rows: DataFrame) -> DataFrame:
+    """How far each distinct value of a measure lies from the mean, and its rank from the mean rank.
+
+    Ties share their mean rank. A constant measure has no deviations.
+    """
+    values = (
+        rows.select(F.posexplode(F.array(*MEASURES)).alias("measure", "value"))
+        .groupBy("measure", "value")
+        .count()
+        .withColumn("total", F.expr("value * count"))
+    )
+    varies = "count < group_count"
+    return with_running_totals(values, ["measure"], ["value"], ["count", "total"]).selectExpr(
+        "measure",
+        "value",
+        f"if({varies}, value - group_total / group_count, NULL) AS from_mean",
+        f"if({varies}, running_count - (count + group_count) / 2, NULL) AS from_mean_rank",
+    )
 
 
 def _correlation(a: str, b: str) -> str:
-    """``corr`` raises on a constant column, and rounding can carry it just past 1."""
-    varies = f"min({a}) < max({a}) AND min({b}) < max({b})"
-    quotient = f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))"
-    return f"if({varies}, greatest(-1, least(1, {quotient})), NULL)"
+    """The correlation of two columns of deviations. Rounding could carry it just past 1."""
+    quotient = f"try_divide(sum({a} * {b}), sqrt(sum({a} * {a})) * sqrt(sum({b} * {b})))"
+    return f"if(abs({quotient}) > 1, sign({quotient}), {quotient})"

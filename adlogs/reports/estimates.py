@@ -68,15 +68,24 @@ def active_ads_over_time(sketches: DataFrame) -> DataFrame:
 
 def rate_quantiles(cleaned: DataFrame) -> DataFrame:
     """Median, 90th and 99th percentile of the rows' click and spend rates in each campaign."""
-    rates = cleaned.selectExpr(
-        "xyz_campaign_id",
-        "try_divide(clicks, impressions) * 100 AS click_rate",
-        "try_divide(spent, clicks) * 100 AS spent_rate",
-    ).unpivot("xyz_campaign_id", ["click_rate", "spent_rate"], "metric", "value")
-    points = F.percentile_approx("value", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
-    return by_campaign(rates.where("value IS NOT NULL"), "metric").agg(
-        F.count("*").alias("value_count"),
-        *[points[at].alias(name) for at, name in enumerate(["p50", "p90", "p99"])],
+    rates = {
+        "click_rate": "try_divide(clicks, impressions) * 100",
+        "spent_rate": "try_divide(spent, clicks) * 100",
+    }
+    summaries = [
+        F.struct(
+            F.lit(metric).alias("metric"),
+            F.count(F.expr(rate)).alias("value_count"),
+            F.percentile_approx(F.expr(rate), [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("at"),
+        )
+        for metric, rate in rates.items()
+    ]
+    return (
+        by_campaign(cleaned)
+        .agg(F.array(*summaries).alias("summaries"))
+        .select("campaign_id", F.inline("summaries"))
+        .where("value_count > 0")
+        .selectExpr("campaign_id", "metric", "value_count", "at[0] p50", "at[1] p90", "at[2] p99")
     )
 
 

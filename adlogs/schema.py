@@ -7,6 +7,10 @@ AUDIENCE = ("age", "gender", "interest")
 MEASURES = ("impressions", "clicks", "spent", "total_conversion", "approved_conversion")
 LOG_COLUMNS = IDS + AUDIENCE + MEASURES
 EXPORT_COLUMNS = (*LOG_COLUMNS, "ad_name")
+# Where an ad is booked and whom it is shown to.
+TARGETING = ("xyz_campaign_id", "fb_campaign_id", *AUDIENCE)
+
+ACCEPTED_GENDERS = ("m", "f")
 
 # What cleaning writes for a missing age or gender, and for a missing interest.
 UNKNOWN_TEXT = "nan"
@@ -36,6 +40,22 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
+RULE_SCHEMA = (
+    T.StructType()
+    .add("rule_id", T.LongType())
+    .add("test_name", T.StringType())
+    .add("column_names", T.ArrayType(T.StringType()))
+    .add("min_value", T.DoubleType())
+    .add("accepted", T.ArrayType(T.StringType()))
+)
+
+EXPORT_FILE_SCHEMA = (
+    T.StructType()
+    .add("file_id", T.LongType())
+    .add("file_name", T.StringType())
+    .add("header", T.StringType())
+)
+
 EXPORT_LINE_SCHEMA = (
     T.StructType()
     .add("line_id", T.LongType())

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from adlogs.operators.joins import as_lookup
 from adlogs.sources import inputs
-from adlogs.sources.scratch import materialize
 
-_SPLIT = ["file_name", "split_start"]
+_SPLIT = ["path", "split_start"]
+_PART_OF_A_FILE = r"(?<=\.csv)/part-[^/]*\z"
 
 
 @dataclass(frozen=True)
@@ -31,38 +31,27 @@ class CsvExport:
     def from_files(cls, spark: SparkSession, path: str) -> "CsvExport":
         """A CSV file, a folder tree of them or a glob. ``line_id`` is the number in the file.
 
+        A folder named ``*.csv`` whose ``part-*`` files start with the same header, as parallel
+        exporters write them, counts as one file.
+
         Large files are read in many splits. One pass finds the first line and the length of each
         split, which yields the headers and numbers every line without shuffling any.
         """
         text = _positioned_lines(spark, path)
-        splits = text.groupBy(*_SPLIT).agg(
-            F.min("position").alias("first_position"),
-            F.min_by("line", "position").alias("first_line"),
-            F.count("*").alias("line_count"),
-        )
-        so_far = Window.partitionBy("file_name").orderBy("split_start")
-        splits = materialize(
-            splits.withColumns(
-                {
-                    "file_id": F.first("first_position").over(so_far),
-                    "lines_before": F.sum("line_count").over(so_far) - F.col("line_count"),
-                }
-            )
-        )
-        files = splits.where("lines_before = 0").selectExpr(
-            "file_id", "file_name", "first_line AS header"
+        splits = as_lookup(_describe_splits(text))
+        files = splits.where("lines_before = 0").select("file_id", "file_name", "header")
+        lines = (
+            text.join(splits.drop("file_name", "header"), _SPLIT)
+            .where("split_start > 0 OR position > first_position")
+            .selectExpr("lines_before + position - first_position + 1 AS line_id", "file_id", "line")
         )
-        numbering = as_lookup(splits.select(*_SPLIT, "file_id", "first_position", "lines_before"))
-        lines = text.join(numbering, _SPLIT).selectExpr(
-            "lines_before + position - first_position + 1 AS line_id", "file_id", "line"
-        )
-        return cls(files, lines.where("line_id > 1"))
+        return cls(files, lines)
 
 
 def _positioned_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line with a position that rises by one within its split and is equal in every job."""
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_path").cast("binary").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),
         F.rtrim("value", F.lit("\r")).alias("line"),
@@ -71,3 +60,27 @@ def _positioned_lines(spark: SparkSession, path: str) -> DataFrame:
     # through the JVM's RDD fixes the packing, and so the positions, without storing a copy.
     pinned = spark._jsparkSession.createDataFrame(text._jdf.rdd(), text._jdf.schema())
     return DataFrame(pinned, spark)
+
+
+def _describe_splits(text: DataFrame) -> DataFrame:
+    """For each split: its file, that file's header, and how many of the file's lines precede it."""
+    splits = text.groupBy(*_SPLIT).agg(
+        F.min("position").alias("first_position"),
+        F.min_by("line", "position").alias("first_line"),
+        F.count("*").alias("line_count"),
+    )
+    named = splits.withColumns(
+        {
+            "file_name": F.regexp_replace(F.col("path").cast("string"), _PART_OF_A_FILE, ""),
+            "header": F.first("first_line").over(Window.partitionBy("path").orderBy("split_start")),
+        }
+    )
+    so_far = Window.partitionBy("file_name", "header").orderBy(*_SPLIT)
+    return named.select(
+        *_SPLIT,
+        "first_position",
+        "file_name",
+        "header",
+        F.first("first_position").over(so_far).alias("file_id"),
+        (F.sum("line_count").over(so_far) - F.col("line_count")).alias("lines_before"),
+    )

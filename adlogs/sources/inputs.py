@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adlogs.schema import EXPORT_FILE_SCHEMA, EXPORT_LINE_SCHEMA, FEED_SCHEMA, RULE_SCHEMA
+
 LATEST_EXPORT = "ad_logs"
 PRIOR_EXPORT = "ad_logs_prior"
 STAGING = "ad_staging"
@@ -10,6 +12,14 @@ EXPORT_FILES = "export_files"
 EXPORT_LINES = "export_lines"
 RULES = "check_rules"
 
+# Exports and staging may have extra columns, so their schemas are read from their files.
+SCHEMAS = {
+    FEED: FEED_SCHEMA,
+    EXPORT_FILES: EXPORT_FILE_SCHEMA,
+    EXPORT_LINES: EXPORT_LINE_SCHEMA,
+    RULES: RULE_SCHEMA,
+}
+
 
 def location(source: str, name: str) -> str:
     """Where the source folder keeps an input."""
@@ -17,5 +27,6 @@ def location(source: str, name: str) -> str:
 
 
 def read(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One input with all of its columns."""
-    return spark.read.parquet(location(source, name))
+    """One input of the source folder."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(location(source, name))

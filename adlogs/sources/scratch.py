@@ -1,11 +1,14 @@
-"""Intermediate results, kept in the shared folder so that they outlive any executor."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import re
 import tempfile
 import uuid
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from adlogs.sources.storage import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -22,19 +25,27 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_location(spark: SparkSession, purpose: str) -> str:
-    """A location in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/adlogs-{purpose}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder in the shared folder. It is removed when the application ends."""
+    folder = Folder(spark, shared_folder(spark))
+    return folder.create_temporary(f"adlogs-{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage with a reliable checkpoint."""
+    """Compute a large frame once, as Parquet, so that each later use reads only what it needs."""
+    location = scratch_folder(frame.sparkSession, "rows")
+    frame.write.parquet(location, mode="append")
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage. For small frames this costs less than Parquet."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
-def materialize_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFrame, float]:
-    """``materialize`` a frame, evaluating an aggregate in the same job; null counts as 0."""
+def checkpoint_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """``checkpoint`` a frame and evaluate an aggregate over it in the same job."""
     observation = Observation()
-    stored = materialize(frame.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"] or 0
+    stored = checkpoint(frame.observe(observation, measure.alias("measure")))
+    return stored, observation.get["measure"]

@@ -1,7 +1,7 @@
 """Parquet tables that are published all at once.
 
 Overwriting a Parquet folder deletes it first, so a job that dies leaves no table at all. Here every
-write goes to a new folder, and becomes the table only when a small commit file lists it::
+write goes to a new folder, and becomes part of the table only when a small commit file lists it::
 
     staging/write=3f9c.../part-*.parquet
     ad_days/write=81aa.../report_date=2025-03-03/part-*.parquet
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adlogs.errors import TableNotFoundError
+from adlogs.functions.text import quoted
 from adlogs.sources.storage import Folder
 
 _COMMITS = "_commits"
@@ -28,7 +29,7 @@ _WRITE = "write"
 
 @dataclass(frozen=True)
 class Commit:
-    """One published state of a table.
+    """One published state of a table: all of its ``folders``, and those with ``new`` rows.
 
     ``position`` says how far into its source the table is: a micro-batch id, or the version of
     the table it is derived from. It is published with the data, so no input is applied twice.
@@ -37,6 +38,7 @@ class Commit:
     version: int
     schema: dict
     folders: list[str]
+    new: list[str]
     position: int | None = None
 
 
@@ -53,7 +55,11 @@ class Table:
     def version(self) -> int:
         """How many times the table was published."""
         while self._folder.exists(_commit_name(self._seen_version + 1)):
-            self._seen_version += 1
+            # Versions have no gaps, so growing steps find the last of many in a few looks.
+            step = 1
+            while self._folder.exists(_commit_name(self._seen_version + 2 * step)):
+                step *= 2
+            self._seen_version += step
         return self._seen_version
 
     def exists(self) -> bool:
@@ -62,22 +68,31 @@ class Table:
 
     def position(self) -> int | None:
         """The source position given with the latest write."""
-        return self._commit(self.version()).position
+        return self._latest().position
 
     def schema(self) -> StructType:
         """The columns of the latest write, with their metadata."""
-        return StructType.fromJson(self._commit(self.version()).schema)
+        return StructType.fromJson(self._latest().schema)
 
-    def read(self, partitions: Iterable | None = None, version: int | None = None) -> DataFrame:
-        """The rows of all or some partitions, as they are now or were in an earlier version.
+    def folders(self) -> list[str]:
+        """The locations of the Parquet folders that make up the table now."""
+        return [self._folder.path(folder) for folder in self._latest().folders]
 
-        Later writes do not affect the frame. Plain Parquet from another tool is read as it is.
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The rows of all or some partitions. Later writes do not affect the frame.
+
+        Plain Parquet that another tool wrote at the location is read as it is.
         """
         if not self.exists():
             return self._read_plain(partitions)
-        commit = self._commit(self.version() if version is None else version)
-        folders = commit.folders if partitions is None else _within(commit.folders, partitions)
-        return self._scan(folders, commit.schema)
+        latest = self._latest()
+        folders = latest.folders if partitions is None else _within(latest.folders, partitions)
+        return self._scan(folders, latest.schema)
+
+    def read_new_since(self, version: int) -> DataFrame:
+        """The rows that were written after ``version``."""
+        later = [self._load(number) for number in range(version + 1, self.version() + 1)]
+        return self._scan([name for commit in later for name in commit.new], self._latest().schema)
 
     def replace(self, rows: DataFrame, position: int | None = None) -> int:
         """Replace the whole table and return the number of rows written."""
@@ -85,33 +100,49 @@ class Table:
 
     def append(self, rows: DataFrame, position: int | None = None) -> int:
         """Add rows and return their number."""
-        return self._publish(rows, self._commit(self.version()).folders, position)
+        return self._publish(rows, self._latest().folders, position)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable, position: int | None = None
     ) -> int:
         """Put ``rows`` in place of the given partitions; the files of all others stay untouched."""
-        folders = self._commit(self.version()).folders
+        folders = self._latest().folders
         return self._publish(rows, set(folders) - set(_within(folders, partitions)), position)
 
-    def partitions_changed_since(self, version: int) -> list[str]:
-        """The partitions that were written or emptied after ``version``, as text."""
-        earlier, current = self._commit(version), self._commit(self.version())
-        return sorted({_partition_of(name) for name in {*earlier.folders} ^ {*current.folders}})
+    def compact(self) -> None:
+        """Rewrite each partition that appends have spread over several folders into one."""
+        latest = self._latest()
+        by_partition: dict[str, list[str]] = {}
+        for folder in latest.folders:
+            by_partition.setdefault(folder.partition("/")[2], []).append(folder)
+        spread = [name for names in by_partition.values() if len(names) > 1 for name in names]
+        if not spread:
+            return
+        column = next(iter(by_partition)).partition("=")[0] or None
+        written, _ = self._write(self._scan(spread, latest.schema), column)
+        folders = sorted({*latest.folders, *written} - {*spread})
+        self.commit(Commit(latest.version + 1, latest.schema, folders, [], latest.position))
 
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
         """Data folders that were once published but belong to none of the latest versions."""
         first_kept = max(self.version() - max(keep_versions, 1), 0) + 1
         folders: set[str] = set()
         for version in range(1, first_kept):
-            folders.update(self._commit(version).folders)
+            folders.update(self._load(version).folders)
         for version in range(first_kept, self.version() + 1):
-            folders.difference_update(self._commit(version).folders)
+            folders.difference_update(self._load(version).folders)
         return [self._folder.path(folder) for folder in sorted(folders)]
 
-    def _commit(self, version: int) -> Commit:
+    def commit(self, commit: Commit) -> None:
+        """Make written folders the table. This is the one step at which readers see a change."""
+        self._folder.create_json(_commit_name(commit.version), asdict(commit))
+
+    def _latest(self) -> Commit:
+        return self._load(self.version())
+
+    def _load(self, version: int) -> Commit:
         if version == 0:
-            return Commit(0, StructType().jsonValue(), [])
+            return Commit(0, StructType().jsonValue(), [], [])
         return Commit(**self._folder.read_json(_commit_name(version)))
 
     def _read_plain(self, partitions: Iterable | None) -> DataFrame:
@@ -130,30 +161,29 @@ class Table:
         paths = [self._folder.path(folder) for folder in folders]
         if "/" not in folders[0]:
             return reader.parquet(*paths)
-        return reader.option("basePath", self.location).parquet(*paths).select(*schema.names)
+        rows = reader.option("basePath", self.location).parquet(*paths)
+        return rows.select(*map(quoted, schema.names))
 
     def _publish(self, rows: DataFrame, kept: Iterable[str], position: int | None) -> int:
         version = self.version() + 1
-        written, row_count = self._write(rows)
-        self._record(Commit(version, rows.schema.jsonValue(), sorted([*kept, *written]), position))
+        written, row_count = self._write(rows, self.partition_by)
+        folders = sorted([*kept, *written])
+        self.commit(Commit(version, rows.schema.jsonValue(), folders, written, position))
         return row_count
 
-    def _record(self, commit: Commit) -> None:
-        self._folder.create_json(_commit_name(commit.version), asdict(commit))
-
-    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
+    def _write(self, rows: DataFrame, partition_by: str | None) -> tuple[list[str], int]:
         folder = f"{_WRITE}={uuid.uuid4().hex}"
-        if self.partition_by:
+        if partition_by:
             # Gives few files per partition, and still splits a hot partition over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
+            rows = rows.hint("rebalance", partition_by)
         counted = Observation()
         rows.observe(counted, F.expr("count(*) AS rows")).write.parquet(
-            self._folder.path(folder), partitionBy=self.partition_by
+            self._folder.path(folder), partitionBy=partition_by
         )
-        if not self.partition_by:
+        if not partition_by:
             return [folder], counted.get["rows"]
         names = self._folder.names(folder)
-        written = [f"{folder}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
+        written = [f"{folder}/{name}" for name in names if name.startswith(f"{partition_by}=")]
         return written, counted.get["rows"]
 
 
@@ -161,10 +191,6 @@ def _commit_name(version: int) -> str:
     return f"{_COMMITS}/{version:08d}.json"
 
 
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
-
-
 def _within(folders: list[str], partitions: Iterable) -> list[str]:
     wanted = {str(partition) for partition in partitions}
-    return [folder for folder in folders if _partition_of(folder) in wanted]
+    return [folder for folder in folders if folder.rpartition("=")[2] in wanted]

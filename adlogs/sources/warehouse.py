@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlogs.sources.scratch import scratch_location
+from adlogs.sources.scratch import scratch_folder
 from adlogs.sources.tables import Table
 
 STAGING = "staging"
@@ -13,11 +13,17 @@ DAILY_AD_LOGS = "daily_ad_logs"
 CAMPAIGN_DAILY_METRICS = "campaign_daily_metrics"
 DATA_MODEL = "data_model"
 CAMPAIGN_METRICS = "campaign_metrics"
+NIGHTLY_TABLES = (STAGING, DAILY_AD_LOGS, CAMPAIGN_DAILY_METRICS, DATA_MODEL, CAMPAIGN_METRICS)
+
+_CATALOG = "catalog:"
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables live in ``<root>/<name>`` unless ``locations`` places them elsewhere."""
+    """Tables live in ``<root>/<name>`` unless ``locations`` places them elsewhere.
+
+    A table that is only read may also be a table of Spark's catalog, as in ``catalog:ads.staging``.
+    """
 
     spark: SparkSession
     root: str
@@ -25,8 +31,8 @@ class Warehouse:
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None, **locations: str) -> "Warehouse":
-        """The warehouse at ``root``, or without one a new, empty warehouse in the shared folder."""
-        return cls(spark, root or scratch_location(spark, "warehouse"), locations)
+        """The warehouse at ``root``; without one, a new one that lasts as long as the session."""
+        return cls(spark, root or scratch_folder(spark, "warehouse"), locations)
 
     def location(self, name: str) -> str:
         """Where a table, model or checkpoint of this name is kept."""
@@ -34,8 +40,14 @@ class Warehouse:
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
         """The table of this name, which need not exist yet."""
-        return Table(self.spark, self.location(name), partition_by)
+        location = self.location(name)
+        if location.startswith(_CATALOG):
+            raise ValueError(f"{name} is {location}, which can only be read")
+        return Table(self.spark, location, partition_by)
 
     def read(self, name: str) -> DataFrame:
         """The published rows of a table."""
+        location = self.location(name)
+        if location.startswith(_CATALOG):
+            return self.spark.table(location.removeprefix(_CATALOG))
         return self.table(name).read()

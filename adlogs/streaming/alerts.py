@@ -1,6 +1,5 @@
 """Alerts on days when a campaign's spend jumps, withdrawn when a restatement clears them."""
 
-from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,29 +7,37 @@ from pyspark.sql import functions as F
 
 from adlogs.functions.dates import report_days
 from adlogs.functions.numbers import whole_cents
-from adlogs.operators.ad_days import usable_records
-from adlogs.plans.ad_days import ad_day_table, merge_records
+from adlogs.operators.ad_days import CAMPAIGN_DAY, usable_records
+from adlogs.operators.frames import sums
+from adlogs.plans.ledger import ledger_of, post_records
+from adlogs.plans.totals import Totals, by_week_of
+from adlogs.sources import inputs
 from adlogs.sources.warehouse import Warehouse
-from adlogs.streaming.derived import refresh_days, stale_days
-from adlogs.streaming.runner import read_feed, start
+from adlogs.streaming.runner import read_stream, run_stream
 
 SPEND_ALERTS = "spend_alerts"
-DAILY_SPEND = "daily_spend"
 
 BASE_DAYS = 7
 MIN_BASE_DAYS = 3
 SPIKE_FACTOR = 3
 
 
-def daily_spend(standing: DataFrame) -> DataFrame:
-    """Whole cents spent per campaign and report date."""
-    return (
-        standing.where("xyz_campaign_id IS NOT NULL")
-        .groupBy("xyz_campaign_id", "report_date")
-        .agg(F.sum(whole_cents("spent")).alias("spent_cents"))
+def _contributions(entries: DataFrame) -> DataFrame:
+    return entries.where("xyz_campaign_id IS NOT NULL").select(
+        *CAMPAIGN_DAY,
+        (F.col("sign") * whole_cents("spent")).alias("spent_cents"),
+        F.col("sign").alias("_records"),
     )
 
 
+def _add_up(rows: DataFrame) -> DataFrame:
+    days = rows.groupBy("xyz_campaign_id", "report_date").agg(*sums("spent_cents", "_records"))
+    return days.where("_records > 0")
+
+
+DAILY_SPEND = Totals("daily_spend", _contributions, _add_up, by_week_of("report_date"))
+
+
 def spikes(spend: DataFrame) -> DataFrame:
     """Days on which a campaign spent over three times its mean of the week before."""
     base = report_days(-BASE_DAYS, -1, "xyz_campaign_id")
@@ -46,29 +53,34 @@ def spikes(spend: DataFrame) -> DataFrame:
 
 
 def update_alerts(feed: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
-    """Merge a micro-batch and judge again each day that it changed, and the week after that day."""
-    ad_days = ad_day_table(warehouse, f"{SPEND_ALERTS}_state")
-    spend = warehouse.table(DAILY_SPEND, partition_by="report_date")
-    alerts = warehouse.table(SPEND_ALERTS, partition_by="report_date")
-    merge_records(usable_records(feed), ad_days, ["xyz_campaign_id", "spent"])
-    refresh_days(ad_days, spend, daily_spend)
-    changed = stale_days(spend, alerts)
-    if changed is None:
+    """Apply a micro-batch, and judge again every day from the first one that it changed."""
+    ledger = ledger_of(warehouse, DAILY_SPEND.name)
+    post_records(usable_records(feed), ledger, ["xyz_campaign_id", "spent"])
+    DAILY_SPEND.update(warehouse, ledger)
+    alerts, spend = warehouse.table(SPEND_ALERTS), DAILY_SPEND.read(warehouse)
+    if not alerts.exists():
+        alerts.replace(spikes(spend), ledger.version())
         return
-    judged = _widen(map(date.fromisoformat, changed), range(BASE_DAYS + 1))
-    found = spikes(spend.read(_widen(judged, range(-BASE_DAYS, 1))))
-    alerts.replace_partitions(found.where(F.col("report_date").isin(judged)), judged, spend.version())
+    changes = ledger.read_new_since(alerts.position())
+    if first_changed := changes.agg(F.min("report_date")).first()[0]:
+        alerts.replace(_judged_again(alerts.read(), spend, first_changed), ledger.version())
 
 
 def stream_spend_spikes(
     spark: SparkSession, source: str, root: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the table of open spend alerts current from the feed, and return it once caught up."""
+    """Keep a table of the days on which a campaign's spend jumped far above its recent level.
+
+    A restatement can raise an alert or withdraw one, on its own day or in the week after. Returns
+    the open alerts once the stream has caught up.
+    """
     warehouse = Warehouse.at(spark, root)
-    feed = read_feed(spark, source)
-    start(SPEND_ALERTS, feed, update_alerts, warehouse, every).awaitTermination()
+    feed = read_stream(spark, source, inputs.FEED)
+    run_stream(SPEND_ALERTS, feed, update_alerts, warehouse, every)
     return warehouse.read(SPEND_ALERTS)
 
 
-def _widen(days: Iterable[date], offsets: range) -> list[date]:
-    return sorted({day + timedelta(offset) for day in days for offset in offsets})
+def _judged_again(alerts: DataFrame, spend: DataFrame, first_day: date) -> DataFrame:
+    day = F.col("report_date")
+    recent = spikes(spend.where(day >= first_day - timedelta(BASE_DAYS)))
+    return alerts.where(day < first_day).unionByName(recent.where(day >= first_day))

@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlogs.operators.csv_parsing import UNUSABLE, parse_headers, parse_lines, staged_rows
-from adlogs.schema import EXPORT_LINE_SCHEMA
 from adlogs.sources import inputs
 from adlogs.sources.warehouse import Warehouse
-from adlogs.streaming.runner import append_once, read_stream, start
+from adlogs.streaming.runner import append_once, read_stream, run_stream
 
 STAGED_LINES = "staged_lines"
 QUARANTINED_LINES = "quarantined_lines"
 
 
-def load_lines(files_location: str, lines: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
+def load_lines(source: str, lines: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
     """Append a micro-batch's cleaned rows to staging and its unusable lines to the quarantine.
 
-    The headers are read anew for each batch, as files keep arriving too.
+    The source folder's headers are read anew for each batch, as files keep arriving too.
     """
-    headers = parse_headers(warehouse.spark.read.parquet(files_location))
+    headers = parse_headers(inputs.read(warehouse.spark, source, inputs.EXPORT_FILES))
     unusable = F.col("outcome").isin(*UNUSABLE)
-    parsed = parse_lines(lines, headers).withColumn("line", F.when(unusable, F.col("line"))).persist()
+    parsed = parse_lines(lines, headers).withColumn("line", F.when(unusable, F.col("line")))
+    parsed.persist()
     try:
         set_aside = parsed.where(unusable).selectExpr(
             "line_id", "file_id", "outcome AS reason", "bad_column", "line"
@@ -37,9 +37,12 @@ def load_lines(files_location: str, lines: DataFrame, batch_id: int, warehouse:
 def stream_csv_to_staging(
     spark: SparkSession, source: str, root: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Stream the landed export's lines into a staging table, and return it once caught up."""
+    """Clean the lines of a CSV export into a staging table as they land.
+
+    Lines that are malformed or have no usable header go to ``quarantined_lines`` with the reason.
+    Returns the staged rows once the stream has caught up.
+    """
     warehouse = Warehouse.at(spark, root)
-    lines = read_stream(spark, inputs.location(source, inputs.EXPORT_LINES), EXPORT_LINE_SCHEMA)
-    job = partial(load_lines, inputs.location(source, inputs.EXPORT_FILES))
-    start(STAGED_LINES, lines, job, warehouse, every).awaitTermination()
+    lines = read_stream(spark, source, inputs.EXPORT_LINES)
+    run_stream(STAGED_LINES, lines, partial(load_lines, source), warehouse, every)
     return warehouse.read(STAGED_LINES)

@@ -8,57 +8,74 @@ from adlogs.functions.numbers import missing_count
 from adlogs.functions.text import strip
 from adlogs.operators.cleaning import has_negative_measure
 from adlogs.operators.frames import sums
-from adlogs.plans.gates import ACCEPTED_GENDERS
-from adlogs.schema import IDS, MEASURES
+from adlogs.plans.deliveries import stored_counterparts
+from adlogs.plans.totals import Totals, by_week_of
+from adlogs.schema import ACCEPTED_GENDERS, IDS, MEASURES
+from adlogs.sources import inputs
+from adlogs.sources.tables import Table
 from adlogs.sources.warehouse import Warehouse
-from adlogs.streaming.derived import refresh_days
-from adlogs.streaming.runner import append_once, read_feed, start
-
-FEED_QUALITY = "feed_quality"
+from adlogs.streaming.runner import append_once, read_stream, run_stream
 
 _FAULTS = ("null_keys", "missing_measures", "negative_measures", "bad_genders")
-_RECORD = ("delivery_date", "record_id", *_FAULTS)
-
-
-def sightings(feed: DataFrame) -> DataFrame:
-    """Each uncleaned record once, with its faults and the number of its ``copies``."""
-    gender_is_accepted = F.lower(strip("gender")).isin(*ACCEPTED_GENDERS)
-    findings = {
-        "delivery_date": utc_date("delivered_at"),
-        "null_keys": missing_count(feed.schema[name] for name in ("report_date", *IDS)) > 0,
-        "missing_measures": missing_count(feed.schema[name] for name in MEASURES) > 0,
-        "negative_measures": has_negative_measure(),
-        "bad_genders": ~gender_is_accepted.eqNullSafe(True),
-    }
-    return feed.withColumns(findings).groupBy(*_RECORD).agg(F.count("*").alias("copies"))
-
-
-def quality_per_day(seen: DataFrame) -> DataFrame:
-    """Records, redeliveries and faults per delivery day, from the sightings of any batches."""
-    return (
-        seen.groupBy(*_RECORD)
-        .agg(*sums("copies"))
-        .groupBy("delivery_date")
-        .agg(
-            F.count("*").alias("records"),
-            *sums(redeliveries="copies - 1"),
-            *[F.count_if(fault).alias(fault) for fault in _FAULTS],
-        )
+
+
+def with_faults(feed: DataFrame) -> DataFrame:
+    """Add each uncleaned record's ``delivery_date``, and one flag for each kind of fault."""
+    gender_is_accepted = F.lower(strip(F.col("gender"))).isin(*ACCEPTED_GENDERS)
+    return feed.withColumns(
+        {
+            "delivery_date": utc_date("delivered_at"),
+            "null_keys": missing_count(feed.schema[name] for name in ("report_date", *IDS)) > 0,
+            "missing_measures": missing_count(feed.schema[name] for name in MEASURES) > 0,
+            "negative_measures": has_negative_measure(),
+            "bad_genders": ~gender_is_accepted.eqNullSafe(True),
+        }
     )
 
 
+def _contributions(sightings: DataFrame) -> DataFrame:
+    return sightings.selectExpr(
+        "delivery_date",
+        "int(is_first) AS records",
+        "copies - int(is_first) AS redeliveries",
+        *[f"int(is_first AND {fault}) AS {fault}" for fault in _FAULTS],
+    )
+
+
+def _add_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("delivery_date").agg(*sums("records", "redeliveries", *_FAULTS))
+
+
+FEED_QUALITY = Totals("feed_quality", _contributions, _add_up, by_week_of("delivery_date"))
+
+
 def update_quality(feed: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
-    """Note a micro-batch's records and recount the delivery days that they belong to."""
-    seen = warehouse.table(f"{FEED_QUALITY}_state", partition_by="delivery_date")
-    append_once(seen, sightings(feed), batch_id)
-    refresh_days(seen, warehouse.table(FEED_QUALITY, partition_by="delivery_date"), quality_per_day)
+    """Note which records a micro-batch holds, and add them to the counts of their days."""
+    seen = warehouse.table(f"{FEED_QUALITY.name}_sightings", partition_by="delivery_date")
+    append_once(seen, _sightings(with_faults(feed), seen), batch_id)
+    FEED_QUALITY.update(warehouse, seen)
 
 
 def stream_quality_monitor(
     spark: SparkSession, source: str, root: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the quality table current from the feed, and return it once caught up."""
+    """Count the feed's records, redeliveries and faulty records per UTC delivery day.
+
+    A record's faults count once, however often it is delivered. Returns the counts once the
+    stream has caught up.
+    """
     warehouse = Warehouse.at(spark, root)
-    feed = read_feed(spark, source)
-    start(FEED_QUALITY, feed, update_quality, warehouse, every).awaitTermination()
-    return warehouse.read(FEED_QUALITY)
+    feed = read_stream(spark, source, inputs.FEED)
+    run_stream(FEED_QUALITY.name, feed, update_quality, warehouse, every)
+    return FEED_QUALITY.read(warehouse)
+
+
+def _sightings(batch: DataFrame, seen: Table) -> DataFrame:
+    """Each record of a batch with its ``copies`` there, and whether no earlier batch had it."""
+    records = batch.groupBy("record_id", "delivery_date", *_FAULTS).agg(F.expr("count(*) copies"))
+    if not seen.exists():
+        return records.withColumn("is_first", F.lit(True))
+    earlier = stored_counterparts(seen, batch, ["record_id"]).where("is_first")
+    return records.join(earlier.select("record_id", "is_first"), "record_id", "left").withColumn(
+        "is_first", F.isnull("is_first")
+    )

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlogs.functions.dates import utc_date
 from adlogs.operators.cleaning import clean_logs, drop_empty_rows
-from adlogs.operators.frames import partition_values
+from adlogs.plans.deliveries import stored_counterparts
 from adlogs.schema import LOG_COLUMNS
+from adlogs.sources import inputs
 from adlogs.sources.warehouse import Warehouse
-from adlogs.streaming.runner import append_once, read_feed, start
+from adlogs.streaming.runner import append_once, read_stream, run_stream
 
 CLEAN_REPORTS = "clean_reports"
 
@@ -22,9 +23,10 @@ def append_new_records(feed: DataFrame, batch_id: int, warehouse: Warehouse) ->
     cleaned = clean_logs(drop_empty_rows(feed, LOG_COLUMNS), drop_empty=False).withColumn(
         "delivery_date", utc_date("delivered_at")
     )
-    records = cleaned.dropDuplicates(["record_id"])
+    # Redeliveries are exact copies, so they collapse before the shuffle and without a sort.
+    records = cleaned.distinct()
     if log.exists():
-        logged = log.read(partition_values(cleaned, "delivery_date"))
+        logged = stored_counterparts(log, cleaned, ["record_id"])
         records = records.join(logged, "record_id", "left_anti")
     append_once(log, records, batch_id)
 
@@ -32,8 +34,12 @@ def append_new_records(feed: DataFrame, batch_id: int, warehouse: Warehouse) ->
 def stream_clean_reports(
     spark: SparkSession, source: str, root: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Stream the feed into the cleaned log, and return the log once caught up."""
+    """Clean the feed into a log that holds each record once, however often it was delivered.
+
+    Restatements are records of their own and all stay. Returns the log once the stream has
+    caught up.
+    """
     warehouse = Warehouse.at(spark, root)
-    feed = read_feed(spark, source)
-    start(CLEAN_REPORTS, feed, append_new_records, warehouse, every).awaitTermination()
+    feed = read_stream(spark, source, inputs.FEED)
+    run_stream(CLEAN_REPORTS, feed, append_new_records, warehouse, every)
     return warehouse.read(CLEAN_REPORTS).drop("delivery_date")

@@ -1,17 +1,14 @@
 """Reading arriving files as a stream, and applying each micro-batch exactly once.
 
 A record may be restated or redelivered at any distance, and no result may depend on the order of
-arrival, so no watermark could ever release state. The jobs therefore keep their state in tables
-partitioned by day, of which a micro-batch reads only the days that it names.
+arrival, so no watermark could ever release state. The jobs therefore keep their state in
+append-only tables partitioned by day, of which a micro-batch reads only the days that it names.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from adlogs.schema import FEED_SCHEMA
 from adlogs.sources import inputs
 from adlogs.sources.storage import Folder
 from adlogs.sources.tables import Table
@@ -24,38 +21,34 @@ DEFAULT_BATCH_BYTES = 1024**4
 BatchJob = Callable[[DataFrame, int, Warehouse], None]
 
 
-def read_stream(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """The Parquet files that arrive in a folder, or a single such file, as a stream."""
-    folder = Folder(spark, location)
+def read_stream(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """An input as a stream in its declared schema: a folder that files arrive in, or one file."""
+    folder = Folder(spark, inputs.location(source, name))
     if not folder.exists():
-        raise FileNotFoundError(location)
+        raise FileNotFoundError(folder.location)
     # The file source takes a plain file only when it is named by a pattern.
-    parent, _, name = folder.location.rpartition("/")
+    parent, _, entry = folder.location.rpartition("/")
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(f"{parent}/{{{name}}}")
+    reader = spark.readStream.schema(inputs.SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(f"{parent}/{{{entry}}}")
 
 
-def read_feed(spark: SparkSession, source: str) -> DataFrame:
-    """The source folder's feed as a stream."""
-    return read_stream(spark, inputs.location(source, inputs.FEED), FEED_SCHEMA)
-
-
-def start(
+def run_stream(
     name: str, stream: DataFrame, job: BatchJob, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
+) -> None:
     """Run a job on a stream from where its checkpoint in the warehouse left off.
 
-    The query ends once it has caught up, unless it is to run ``every`` so often ("5 minutes").
-    After a stop Spark repeats the last micro-batch, so a job must be safe to repeat.
+    The call returns once the stream has caught up, unless it is to run ``every`` so often, as in
+    "5 minutes". After a stop Spark repeats the last micro-batch, so a job must be safe to repeat.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    query = (
         stream.writeStream.foreachBatch(lambda batch, batch_id: job(batch, batch_id, warehouse))
         .option("checkpointLocation", warehouse.location(f"_checkpoints/{name}"))
         .trigger(**trigger)
         .start()
     )
+    query.awaitTermination()
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:

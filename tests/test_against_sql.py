@@ -9,12 +9,12 @@ from adlogs.plans import (
     backfill,
     csv_load,
     drills,
+    feed_metrics,
     gates,
     history,
     models,
     quarantine,
     staging,
-    totals,
 )
 from adlogs.plans import sql as plans_sql
 from adlogs.quality import (
@@ -45,7 +45,7 @@ STATEMENTS = {
     drills.nightly_refresh_restart: plans_sql.NIGHTLY_REFRESH_RESTART,
     quarantine.publish_with_quarantine: plans_sql.PUBLISH_WITH_QUARANTINE,
     ad_days.upsert_ad_reports: plans_sql.UPSERT_AD_REPORTS,
-    totals.incremental_campaign_metrics: plans_sql.INCREMENTAL_CAMPAIGN_METRICS,
+    feed_metrics.incremental_campaign_metrics: plans_sql.INCREMENTAL_CAMPAIGN_METRICS,
     backfill.backfill_report_days: plans_sql.BACKFILL_REPORT_DAYS,
     history.ad_targeting_history: plans_sql.AD_TARGETING_HISTORY,
     csv_audit.csv_malformed_lines: quality_sql.CSV_MALFORMED_LINES,

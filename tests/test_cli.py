@@ -2,8 +2,8 @@
 
 import pytest
 
-from adlogs.catalog import find_queries
 from adlogs.cli import main
+from adlogs.queries import find_queries
 from adlogs.schema import LOG_COLUMNS
 from adlogs.sources.warehouse import CAMPAIGN_METRICS
 from tests.rows import values

@@ -60,7 +60,7 @@ def test_every_short_line_splits_as_the_standard_library_splits_it(spark):
     lines = ["".join(chars) for n in range(1, 8) for chars in itertools.product('a,"', repeat=n)]
     line = F.col("line")
     parsed = local_frame(spark, zip(lines), "line string").select(
-        line, has_unclosed_quote(line), split_fields(line)
+        line, has_unclosed_quote(split_fields(line)), split_fields(line)
     )
     for text, unclosed, fields in parsed.collect():
         records = list(csv.reader([text, "next"]))
@@ -82,6 +82,14 @@ def test_numbers_are_read_exactly_or_not_at_all(spark):
         assert decimal == (None if text in NOT_NUMBERS else float(text)), text
 
 
+def test_a_line_of_bare_digits_is_held_to_64_bits_too(spark):
+    export = landed(spark, {"ad_id,clicks": [f"{2**63 - 1},007", f"{2**63},1", "1,\u0661"]})
+    assert values(malformed_lines(export).orderBy("line_id"), "line_id", "bad_column") == [
+        (2, "ad_id"),
+        (3, "clicks"),
+    ]
+
+
 def test_only_exact_missing_tokens_are_null(spark):
     names = [*MISSING_TOKENS, '"NA"', " NA", "none"]
     export = landed(spark, {"ad_id,ad_name": [f"1,{name}" for name in names]})
@@ -137,6 +145,18 @@ def test_lines_keep_their_numbers_however_files_are_split(spark, tmp_path, setti
         assert sorted(read) == list(enumerate(lines, start=1))[1:]
 
 
+def test_the_parts_of_a_file_are_refused_together(spark, warehouse, tmp_path):
+    parts = {"good.csv": ["ad_id\n1", "ad_id\n2"], "bad.csv": ["ad_id,note\n3", "ad_id,note\nx"]}
+    for name, texts in parts.items():
+        (tmp_path / "export" / name).mkdir(parents=True)
+        for number, text in enumerate(texts):
+            (tmp_path / "export" / name / f"part-{number}").write_text(text)
+    load = load_csv_files(str(tmp_path / "export"), warehouse)
+    assert (load.files.count(), load.refused_files) == (2, 1)
+    assert sorted(values(warehouse.read(STAGING), "ad_id")) == [1, 2]
+    assert "note" not in warehouse.read(STAGING).columns
+
+
 def test_odd_files_load_as_the_statement_says(spark, odd_source, warehouse, tmp_path):
     load_csv_files(write_files(odd_source, tmp_path / "export"), warehouse)
     staged = warehouse.read(STAGING).select(*EXPORT_COLUMNS)

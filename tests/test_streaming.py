@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from adlogs.sources.tables import Table
-from adlogs.streaming import alerts, csv_lines, metrics, monitor, record_log, sql
+from adlogs.streaming import ad_totals, alerts, csv_lines, day_metrics, monitor, record_log, sql
 from adlogs.streaming.runner import append_once
 from tests import odd_data
 from tests.compare import assert_matches_sql
@@ -18,8 +18,8 @@ from tests.rows import feed, march, record, values
 STREAMS = {
     csv_lines.stream_csv_to_staging: ("export_lines", sql.STAGED_LINES),
     record_log.stream_clean_reports: ("ad_reports", sql.CLEAN_REPORTS),
-    metrics.stream_campaign_day_metrics: ("ad_reports", sql.CAMPAIGN_DAY_METRICS),
-    metrics.stream_ad_totals: ("ad_reports", sql.AD_TOTALS),
+    day_metrics.stream_campaign_day_metrics: ("ad_reports", sql.CAMPAIGN_DAY_METRICS),
+    ad_totals.stream_ad_totals: ("ad_reports", sql.AD_TOTALS),
     monitor.stream_quality_monitor: ("ad_reports", sql.FEED_QUALITY),
     alerts.stream_spend_spikes: ("ad_reports", sql.SPEND_ALERTS),
 }
@@ -28,13 +28,13 @@ STREAMS = {
 @contextmanager
 def crash_after_next_write():
     """One table gets the micro-batch; the other tables and the checkpoint do not."""
-    publish = Table._record
+    publish = Table.commit
 
     def publish_and_crash(table, commit):
         publish(table, commit)
         raise OSError("lost the cluster")
 
-    with mock.patch.object(Table, "_record", publish_and_crash):
+    with mock.patch.object(Table, "commit", publish_and_crash):
         with pytest.raises(StreamingQueryException, match="lost the cluster"):
             yield
 
@@ -66,16 +66,16 @@ def test_a_single_file_streams_too(spark, odd_source, warehouse):
 
 def test_a_line_without_a_file_is_set_aside(spark, odd_source, warehouse):
     lines = spark.sql("SELECT 1L AS line_id, 404L AS file_id, '1,2' AS line")
-    csv_lines.load_lines(f"{odd_source}/export_files.parquet", lines, 0, warehouse)
+    csv_lines.load_lines(odd_source, lines, 0, warehouse)
     set_aside = warehouse.read(csv_lines.QUARANTINED_LINES)
     assert values(set_aside, "reason", "line") == [("unknown_file", "1,2")]
 
 
 def test_a_day_closes_at_the_end_of_the_seventh_day_after_it(spark, warehouse):
     in_time, too_late = record(1, day=1, delay=7.999), record(2, day=1, delay=8, clicks=99)
-    metrics.update_day_metrics(feed(spark, in_time, too_late), 0, warehouse)
-    assert values(warehouse.read(metrics.CAMPAIGN_DAY_METRICS), "total_clicks") == [10]
-    assert values(warehouse.read(metrics.LATE_RECORDS), "record_id") == [2]
+    day_metrics.update_day_metrics(feed(spark, in_time, too_late), 0, warehouse)
+    assert values(day_metrics.DAY_METRICS.read(warehouse), "total_clicks") == [10]
+    assert values(warehouse.read(day_metrics.LATE_RECORDS), "record_id") == [2]
 
 
 def test_an_alert_is_withdrawn_when_an_earlier_day_is_restated(spark, warehouse):
@@ -87,6 +87,14 @@ def test_an_alert_is_withdrawn_when_an_earlier_day_is_restated(spark, warehouse)
     assert warehouse.read(alerts.SPEND_ALERTS).collect() == []
 
 
+def test_an_alert_stays_open_while_only_later_days_change(spark, warehouse):
+    quiet = [record(day, day, spent=1.0) for day in (1, 2, 3)]
+    alerts.update_alerts(feed(spark, *quiet, record(4, day=4, spent=5.0)), 0, warehouse)
+    alerts.update_alerts(feed(spark, record(8, day=8, spent=6.01)), 1, warehouse)
+    found = values(warehouse.read(alerts.SPEND_ALERTS), "report_date", "base_days", "base_cents")
+    assert sorted(found) == [(march(4), 3, 300), (march(8), 4, 800)]
+
+
 def test_a_lost_checkpoint_is_noticed(spark, warehouse):
     table = warehouse.table("log")
     append_once(table, spark.range(1), batch_id=5)

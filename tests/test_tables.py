@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlogs.errors import TableNotFoundError
-from adlogs.sources.scratch import SHARED_FOLDER_SETTING, scratch_location, shared_folder
+from adlogs.sources.catalog import expose_tables
+from adlogs.sources.scratch import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
 from adlogs.sources.storage import Folder
 from adlogs.sources.tables import Table
 from adlogs.sources.warehouse import Warehouse
@@ -53,8 +54,30 @@ def test_partitions_are_appended_to_replaced_and_emptied(spark, tmp_path):
     assert sorted(values(table.read(), "id", "part")) == [(1, 0), (13, 1)]
     assert table.read([0]).inputFiles() == untouched
     assert table.read([2]).collect() == []
-    assert table.partitions_changed_since(1) == ["1", "2"]
-    assert values(table.read([2], version=1), "id") == [21]
+    assert sorted(values(table.read_new_since(1), "id")) == [12, 13]
+
+
+@pytest.mark.parametrize(("partition_by", "folders"), [(None, 1), ("part", 2)])
+def test_compacting_changes_the_folders_and_nothing_else(spark, warehouse, partition_by, folders):
+    table = warehouse.table("numbers", partition_by)
+    for position, ids in enumerate([(1, 11), (2,), (3,)]):
+        table.append(numbers(spark, *ids), position)
+    warehouse.table("numbers").compact()
+    assert sorted(values(table.read(), "id", "part")) == [(1, 0), (2, 0), (3, 0), (11, 1)]
+    assert (len(table.folders()), table.position(), table.version()) == (folders, 2, 4)
+    assert values(table.read_new_since(2), "id") == [3]
+
+
+def test_a_view_shows_the_exposed_version_with_its_descriptions(spark, warehouse):
+    table = warehouse.table("numbers")
+    table.replace(numbers(spark, 1).withMetadata("id", {"comment": "A number."}))
+    expose_tables(warehouse, ["numbers"], "exposed")
+    table.replace(numbers(spark, 2))
+    client = Warehouse(spark, warehouse.root, {"theirs": "catalog:exposed.numbers"})
+    assert values(client.read("theirs"), "id") == [1]
+    assert spark.catalog.listColumns("exposed.numbers")[0].description == "A number."
+    expose_tables(warehouse, ["numbers"], "exposed")
+    assert values(client.read("theirs"), "id") == [2]
 
 
 def test_a_named_table_can_be_plain_parquet_elsewhere(spark, tmp_path):
@@ -72,7 +95,7 @@ def test_a_bookkeeping_file_is_written_only_once(spark, tmp_path):
 
 
 def test_scratch_data_goes_to_the_configured_folder(spark):
-    assert Path(scratch_location(spark, "test")).parent == Path(shared_folder(spark))
+    assert Path(scratch_folder(spark, "test")).parent == Path(shared_folder(spark))
     assert spark.conf.get(SHARED_FOLDER_SETTING, shared_folder(spark)) == shared_folder(spark)
 
 
