@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlogs.functions.logic import labels_where
-from adlogs.operators.grouping import ad_totals
+from adlogs.functions.logic import any_of, labels_where
+from adlogs.functions.numbers import missing_count, missing_sql
+from adlogs.operators.cleaning import drop_negative_rows
+from adlogs.operators.grouping import FUNNEL, by_campaign
 from adlogs.operators.joins import as_lookup, join_nulls_equal
-from adlogs.sources.cleaned import cleaned_export
+from adlogs.sources import inputs
 from adlogs.sources.scratch import materialize
 
 # Figures that cannot be right.
@@ -35,13 +37,16 @@ _AVERAGE_ADS = 5
 _FIGURES = ("impressions", "clicks", "spent", "enquiries")
 
 
-def score_traffic(cleaned: DataFrame) -> DataFrame:
+def score_traffic(logs: DataFrame) -> DataFrame:
     """Each ad's totals, its ``score`` from 0 to 1, and the ``reasons`` that score above one half.
 
     The deviations say, in standard deviations, how far the ad's clicks, enquiries and click price
     are from what the other ads of its campaign lead one to expect. Small counts deviate little.
+
+    The logs should not be cleaned: a missing measure that became 0 would look like a fault. Here
+    the total that it belongs to is null, and the ad is judged on its other figures.
     """
-    ads = materialize(ad_totals(cleaned).withColumn("sound", ~F.expr(" OR ".join(IMPOSSIBLE.values()))))
+    ads = materialize(_reported_totals(logs))
     deviations = {
         "click_deviation": _deviation("clicks", _expected("clicks", per="impressions")),
         "enquiry_deviation": _deviation("enquiries", _expected("enquiries", per="clicks")),
@@ -68,7 +73,18 @@ def score_traffic(cleaned: DataFrame) -> DataFrame:
 
 def suspicious_traffic_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every ad of the latest export for invalid traffic and broken tracking."""
-    return score_traffic(cleaned_export(spark, source, drop_empty=False))
+    return score_traffic(inputs.read(spark, source, inputs.LATEST_EXPORT))
+
+
+def _reported_totals(logs: DataFrame) -> DataFrame:
+    """Each ad's totals, and whether they are ``sound``: all known, and none of them impossible."""
+    totals = [
+        F.expr(f"if(any({missing_sql(logs.schema[measure])}), NULL, sum({measure})) AS {name}")
+        for name, measure in FUNNEL.items()
+    ]
+    ads = by_campaign(drop_negative_rows(logs).where("ad_id IS NOT NULL"), "ad_id").agg(*totals)
+    all_known = missing_count(ads.schema[name] for name in FUNNEL) == 0
+    return ads.withColumn("sound", all_known & ~any_of(map(F.expr, IMPOSSIBLE.values())))
 
 
 def _with_peer_totals(ads: DataFrame) -> DataFrame:

@@ -5,6 +5,15 @@ from pyspark.sql import functions as F
 
 from adlogs.operators.frames import sums
 
+# The measures under the names that reports give them.
+FUNNEL = {
+    "impressions": "impressions",
+    "clicks": "clicks",
+    "spent": "spent",
+    "enquiries": "total_conversion",
+    "purchases": "approved_conversion",
+}
+
 
 def by_campaign(cleaned: DataFrame, *also: str) -> GroupedData:
     """Group by the campaign, named ``campaign_id``, and by any further columns."""
@@ -13,8 +22,7 @@ def by_campaign(cleaned: DataFrame, *also: str) -> GroupedData:
 
 def funnel_totals(groups: GroupedData) -> DataFrame:
     """Sum the five measures, calling the conversions ``enquiries`` and ``purchases``."""
-    conversions = {"enquiries": "total_conversion", "purchases": "approved_conversion"}
-    return groups.agg(*sums("impressions", "clicks", "spent", **conversions))
+    return groups.agg(*sums(**FUNNEL))
 
 
 def ad_totals(cleaned: DataFrame) -> DataFrame:

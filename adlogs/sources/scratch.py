@@ -19,7 +19,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
-        folder = tempfile.mkdtemp(prefix="adlogs-")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="adlogs-"))
+        return context.getCheckpointDir()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -27,8 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder in the shared folder. It is removed when the application ends."""
-    folder = Folder(spark, shared_folder(spark))
-    return folder.create_temporary(f"adlogs-{purpose}-{uuid.uuid4().hex}")
+    shared, name = shared_folder(spark), f"adlogs-{purpose}-{uuid.uuid4().hex}"
+    Folder(spark, shared).create_temporary(name)
+    return f"{shared}/{name}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:

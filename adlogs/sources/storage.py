@@ -52,12 +52,11 @@ class Folder:
         if self.exists(name) or not self._fs.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.path(name)} was written by another job")
 
-    def create_temporary(self, name: str) -> str:
-        """Make a new subfolder that lasts until the application ends, and return its location."""
+    def create_temporary(self, name: str) -> None:
+        """Make a new subfolder that lasts until the application ends."""
         if self.exists(name) or not self._fs.mkdirs(self._entry(name)):
             raise FileExistsError(self.path(name))
         self._fs.deleteOnExit(self._entry(name))
-        return self.path(name)
 
     def _entry(self, name: str):
         return self._new_path(self.path(name))

@@ -23,7 +23,7 @@ from adlogs.learning import (
 from adlogs.operators.ad_days import usable_records
 from adlogs.operators.frames import local_frame
 from adlogs.operators.sql import CLEANED_LOGS, CLEANED_PRIOR_LOGS, standing
-from adlogs.schema import AUDIENCE
+from adlogs.schema import AUDIENCE, MEASURES
 from adlogs.sources.cleaned import cleaned_export
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import feed, march, record, staging, values
@@ -269,6 +269,15 @@ def test_planted_faults_are_found_and_named(spark):
     assert all(row.score < 0.1 and not row.reasons for row in found[len(faults) :])
 
 
+def test_a_missing_measure_raises_no_alarm(spark):
+    usual = {"impressions": 50_000, "clicks": 500, "spent": 600.0, "total_conversion": 40}
+    gaps = [*({name: None} for name in MEASURES), {"spent": math.nan}, dict.fromkeys(MEASURES)]
+    rows = [*(usual | gap for gap in gaps), usual | {"ad_id": 1}, *[usual] * 20]
+    found = suspicious_traffic.score_traffic(staging(spark, *rows)).orderBy("ad_id").collect()
+    assert all(row.score < 0.1 and not row.reasons for row in found)
+    assert (found[0].impressions, found[0].clicks) == (None, 1000)
+
+
 def test_few_generated_ads_look_suspicious(spark, medium_source):
     scores = suspicious_traffic.suspicious_traffic_scores(spark, medium_source).toPandas().score
     assert scores.between(0, 1).all() and 0 < (scores > 0.5).mean() < 0.03
