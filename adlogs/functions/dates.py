@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 _SECONDS_PER_DAY = 86_400
 
 
-def utc_date(timestamp: str) -> Column:
+def utc_date(timestamp: Column | str) -> Column:
     """The UTC calendar day of a timestamp column."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
 
 
+def week_of(day: Column | str) -> Column:
+    """The Monday on which a day's week starts."""
+    return F.trunc(day, "week")
+
+
 def report_days(first: int, last: int, *keys: str) -> WindowSpec:
     """The calendar days from ``first`` to ``last``, counted from a row's ``report_date``.
 

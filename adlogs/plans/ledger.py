@@ -3,6 +3,8 @@
 As in bookkeeping, an entry is never edited. A restatement adds the new record with ``sign`` 1 and
 the old one again with ``sign`` -1, so any signed sum over the ledger is a sum over the standing
 records. A delivery writes no more than twice its own rows, however large its days already are.
+
+Late records scatter every delivery over many days, so partitions by week keep its files few.
 """
 
 from collections.abc import Sequence
@@ -10,15 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlogs.functions.dates import week_of
 from adlogs.operators.ad_days import AD_DAY, PRECEDENCE, standing_records
 from adlogs.plans.deliveries import stored_counterparts
 from adlogs.sources.tables import Table
 from adlogs.sources.warehouse import Warehouse
 
+_WEEK = "report_week"
+
 
 def ledger_of(warehouse: Warehouse, name: str) -> Table:
     """The ledger behind the table of this name."""
-    return warehouse.table(f"{name}_ledger", partition_by="report_date")
+    return warehouse.table(f"{name}_ledger", partition_by=_WEEK)
 
 
 def post_records(records: DataFrame, ledger: Table, values: Sequence[str]) -> None:
@@ -29,9 +34,15 @@ def post_records(records: DataFrame, ledger: Table, values: Sequence[str]) -> No
     """
     delivered = records.select(*AD_DAY, *PRECEDENCE, *values)
     if ledger.exists():
-        ledger.append(_entries(delivered, stored_counterparts(ledger, delivered, AD_DAY), values))
+        posted = stored_counterparts(ledger, _with_week(delivered), AD_DAY)
+        entries = _entries(delivered, posted, values)
     else:
-        ledger.append(standing_records(delivered).withColumn("sign", F.lit(1)))
+        entries = standing_records(delivered).withColumn("sign", F.lit(1))
+    ledger.append(_with_week(entries))
+
+
+def _with_week(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_WEEK, week_of("report_date"))
 
 
 def _entries(delivered: DataFrame, posted: DataFrame, values: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlogs.functions.dates import week_of
 from adlogs.operators.frames import partition_sizes, sums
 from adlogs.sources.tables import Table
 from adlogs.sources.warehouse import Warehouse
@@ -55,8 +56,8 @@ class Totals:
 
 
 def by_week_of(day: str) -> Callable[[Table], Column]:
-    """Partitions of seven days, for totals that have a date among their keys."""
-    return lambda table: F.expr(f"unix_date({day}) DIV 7").alias(_BUCKET)
+    """One partition a week, for totals that have a date among their keys."""
+    return lambda table: week_of(day).alias(_BUCKET)
 
 
 def by_hash_of(*keys: str) -> Callable[[Table], Column]:

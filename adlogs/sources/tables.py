@@ -96,10 +96,10 @@ class Table:
 
     def replace(self, rows: DataFrame, position: int | None = None) -> int:
         """Replace the whole table and return the number of rows written."""
-        return self._publish(rows, [], position)
+        return self._publish(_gathered(rows, self.partition_by), [], position)
 
     def append(self, rows: DataFrame, position: int | None = None) -> int:
-        """Add rows and return their number."""
+        """Add rows without shuffling them, and return their number. See also ``compact``."""
         return self._publish(rows, self._latest().folders, position)
 
     def replace_partitions(
@@ -107,7 +107,8 @@ class Table:
     ) -> int:
         """Put ``rows`` in place of the given partitions; the files of all others stay untouched."""
         folders = self._latest().folders
-        return self._publish(rows, set(folders) - set(_within(folders, partitions)), position)
+        kept = set(folders) - set(_within(folders, partitions))
+        return self._publish(_gathered(rows, self.partition_by), kept, position)
 
     def compact(self) -> None:
         """Rewrite each partition that appends have spread over several folders into one."""
@@ -119,7 +120,7 @@ class Table:
         if not spread:
             return
         column = next(iter(by_partition)).partition("=")[0] or None
-        written, _ = self._write(self._scan(spread, latest.schema), column)
+        written, _ = self._write(_gathered(self._scan(spread, latest.schema), column), column)
         folders = sorted({*latest.folders, *written} - {*spread})
         self.commit(Commit(latest.version + 1, latest.schema, folders, [], latest.position))
 
@@ -173,9 +174,6 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: str | None) -> tuple[list[str], int]:
         folder = f"{_WRITE}={uuid.uuid4().hex}"
-        if partition_by:
-            # Gives few files per partition, and still splits a hot partition over many tasks.
-            rows = rows.hint("rebalance", partition_by)
         counted = Observation()
         rows.observe(counted, F.expr("count(*) AS rows")).write.parquet(
             self._folder.path(folder), partitionBy=partition_by
@@ -191,6 +189,11 @@ def _commit_name(version: int) -> str:
     return f"{_COMMITS}/{version:08d}.json"
 
 
+def _gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Shuffled so that a partition gets few files, and a hot one is still split over many tasks."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows
+
+
 def _within(folders: list[str], partitions: Iterable) -> list[str]:
     wanted = {str(partition) for partition in partitions}
     return [folder for folder in folders if folder.rpartition("=")[2] in wanted]

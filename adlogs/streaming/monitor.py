@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlogs.functions.dates import utc_date
+from adlogs.functions.dates import utc_date, week_of
 from adlogs.functions.numbers import missing_count
 from adlogs.functions.text import strip
 from adlogs.operators.cleaning import has_negative_measure
@@ -51,8 +51,9 @@ FEED_QUALITY = Totals("feed_quality", _contributions, _add_up, by_week_of("deliv
 
 def update_quality(feed: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
     """Note which records a micro-batch holds, and add them to the counts of their days."""
-    seen = warehouse.table(f"{FEED_QUALITY.name}_sightings", partition_by="delivery_date")
-    append_once(seen, _sightings(with_faults(feed), seen), batch_id)
+    seen = warehouse.table(f"{FEED_QUALITY.name}_sightings", partition_by="delivery_week")
+    batch = with_faults(feed).withColumn("delivery_week", week_of("delivery_date"))
+    append_once(seen, _sightings(batch, seen), batch_id)
     FEED_QUALITY.update(warehouse, seen)
 
 
@@ -72,7 +73,9 @@ def stream_quality_monitor(
 
 def _sightings(batch: DataFrame, seen: Table) -> DataFrame:
     """Each record of a batch with its ``copies`` there, and whether no earlier batch had it."""
-    records = batch.groupBy("record_id", "delivery_date", *_FAULTS).agg(F.expr("count(*) copies"))
+    records = batch.groupBy("record_id", "delivery_date", "delivery_week", *_FAULTS).agg(
+        F.count("*").alias("copies")
+    )
     if not seen.exists():
         return records.withColumn("is_first", F.lit(True))
     earlier = stored_counterparts(seen, batch, ["record_id"]).where("is_first")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlogs.functions.dates import utc_date
+from adlogs.functions.dates import utc_date, week_of
 from adlogs.operators.cleaning import clean_logs, drop_empty_rows
 from adlogs.plans.deliveries import stored_counterparts
 from adlogs.schema import LOG_COLUMNS
@@ -17,11 +17,11 @@ def append_new_records(feed: DataFrame, batch_id: int, warehouse: Warehouse) ->
     """Clean a micro-batch and append the records that the log does not hold yet.
 
     A redelivery keeps its ``delivered_at``, so however late it comes, only the ids of that one
-    day have to be read to recognise it.
+    week have to be read to recognise it.
     """
-    log = warehouse.table(CLEAN_REPORTS, partition_by="delivery_date")
+    log = warehouse.table(CLEAN_REPORTS, partition_by="delivery_week")
     cleaned = clean_logs(drop_empty_rows(feed, LOG_COLUMNS), drop_empty=False).withColumn(
-        "delivery_date", utc_date("delivered_at")
+        "delivery_week", week_of(utc_date("delivered_at"))
     )
     # Redeliveries are exact copies, so they collapse before the shuffle and without a sort.
     records = cleaned.distinct()
@@ -42,4 +42,4 @@ def stream_clean_reports(
     warehouse = Warehouse.at(spark, root)
     feed = read_stream(spark, source, inputs.FEED)
     run_stream(CLEAN_REPORTS, feed, append_new_records, warehouse, every)
-    return warehouse.read(CLEAN_REPORTS).drop("delivery_date")
+    return warehouse.read(CLEAN_REPORTS).drop("delivery_week")
