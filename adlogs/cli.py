@@ -19,6 +19,8 @@ from adlogs.plans.quarantine import load_with_quarantine
 from adlogs.plans.runs import Step, run_steps
 from adlogs.plans.staging import load_logs
 from adlogs.quality.csv_audit import publish_audit
+from adlogs.quality.dictionary import dictionary_of
+from adlogs.quality.reconciliation import layer_totals
 from adlogs.queries import find_queries
 from adlogs.session import build_session
 from adlogs.sources.catalog import expose_tables
@@ -101,6 +103,17 @@ def _describe(options: Namespace, warehouse: Warehouse) -> None:
         print(f"{field.name:28}{field.dataType.simpleString():16}{description}")
 
 
+def _document(options: Namespace, warehouse: Warehouse) -> None:
+    """Publish the data dictionary of the nightly tables."""
+    tables = {name: warehouse.read(name) for name in NIGHTLY_TABLES}
+    warehouse.table("data_dictionary").replace(dictionary_of(warehouse.spark, tables))
+
+
+def _reconcile(options: Namespace, warehouse: Warehouse) -> None:
+    """Print the totals of the nightly tables, which agree after a run that reached its end."""
+    layer_totals(warehouse).show(truncate=False)
+
+
 def _compact(options: Namespace, warehouse: Warehouse) -> None:
     """Merge the many small folders of a table that a stopped stream has appended to."""
     warehouse.table(options.name).compact()
@@ -169,6 +182,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--save-as", metavar="TABLE", help="publish the result under this name")
     query.add_argument("--every", help="keep a stream running at this interval, as in '5 minutes'")
     command("describe", _describe).add_argument("name")
+    command("document", _document)
+    command("reconcile", _reconcile)
     command("compact", _compact).add_argument("name")
     superseded = command("superseded", _superseded)
     superseded.add_argument("name")

@@ -1,15 +1,14 @@
 """What each published column means. The texts are stored with the tables as column comments."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlogs.functions.text import quoted
+from adlogs.sources import warehouse
 
 _CAMPAIGN = "The advertiser's own campaign."
 
-LOGS = {
+_LOGS = {
     "ad_id": "The ad. Unique in an export that passes the gates.",
     "xyz_campaign_id": _CAMPAIGN,
     "fb_campaign_id": "The campaign under which the ad platform books the ad.",
@@ -33,7 +32,7 @@ _TOTALS = {
     "total_conversion": "Sum of enquiries.",
 }
 
-CAMPAIGN_DAILY_METRICS = {
+_CAMPAIGN_DAILY_METRICS = {
     **_TOTALS,
     "xyz_campaign_id": _CAMPAIGN,
     "total_ads": "Exact number of different ads.",
@@ -41,8 +40,8 @@ CAMPAIGN_DAILY_METRICS = {
     "ctr": "Clicks per impression to four places; null without impressions.",
 }
 
-DATA_MODEL = {
-    **LOGS,
+_DATA_MODEL = {
+    **_LOGS,
     **_LABELS,
     "age_mid": "Middle of the age group in years; null unless the age is a range.",
     "click_rate": "Clicks per 100 impressions; 0 without impressions.",
@@ -50,8 +49,8 @@ DATA_MODEL = {
     "reach": "Clicks per impression; 0 without impressions.",
 }
 
-CAMPAIGN_METRICS = {
-    **LOGS,
+_CAMPAIGN_METRICS = {
+    **_LOGS,
     **_LABELS,
     **_TOTALS,
     "approved_conversion": "Sum of purchases.",
@@ -60,13 +59,22 @@ CAMPAIGN_METRICS = {
     "reach": "Clicks per impression, equal to click_rate.",
 }
 
+_BY_TABLE = {
+    warehouse.STAGING: _LOGS,
+    warehouse.DAILY_AD_LOGS: _LOGS,
+    warehouse.CAMPAIGN_DAILY_METRICS: _CAMPAIGN_DAILY_METRICS,
+    warehouse.DATA_MODEL: _DATA_MODEL,
+    warehouse.CAMPAIGN_METRICS: _CAMPAIGN_METRICS,
+}
+
 
-def described(table: DataFrame, descriptions: Mapping[str, str]) -> DataFrame:
-    """Attach a comment to every column that has a description."""
+def described(table_name: str, rows: DataFrame) -> DataFrame:
+    """The rows of a nightly table, with a comment on every column that has a description."""
+    texts = _BY_TABLE[table_name]
     columns = [
-        F.col(name).alias(name, metadata={"comment": descriptions[name]})
-        if name in descriptions
+        F.col(name).alias(name, metadata={"comment": texts[name]})
+        if name in texts
         else F.col(quoted(name))
-        for name in table.columns
+        for name in rows.columns
     ]
-    return table.select(columns)
+    return rows.select(columns)

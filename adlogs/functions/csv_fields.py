@@ -56,14 +56,14 @@ def has_unclosed_quote(fields: Column) -> Column:
     return F.element_at(fields, -1).isNull()
 
 
-def is_missing(field: Column) -> Column:
-    """True for a field that is exactly one of the missing tokens."""
-    return field.isin(*MISSING_TOKENS)
+def is_missing_sql(field: str) -> str:
+    """The SQL condition that a field is exactly one of the missing tokens."""
+    return f"({field} IN {MISSING_TOKENS})"
 
 
-def null_if_missing(field: Column) -> Column:
-    """Null for a missing token, and the untouched text otherwise."""
-    return F.when(~is_missing(field), field)
+def null_if_missing(field: str) -> Column:
+    """For a field given in SQL: null for a missing token, and the untouched text otherwise."""
+    return F.expr(f"if({is_missing_sql(field)}, NULL, {field})")
 
 
 def _unquote(field: Column) -> Column:

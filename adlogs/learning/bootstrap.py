@@ -1,8 +1,8 @@
 """Confidence intervals for cost per click by the Poisson bootstrap.
 
 Instead of drawing n of a campaign's n rows, a resample takes each row a Poisson(1) number of times.
-Rows then need not meet: every task resamples its own, and only partial sums are shuffled. Rows with
-equal figures are drawn together, k of them a Poisson(k) number of times.
+A campaign's rows then need not meet: tasks resample parts of it, and their sums are added up. Rows
+with equal figures are drawn together, k of them a Poisson(k) number of times.
 """
 
 import math
@@ -42,9 +42,9 @@ def cost_intervals(
     )
     campaigns = as_lookup(observed.where(F.col("row_count") >= min_rows))
     partial_sums = (
-        rows.join(campaigns, "campaign_id")
-        .groupBy(*rows.columns, "row_count")
+        rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("copies"))
+        .join(campaigns.select("campaign_id", "row_count"), "campaign_id")
         .withColumn("seed", F.xxhash64(F.lit(seed), *rows.columns))
         .repartition("campaign_id", F.expr(f"pmod(seed, row_count DIV {ROWS_PER_PART} + 1)"))
         .sortWithinPartitions("campaign_id", "seed")

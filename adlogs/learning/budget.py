@@ -17,7 +17,7 @@ from adlogs.sources.scratch import materialize
 
 
 def reallocate(cleaned: DataFrame, floor: float = 0.5, ceiling: float = 2.0) -> DataFrame:
-    """Each paid platform campaign's ``new_spent``, from ``floor`` to ``ceiling`` times its spend."""
+    """Each paid platform campaign's ``new_spent``: ``floor`` to ``ceiling`` times its spend."""
     if not 0 < floor < 1 < ceiling:
         raise ValueError("the floor must lie between 0 and 1, and the ceiling above 1")
     booked = cleaned.where("xyz_campaign_id IS NOT NULL AND fb_campaign_id IS NOT NULL")

@@ -18,10 +18,10 @@ def fit_click_rates(cleaned: DataFrame, prior_clicks: float = 50.0, sweeps: int
 
     A value needs about ``prior_clicks`` clicks before its own rate counts as much as the overall.
     """
-    fit = FactorFit(click_trials(cleaned), FEATURES, events="clicks", exposure="impressions")
+    fit = FactorFit(click_trials(cleaned), AUDIENCE, events="clicks", exposure="impressions")
     for _ in range(sweeps):
         fit.sweep(prior_clicks)
-    return fit.model()
+    return fit.model().union(fit.residual_model("xyz_campaign_id", prior_clicks))
 
 
 def with_predicted_rate(cleaned: DataFrame, model: DataFrame) -> DataFrame:

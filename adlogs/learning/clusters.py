@@ -22,7 +22,8 @@ def audience_profiles(cleaned: DataFrame) -> DataFrame:
         "value", F.expr("explode(array('age ' || age, 'gender ' || gender))")
     )
     reach = materialize(by_campaign(shown, "value").agg(*sums("impressions")))
-    found = collect_bounded(reach.select("value").distinct(), MAX_AUDIENCE_VALUES, "audience values")
+    distinct = reach.select("value").distinct()
+    found = collect_bounded(distinct, MAX_AUDIENCE_VALUES, "ages and genders")
     values = F.lit(sorted(row.value for row in found)).cast("array<string>")
     return (
         reach.groupBy("campaign_id")

@@ -19,8 +19,8 @@ from adlogs.sources.scratch import checkpoint, checkpoint_and_measure
 log = logging.getLogger(__name__)
 
 MODEL_SCHEMA = "feature string, value string, factor double"
-# Up to this many cells, totals per value come from a window. Beyond it one value's cells may be
-# too many for a task, and the totals are aggregated and joined on.
+# Up to this many cells fit one task, in which windows give the totals per value with no shuffle.
+# Beyond it the totals are aggregated and joined on.
 MAX_WINDOWED_CELLS = 100_000
 
 _BASE_RATE = "base_rate"
@@ -38,7 +38,7 @@ class FactorFit:
     """
 
     def __init__(self, rows: DataFrame, features: Sequence[str], events: str, exposure: str):
-        self.features, self.events, self.exposure = features, events, exposure
+        self.rows, self.features, self.events, self.exposure = rows, features, events, exposure
         cells, overall = checkpoint_and_measure(
             rows.groupBy(*features).agg(*sums(exposure, events)),
             F.expr(f"array(count(*), try_divide(sum({events}), sum({exposure})))"),
@@ -47,10 +47,14 @@ class FactorFit:
         self.base_rate: float = overall[1] or 0.0
         self.cells = cells.withColumns({f"{name}_factor": F.lit(1.0) for name in features})
 
-    def expected_events(self) -> Column:
-        """A cell's events according to its factors."""
+    def rate(self) -> Column:
+        """A cell's rate according to its factors."""
         factors = " * ".join(f"{name}_factor" for name in self.features)
-        return F.expr(f"{self.exposure} * {self.base_rate!r}D * {factors}")
+        return F.expr(f"{self.base_rate!r}D * {factors}")
+
+    def expected_events(self) -> Column:
+        """A cell's events at that rate."""
+        return F.col(self.exposure) * self.rate()
 
     def sweep(self, prior_events: float = 0.0) -> None:
         """Rescale every feature once. ``prior_events`` holds thinly observed factors near 1."""
@@ -79,15 +83,32 @@ class FactorFit:
         """
         entries = ", ".join(f"'{name}', string({name}), {name}_factor" for name in self.features)
         factors = (
-            self.cells.selectExpr(f"stack({len(self.features)}, {entries}) (feature, value, factor)")
+            self.cells.selectExpr(f"stack({len(self.features)}, {entries})")
+            .toDF("feature", "value", "factor")
             .groupBy("feature", "value")
             .agg(F.max("factor").alias("factor"))
         )
         base = [(_BASE_RATE, None, self.base_rate)]
         return factors.union(local_frame(factors.sparkSession, base, MODEL_SCHEMA))
 
+    def residual_model(self, feature: str, prior_events: float) -> DataFrame:
+        """Rows of the ``model`` for one more feature, from what the others leave unexplained.
+
+        This suits a feature whose values grow with the logs, such as the campaign. It takes one
+        more pass over the logs, where sweeping it would make the cells nearly as many as the rows.
+        """
+        rates = as_lookup(self.cells.select(*self.features, self.rate().alias("_rate")))
+        observed, expected = F.sum(self.events), F.expr(f"sum({self.exposure} * _rate)")
+        factor = F.try_divide(observed + prior_events, expected + prior_events)
+        return (
+            join_nulls_equal(self.rows, rates, self.features)
+            .groupBy(feature)
+            .agg(F.coalesce(factor, F.lit(1.0)).alias("factor"))
+            .selectExpr(f"'{feature}' AS feature", f"string({feature}) AS value", "factor")
+        )
+
     def _rescaled(self, prior_events: float) -> DataFrame:
-        cells = self.cells
+        cells = self.cells.coalesce(1) if self._windowed else self.cells
         for name in self.features:
             factor, prior = f"{name}_factor", f"{prior_events!r}D"
             refitted = f"try_divide({factor} * (observed + {prior}), expected + {factor} * {prior})"

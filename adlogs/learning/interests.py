@@ -1,14 +1,15 @@
 """Suggesting interests to a campaign, by item-to-item collaborative filtering.
 
-Two interests are similar if the same campaigns use them. A campaign's score for an untried interest
-is that interest's mean cosine similarity to those it does use. Both steps are matrix products
-within tasks, so no pairs of a campaign's interests are ever listed or shuffled.
+Two interests are similar if the same campaigns use them; the broader a campaign's taste, the less
+it counts. A campaign's score for an untried interest is that interest's mean cosine similarity to
+those it does use. Both steps are matrix products within tasks, so no pairs of a campaign's
+interests are ever listed or shuffled.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +21,10 @@ from adlogs.sources.cleaned import cleaned_export
 from adlogs.sources.scratch import materialize
 
 MAX_INTERESTS = 1_000_000
-# Campaigns are described by the most used interests, and all interests are scored against those,
-# a block at a time. This bounds the similarity matrix that is sent to the tasks at 8 MB.
-DESCRIBING_INTERESTS = 1024
-BLOCK_SIZE = 1024
+# Interests and campaigns are taken a block at a time, so that no matrix has more cells than this.
+MATRIX_CELLS = 4_000_000
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def interests_used(cleaned: DataFrame) -> DataFrame:
@@ -38,20 +39,23 @@ def interests_used(cleaned: DataFrame) -> DataFrame:
 def suggest_interests(uses: DataFrame, count: int = 5) -> DataFrame:
     """Each campaign's best-scoring interests among those that only others use."""
     uses = materialize(uses)
-    popularity = collect_bounded(uses.groupBy("interest").count(), MAX_INTERESTS, "interests")
-    interests = [code for code, _ in sorted(popularity, key=lambda row: (-row[1], row[0]))]
-    if not interests:
+    found = collect_bounded(uses.select("interest").distinct(), MAX_INTERESTS, "interests")
+    if not found:
         return uses.selectExpr("campaign_id", "0 AS place", "interest", "0D AS score")
+    codes = np.sort([row.interest for row in found])
+    # The number of interests, which was just checked, bounds each list.
+    campaigns = uses.groupBy("campaign_id").agg(F.collect_list("interest").alias("used"))
+    width = max(MATRIX_CELLS // len(codes), 1)
     finalists = union_all(
-        _best_of_block(uses, interests[:DESCRIBING_INTERESTS], interests[at : at + BLOCK_SIZE], count)
-        for at in range(0, len(interests), BLOCK_SIZE)
+        _best_of_block(campaigns, codes, slice(start, start + width), count)
+        for start in range(0, len(codes), width)
     )
     best = top_per_group(finalists, ["campaign_id"], [F.desc("score"), "interest"], count)
     return best.select("campaign_id", "place", "interest", "score")
 
 
 def recommend_interests(spark: SparkSession, source: str) -> DataFrame:
-    """Five suggestions per campaign from the prior export, and whether the latest ``adopted`` them."""
+    """Five suggestions per campaign from the prior export, and whether the latest adopted them."""
     earlier = interests_used(cleaned_export(spark, source, inputs.PRIOR_EXPORT, drop_empty=False))
     latest = interests_used(cleaned_export(spark, source, drop_empty=False))
     return (
@@ -61,68 +65,62 @@ def recommend_interests(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _best_of_block(
-    uses: DataFrame, describing: Sequence[int], block: Sequence[int], count: int
-) -> DataFrame:
-    candidates = np.sort(block)
-    campaigns = materialize(_indicators(uses, describing, candidates.tolist()))
-    similarity = _similarity(campaigns, len(describing), len(candidates))
+def _best_of_block(campaigns: DataFrame, codes: np.ndarray, block: slice, count: int) -> DataFrame:
+    usage, similarity = _usage_reader(codes), _similarity(campaigns, codes, block)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in filter(len, batches):
-            scores = np.stack(batch["describing"]) * batch[["weight"]].to_numpy() @ similarity
-            scores = np.where(np.stack(batch["tried"]), -np.inf, scores.round(12))
+    def score(batches: Batches) -> Batches:
+        for campaign_ids, used in usage(batches):
+            scores = (used @ similarity / used.sum(axis=1, keepdims=True)).round(12)
+            scores[used[:, block] > 0] = -np.inf
             best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            yield pd.DataFrame(
+            yield pa.record_batch(
                 {
-                    "campaign_id": np.repeat(batch["campaign_id"].to_numpy(), best.shape[1]),
-                    "interest": candidates[best].ravel(),
+                    "campaign_id": np.repeat(campaign_ids, best.shape[1]),
+                    "interest": codes[block][best].ravel(),
                     "score": np.take_along_axis(scores, best, axis=1).ravel(),
                 }
             )
 
-    scored = campaigns.mapInPandas(score, "campaign_id bigint, interest bigint, score double")
+    scored = campaigns.mapInArrow(score, "campaign_id bigint, interest bigint, score double")
     return scored.where("score >= 0")
 
 
-def _indicators(uses: DataFrame, describing: Sequence[int], candidates: Sequence[int]) -> DataFrame:
-    """Per campaign, which of both lists it uses. The broader its taste, the lower its weight."""
+def _similarity(campaigns: DataFrame, codes: np.ndarray, block: slice) -> np.ndarray:
+    """Cosines between all interests and those of a block, from one partial product per task."""
+    usage = _usage_reader(codes)
+    # One more column holds each interest's own weight.
+    shape = (len(codes), len(codes[block]) + 1)
 
-    def codes(interests: Sequence[int]) -> str:
-        return ", ".join(f"{code}L" for code in interests)
+    def multiply(batches: Batches) -> Batches:
+        product = np.zeros(shape)
+        for _, used in usage(batches):
+            shares = used / used.sum(axis=1, keepdims=True)
+            product += shares.T @ np.column_stack([used[:, block], np.ones(len(used))])
+        cells = np.flatnonzero(product)
+        yield pa.record_batch({"cell": cells, "weight": product.flat[cells]})
 
-    return (
-        uses.groupBy("campaign_id")
-        .agg(
-            F.expr(f"collect_list(interest) FILTER (WHERE interest IN ({codes(describing)})) AS a"),
-            F.expr(f"collect_list(interest) FILTER (WHERE interest IN ({codes(candidates)})) AS b"),
-        )
-        .selectExpr(
-            "campaign_id",
-            "1 / greatest(size(a), 1) AS weight",
-            f"transform(array({codes(describing)}), code -> array_contains(a, code)) AS describing",
-            f"transform(array({codes(candidates)}), code -> array_contains(b, code)) AS tried",
-        )
-    )
+    partial = campaigns.mapInArrow(multiply, "cell bigint, weight double")
+    summed = partial.groupBy("cell").agg(*sums("weight")).toArrow()
+    total = np.zeros(shape)
+    total.flat[summed["cell"].to_numpy()] = summed["weight"].to_numpy()
+    together, own = total[:, :-1], total[:, -1]
+    return together / np.sqrt(np.outer(own, own[block]))
 
 
-def _similarity(campaigns: DataFrame, rows: int, columns: int) -> np.ndarray:
-    """Cosines between describing and candidate interests, from one partial product per task."""
+def _usage_reader(codes: np.ndarray) -> Callable[[Batches], Iterator[tuple]]:
+    """Reads batches as campaign ids and a matrix with a 1 for each interest that they use.
 
-    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # A column of ones on both sides puts each interest's own weight in the last row or column.
-        product = np.zeros((rows + 1, columns + 1))
-        for batch in filter(len, batches):
-            left, right = (
-                np.column_stack([np.stack(batch[side]), np.ones(len(batch))])
-                for side in ("describing", "tried")
-            )
-            product += (left * batch[["weight"]].to_numpy()).T @ right
-        cells = np.flatnonzero(product)
-        yield pd.DataFrame({"cell": cells, "weight": product.flat[cells]})
+    Like the task functions it is a closure, so executors need numpy but not this package.
+    """
+    rows_at_once = max(MATRIX_CELLS // len(codes), 1)
+
+    def usage(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for start in range(0, len(batch), rows_at_once):
+                rows = batch.slice(start, rows_at_once)
+                owners = rows["used"].value_parent_indices().to_numpy()
+                used = np.zeros((len(rows), len(codes)))
+                used[owners, np.searchsorted(codes, rows["used"].flatten().to_numpy())] = 1
+                yield rows["campaign_id"].to_numpy(), used
 
-    partial = campaigns.mapInPandas(multiply, "cell bigint, weight double")
-    total = partial.groupBy("cell").agg(*sums("weight")).toArrow()
-    product = np.zeros((rows + 1, columns + 1))
-    product.flat[total["cell"].to_numpy()] = total["weight"].to_numpy()
-    return product[:-1, :-1] / np.sqrt(np.outer(product[:-1, -1], product[-1, :-1]))
+    return usage

@@ -5,8 +5,8 @@ weighs the logarithms of that rate and of the traffic. It is fitted on a grid of
 with row counts as weights, so its many passes do not grow with the logs.
 """
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +15,7 @@ from adlogs.operators.frames import local_frame
 from adlogs.schema import AUDIENCE
 from adlogs.sources import inputs
 from adlogs.sources.cleaned import cleaned_export, new_ads
+from adlogs.sources.scratch import checkpoint
 from adlogs.sources.warehouse import Warehouse
 
 PURCHASE_MODEL = "purchase_model"
@@ -39,7 +40,10 @@ def fit_purchases(cleaned: DataFrame, prior_purchases: float = 30.0) -> DataFram
     fit.sweep(prior_purchases)
     factors = fit.model()
     grid = _grid(with_rate(cleaned, factors, AUDIENCE, "audience_rate"))
-    regression = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4).fit(grid)
+    # With so few features, reweighted least squares needs a third of the passes of L-BFGS.
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=1e-4, tol=1e-4
+    ).fit(checkpoint(grid))
     weights = dict(zip(_FEATURES, regression.coefficients, strict=True))
     weights["intercept"] = regression.intercept
     rows = [(_COEFFICIENT, name, float(weight)) for name, weight in weights.items()]

@@ -113,6 +113,6 @@ def _expected(figure: str, per: str) -> str:
 
 
 def _deviation(found: str, expected: str) -> str:
-    """The log ratio of two counts over its natural spread and counting noise; 0 if one is unknown."""
+    """The log ratio of two counts over its spread and counting noise; 0 if one is unknown."""
     noise = f"sqrt({_NATURAL_SPREAD**2} + 2 / ({found} + {expected} + 2))"
     return f"coalesce(ln(({found} + 1) / ({expected} + 1)) / {noise}, 0)"

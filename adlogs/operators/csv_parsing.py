@@ -18,11 +18,12 @@ from pyspark.sql import types as T
 from adlogs.functions.csv_fields import (
     has_unclosed_quote,
     is_blank,
-    is_missing,
+    is_missing_sql,
     null_if_missing,
     split_fields,
 )
-from adlogs.functions.numbers import parse_decimal, parse_wholes
+from adlogs.functions.logic import any_of
+from adlogs.functions.numbers import parse_decimal, parse_whole
 from adlogs.functions.text import BYTE_ORDER_MARK, normalised_header_field
 from adlogs.operators.cleaning import clean_values, has_negative_measure
 from adlogs.operators.joins import as_lookup
@@ -33,6 +34,7 @@ UNUSABLE = ("unknown_file", "bad_header", *MALFORMED)
 READABLE = ("empty", "negative", "staged")
 
 _WHOLE_COLUMNS = tuple(field.name for field in LOG_SCHEMA if field.dataType == T.LongType())
+_TEXT_COLUMNS = ("age", "gender", "ad_name")
 # A normalised name never holds a space, so no column of an export can clash with this one.
 _ABSENT = "absent columns"
 
@@ -56,27 +58,24 @@ def parse_lines(
     The record holds the export columns and, as text, the given extra ones. The tail of a short line
     is null, and so are the columns that the file lacks, which are listed in ``absent``.
     """
-    fields = lines.join(_layouts(headers, extra_columns), "file_id", "left").withColumn(
+    split = lines.join(_layouts(headers, extra_columns), "file_id", "left").withColumn(
         "fields", split_fields(F.col("line"))
     )
-    texts = {f"{name}_text": _field(f"slots.{name}") for name in EXPORT_COLUMNS}
-    extra_texts = F.array(*[_field(f"extra_slots[{at}]") for at in range(len(extra_columns))])
-    bound = fields.withColumns({**texts, "extra_texts": extra_texts, "outcome": _line_outcome()})
-    outcome = (
-        F.when(F.isnotnull("outcome"), F.col("outcome"))
-        .when(F.isnotnull("bad_column"), "bad_number")
-        .when(has_negative_measure(), "negative")
-        .otherwise("staged")
-    )
-    extras = [F.expr(f"extra_texts[{at}]").alias(name) for at, name in enumerate(extra_columns)]
+    typed = {name: parse_whole(F.expr(_field(name))) for name in _WHOLE_COLUMNS}
+    typed["spent"] = parse_decimal(F.expr(_field("spent")))
+    typed |= {name: null_if_missing(_field(name)) for name in _TEXT_COLUMNS}
+    extras = [
+        null_if_missing(f"get(fields, extra_slots[{at}])").alias(name)
+        for at, name in enumerate(extra_columns)
+    ]
     return (
-        _with_typed_columns(bound)
+        split.withColumns({**typed, "outcome": _line_outcome()})
         .withColumn("bad_column", F.when(F.isnull("outcome"), _leftmost_bad_column()))
         .select(
             "line_id",
             "file_id",
             "line",
-            outcome.alias("outcome"),
+            F.coalesce("outcome", _record_outcome()).alias("outcome"),
             "bad_column",
             "absent",
             F.struct(*EXPORT_COLUMNS, *extras).alias("record"),
@@ -147,8 +146,8 @@ def _absent_from_header(names: Sequence[str]) -> Column:
     return F.array_except(F.lit(list(names)), "columns")
 
 
-def _field(slot: str) -> Column:
-    return null_if_missing(F.expr(f"get(fields, {slot})"))
+def _field(name: str) -> str:
+    return f"get(fields, slots.{name})"
 
 
 def _line_outcome() -> Column:
@@ -159,23 +158,25 @@ def _line_outcome() -> Column:
         .when(F.col("bad_header"), "bad_header")
         .when(has_unclosed_quote(F.col("fields")), "unclosed_quote")
         .when(F.expr("size(fields) > width"), "too_many_fields")
-        .when(F.forall("fields", is_missing), "empty")
+        .when(F.expr(f"forall(fields, field -> {is_missing_sql('field')})"), "empty")
     )
 
 
-def _with_typed_columns(bound: DataFrame) -> DataFrame:
-    """Add the export columns in their types; a number that cannot be read is null."""
-    texts = {name: F.col(f"{name}_text") for name in EXPORT_COLUMNS}
-    wholes = parse_wholes([texts[name] for name in _WHOLE_COLUMNS])
-    numbers = {name: F.expr(f"wholes[{at}]") for at, name in enumerate(_WHOLE_COLUMNS)}
-    numbers["spent"] = parse_decimal(texts["spent"])
-    return bound.withColumn("wholes", wholes).withColumns(texts | numbers)
+def _record_outcome() -> Column:
+    return (
+        F.when(F.isnotnull("bad_column"), "bad_number")
+        .when(has_negative_measure(), "negative")
+        .otherwise("staged")
+    )
 
 
 def _leftmost_bad_column() -> Column:
-    unread = [
-        f"""if({name} IS NULL AND {name}_text IS NOT NULL,
-               struct(slots.{name} AS slot, '{name}' AS name), NULL)"""
-        for name in (*_WHOLE_COLUMNS, "spent")
-    ]
-    return F.expr(f"least({', '.join(unread)}).name")
+    """The first numeric column that has no number although its field is not missing.
+
+    Spelled out per column, this would make the generated method too long for the JVM to compile.
+    """
+    names = (*_WHOLE_COLUMNS, "spent")
+    numbers = ", ".join(f"(slots.{n} AS slot, '{n}' AS name, isnull({n}) AS unread)" for n in names)
+    is_bad = f"it.unread AND NOT {is_missing_sql('get(fields, it.slot)')}"
+    leftmost = F.expr(f"array_min(filter(array({numbers}), it -> {is_bad})).name")
+    return F.when(any_of(map(F.isnull, names)), leftmost)

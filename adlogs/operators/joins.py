@@ -37,7 +37,7 @@ def as_lookup(facts: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(frame: DataFrame, row_count: int) -> bool:
-    """Whether a frame of numbers and dates, known to have at most so many rows, may be broadcast."""
+    """Whether a frame of numbers and dates with at most so many rows may be broadcast."""
     row_bytes = _ROW_BYTES + _FIELD_BYTES * len(frame.columns)
     return row_count * row_bytes <= _broadcast_limit(frame.sparkSession)
 

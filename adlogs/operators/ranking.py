@@ -10,9 +10,10 @@ unique column. Slice borders are sampled anew in every job, which is why the sli
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlogs.functions.windows import so_far, whole
 from adlogs.operators.frames import sums
 from adlogs.operators.joins import as_lookup, join_nulls_equal
 from adlogs.sources.scratch import materialize
@@ -50,8 +51,8 @@ def with_positions(
         .select(
             *group,
             _SLICE,
-            (F.sum("rows").over(_so_far(slices)) - F.col("last_row")).alias("_offset"),
-            F.sum("rows").over(_whole(slices)).alias("group_size"),
+            (F.sum("rows").over(so_far(slices)) - F.col("last_row")).alias("_offset"),
+            F.sum("rows").over(whole(slices)).alias("group_size"),
         )
     )
     return join_nulls_equal(numbered, as_lookup(offsets), [*group, _SLICE]).select(
@@ -71,8 +72,8 @@ def with_running_totals(
     totals = {}
     for weight in weights:
         carried = F.expr(f"coalesce(_before_{weight}, 0)")
-        totals[f"running_{weight}"] = carried + F.sum(weight).over(_so_far(piece))
-        totals[f"group_{weight}"] = F.coalesce(f"_all_{weight}", F.sum(weight).over(_whole(piece)))
+        totals[f"running_{weight}"] = carried + F.sum(weight).over(so_far(piece))
+        totals[f"group_{weight}"] = F.coalesce(f"_all_{weight}", F.sum(weight).over(whole(piece)))
     # Only the first and the last group of a slice can reach beyond it: two rows a slice at most.
     carry = F.broadcast(_carry_between_slices(sliced, group, weights))
     joined = join_nulls_equal(sliced, carry, keys, "left")
@@ -92,8 +93,8 @@ def lower_medians(frame: DataFrame, group: Sequence[str], value: str) -> DataFra
         .count()
         .withColumns(
             {
-                "row_count": F.sum("count").over(_whole(bins)),
-                "below": F.sum("count").over(_so_far(bins)) - F.col("count"),
+                "row_count": F.sum("count").over(whole(bins)),
+                "below": F.sum("count").over(so_far(bins)) - F.col("count"),
             }
         )
         .withColumn("place_in_bin", F.expr("(row_count + 1) DIV 2 - below"))
@@ -123,17 +124,9 @@ def _carry_between_slices(
         .select(
             *group,
             _SLICE,
-            F.count("*").over(_whole(slices)).alias("_slices"),
+            F.count("*").over(whole(slices)).alias("_slices"),
             *[F.sum(weight).over(before).alias(f"_before_{weight}") for weight in weights],
-            *[F.sum(weight).over(_whole(slices)).alias(f"_all_{weight}") for weight in weights],
+            *[F.sum(weight).over(whole(slices)).alias(f"_all_{weight}") for weight in weights],
         )
         .where("_slices > 1")
     )
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

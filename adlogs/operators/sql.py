@@ -12,7 +12,7 @@ LOG_COLUMN_LIST = ", ".join(LOG_COLUMNS)
 _SPACE = r"[\s\v\x{85}\pZ]"
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
-IS_NEGATIVE = "coalesce(least(impressions, clicks, spent, total_conversion, approved_conversion) < 0, false)"
+IS_NEGATIVE = f"coalesce(least({', '.join(MEASURES)}) < 0, false)"
 LOG_COLUMNS_ARE_EMPTY = """(
     coalesce(ad_id, xyz_campaign_id, fb_campaign_id, interest, impressions, clicks,
              total_conversion, approved_conversion) IS NULL
@@ -138,7 +138,8 @@ def staging_checks(table: str) -> str:
         for name in ("impressions", "clicks", "spent")
     ]
     key = "ad_id,xyz_campaign_id,fb_campaign_id"
-    return _report("check_name", [*nulls, ("duplicate_keys", key, repeated(table, key)), *negatives])
+    duplicates = ("duplicate_keys", key, repeated(table, key))
+    return _report("check_name", [*nulls, duplicates, *negatives])
 
 
 def daily_log_tests(table: str) -> str:
@@ -153,7 +154,8 @@ def daily_log_tests(table: str) -> str:
     ]
     unique = ("unique", "ad_id", repeated(table, "ad_id", "ad_id IS NOT NULL"))
     genders = _failures(f"SELECT DISTINCT gender FROM {table} WHERE gender NOT IN ('m', 'f')")
-    return _report("test_name", [*nulls, *negatives, unique, ("accepted_values", "gender", genders)])
+    accepted = ("accepted_values", "gender", genders)
+    return _report("test_name", [*nulls, *negatives, unique, accepted])
 
 
 def _fields(line: str) -> str:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from adlogs.descriptions import described
 from adlogs.errors import DataError
 from adlogs.operators import csv_parsing
 from adlogs.operators.frames import collect_bounded
@@ -26,6 +27,10 @@ log = logging.getLogger(__name__)
 MAX_EXTRA_COLUMNS = 10_000
 
 
+class DamagedExportError(DataError):
+    """So much of an export was refused that it must not replace staging."""
+
+
 @dataclass(frozen=True)
 class CsvLoad:
     """The row counts of a load, and in ``files`` the findings for each of its files."""
@@ -40,22 +45,24 @@ class CsvLoad:
 def load_csv(export: CsvExport, warehouse: Warehouse, all_or_nothing: bool = False) -> CsvLoad:
     """Clean the accepted files and replace staging with their rows, extra columns included.
 
-    With ``all_or_nothing`` a single refused file stops the load and staging stays as it was.
+    The load stops, and staging stays as it was, if every file is refused: an empty table would
+    pass both gates and wipe out the models. With ``all_or_nothing`` one refused file stops it.
     """
     headers = csv_parsing.parse_headers(export.files)
     extra_columns = _extra_columns(headers)
     accepted_lines, files = _judge(export.lines, headers, extra_columns)
-    read, cleaned, refused, accepted_extras = files.selectExpr(
+    read, cleaned, loaded, refused, accepted_extras = files.selectExpr(
         "coalesce(sum(empty_rows + negative_rows + staged_rows), 0)",
         "coalesce(sum(staged_rows), 0)",
+        "count_if(status = 'loaded')",
         "count_if(status != 'loaded')",
         "array_distinct(flatten(collect_set(extra_columns) FILTER (WHERE status = 'loaded')))",
     ).first()
-    if refused and all_or_nothing:
-        raise DataError(f"{refused} files of the export are damaged")
+    if refused and (all_or_nothing or not loaded):
+        raise DamagedExportError(f"{refused} of the export's {refused + loaded} files are damaged")
     only_in_refused_files = set(extra_columns) - set(accepted_extras)
     rows = csv_parsing.staged_rows(accepted_lines).drop(*only_in_refused_files)
-    written = warehouse.table(STAGING).replace(rows)
+    written = warehouse.table(STAGING).replace(described(STAGING, rows))
     log.info("read %d rows, %d left after cleaning, wrote %d to staging", read, cleaned, written)
     return CsvLoad(read, cleaned, written, refused, files)
 

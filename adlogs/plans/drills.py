@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlogs.operators.frames import local_frame
 from adlogs.plans.nightly import nightly_steps, refresh_from_logs
-from adlogs.plans.runs import StepResult, run_steps
+from adlogs.plans.runs import run_steps
 from adlogs.plans.staging import load_logs
 from adlogs.quality.reconciliation import layer_totals
 from adlogs.sources import inputs
@@ -48,9 +48,10 @@ def nightly_refresh_gated(spark: SparkSession, source: str, root: str | None = N
     rows = []
     for run_no, name in enumerate((inputs.PRIOR_EXPORT, inputs.LATEST_EXPORT), start=1):
         run = refresh_from_logs(inputs.read(spark, source, name), warehouse)
+        stored_rows = dict(layer_totals(warehouse).select("table_name", "row_count").collect())
         for step_no, result in enumerate(run.results, start=1):
             failed_checks = len(result.verdict.failed_rules) if result.verdict else None
-            table_rows = _stored_rows(warehouse, result)
+            table_rows = stored_rows.get(result.step.tables[-1]) if result.step.tables else None
             rows.append((run_no, step_no, result.status, failed_checks, table_rows))
     ddl = "run_no int, step_no int, status string, failed_checks bigint, table_rows bigint"
     return local_frame(spark, rows, ddl)
@@ -67,10 +68,3 @@ def nightly_refresh_restart(spark: SparkSession, source: str, root: str | None =
         log.info("%s; starting run %s again", stop, run_id)
         run_steps(warehouse, steps, run_id)
     return layer_totals(warehouse)
-
-
-def _stored_rows(warehouse: Warehouse, result: StepResult) -> int | None:
-    if not result.step.tables:
-        return None
-    table = warehouse.table(result.step.tables[-1])
-    return table.read().count() if table.exists() else None

@@ -1,11 +1,10 @@
 """Publishing the models. Each job replaces its table in full and stores the column descriptions."""
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlogs import descriptions
+from adlogs.descriptions import described
 from adlogs.errors import DataError
 from adlogs.operators import models
 from adlogs.sources import inputs
@@ -27,14 +26,13 @@ class UnreadableAgeError(DataError):
 
 def publish_daily_ad_logs(warehouse: Warehouse) -> int:
     """Rebuild the daily log model from staging and return its row count."""
-    logs = models.daily_ad_logs(warehouse.read(STAGING))
-    return _publish(warehouse, DAILY_AD_LOGS, logs, descriptions.LOGS)
+    return _publish(warehouse, DAILY_AD_LOGS, models.daily_ad_logs(warehouse.read(STAGING)))
 
 
 def publish_campaign_daily_metrics(warehouse: Warehouse, logs: DataFrame | None = None) -> int:
     """Rebuild the per-campaign model from daily ``logs``, by default the published ones."""
     metrics = models.campaign_daily_metrics(warehouse.read(DAILY_AD_LOGS) if logs is None else logs)
-    return _publish(warehouse, CAMPAIGN_DAILY_METRICS, metrics, descriptions.CAMPAIGN_DAILY_METRICS)
+    return _publish(warehouse, CAMPAIGN_DAILY_METRICS, metrics)
 
 
 def publish_staging_models(warehouse: Warehouse) -> None:
@@ -57,13 +55,13 @@ def publish_data_model(warehouse: Warehouse) -> int:
     )
     if rows:
         raise UnreadableAgeError(f"{rows} rows have an unreadable age, such as {commonest!r}")
-    return _publish(warehouse, DATA_MODEL, models.data_model(staging), descriptions.DATA_MODEL)
+    return _publish(warehouse, DATA_MODEL, models.data_model(staging))
 
 
 def publish_campaign_metrics(warehouse: Warehouse, model: DataFrame | None = None) -> int:
     """Rebuild the reporting model from the rows of a data ``model``, by default the published."""
     metrics = models.campaign_metrics(warehouse.read(DATA_MODEL) if model is None else model)
-    return _publish(warehouse, CAMPAIGN_METRICS, metrics, descriptions.CAMPAIGN_METRICS)
+    return _publish(warehouse, CAMPAIGN_METRICS, metrics)
 
 
 def warehouse_on_staging(spark: SparkSession, source: str, root: str | None) -> Warehouse:
@@ -105,7 +103,7 @@ def build_campaign_metrics(spark: SparkSession, source: str, root: str | None =
     return warehouse.read(CAMPAIGN_METRICS)
 
 
-def _publish(warehouse: Warehouse, name: str, rows: DataFrame, texts: Mapping[str, str]) -> int:
-    written = warehouse.table(name).replace(descriptions.described(rows, texts))
+def _publish(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
+    written = warehouse.table(name).replace(described(name, rows))
     log.info("published %s with %d rows", name, written)
     return written

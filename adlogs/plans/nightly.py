@@ -9,7 +9,7 @@ from adlogs.operators.models import campaign_metrics, with_report_labels
 from adlogs.plans import gates, models
 from adlogs.plans.csv_load import load_csv_files
 from adlogs.plans.runs import RunReport, Step, run_steps
-from adlogs.plans.staging import load_logs
+from adlogs.plans.staging import empty_staging, load_logs
 from adlogs.sources.warehouse import (
     CAMPAIGN_DAILY_METRICS,
     CAMPAIGN_METRICS,
@@ -55,7 +55,7 @@ def refresh_from_logs(
 
 
 def metrics_published_by(run: RunReport, warehouse: Warehouse) -> DataFrame:
-    """The campaign metrics that a run published; no rows if its data failed a later step."""
+    """The campaign metrics that a run published; no rows if its data failed a step."""
     if run.succeeded:
         return warehouse.read(CAMPAIGN_METRICS)
-    return campaign_metrics(with_report_labels(warehouse.read(STAGING))).where("false")
+    return campaign_metrics(with_report_labels(empty_staging(warehouse.spark)))

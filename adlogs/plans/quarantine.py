@@ -1,21 +1,23 @@
 """Publishing from an export that would fail the gates, by setting the offending rows aside."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlogs.descriptions import described
+from adlogs.errors import DataError
 from adlogs.functions.audience import is_readable_age
 from adlogs.functions.logic import any_of, labels_where
 from adlogs.operators.cleaning import clean_logs
 from adlogs.operators.joins import as_lookup
+from adlogs.operators.models import daily_ad_logs, with_report_labels
 from adlogs.operators.rules import Rule, failures_of
-from adlogs.plans.nightly import metrics_published_by, nightly_steps
-from adlogs.plans.runs import RunReport, run_steps
+from adlogs.plans.gates import DAILY_LOG_TESTS, STAGING_CHECKS, run_gate
+from adlogs.plans.models import publish_campaign_metrics
 from adlogs.schema import ACCEPTED_GENDERS, IDS
 from adlogs.sources import inputs
-from adlogs.sources.warehouse import STAGING, Warehouse
+from adlogs.sources.warehouse import CAMPAIGN_METRICS, STAGING, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -40,22 +42,23 @@ def split_off_failures(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_with_quarantine(logs: DataFrame, warehouse: Warehouse) -> None:
-    """Clean the logs, then replace the quarantine with the failing rows and staging with the rest."""
+    """Clean the logs; replace the quarantine with the failing rows and staging with the rest."""
     passing, failing = split_off_failures(clean_logs(logs))
     set_aside = warehouse.table(QUARANTINE).replace(failing)
-    staged = warehouse.table(STAGING).replace(passing)
+    staged = warehouse.table(STAGING).replace(described(STAGING, passing))
     log.info("set %d rows aside and wrote %d to staging", set_aside, staged)
 
 
-def refresh_with_quarantine(
-    logs: DataFrame, warehouse: Warehouse, run_id: str | None = None
-) -> RunReport:
-    """The whole nightly refresh, gates included, on the rows that are not set aside."""
-    return run_steps(warehouse, nightly_steps(partial(load_with_quarantine, logs)), run_id)
-
-
 def publish_with_quarantine(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
-    """Publish and return campaign metrics from the latest export, less its failing rows."""
+    """Publish and return campaign metrics from the latest export, less its failing rows.
+
+    This is the short way to a report on a bad night: the remaining rows must pass the rules of
+    both gates, but the models in between are not rebuilt. ``adlogs refresh --salvage`` does that.
+    """
     warehouse = Warehouse.at(spark, root)
-    run = refresh_with_quarantine(inputs.read(spark, source, inputs.LATEST_EXPORT), warehouse)
-    return metrics_published_by(run, warehouse)
+    load_with_quarantine(inputs.read(spark, source, inputs.LATEST_EXPORT), warehouse)
+    logs = daily_ad_logs(warehouse.read(STAGING))
+    if failed := run_gate(logs, STAGING_CHECKS + DAILY_LOG_TESTS).failed_rules:
+        raise DataError(f"the remaining rows still fail {', '.join(map(str, failed))}")
+    publish_campaign_metrics(warehouse, with_report_labels(logs))
+    return warehouse.read(CAMPAIGN_METRICS)

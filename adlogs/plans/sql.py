@@ -32,7 +32,7 @@ READ_CSV_EXPORT = f"""
 SELECT line_id, file_id, {LOG_COLUMN_LIST}, ad_name FROM parsed ANTI JOIN refused USING (file_id)
 """
 
-LOAD_CSV_TO_STAGING = f"""
+STAGED_CSV_ROWS = f"""
 {WITH_PARSED_EXPORT}
 SELECT {LOG_COLUMN_LIST}, ad_name FROM staged ANTI JOIN refused USING (file_id)
 """
@@ -71,10 +71,11 @@ def _with_run(staging: str) -> str:
                      (SELECT count(*) FROM {segment_metrics("staging")}) AS segments))"""
 
 
-NIGHTLY_REFRESH = f"""
-{_with_run(LOAD_CSV_TO_STAGING)}
-SELECT * FROM {segment_metrics("staging")} WHERE (SELECT stop FROM run) = 8
-"""
+def refreshed_metrics(staging: str) -> str:
+    """The campaign metrics that a refresh publishes from staging rows; none if a step fails."""
+    return f"""
+    {_with_run(staging)}
+    SELECT * FROM {segment_metrics("staging")} WHERE (SELECT stop FROM run) = 8"""
 
 
 def _steps(run_no: int, staging: str) -> str:

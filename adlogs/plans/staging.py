@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from adlogs.descriptions import described
 from adlogs.operators.cleaning import clean_logs, rejected_rows
+from adlogs.schema import EXPORT_SCHEMA
 from adlogs.sources import inputs
 from adlogs.sources.warehouse import STAGING, Warehouse
 
@@ -27,12 +29,17 @@ def load_logs(logs: DataFrame, warehouse: Warehouse) -> LoadCounts:
     """Clean the logs and replace staging. Both counts come from the one pass that writes it."""
     read = Observation()
     cleaned = clean_logs(logs.observe(read, F.count("*").alias("rows")))
-    written = warehouse.table(STAGING).replace(cleaned)
+    written = warehouse.table(STAGING).replace(described(STAGING, cleaned))
     counts = LoadCounts(read.get["rows"], written)
     log.info("read %d rows, wrote %d to staging after cleaning", counts.read, counts.written)
     return counts
 
 
+def empty_staging(spark: SparkSession) -> DataFrame:
+    """No rows in the columns of staging, for the result of a job that was stopped."""
+    return clean_logs(spark.createDataFrame([], EXPORT_SCHEMA).limit(0))
+
+
 def clean_ad_logs(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Clean the latest export into the staging table, and return that table."""
     warehouse = Warehouse.at(spark, root)

@@ -39,7 +39,7 @@ def cleaning_impact(logs: DataFrame) -> DataFrame:
 
 
 def contradictory_rows(logs: DataFrame) -> DataFrame:
-    """Rows whose measures cannot all be right, once per ``violation``. Negative rows are left out."""
+    """Rows whose measures, though not negative, cannot all be right; once per ``violation``."""
     broken = {name: F.expr(condition) for name, condition in CONTRADICTIONS.items()}
     return (
         drop_negative_rows(logs)

@@ -1,14 +1,17 @@
-"""What changed between two cleaned exports: single ads, and the mix of audiences."""
+"""What changed between two cleaned exports: single ads, the mix of audiences, and click rates."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlogs.functions.rates import total_ratio
 from adlogs.operators.frames import sums
+from adlogs.operators.grouping import by_campaign
 from adlogs.schema import AUDIENCE, LOG_COLUMNS
 from adlogs.sources import inputs
 from adlogs.sources.cleaned import cleaned_export
 
+_SIDES = ("prior", "latest")
+
 
 def changed_ads(prior: DataFrame, latest: DataFrame) -> DataFrame:
     """The ads that were ``added`` or ``removed``, or whose rows ``changed`` in values or number.
@@ -50,7 +53,7 @@ def audience_shift(prior: DataFrame, latest: DataFrame) -> DataFrame:
     # One row per category is left, so these windows do not grow with the logs.
     dimension = Window.partitionBy("dimension")
     shares = values.withColumns(
-        {f"all_{side}": F.sum(side).over(dimension) for side in ("prior", "latest")}
+        {f"all_{side}": F.sum(side).over(dimension) for side in _SIDES}
     ).select(
         "dimension",
         "value",
@@ -61,6 +64,41 @@ def audience_shift(prior: DataFrame, latest: DataFrame) -> DataFrame:
     return shares.withColumn("drift", F.least(moved, F.lit(1.0)))
 
 
+def click_rate_effects(prior: DataFrame, latest: DataFrame) -> DataFrame:
+    """Split the change in each campaign's click rate in two parts that add up to it.
+
+    ``rate_effect`` comes from the same audiences clicking more or less, each weighted by its mean
+    share of impressions. ``mix_effect`` comes from impressions moving between audiences, new and
+    abandoned ones included (Kitagawa, 1955). A campaign needs impressions in both exports.
+    """
+    figures = {
+        f"{side}_{name}": f"in_{side} * {name}"
+        for side in _SIDES
+        for name in ("impressions", "clicks")
+    }
+    shown = _side_by_side(prior, latest).where("impressions > 0")
+    old, new = (F.try_divide(f"{side}_clicks", f"{side}_impressions") for side in _SIDES)
+    audiences = by_campaign(shown, *AUDIENCE).agg(*sums(**figures)).withColumn("rise", new - old)
+
+    def per_impression(side: str, figure: str) -> Column:
+        return F.expr(f"try_divide(coalesce(sum({figure}), 0), sum({side}_impressions))")
+
+    rate_effect = (
+        per_impression("prior", "rise * prior_impressions")
+        + per_impression("latest", "rise * latest_impressions")
+    ) / 2
+    return (
+        audiences.groupBy("campaign_id")
+        .agg(
+            per_impression("prior", "prior_clicks").alias("prior_rate"),
+            per_impression("latest", "latest_clicks").alias("latest_rate"),
+            rate_effect.alias("rate_effect"),
+        )
+        .where("rate_effect IS NOT NULL")
+        .withColumn("mix_effect", F.expr("latest_rate - prior_rate - rate_effect"))
+    )
+
+
 def export_diff(spark: SparkSession, source: str) -> DataFrame:
     """The ads that refreshing from the latest export would add, remove or change."""
     return changed_ads(
@@ -76,6 +114,14 @@ def audience_drift(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def click_rate_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Whether a campaign's click rate moved because its audiences did, or because their mix did."""
+    return click_rate_effects(
+        cleaned_export(spark, source, inputs.PRIOR_EXPORT, drop_empty=False),
+        cleaned_export(spark, source, drop_empty=False),
+    )
+
+
 def _side_by_side(prior: DataFrame, latest: DataFrame) -> DataFrame:
     return prior.selectExpr(*LOG_COLUMNS, "1 AS in_prior", "0 AS in_latest").unionByName(
         latest.selectExpr(*LOG_COLUMNS, "0 AS in_prior", "1 AS in_latest")

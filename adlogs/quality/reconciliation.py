@@ -1,8 +1,11 @@
-"""Tying out the published tables: no step may lose or double a measure."""
+"""Tying out the published tables with each other, and the feed with the export."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adlogs.operators.ad_days import PRECEDENCE
 from adlogs.operators.frames import union_all
+from adlogs.sources.cleaned import cleaned_export, cleaned_feed
 from adlogs.sources.warehouse import (
     CAMPAIGN_DAILY_METRICS,
     CAMPAIGN_METRICS,
@@ -40,3 +43,38 @@ def layer_totals(warehouse: Warehouse) -> DataFrame:
         for name, columns in _FIGURE_COLUMNS.items()
         if name == STAGING or warehouse.table(name).exists()
     )
+
+
+def unmatched_ads(records: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """The feed's ads that an export does not list under the campaign of their last report.
+
+    The ``finding`` is ``other_campaign`` if the export has the ad elsewhere, else ``not_exported``.
+    Both sides meet in an aggregation and not in a join, so an ad may have any number of rows.
+    """
+    last = F.max(F.struct("report_date", *PRECEDENCE, "xyz_campaign_id"))
+    reported = records.groupBy("ad_id").agg(
+        last["xyz_campaign_id"].alias("xyz_campaign_id"), last["report_date"].alias("day")
+    )
+    exported = cleaned.where("ad_id IS NOT NULL").select("ad_id", "xyz_campaign_id")
+    bookings = (
+        union_all([reported, exported], fill=True)
+        .groupBy("ad_id", "xyz_campaign_id")
+        .agg(F.expr("max(day) AS day"), F.expr("any(day IS NULL) AS exported"))
+    )
+    finding = """CASE WHEN NOT any(exported) THEN 'not_exported'
+                      WHEN NOT every(exported) THEN 'other_campaign' END AS finding"""
+    return (
+        bookings.groupBy("ad_id")
+        .agg(
+            F.expr("max_by(xyz_campaign_id, day) AS xyz_campaign_id"),
+            F.expr("max(day) AS last_report_date"),
+            F.expr(finding),
+        )
+        .where("finding IS NOT NULL")
+    )
+
+
+def unmatched_feed_ads(spark: SparkSession, source: str) -> DataFrame:
+    """The ads on which the feed and the latest export disagree, and so would their reports."""
+    export = cleaned_export(spark, source, drop_empty=False)
+    return unmatched_ads(cleaned_feed(spark, source), export)

@@ -10,6 +10,7 @@ from adlogs.operators.sql import (
     WITH_PARSED_EXPORT,
     daily_logs,
     data_model,
+    standing,
 )
 from adlogs.schema import AUDIENCE, EXPORT_COLUMNS, LOG_COLUMNS, MEASURES
 
@@ -32,7 +33,8 @@ CSV_FILE_REPORT = f"""
 SELECT file_id, CASE WHEN bad_header THEN 'bad_header' WHEN loads THEN 'loaded'
                      ELSE 'bad_lines' END AS status,
        list_sort([m FOR m IN {list(MEASURES)} IF m NOT IN names]) AS missing_measures,
-       list_sort(list_distinct([c FOR c IN names IF c NOT IN {list(LOG_COLUMNS)}])) AS extra_columns,
+       list_sort(list_distinct([c FOR c IN names IF c NOT IN {list(LOG_COLUMNS)}]))
+           AS extra_columns,
        line_count, blank_lines, if(loads, e, NULL) AS empty_rows,
        if(loads, n, NULL) AS negative_rows, if(loads, s, NULL) AS staged_rows
 FROM counted
@@ -80,7 +82,8 @@ WITH earlier AS (SELECT {LOG_COLUMN_LIST} FROM {CLEANED_PRIOR_LOGS}),
 SELECT ad_id, CASE WHEN p.n IS NULL THEN 'added' WHEN l.n IS NULL THEN 'removed'
                    ELSE 'changed' END AS change,
        coalesce(p.n, 0) AS prior_rows, coalesce(l.n, 0) AS latest_rows,
-       coalesce(p.i, 0)::BIGINT AS prior_impressions, coalesce(l.i, 0)::BIGINT AS latest_impressions,
+       coalesce(p.i, 0)::BIGINT AS prior_impressions,
+       coalesce(l.i, 0)::BIGINT AS latest_impressions,
        coalesce(p.s, 0) AS prior_spent, coalesce(l.s, 0) AS latest_spent
 FROM differing LEFT JOIN p USING (ad_id) LEFT JOIN l USING (ad_id)
 """
@@ -129,10 +132,13 @@ GROUP BY xyz_campaign_id
 """
 
 FUNNEL_VIOLATIONS = f"""
-WITH logs AS (SELECT * EXCLUDE (age, gender, interest, ad_name) FROM ad_logs WHERE NOT {IS_NEGATIVE})
+WITH logs AS (
+    SELECT * EXCLUDE (age, gender, interest, ad_name) FROM ad_logs WHERE NOT {IS_NEGATIVE})
 SELECT 'clicks_over_impressions' AS violation, * FROM logs WHERE clicks > impressions
-UNION ALL SELECT 'purchases_over_enquiries', * FROM logs WHERE approved_conversion > total_conversion
-UNION ALL SELECT 'spend_without_clicks', * FROM logs WHERE isfinite(spent) AND spent > 0 AND clicks = 0
+UNION ALL
+SELECT 'purchases_over_enquiries', * FROM logs WHERE approved_conversion > total_conversion
+UNION ALL
+SELECT 'spend_without_clicks', * FROM logs WHERE isfinite(spent) AND spent > 0 AND clicks = 0
 """
 
 
@@ -142,7 +148,8 @@ def _profile(name: str) -> str:
     numbers = "NULL, NULL, NULL" if is_text else "count(*) FILTER (v < 0), min(v), max(v)"
     return f"""
     SELECT '{name}', count(*) - count(v), count(DISTINCT v), {numbers},
-           {"avg(v)" if name in MEASURES else "NULL"}, {"max(length(v))::INT" if is_text else "NULL"}
+           {"avg(v)" if name in MEASURES else "NULL"},
+           {"max(length(v))::INT" if is_text else "NULL"}
     FROM (SELECT {value} AS v FROM ad_logs)"""
 
 
@@ -152,7 +159,8 @@ SELECT * FROM ({" UNION ALL ".join(map(_profile, EXPORT_COLUMNS))}) AS profile(
 """
 
 _AUDIENCE_VALUES = " UNION ALL ".join(
-    f"SELECT '{name}' AS dimension, {name} AS value, sum(p) AS p, sum(l) AS l FROM sides GROUP BY ALL"
+    f"SELECT '{name}' AS dimension, {name} AS value, sum(p) AS p, sum(l) AS l"
+    " FROM sides GROUP BY ALL"
     for name in AUDIENCE
 )
 AUDIENCE_DRIFT = f"""
@@ -164,7 +172,8 @@ WITH sides AS (
            coalesce(p / nullif(sum(p) OVER (PARTITION BY dimension), 0), 0) AS prior_share,
            coalesce(l / nullif(sum(l) OVER (PARTITION BY dimension), 0), 0) AS latest_share
     FROM ({_AUDIENCE_VALUES}))
-SELECT *, sum(abs(prior_share - latest_share)) OVER (PARTITION BY dimension) / 2 AS drift FROM shares
+SELECT *, sum(abs(prior_share - latest_share)) OVER (PARTITION BY dimension) / 2 AS drift
+FROM shares
 """
 
 LINKED_CAMPAIGN_GROUPS = """
@@ -180,3 +189,34 @@ WITH RECURSIVE bookings AS (
 SELECT campaign_id, min(other) AS group_id, count(*) AS group_size
 FROM reachable GROUP BY campaign_id
 """
+
+
+def _audience_shares(logs: str) -> str:
+    return f"""(
+    SELECT xyz_campaign_id AS campaign_id, [age, gender, interest] AS audience,
+           sum(clicks) / sum(impressions) AS rate,
+           sum(impressions) / sum(sum(impressions)) OVER (PARTITION BY campaign_id) AS share
+    FROM {logs} WHERE impressions > 0 GROUP BY campaign_id, audience)"""
+
+
+CLICK_RATE_CHANGES = f"""
+SELECT coalesce(a.campaign_id, b.campaign_id) AS campaign_id,
+       sum(a.share * a.rate) AS prior_rate, sum(b.share * b.rate) AS latest_rate,
+       coalesce(sum((a.share + b.share) / 2 * (b.rate - a.rate)), 0) AS rate_effect,
+       sum((coalesce(b.share, 0) - coalesce(a.share, 0)) * list_avg([a.rate, b.rate])) AS mix_effect
+FROM {_audience_shares(CLEANED_PRIOR_LOGS)} a FULL JOIN {_audience_shares(CLEANED_LOGS)} b
+  ON a.campaign_id IS NOT DISTINCT FROM b.campaign_id AND a.audience = b.audience
+GROUP BY 1 HAVING count(a.share) > 0 AND count(b.share) > 0
+"""
+
+UNMATCHED_FEED_ADS = f"""
+WITH exported AS MATERIALIZED (FROM {CLEANED_LOGS}), reported AS (
+    SELECT ad_id, last(xyz_campaign_id ORDER BY report_date) AS xyz_campaign_id,
+           max(report_date) AS last_report_date
+    FROM {standing()} GROUP BY ad_id)
+SELECT *, if(EXISTS (FROM exported e WHERE e.ad_id = r.ad_id), 'other_campaign', 'not_exported')
+              AS finding
+FROM reported r WHERE NOT EXISTS (
+    FROM exported e
+    WHERE e.ad_id = r.ad_id AND e.xyz_campaign_id IS NOT DISTINCT FROM r.xyz_campaign_id)
+"""

@@ -1,4 +1,4 @@
-"""Finding the queries: the public functions that take ``spark`` and a ``source`` folder."""
+"""Finding the queries: the public functions that need only ``spark`` and a ``source`` folder."""
 
 import importlib
 import inspect
@@ -27,8 +27,9 @@ def find_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def _is_query(function: Callable) -> bool:
     signature = inspect.signature(function)
+    required = [name for name, it in signature.parameters.items() if it.default is it.empty]
     return (
         not function.__name__.startswith("_")
-        and list(signature.parameters)[:2] == ["spark", "source"]
+        and required == ["spark", "source"]
         and signature.return_annotation is DataFrame
     )

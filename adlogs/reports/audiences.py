@@ -26,15 +26,13 @@ def cube(cleaned: DataFrame) -> DataFrame:
     A distinct count straight over a cube shuffles every ad eight times. Nearly all ads have a
     single audience, though, and can simply be added up; only the others keep their id.
     """
-    ad_cells = (
-        with_report_labels(cleaned).groupBy("ad_id", *AUDIENCE).agg(*sums(**_CUBE_TOTALS))
-    )
+    ad_cells = with_report_labels(cleaned).groupBy("ad_id", *AUDIENCE).agg(*sums(**_CUBE_TOTALS))
     # An ad has at most one row per audience by now, however many it had in the logs.
     is_shared = F.count("*").over(Window.partitionBy("ad_id")) > 1
     cells = (
         ad_cells.withColumn("shared_ad", F.when(is_shared, F.col("ad_id")))
         .groupBy("shared_ad", *AUDIENCE)
-        .agg(F.expr("count(ad_id) FILTER (WHERE shared_ad IS NULL) AS own_ads"), *sums(*_CUBE_TOTALS))
+        .agg(F.expr("count(ad_id) - count(shared_ad) AS own_ads"), *sums(*_CUBE_TOTALS))
     )
     return (
         cells.cube(*AUDIENCE)
@@ -53,11 +51,12 @@ def cheapest_interests(cleaned: DataFrame, count: int = 3, min_purchases: int =
 
     Money is summed in whole cents, so that the order does not hang on the order of additions.
     """
+    spent_cents = F.sum(whole_cents("spent")).alias("spent_cents")
     candidates = (
         with_report_labels(cleaned)
         .where(F.col("interest") != UNKNOWN_INTEREST)
         .groupBy(*AUDIENCE)
-        .agg(*sums(purchases="approved_conversion"), F.sum(whole_cents("spent")).alias("spent_cents"))
+        .agg(*sums(purchases="approved_conversion"), spent_cents)
         .where(F.col("purchases") >= max(min_purchases, 1))
         .withColumns(
             {

@@ -110,7 +110,7 @@ def approx_campaign_ads(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_active_ads(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
-    """Store one sketch of active ads per day of the feed, and estimate reach over time from them."""
+    """Store a sketch of each day's active ads, and estimate their number over time from those."""
     sketches = Warehouse.at(spark, root).table(ACTIVE_AD_SKETCHES)
     sketches.replace(daily_ad_sketches(cleaned_feed(spark, source)))
     return active_ads_over_time(sketches.read())

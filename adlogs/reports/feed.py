@@ -38,7 +38,7 @@ def rolling_weeks(records: DataFrame) -> DataFrame:
 
 
 def restatements(records: DataFrame) -> DataFrame:
-    """Per report date: the ad-days that came late or were restated, and first against final sums."""
+    """Per report date: its late and its restated ad-days, and first against final sums."""
     record = F.struct(*PRECEDENCE, "spent", "approved_conversion")
     ad_days = records.groupBy(*AD_DAY).agg(
         F.min(record).alias("first"), F.max(record).alias("final")
@@ -74,6 +74,29 @@ def missing_days(records: DataFrame) -> DataFrame:
     )
 
 
+def freshness(records: DataFrame, late_after: int = 1, stale_after: int = 7) -> DataFrame:
+    """Per campaign: its latest report and delivery, and how many days it is behind the feed.
+
+    The ``status`` is ``fresh``, ``late`` or ``stale``. The newest report date of the whole feed
+    serves as today, so the result does not depend on when the job runs.
+    """
+    today = records.agg(F.max("report_date")).scalar()
+    status = (
+        F.when(F.col("days_behind") > stale_after, "stale")
+        .when(F.col("days_behind") > late_after, "late")
+        .otherwise("fresh")
+    )
+    return (
+        records.groupBy("xyz_campaign_id")
+        .agg(
+            F.max("report_date").alias("last_report_date"),
+            utc_date(F.max("delivered_at")).alias("last_delivery_date"),
+        )
+        .withColumn("days_behind", F.datediff(today, "last_report_date"))
+        .withColumn("status", status)
+    )
+
+
 def campaign_rolling_week(spark: SparkSession, source: str) -> DataFrame:
     """Each campaign's trailing week against the one before, for every day of the feed."""
     return rolling_weeks(cleaned_feed(spark, source))
@@ -87,3 +110,8 @@ def restatement_impact(spark: SparkSession, source: str) -> DataFrame:
 def report_gaps(spark: SparkSession, source: str) -> DataFrame:
     """The days that the feed never delivered for an ad, to be requested again."""
     return missing_days(cleaned_feed(spark, source))
+
+
+def feed_freshness(spark: SparkSession, source: str) -> DataFrame:
+    """Which campaigns the feed has stopped reporting on, which leaves no gap to be found."""
+    return freshness(cleaned_feed(spark, source))

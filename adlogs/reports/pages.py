@@ -5,6 +5,7 @@ optional ``series`` for the legend, and the same figures throughout.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,11 @@ class Page:
 
 
 def _bands(column: str, *limits: float) -> str:
-    labels = [f"below {limits[0]}", *(f"{low} to {high}" for low, high in zip(limits, limits[1:]))]
-    cases = " ".join(f"WHEN {column} < {limit} THEN '{label}'" for limit, label in zip(limits, labels))
+    labels = [f"below {limits[0]}", *(f"{low} to {high}" for low, high in pairwise(limits))]
+    cases = " ".join(
+        f"WHEN {column} < {limit} THEN '{label}'"
+        for limit, label in zip(limits, labels, strict=True)
+    )
     known = f"{column} IS NOT NULL AND NOT isnan({column})"
     return f"CASE {cases} WHEN {known} THEN '{limits[-1]} and above' END"
 

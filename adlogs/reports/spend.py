@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlogs.functions.numbers import whole_cents
+from adlogs.functions.windows import so_far, whole
 from adlogs.operators.frames import sums
 from adlogs.operators.joins import as_lookup
 from adlogs.operators.ranking import lower_medians, with_positions
@@ -12,10 +13,11 @@ from adlogs.sources.cleaned import cleaned_export
 
 def concentration(cleaned: DataFrame, buckets: int = 100) -> DataFrame:
     """Ads in equal buckets from the dearest down, with cumulative shares of spend and purchases."""
+    spent_cents = F.sum(whole_cents("spent")).alias("spent_cents")
     ads = (
         cleaned.where("ad_id IS NOT NULL")
         .groupBy("ad_id")
-        .agg(F.sum(whole_cents("spent")).alias("spent_cents"), *sums(purchases="approved_conversion"))
+        .agg(spent_cents, *sums(purchases="approved_conversion"))
     )
     bucketed = (
         with_positions(ads, [], [F.desc("spent_cents"), "ad_id"])
@@ -23,12 +25,11 @@ def concentration(cleaned: DataFrame, buckets: int = 100) -> DataFrame:
         .agg(F.count("*").alias("ads"), *sums("spent_cents", "purchases"))
     )
     # These windows see one row per bucket.
-    so_far = Window.orderBy("bucket")
-    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier, overall = so_far(Window.orderBy("bucket")), whole(Window.orderBy("bucket"))
     shares = {"cumulative_spent_share": "spent_cents", "cumulative_purchase_share": "purchases"}
     return bucketed.withColumns(
         {
-            share: F.try_divide(F.sum(figure).over(so_far), F.sum(figure).over(overall))
+            share: F.try_divide(F.sum(figure).over(earlier), F.sum(figure).over(overall))
             for share, figure in shares.items()
         }
     )

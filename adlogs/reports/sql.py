@@ -23,7 +23,8 @@ SELECT *, clicks / nullif(impressions, 0) AS click_rate,
        enquiries / nullif(clicks, 0) AS enquiry_rate,
        purchases / nullif(enquiries, 0) AS approval_rate,
        1000 * spent / nullif(impressions, 0) AS cost_per_thousand,
-       spent / nullif(clicks, 0) AS cost_per_click, spent / nullif(enquiries, 0) AS cost_per_enquiry,
+       spent / nullif(clicks, 0) AS cost_per_click,
+       spent / nullif(enquiries, 0) AS cost_per_enquiry,
        spent / nullif(purchases, 0) AS cost_per_purchase
 FROM (SELECT xyz_campaign_id AS campaign_id, sum(impressions)::BIGINT AS impressions,
              sum(clicks)::BIGINT AS clicks, sum(spent) AS spent,
@@ -138,7 +139,8 @@ WITH days AS (
 ), lookback AS (
     SELECT today.xyz_campaign_id, today.report_date, today.report_date - past.report_date AS ago,
            past.i, past.c, past.s
-    FROM days today JOIN days past ON today.xyz_campaign_id IS NOT DISTINCT FROM past.xyz_campaign_id
+    FROM days today
+    JOIN days past ON today.xyz_campaign_id IS NOT DISTINCT FROM past.xyz_campaign_id
     WHERE past.report_date <= today.report_date)
 SELECT xyz_campaign_id, report_date, (sum(i) FILTER (ago < 7))::BIGINT AS week_impressions,
        (sum(c) FILTER (ago < 7))::BIGINT AS week_clicks, sum(s) FILTER (ago < 7) AS week_spent,
@@ -168,3 +170,12 @@ FROM (SELECT *, lead(report_date) OVER (PARTITION BY ad_id ORDER BY report_date)
       FROM {USABLE_RECORDS})
 WHERE next_date - report_date > 1
 """
+
+FEED_FRESHNESS = f"""
+SELECT xyz_campaign_id, max(report_date) AS last_report_date,
+       max({DELIVERY_DATE}) AS last_delivery_date,
+       (max(last_report_date) OVER () - last_report_date)::INT AS days_behind,
+       CASE WHEN days_behind <= 1 THEN 'fresh' WHEN days_behind <= 7 THEN 'late'
+            ELSE 'stale' END AS status
+FROM {USABLE_RECORDS} GROUP BY xyz_campaign_id
+"""

@@ -31,6 +31,8 @@ LOG_SCHEMA = (
     .add("approved_conversion", T.LongType())
 )
 
+EXPORT_SCHEMA = T.StructType([*LOG_SCHEMA.fields, T.StructField("ad_name", T.StringType())])
+
 FEED_SCHEMA = T.StructType(
     [
         T.StructField("record_id", T.LongType()),

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adlogs.functions.csv_fields import is_blank
+from adlogs.functions.windows import so_far, whole
 from adlogs.operators.joins import as_lookup
 from adlogs.sources import inputs
 
@@ -35,15 +37,17 @@ class CsvExport:
         exporters write them, counts as one file.
 
         Large files are read in many splits. One pass finds the first line and the length of each
-        split, which yields the headers and numbers every line without shuffling any.
+        split, which yields the headers and numbers every line without shuffling any. Blank lines
+        above a header are skipped, and so is a file that holds nothing else.
         """
         text = _positioned_lines(spark, path)
         splits = as_lookup(_describe_splits(text))
         files = splits.where("lines_before = 0").select("file_id", "file_name", "header")
+        line_id = "lines_before + position - first_position + 1 AS line_id"
         lines = (
             text.join(splits.drop("file_name", "header"), _SPLIT)
-            .where("split_start > 0 OR position > first_position")
-            .selectExpr("lines_before + position - first_position + 1 AS line_id", "file_id", "line")
+            .where("position != header_position")
+            .selectExpr(line_id, "file_id", "line")
         )
         return cls(files, lines)
 
@@ -64,23 +68,25 @@ def _positioned_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _describe_splits(text: DataFrame) -> DataFrame:
     """For each split: its file, that file's header, and how many of the file's lines precede it."""
+    written_at = F.when(~is_blank(F.col("line")), F.col("position"))
     splits = text.groupBy(*_SPLIT).agg(
-        F.min("position").alias("first_position"),
-        F.min_by("line", "position").alias("first_line"),
         F.count("*").alias("line_count"),
+        F.min("position").alias("first_position"),
+        F.min(written_at).alias("header_position"),
+        F.min_by("line", written_at).alias("header"),
     )
+    path = whole(Window.partitionBy("path").orderBy("split_start"))
     named = splits.withColumns(
         {
             "file_name": F.regexp_replace(F.col("path").cast("string"), _PART_OF_A_FILE, ""),
-            "header": F.first("first_line").over(Window.partitionBy("path").orderBy("split_start")),
+            "header_position": F.first("header_position", ignorenulls=True).over(path),
+            "header": F.first("header", ignorenulls=True).over(path),
         }
     )
-    so_far = Window.partitionBy("file_name", "header").orderBy(*_SPLIT)
-    return named.select(
-        *_SPLIT,
-        "first_position",
-        "file_name",
-        "header",
-        F.first("first_position").over(so_far).alias("file_id"),
-        (F.sum("line_count").over(so_far) - F.col("line_count")).alias("lines_before"),
+    file = so_far(Window.partitionBy("file_name", "header").orderBy(*_SPLIT))
+    return named.where("header IS NOT NULL").withColumns(
+        {
+            "file_id": F.first("first_position").over(file),
+            "lines_before": F.sum("line_count").over(file) - F.col("line_count"),
+        }
     )

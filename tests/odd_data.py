@@ -119,7 +119,7 @@ def _feed(dice: random.Random, count: int) -> list[dict]:
     records = []
     for record_id in dice.sample(range(10_000), count):
         day = dice.choice([12, 14, 15, 16, 17, 18, 22, 23, 30])
-        delay = timedelta(days=dice.choice([1, 1, 1, 2, 7, 8, 19]), hours=dice.choice([0, 0, 23.99]))
+        delay = timedelta(dice.choice([1, 1, 1, 2, 7, 8, 19]), hours=dice.choice([0, 0, 23.99]))
         delivery = {
             "record_id": record_id,
             "delivered_at": datetime(2025, 3, day, tzinfo=UTC) + delay,

@@ -24,6 +24,7 @@ from adlogs.quality import (
     export_changes,
     failures,
     profile,
+    reconciliation,
     repair,
 )
 from adlogs.quality import sql as quality_sql
@@ -56,6 +57,8 @@ STATEMENTS = {
     repair.dedupe_ads: quality_sql.DEDUPE_ADS,
     export_changes.export_diff: quality_sql.EXPORT_DIFF,
     export_changes.audience_drift: quality_sql.AUDIENCE_DRIFT,
+    export_changes.click_rate_changes: quality_sql.CLICK_RATE_CHANGES,
+    reconciliation.unmatched_feed_ads: quality_sql.UNMATCHED_FEED_ADS,
     failures.duplicate_key_groups: quality_sql.DUPLICATE_KEY_GROUPS,
     failures.unique_ad_failures: quality_sql.UNIQUE_AD_FAILURES,
     failures.not_null_failures: quality_sql.NOT_NULL_FAILURES,
@@ -77,6 +80,7 @@ STATEMENTS = {
     feed.campaign_rolling_week: reports_sql.CAMPAIGN_ROLLING_WEEK,
     feed.restatement_impact: reports_sql.RESTATEMENT_IMPACT,
     feed.report_gaps: reports_sql.REPORT_GAPS,
+    feed.feed_freshness: reports_sql.FEED_FRESHNESS,
     response_curves.spend_response_curves: learning_sql.SPEND_RESPONSE_CURVES,
 }
 

@@ -131,6 +131,14 @@ def test_an_all_or_nothing_load_stops_at_a_damaged_file(spark, warehouse):
     assert not warehouse.table(STAGING).exists()
 
 
+def test_an_export_of_damaged_files_only_stops_the_refresh(spark, warehouse, tmp_path):
+    (tmp_path / "export.csv").write_text("ad_id\n1\nx")
+    run = refresh_from_csv(str(tmp_path / "export.csv"), warehouse)
+    assert run.results[0].error == "1 of the export's 1 files are damaged"
+    assert not warehouse.table(STAGING).exists()
+    assert values(metrics_published_by(run, warehouse), "campaign_id", "reach") == []
+
+
 def test_lines_keep_their_numbers_however_files_are_split(spark, tmp_path, setting):
     lines = ["ad_id", *map(str, range(2, 300)), "", "ad_id"]
     (tmp_path / "windows line ends.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
@@ -145,6 +153,16 @@ def test_lines_keep_their_numbers_however_files_are_split(spark, tmp_path, setti
         assert sorted(read) == list(enumerate(lines, start=1))[1:]
 
 
+def test_the_header_is_the_first_line_that_is_not_blank(spark, tmp_path, setting):
+    (tmp_path / "late header.csv").write_text(" \n" * 200 + "ad_id\n7")
+    (tmp_path / "blank.csv").write_text("\n\t\n")
+    (tmp_path / "empty.csv").write_text("")
+    setting("spark.sql.files.maxPartitionBytes", 300)
+    export = CsvExport.from_files(spark, str(tmp_path))
+    assert values(export.files, "header") == ["ad_id"]
+    assert values(typed_rows(export), "line_id", "ad_id") == [(202, 7)]
+
+
 def test_the_parts_of_a_file_are_refused_together(spark, warehouse, tmp_path):
     parts = {"good.csv": ["ad_id\n1", "ad_id\n2"], "bad.csv": ["ad_id,note\n3", "ad_id,note\nx"]}
     for name, texts in parts.items():
@@ -160,11 +178,12 @@ def test_the_parts_of_a_file_are_refused_together(spark, warehouse, tmp_path):
 def test_odd_files_load_as_the_statement_says(spark, odd_source, warehouse, tmp_path):
     load_csv_files(write_files(odd_source, tmp_path / "export"), warehouse)
     staged = warehouse.read(STAGING).select(*EXPORT_COLUMNS)
-    assert_matches_sql(staged, odd_source, sql.LOAD_CSV_TO_STAGING)
+    assert_matches_sql(staged, odd_source, sql.STAGED_CSV_ROWS)
 
 
 def test_the_refresh_runs_from_files_to_campaign_metrics(spark, small_source, warehouse, tmp_path):
     run = refresh_from_csv(write_files(small_source, tmp_path / "export"), warehouse)
     assert run.succeeded
-    assert_matches_sql(metrics_published_by(run, warehouse), small_source, sql.NIGHTLY_REFRESH)
+    statement = sql.refreshed_metrics(sql.STAGED_CSV_ROWS)
+    assert_matches_sql(metrics_published_by(run, warehouse), small_source, statement)
     assert "placement,_device" in warehouse.read(DATA_MODEL).columns

@@ -62,7 +62,8 @@ def test_many_cells_are_fitted_like_few(spark, odd_source, monkeypatch):
 
 def test_click_rates_of_new_ads_beat_the_overall_rate(spark, medium_source, warehouse):
     scored = click_rate.predict_click_rate(spark, medium_source, warehouse.root).toPandas()
-    assert len(scored) == number_of(medium_source, f"SELECT count(*) FROM {NEW_ADS} WHERE {IS_TRIAL}")
+    trials = number_of(medium_source, f"SELECT count(*) FROM {NEW_ADS} WHERE {IS_TRIAL}")
+    assert len(scored) == trials
     statement = f"SELECT sum(clicks) / sum(impressions) FROM {CLEANED_PRIOR_LOGS} WHERE {IS_TRIAL}"
     overall = number_of(medium_source, statement)
     error = (scored.clicks - scored.impressions * scored.predicted_rate).abs().sum()
@@ -119,7 +120,8 @@ def test_the_prior_stays_in_bounds_when_nothing_sells(spark):
 def test_budgets_equal_those_found_by_bisection(spark, either_source, many_partitions):
     found = budget.budget_reallocation(spark, either_source).toPandas()
     statement = f"""SELECT count(DISTINCT [xyz_campaign_id, fb_campaign_id]) FROM {CLEANED_LOGS}
-                    WHERE spent > 0 AND xyz_campaign_id IS NOT NULL AND fb_campaign_id IS NOT NULL"""
+                    WHERE spent > 0 AND xyz_campaign_id IS NOT NULL
+                      AND fb_campaign_id IS NOT NULL"""
     assert len(found) == number_of(either_source, statement)
     for _, campaign in found.groupby("campaign_id"):
         spent, weight = campaign.spent.to_numpy(), campaign.purchases.to_numpy() + 1
@@ -219,7 +221,7 @@ def test_scoring_interests_block_by_block_changes_nothing(spark, monkeypatch):
     uses = local_frame(spark, pairs, "campaign_id bigint, interest bigint")
     at_once = interests.suggest_interests(uses, count=2).toArrow().to_pylist()
     assert Counter(row["campaign_id"] for row in at_once) == {1: 2, 2: 2, 3: 2}
-    monkeypatch.setattr(interests, "BLOCK_SIZE", 3)
+    monkeypatch.setattr(interests, "MATRIX_CELLS", 3 * 4)
     assert_same_rows(interests.suggest_interests(uses, count=2).toArrow().to_pylist(), at_once)
 
 
@@ -262,7 +264,8 @@ def test_planted_faults_are_found_and_named(spark):
     }
     honest = [usual | {"clicks": clicks} for clicks in range(300, 800, 10)]
     tiny = {"impressions": 20, "clicks": 1, "spent": 1.0, "total_conversion": 1}
-    rows = [*(usual | fault for fault in faults.values()), *honest, tiny | {"xyz_campaign_id": None}]
+    faulty = [usual | fault for fault in faults.values()]
+    rows = [*faulty, *honest, tiny | {"xyz_campaign_id": None}]
     found = suspicious_traffic.score_traffic(staging(spark, *rows)).orderBy("ad_id").collect()
     for row, reason in zip(found, faults):
         assert reason in row.reasons and 0.5 < row.score <= 1

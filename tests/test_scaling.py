@@ -63,7 +63,7 @@ def test_a_large_lookup_is_shuffled_and_its_hot_key_is_split(spark, setting, pla
     setting(BROADCAST_BYTES_SETTING, 100)
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
-    rows = spark.range(0, 5000, 1, 4).selectExpr("if(id % 20 = 0, id, NULL) AS key", "hash(id) AS n")
+    rows = spark.range(0, 5000, 1, 4).selectExpr("if(id % 20 = 0, id, NULL) AS key", "hash(id) n")
     joined = join_nulls_equal(rows, as_lookup(rows.groupBy("key").count()), ["key"])
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
     assert joined.count() == 5000

@@ -61,7 +61,8 @@ def test_a_single_file_streams_too(spark, odd_source, warehouse):
     staged = csv_lines.stream_csv_to_staging(spark, odd_source, warehouse.root)
     assert_matches_sql(staged, odd_source, sql.STAGED_LINES)
     reasons = values(warehouse.read(csv_lines.QUARANTINED_LINES).orderBy("line_id"), "reason")
-    assert reasons == [*["bad_header"] * 2, "unclosed_quote", "too_many_fields", *["bad_number"] * 4]
+    malformed = ["unclosed_quote", "too_many_fields", *["bad_number"] * 4]
+    assert reasons == ["bad_header"] * 2 + malformed
 
 
 def test_a_line_without_a_file_is_set_aside(spark, odd_source, warehouse):
