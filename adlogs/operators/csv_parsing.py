@@ -26,7 +26,7 @@ from adlogs.functions.logic import any_of
 from adlogs.functions.numbers import parse_decimal, parse_whole
 from adlogs.functions.text import BYTE_ORDER_MARK, normalised_header_field
 from adlogs.operators.cleaning import clean_values, has_negative_measure
-from adlogs.operators.joins import as_lookup
+from adlogs.operators.joins import as_lookup, join_nulls_equal
 from adlogs.schema import EXPORT_COLUMNS, LOG_COLUMNS, LOG_SCHEMA, MEASURES
 
 MALFORMED = ("unclosed_quote", "too_many_fields", "bad_number")
@@ -58,9 +58,7 @@ def parse_lines(
     The record holds the export columns and, as text, the given extra ones. The tail of a short line
     is null, and so are the columns that the file lacks, which are listed in ``absent``.
     """
-    split = lines.join(_layouts(headers, extra_columns), "file_id", "left").withColumn(
-        "fields", split_fields(F.col("line"))
-    )
+    bound = join_nulls_equal(lines, _layouts(headers, extra_columns), ["file_id"], "left")
     typed = {name: parse_whole(F.expr(_field(name))) for name in _WHOLE_COLUMNS}
     typed["spent"] = parse_decimal(F.expr(_field("spent")))
     typed |= {name: null_if_missing(_field(name)) for name in _TEXT_COLUMNS}
@@ -69,7 +67,8 @@ def parse_lines(
         for at, name in enumerate(extra_columns)
     ]
     return (
-        split.withColumns({**typed, "outcome": _line_outcome()})
+        bound.withColumn("fields", split_fields(F.col("line")))
+        .withColumns({**typed, "outcome": _line_outcome()})
         .withColumn("bad_column", F.when(F.isnull("outcome"), _leftmost_bad_column()))
         .select(
             "line_id",

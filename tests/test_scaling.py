@@ -12,10 +12,11 @@ from adlogs.operators.components import connected_components
 from adlogs.operators.frames import collect_bounded, local_frame
 from adlogs.operators.joins import BROADCAST_BYTES_SETTING, as_lookup, join_nulls_equal
 from adlogs.operators.ranking import with_running_totals
-from adlogs.quality.csv_audit import csv_malformed_lines
+from adlogs.quality.csv_audit import csv_malformed_lines, file_report
 from adlogs.quality.repair import lenient_data_model
 from adlogs.reports.campaigns import top_ads_per_campaign
 from adlogs.reports.feed import report_gaps
+from adlogs.sources.csv_export import CsvExport
 from tests.rows import values
 
 
@@ -69,6 +70,17 @@ def test_a_large_lookup_is_shuffled_and_its_hot_key_is_split(spark, setting, pla
     assert joined.count() == 5000
 
 
+def test_a_hot_file_is_split_when_the_headers_are_too_many_to_broadcast(spark, setting, plan_of):
+    setting(BROADCAST_BYTES_SETTING, 100)
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    files = spark.range(20).selectExpr("id AS file_id", "'a.csv' AS file_name", "'ad_id' AS header")
+    lines = spark.range(0, 5000, 1, 4).selectExpr(
+        "id AS line_id", "if(id < 20, id, 0) AS file_id", "string(hash(id)) AS line"
+    )
+    assert "SortMergeJoin(skew=true)" in plan_of(file_report(CsvExport(files, lines)))
+
+
 def test_too_many_rows_to_collect_is_an_error_and_not_a_part(spark):
     with pytest.raises(DataError, match="more than 2 things"):
         collect_bounded(spark.range(3), 2, "things")
