@@ -15,9 +15,9 @@ from adlogs.plans.backfill import rebuild_days
 from adlogs.plans.csv_load import load_csv_files
 from adlogs.plans.feed_metrics import apply_delivery
 from adlogs.plans.nightly import STEPS_AFTER_LOAD, nightly_steps
-from adlogs.plans.quarantine import load_with_quarantine
+from adlogs.plans.quarantine import stage_with_quarantine
 from adlogs.plans.runs import Step, run_steps
-from adlogs.plans.staging import load_logs
+from adlogs.plans.staging import load_logs, replace_staging
 from adlogs.quality.csv_audit import publish_audit
 from adlogs.quality.dictionary import dictionary_of
 from adlogs.quality.reconciliation import layer_totals
@@ -132,11 +132,10 @@ def _run(steps: Sequence[Step], warehouse: Warehouse, run_id: str | None = None)
 
 
 def _loader(options: Namespace, warehouse: Warehouse) -> Callable[[Warehouse], object]:
-    if options.csv:
-        return partial(load_csv_files, options.csv, all_or_nothing=options.all_or_nothing)
+    stage = stage_with_quarantine if options.salvage else replace_staging
     if options.logs:
-        return partial(load_logs, warehouse.spark.read.parquet(options.logs))
-    return partial(load_with_quarantine, warehouse.spark.read.parquet(options.salvage))
+        return partial(load_logs, warehouse.spark.read.parquet(options.logs), stage=stage)
+    return partial(load_csv_files, options.csv, all_or_nothing=options.all_or_nothing, stage=stage)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -165,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
         export = loading.add_mutually_exclusive_group(required=True)
         export.add_argument("--csv", help="a CSV file, a folder of them or a glob")
         export.add_argument("--logs", help="a typed export in Parquet")
-        export.add_argument("--salvage", help="like --logs, setting aside rows that fail a gate")
+        loading.add_argument("--salvage", action="store_true", help="set failing rows aside")
         loading.add_argument("--all-or-nothing", action="store_true", help="stop at a damaged file")
     for step in STEPS_AFTER_LOAD:
         command(step.name.replace("_", "-"), partial(_step, step), _summary(step.action))

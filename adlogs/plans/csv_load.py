@@ -12,15 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from adlogs.descriptions import described
 from adlogs.errors import DataError
 from adlogs.operators import csv_parsing
 from adlogs.operators.frames import collect_bounded
 from adlogs.operators.joins import as_lookup
+from adlogs.plans.staging import Stager, replace_staging
 from adlogs.schema import EXPORT_COLUMNS
 from adlogs.sources.csv_export import CsvExport
 from adlogs.sources.scratch import materialize
-from adlogs.sources.warehouse import STAGING, Warehouse
+from adlogs.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,12 @@ class CsvLoad:
     files: DataFrame
 
 
-def load_csv(export: CsvExport, warehouse: Warehouse, all_or_nothing: bool = False) -> CsvLoad:
+def load_csv(
+    export: CsvExport,
+    warehouse: Warehouse,
+    all_or_nothing: bool = False,
+    stage: Stager = replace_staging,
+) -> CsvLoad:
     """Clean the accepted files and replace staging with their rows, extra columns included.
 
     The load stops, and staging stays as it was, if every file is refused: an empty table would
@@ -62,14 +67,16 @@ def load_csv(export: CsvExport, warehouse: Warehouse, all_or_nothing: bool = Fal
         raise DamagedExportError(f"{refused} of the export's {refused + loaded} files are damaged")
     only_in_refused_files = set(extra_columns) - set(accepted_extras)
     rows = csv_parsing.staged_rows(accepted_lines).drop(*only_in_refused_files)
-    written = warehouse.table(STAGING).replace(described(STAGING, rows))
+    written = stage(rows, warehouse)
     log.info("read %d rows, %d left after cleaning, wrote %d to staging", read, cleaned, written)
     return CsvLoad(read, cleaned, written, refused, files)
 
 
-def load_csv_files(path: str, warehouse: Warehouse, all_or_nothing: bool = False) -> CsvLoad:
+def load_csv_files(
+    path: str, warehouse: Warehouse, all_or_nothing: bool = False, stage: Stager = replace_staging
+) -> CsvLoad:
     """``load_csv`` for a CSV file, a folder tree of them or a glob."""
-    return load_csv(CsvExport.from_files(warehouse.spark, path), warehouse, all_or_nothing)
+    return load_csv(CsvExport.from_files(warehouse.spark, path), warehouse, all_or_nothing, stage)
 
 
 def typed_rows(export: CsvExport) -> DataFrame:

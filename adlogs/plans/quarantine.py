@@ -5,24 +5,26 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlogs.descriptions import described
 from adlogs.errors import DataError
 from adlogs.functions.audience import is_readable_age
 from adlogs.functions.logic import any_of, labels_where
-from adlogs.operators.cleaning import clean_logs
 from adlogs.operators.joins import as_lookup
 from adlogs.operators.models import daily_ad_logs, with_report_labels
 from adlogs.operators.rules import Rule, failures_of
 from adlogs.plans.gates import DAILY_LOG_TESTS, STAGING_CHECKS, run_gate
 from adlogs.plans.models import publish_campaign_metrics
-from adlogs.schema import ACCEPTED_GENDERS, IDS
-from adlogs.sources import inputs
+from adlogs.plans.staging import replace_staging
+from adlogs.schema import ACCEPTED_GENDERS
+from adlogs.sources.cleaned import cleaned_export
 from adlogs.sources.warehouse import CAMPAIGN_METRICS, STAGING, Warehouse
 
 log = logging.getLogger(__name__)
 
 QUARANTINE = "quarantined_rows"
 
+_GATE_RULES = STAGING_CHECKS + DAILY_LOG_TESTS
+_NEVER_NULL = [rule.columns[0] for rule in _GATE_RULES if rule.test == "not_null"]
+
 
 def split_off_failures(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The cleaned rows that pass every later step, and the others with all of their ``reasons``."""
@@ -31,7 +33,7 @@ def split_off_failures(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
         as_lookup(repeated.selectExpr("ad_id", "true AS _repeated")), "ad_id", "left"
     )
     faults = {
-        **{f"null_{name}": F.isnull(name) for name in IDS},
+        **{f"null_{name}": F.isnull(name) for name in _NEVER_NULL},
         "unaccepted_gender": ~F.col("gender").isin(*ACCEPTED_GENDERS),
         "unreadable_age": ~is_readable_age(F.col("age")),
         "repeated_ad_id": F.isnotnull("_repeated"),
@@ -41,12 +43,12 @@ def split_off_failures(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where(~faulty).drop("_repeated"), failing.drop("_repeated")
 
 
-def load_with_quarantine(logs: DataFrame, warehouse: Warehouse) -> None:
-    """Clean the logs; replace the quarantine with the failing rows and staging with the rest."""
-    passing, failing = split_off_failures(clean_logs(logs))
+def stage_with_quarantine(cleaned: DataFrame, warehouse: Warehouse) -> int:
+    """Replace the quarantine with the failing rows and staging with the rest; a ``Stager``."""
+    passing, failing = split_off_failures(cleaned)
     set_aside = warehouse.table(QUARANTINE).replace(failing)
-    staged = warehouse.table(STAGING).replace(described(STAGING, passing))
-    log.info("set %d rows aside and wrote %d to staging", set_aside, staged)
+    log.info("set %d rows aside in %s", set_aside, QUARANTINE)
+    return replace_staging(passing, warehouse)
 
 
 def publish_with_quarantine(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
@@ -56,9 +58,9 @@ def publish_with_quarantine(spark: SparkSession, source: str, root: str | None =
     both gates, but the models in between are not rebuilt. ``adlogs refresh --salvage`` does that.
     """
     warehouse = Warehouse.at(spark, root)
-    load_with_quarantine(inputs.read(spark, source, inputs.LATEST_EXPORT), warehouse)
+    stage_with_quarantine(cleaned_export(spark, source), warehouse)
     logs = daily_ad_logs(warehouse.read(STAGING))
-    if failed := run_gate(logs, STAGING_CHECKS + DAILY_LOG_TESTS).failed_rules:
+    if failed := run_gate(logs, _GATE_RULES).failed_rules:
         raise DataError(f"the remaining rows still fail {', '.join(map(str, failed))}")
     publish_campaign_metrics(warehouse, with_report_labels(logs))
     return warehouse.read(CAMPAIGN_METRICS)

@@ -1,6 +1,7 @@
 """Loading a typed export into the staging table."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,6 +17,9 @@ log = logging.getLogger(__name__)
 
 REJECTED_ROWS = "rejected_rows"
 
+# Puts cleaned rows into a warehouse's staging table and returns how many it wrote.
+Stager = Callable[[DataFrame, Warehouse], int]
+
 
 @dataclass(frozen=True)
 class LoadCounts:
@@ -25,11 +29,15 @@ class LoadCounts:
     written: int
 
 
-def load_logs(logs: DataFrame, warehouse: Warehouse) -> LoadCounts:
-    """Clean the logs and replace staging. Both counts come from the one pass that writes it."""
+def replace_staging(cleaned: DataFrame, warehouse: Warehouse) -> int:
+    """Replace staging with all of the cleaned rows."""
+    return warehouse.table(STAGING).replace(described(STAGING, cleaned))
+
+
+def load_logs(logs: DataFrame, warehouse: Warehouse, stage: Stager = replace_staging) -> LoadCounts:
+    """Clean the logs and replace staging. Counting the rows takes no pass of its own."""
     read = Observation()
-    cleaned = clean_logs(logs.observe(read, F.count("*").alias("rows")))
-    written = warehouse.table(STAGING).replace(described(STAGING, cleaned))
+    written = stage(clean_logs(logs.observe(read, F.count("*").alias("rows"))), warehouse)
     counts = LoadCounts(read.get["rows"], written)
     log.info("read %d rows, wrote %d to staging after cleaning", counts.read, counts.written)
     return counts

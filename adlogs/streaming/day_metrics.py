@@ -12,7 +12,8 @@ from adlogs.plans.ledger import ledger_of, post_records
 from adlogs.plans.totals import Totals, by_week_of, signed_measures, summed_measures
 from adlogs.sources import inputs
 from adlogs.sources.warehouse import Warehouse
-from adlogs.streaming.runner import append_once, read_stream, run_stream
+from adlogs.streaming.record_log import log_records
+from adlogs.streaming.runner import read_stream, run_stream
 
 LATE_RECORDS = "late_records"
 DAYS_UNTIL_CLOSED = 7
@@ -41,7 +42,7 @@ def update_day_metrics(feed: DataFrame, batch_id: int, warehouse: Warehouse) ->
     """
     records = usable_records(feed)
     too_late = F.datediff(utc_date("delivered_at"), "report_date") > DAYS_UNTIL_CLOSED
-    append_once(warehouse.table(LATE_RECORDS), records.where(too_late), batch_id)
+    log_records(records.where(too_late), batch_id, warehouse, LATE_RECORDS)
     ledger = ledger_of(warehouse, DAY_METRICS.name)
     post_records(records.where(~too_late), ledger, CAMPAIGN_FIGURES)
     DAY_METRICS.update(warehouse, ledger)

@@ -13,22 +13,26 @@ from adlogs.streaming.runner import append_once, read_stream, run_stream
 CLEAN_REPORTS = "clean_reports"
 
 
-def append_new_records(feed: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
-    """Clean a micro-batch and append the records that the log does not hold yet.
+def log_records(records: DataFrame, batch_id: int, warehouse: Warehouse, name: str) -> None:
+    """Append the records of a micro-batch that the table of this name does not hold yet.
 
     A redelivery keeps its ``delivered_at``, so however late it comes, only the ids of that one
     week have to be read to recognise it.
     """
-    log = warehouse.table(CLEAN_REPORTS, partition_by="delivery_week")
-    cleaned = clean_logs(drop_empty_rows(feed, LOG_COLUMNS), drop_empty=False).withColumn(
-        "delivery_week", week_of(utc_date("delivered_at"))
-    )
+    log = warehouse.table(name, partition_by="delivery_week")
+    records = records.withColumn("delivery_week", week_of(utc_date("delivered_at")))
     # Redeliveries are exact copies, so they collapse before the shuffle and without a sort.
-    records = cleaned.distinct()
+    unseen = records.distinct()
     if log.exists():
-        logged = stored_counterparts(log, cleaned, ["record_id"])
-        records = records.join(logged, "record_id", "left_anti")
-    append_once(log, records, batch_id)
+        logged = stored_counterparts(log, records, ["record_id"])
+        unseen = unseen.join(logged, "record_id", "left_anti")
+    append_once(log, unseen, batch_id)
+
+
+def update_clean_reports(feed: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
+    """Clean a micro-batch and log its records. Only the log columns decide whether one is empty."""
+    cleaned = clean_logs(drop_empty_rows(feed, LOG_COLUMNS), drop_empty=False)
+    log_records(cleaned, batch_id, warehouse, CLEAN_REPORTS)
 
 
 def stream_clean_reports(
@@ -41,5 +45,5 @@ def stream_clean_reports(
     """
     warehouse = Warehouse.at(spark, root)
     feed = read_stream(spark, source, inputs.FEED)
-    run_stream(CLEAN_REPORTS, feed, append_new_records, warehouse, every)
+    run_stream(CLEAN_REPORTS, feed, update_clean_reports, warehouse, every)
     return warehouse.read(CLEAN_REPORTS).drop("delivery_week")

@@ -3,10 +3,11 @@
 import pytest
 
 from adlogs.cli import main
+from adlogs.plans.quarantine import QUARANTINE
 from adlogs.queries import find_queries
 from adlogs.schema import LOG_COLUMNS
 from adlogs.sources.warehouse import CAMPAIGN_METRICS
-from tests.rows import values
+from tests.rows import feed, record, values
 
 
 @pytest.fixture
@@ -31,6 +32,33 @@ def test_a_failed_gate_exits_with_one(run, odd_source):
     assert run("refresh", "--logs", f"{odd_source}/ad_logs.parquet") == 1
 
 
+def test_a_salvaged_refresh_is_exposed_and_documented(run, spark, warehouse, tmp_path, capsys):
+    lines = [f"{ad},10,100,30-34,{gender},7,4321,10,12.5,2,1" for ad, gender in enumerate("FX")]
+    (tmp_path / "whole.csv").write_text("\n".join([",".join(LOG_COLUMNS), *lines]))
+    (tmp_path / "ids only.csv").write_text("ad_id,xyz_campaign_id,fb_campaign_id\n2,10,100")
+    assert run("refresh", "--csv", f"{tmp_path}/*.csv", "--salvage", "--database", "salvaged") == 0
+    assert values(spark.table(f"salvaged.{CAMPAIGN_METRICS}"), "gender") == ["Female"]
+    assert sorted(values(warehouse.read(QUARANTINE), "ad_id")) == [1, 2]
+    assert run("reconcile") == 0
+    assert capsys.readouterr().out.count("4321") == 5
+    assert run("document") == 0
+    assert all(values(warehouse.read("data_dictionary"), "description"))
+
+
+def test_a_delivery_is_merged_and_a_day_is_backfilled(run, spark, warehouse, tmp_path, capsys):
+    delivery = str(tmp_path / "delivery")
+    feed(spark, record(1, day=1), record(2, day=1, clicks=3), record(3, day=2)).write.save(delivery)
+    assert run("merge", "--delivery", delivery) == 0
+    assert sorted(values(warehouse.read("ad_days"), "record_id")) == [2, 3]
+    assert values(warehouse.read("feed_campaign_metrics"), "total_clicks") == [13]
+    days = ("--first-day", "2025-03-01", "--last-day", "2025-03-01")
+    for _ in range(2):
+        assert run("backfill", "--feed", delivery, *days) == 0
+    assert values(warehouse.read("campaign_days"), "total_clicks") == [3]
+    assert run("superseded", "campaign_days", "--keep", "1") == 0
+    assert capsys.readouterr().out.count("report_date=2025-03-01") == 1
+
+
 def test_the_audit_names_file_and_line(run, warehouse, tmp_path):
     (tmp_path / "desk.csv").write_text("ad_id,clicks\n1,2\n\n3,many\n")
     assert run("audit-csv", "--csv", str(tmp_path / "*.csv")) == 0

@@ -15,6 +15,7 @@ from adlogs.functions.numbers import parse_decimal, parse_whole
 from adlogs.operators.frames import local_frame
 from adlogs.plans import sql
 from adlogs.plans.csv_load import load_csv, load_csv_files, typed_rows
+from adlogs.plans.models import publish_data_model
 from adlogs.plans.nightly import metrics_published_by, refresh_from_csv
 from adlogs.quality.csv_audit import malformed_lines
 from adlogs.schema import EXPORT_COLUMNS
@@ -125,6 +126,15 @@ def test_a_load_refuses_damaged_files_and_keeps_extra_columns(spark, warehouse,
     assert "refused 3.csv" in caplog.text
 
 
+def test_an_extra_column_may_have_any_name(spark, warehouse):
+    names = ["", "*", "a`b", "it's", "cost(eur)", "x=y", "file_id", "record", "\N{EURO SIGN}"]
+    line = ",".join(map(str, range(len(names) + 1)))
+    load_csv(landed(spark, {",".join([*names, "ad_id"]): [line]}), warehouse)
+    publish_data_model(warehouse)
+    (row,) = warehouse.read(DATA_MODEL).collect()
+    assert [row[name] for name in names] == line.split(",")[:-1]
+
+
 def test_an_all_or_nothing_load_stops_at_a_damaged_file(spark, warehouse):
     with pytest.raises(DataError):
         load_csv(landed(spark, {"ad_id": ["1"], "clicks": ["x"]}), warehouse, all_or_nothing=True)

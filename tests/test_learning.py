@@ -92,6 +92,14 @@ def test_a_purchase_model_without_training_rows_is_undecided(spark):
     assert values(scored, "probability") == [pytest.approx(0.5)]
 
 
+def test_a_purchase_model_stays_finite_when_one_feature_decides_all(spark):
+    ads = [{"clicks": n, "approved_conversion": int(n > 20)} for n in (0, 3, 90, 800)]
+    scored = purchase.with_probability(
+        staging(spark, *ads), purchase.fit_purchases(staging(spark, *ads * 100))
+    )
+    assert values(scored.orderBy("ad_id"), "probability") == pytest.approx([0, 0, 1, 1], abs=0.05)
+
+
 def test_no_other_prior_makes_the_approvals_likelier(spark, either_source):
     found = approval_rates.smoothed_approval_rates(spark, either_source).toPandas()
     pairs = Counter(zip(found.purchases, found.enquiries, strict=True))

@@ -11,7 +11,7 @@ from adlogs.errors import DataError
 from adlogs.operators.components import connected_components
 from adlogs.operators.frames import collect_bounded, local_frame
 from adlogs.operators.joins import BROADCAST_BYTES_SETTING, as_lookup, join_nulls_equal
-from adlogs.operators.ranking import with_running_totals
+from adlogs.operators.ranking import with_positions, with_running_totals
 from adlogs.quality.csv_audit import csv_malformed_lines, file_report
 from adlogs.quality.repair import lenient_data_model
 from adlogs.reports.campaigns import top_ads_per_campaign
@@ -46,6 +46,18 @@ def test_running_totals_carry_over_between_slices(spark, many_partitions):
     assert sorted(values(found, "key", "running_weight", "group_weight")) == expected
 
 
+def test_positions_hold_when_all_shuffle_data_is_lost(spark, many_partitions):
+    rows = spark.range(0, 3000, 1, 3).selectExpr("if(id % 3 = 0, id % 7, 0) AS name", "id")
+    numbered = with_positions(rows, ["name"], [F.desc("id")])
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    counts, expected = Counter(), []
+    for name, number in reversed(rows.collect()):
+        counts[name] += 1
+        expected.append((number, counts[name]))
+    assert sorted(values(numbered, "id", "position")) == sorted(expected)
+
+
 def test_components_follow_long_chains_and_wide_stars(spark):
     chain = [(node, node + 1) for node in range(100)]
     star = [(-1, node) for node in range(1000, 1300)]

@@ -74,7 +74,8 @@ def test_a_line_without_a_file_is_set_aside(spark, odd_source, warehouse):
 
 def test_a_day_closes_at_the_end_of_the_seventh_day_after_it(spark, warehouse):
     in_time, too_late = record(1, day=1, delay=7.999), record(2, day=1, delay=8, clicks=99)
-    day_metrics.update_day_metrics(feed(spark, in_time, too_late), 0, warehouse)
+    day_metrics.update_day_metrics(feed(spark, in_time, too_late, too_late), 0, warehouse)
+    day_metrics.update_day_metrics(feed(spark, too_late), 1, warehouse)
     assert values(day_metrics.DAY_METRICS.read(warehouse), "total_clicks") == [10]
     assert values(warehouse.read(day_metrics.LATE_RECORDS), "record_id") == [2]
 
