@@ -45,10 +45,10 @@ def fits_broadcast(frame: DataFrame, row_count: int) -> bool:
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which null is a key like any other.
+    """An inner, left or left anti join in which null is a key like any other.
 
-    A later aggregation by the keys cannot reuse this join's partitions. That leaves Spark free to
-    split a hot key, which it would otherwise keep whole to save a shuffle.
+    Such a join never shares its shuffle with an aggregation by the keys before or after it. That
+    leaves Spark free to split a hot key, which it would otherwise keep whole.
     """
     aliases = {key: f"_right_{key}" for key in keys}
     matches = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())

@@ -15,10 +15,9 @@ from adlogs.operators.frames import partition_sizes, sums
 from adlogs.sources.tables import Table
 from adlogs.sources.warehouse import Warehouse
 
-# A table without a date is hashed into this many partitions when it is created. An update rewrites
-# only those that hold a changed key, so large tables with small batches want a few thousand.
+# A table without a date is hashed into this many partitions when it is created; by default one for
+# each core of the cluster. An update rewrites only those that hold a changed key.
 BUCKETS_SETTING = "spark.adlogs.totalsBuckets"
-DEFAULT_BUCKETS = 8
 
 _BUCKET = "_bucket"
 
@@ -67,7 +66,8 @@ def by_hash_of(*keys: str) -> Callable[[Table], Column]:
         if table.exists():
             count = table.schema()[_BUCKET].metadata["buckets"]
         else:
-            count = int(table.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            cores = table.spark.sparkContext.defaultParallelism
+            count = int(table.spark.conf.get(BUCKETS_SETTING, str(cores)))
         return F.pmod(F.xxhash64(*keys), count).alias(_BUCKET, metadata={"buckets": count})
 
     return bucket

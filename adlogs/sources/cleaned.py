@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlogs.operators.ad_days import usable_records
 from adlogs.operators.cleaning import clean_logs
-from adlogs.operators.joins import as_lookup
+from adlogs.operators.joins import join_nulls_equal
 from adlogs.sources import inputs
 
 
@@ -27,4 +27,4 @@ def new_ads(spark: SparkSession, source: str) -> DataFrame:
     """
     known = inputs.read(spark, source, inputs.PRIOR_EXPORT).select("ad_id").distinct()
     latest = cleaned_export(spark, source, drop_empty=False).where("ad_id IS NOT NULL")
-    return latest.join(as_lookup(known), "ad_id", "left_anti")
+    return join_nulls_equal(latest, known, ["ad_id"], "left_anti")
