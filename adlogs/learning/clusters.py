@@ -47,7 +47,8 @@ def peer_groups(profiles: DataFrame, clusters: int = 5, seed: int = 0) -> DataFr
     if not campaigns:
         return profiles.selectExpr("campaign_id", "impressions", "0 AS cluster", "0D AS distance")
     points = profiles.withColumn("features", array_to_vector("profile"))
-    k_means = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster")
+    # The block solver, which dense profiles would get, fails on fewer different points than k.
+    k_means = KMeans(k=clusters, seed=seed, maxIter=50, solver="row", predictionCol="cluster")
     members, used = _with_distances(k_means.fit(points).transform(points))
     # K-means can leave a cluster empty. The profile that fits worst then founds it.
     for spare in sorted(set(range(clusters)) - used):

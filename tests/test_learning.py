@@ -194,9 +194,9 @@ def test_clusters_are_tight_and_distances_are_to_their_means(spark, medium_sourc
     assert (found.distance**2).sum() <= 0.6 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-@pytest.mark.parametrize("kinds", [1, 5])
-def test_there_are_as_many_clusters_as_different_profiles(spark, kinds):
-    ages = ["0"] * 300 + [str(age) for age in range(kinds)]
+@pytest.mark.parametrize(("kinds", "copies"), [(1, 300), (5, 300), (2, 0)])
+def test_there_are_as_many_clusters_as_different_profiles(spark, kinds, copies):
+    ages = ["0"] * copies + [str(age) for age in range(kinds)]
     logs = staging(spark, *({"xyz_campaign_id": n, "age": age} for n, age in enumerate(ages)))
     found = clusters.peer_groups(clusters.audience_profiles(logs)).toPandas()
     assert found.cluster.nunique() == kinds and found.distance.max() < 1e-9
