@@ -1,8 +1,8 @@
 """Reading a CSV export and loading it into staging. A damaged file is refused whole.
 
 Whether a file loads is only known after its last line. The lines are therefore parsed once into a
-scratch table, from which the files are judged and the accepted rows are taken. No step shuffles
-lines, so it does not matter how large one file is.
+scratch table, from which the files are judged and the accepted rows are taken. No step gathers a
+file's lines, so it does not matter how large one file is.
 """
 
 import logging

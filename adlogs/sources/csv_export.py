@@ -10,6 +10,8 @@ from adlogs.functions.windows import so_far, whole
 from adlogs.operators.joins import as_lookup
 from adlogs.sources import inputs
 
+LINES_PER_TASK = 1_000_000
+
 _SPLIT = ["path", "split_start"]
 _PART_OF_A_FILE = r"(?<=\.csv)/part-[^/]*\z"
 
@@ -49,7 +51,19 @@ class CsvExport:
             .where("position != header_position")
             .selectExpr(line_id, "file_id", "line")
         )
-        return cls(files, lines)
+        return cls(files, _evened_out(lines, splits))
+
+
+def _evened_out(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Shuffle the lines only if one split would hold up the rest, as a large gzip file does.
+
+    Parsing a line costs many times more than unpacking and moving it.
+    """
+    largest, total = splits.agg(F.max("line_count"), F.sum("line_count")).fillna(0).first()
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if largest <= max(LINES_PER_TASK, 2 * total / cores):
+        return lines
+    return lines.repartition(max(cores, total // LINES_PER_TASK), "file_id", "line_id")
 
 
 def _positioned_lines(spark: SparkSession, path: str) -> DataFrame:

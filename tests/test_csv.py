@@ -19,6 +19,7 @@ from adlogs.plans.models import publish_data_model
 from adlogs.plans.nightly import metrics_published_by, refresh_from_csv
 from adlogs.quality.csv_audit import malformed_lines
 from adlogs.schema import EXPORT_COLUMNS
+from adlogs.sources import csv_export
 from adlogs.sources.csv_export import CsvExport
 from adlogs.sources.warehouse import DATA_MODEL, STAGING
 from tests.compare import assert_matches_sql
@@ -163,6 +164,14 @@ def test_lines_keep_their_numbers_however_files_are_split(spark, tmp_path, setti
         assert sorted(read) == list(enumerate(lines, start=1))[1:]
 
 
+def test_the_lines_of_a_large_gzip_file_are_spread_over_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_export, "LINES_PER_TASK", 100)
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"ad_id" + b"\n7" * 999))
+    lines = CsvExport.from_files(spark, str(tmp_path)).lines
+    per_task = values(lines.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 999 and max(per_task) < 200
+
+
 def test_the_header_is_the_first_line_that_is_not_blank(spark, tmp_path, setting):
     (tmp_path / "late header.csv").write_text(" \n" * 200 + "ad_id\n7")
     (tmp_path / "blank.csv").write_text("\n\t\n")
