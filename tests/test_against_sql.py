@@ -1,5 +1,8 @@
 """Every query that SQL can state returns what its statement does, on generated and on odd data."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from adlogs.learning import response_curves
@@ -84,16 +87,35 @@ STATEMENTS = {
     response_curves.spend_response_curves: learning_sql.SPEND_RESPONSE_CURVES,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+FAR_FROM_UTC = {"spark.sql.session.timeZone": "Pacific/Auckland"}
+# As with large data, no join is broadcast and the rows stay spread over several tasks.
+AS_IF_LARGE = {
+    "spark.adlogs.broadcastBytes": "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+SETTINGS = {"generated": FAR_FROM_UTC, "odd": FAR_FROM_UTC | AS_IF_LARGE}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_source, odd_source) -> Iterator[dict[tuple, Future]]:
+    """The selected comparisons, run side by side: one job on so few rows leaves most cores idle."""
+    sources = {"generated": small_source, "odd": odd_source}
+    sessions = {data: spark.newSession() for data in SETTINGS}
+    for data, settings in SETTINGS.items():
+        for name, value in settings.items():
+            sessions[data].conf.set(name, value)
 
+    def compare(query, data: str) -> None:
+        assert_matches_sql(query(sessions[data], sources[data]), sources[data], STATEMENTS[query])
 
-@each_query
-def test_on_generated_data(spark, small_source, query):
-    assert_matches_sql(query(spark, small_source), small_source, STATEMENTS[query])
+    selected = [it.callspec.params for it in request.session.items if it.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["query"], case["data"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_odd_rows_without_broadcasts(spark, odd_source, many_partitions, setting, query):
-    setting("spark.adlogs.broadcastBytes", -1)
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert_matches_sql(query(spark, odd_source), odd_source, STATEMENTS[query])
+@pytest.mark.parametrize("data", SETTINGS)
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_a_query_returns_what_its_statement_does(comparisons, query, data):
+    comparisons[query, data].result()

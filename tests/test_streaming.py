@@ -1,5 +1,7 @@
 """The streams end with the same tables however their input is cut and wherever they stop."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from unittest import mock
 
@@ -9,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from adlogs.sources.tables import Table
 from adlogs.streaming import ad_totals, alerts, csv_lines, day_metrics, monitor, record_log, sql
-from adlogs.streaming.runner import append_once
+from adlogs.streaming.runner import BATCH_BYTES_SETTING, append_once
 from tests import odd_data
 from tests.compare import assert_matches_sql
 from tests.rows import feed, march, record, values
@@ -57,6 +59,25 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, warehouse, tmp_
     assert_matches_sql(stream(spark, source, warehouse.root), source, statement)
 
 
+def test_a_running_stream_works_off_a_backlog_in_steps(spark, warehouse, tmp_path, setting):
+    setting(BATCH_BYTES_SETTING, 1)
+    records = odd_data.odd_inputs()["ad_reports"]
+    inbox = tmp_path / "ad_reports.parquet"
+    inbox.mkdir()
+    for start in range(3):
+        pq.write_table(records[start::3], inbox / f"{start}.parquet")
+    with ThreadPoolExecutor(1) as pool:
+        arguments = (spark, str(tmp_path), warehouse.root)
+        totals = pool.submit(ad_totals.stream_ad_totals, *arguments, every="1 second")
+        while not spark.streams.active and not totals.done():
+            time.sleep(0.1)
+        (running,) = spark.streams.active
+        running.processAllAvailable()
+        running.stop()
+    assert warehouse.table(ad_totals.AD_TOTALS.name).version() == 3
+    assert_matches_sql(totals.result(), str(tmp_path), sql.AD_TOTALS)
+
+
 def test_a_single_file_streams_too(spark, odd_source, warehouse):
     staged = csv_lines.stream_csv_to_staging(spark, odd_source, warehouse.root)
     assert_matches_sql(staged, odd_source, sql.STAGED_LINES)
