@@ -50,7 +50,7 @@ def upsert_ad_reports(
 
 
 def _days_with_news(records: DataFrame, ad_days: Table) -> list[date]:
-    stored = stored_counterparts(ad_days, records, AD_DAY)
+    stored = stored_counterparts(ad_days, records, AD_DAY, "report_date")
     contenders = stored.selectExpr(*AD_DAY, *PRECEDENCE, "true AS is_stored").union(
         records.selectExpr(*AD_DAY, *PRECEDENCE, "false AS is_stored")
     )

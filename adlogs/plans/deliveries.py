@@ -6,7 +6,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlogs.operators.frames import partition_sizes
+from adlogs.functions.dates import utc_date, week_of
+from adlogs.operators.frames import MAX_PARTITIONS, collect_bounded
 from adlogs.operators.joins import fits_broadcast
 from adlogs.sources.tables import Table
 
@@ -20,14 +21,25 @@ def split_by_delivery(records: DataFrame, moment: datetime) -> tuple[DataFrame,
     return records.where(is_earlier), records.where(~is_earlier)
 
 
-def stored_counterparts(table: Table, delivery: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_delivery_day(records: DataFrame) -> DataFrame:
+    """Add the UTC ``delivery_date``, and the ``delivery_week`` by which logs are partitioned."""
+    day = utc_date("delivered_at")
+    return records.withColumns({"delivery_date": day, "delivery_week": week_of(day)})
+
+
+def stored_counterparts(
+    table: Table, delivery: DataFrame, keys: Sequence[str], day: str
+) -> DataFrame:
     """A part of a partitioned table that holds every row with the same keys as a delivered one.
 
-    Only the partitions that the delivery names are read. A delivery that is small enough to
-    broadcast also filters them as they are read, so that the stored rows need not be shuffled.
+    Equal keys must mean an equal ``day``, as only the delivery's days are read. A delivery that is
+    small enough to broadcast also filters them, so that hardly any stored row is shuffled.
     """
-    sizes = partition_sizes(delivery, table.partition_by)
-    stored, delivered_keys = table.read(sizes), delivery.select(*keys)
-    if not fits_broadcast(delivered_keys, sum(sizes.values())):
+    counts = delivery.groupBy(table.partition_by, F.col(day).alias("day")).count()
+    days = collect_bounded(counts, MAX_PARTITIONS, "days")
+    stored = table.read(row[table.partition_by] for row in days)
+    stored = stored.where(F.col(day).isin([row.day for row in days]))
+    delivered_keys = delivery.select(*keys)
+    if not fits_broadcast(delivered_keys, sum(row["count"] for row in days)):
         return stored
     return stored.join(F.broadcast(delivered_keys), list(keys), "left_semi")

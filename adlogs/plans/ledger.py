@@ -34,7 +34,7 @@ def post_records(records: DataFrame, ledger: Table, values: Sequence[str]) -> No
     """
     delivered = records.select(*AD_DAY, *PRECEDENCE, *values)
     if ledger.exists():
-        posted = stored_counterparts(ledger, _with_week(delivered), AD_DAY)
+        posted = stored_counterparts(ledger, _with_week(delivered), AD_DAY, "report_date")
         entries = _entries(delivered, posted, values)
     else:
         entries = standing_records(delivered).withColumn("sign", F.lit(1))

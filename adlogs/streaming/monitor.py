@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlogs.functions.dates import utc_date, week_of
 from adlogs.functions.numbers import missing_count
 from adlogs.functions.text import strip
 from adlogs.operators.cleaning import has_negative_measure
 from adlogs.operators.frames import sums
-from adlogs.plans.deliveries import stored_counterparts
+from adlogs.plans.deliveries import stored_counterparts, with_delivery_day
 from adlogs.plans.totals import Totals, by_week_of
 from adlogs.schema import ACCEPTED_GENDERS, IDS, MEASURES
 from adlogs.sources import inputs
@@ -20,11 +19,10 @@ _FAULTS = ("null_keys", "missing_measures", "negative_measures", "bad_genders")
 
 
 def with_faults(feed: DataFrame) -> DataFrame:
-    """Add each uncleaned record's ``delivery_date``, and one flag for each kind of fault."""
+    """Add to each uncleaned record one flag for each kind of fault."""
     gender_is_accepted = F.lower(strip(F.col("gender"))).isin(*ACCEPTED_GENDERS)
     return feed.withColumns(
         {
-            "delivery_date": utc_date("delivered_at"),
             "null_keys": missing_count(feed.schema[name] for name in ("report_date", *IDS)) > 0,
             "missing_measures": missing_count(feed.schema[name] for name in MEASURES) > 0,
             "negative_measures": has_negative_measure(),
@@ -52,8 +50,7 @@ FEED_QUALITY = Totals("feed_quality", _contributions, _add_up, by_week_of("deliv
 def update_quality(feed: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
     """Note which records a micro-batch holds, and add them to the counts of their days."""
     seen = warehouse.table(f"{FEED_QUALITY.name}_sightings", partition_by="delivery_week")
-    batch = with_faults(feed).withColumn("delivery_week", week_of("delivery_date"))
-    append_once(seen, _sightings(batch, seen), batch_id)
+    append_once(seen, _sightings(with_faults(with_delivery_day(feed)), seen), batch_id)
     FEED_QUALITY.update(warehouse, seen)
 
 
@@ -78,7 +75,7 @@ def _sightings(batch: DataFrame, seen: Table) -> DataFrame:
     )
     if not seen.exists():
         return records.withColumn("is_first", F.lit(True))
-    earlier = stored_counterparts(seen, batch, ["record_id"]).where("is_first")
+    earlier = stored_counterparts(seen, batch, ["record_id"], "delivery_date").where("is_first")
     return records.join(earlier.select("record_id", "is_first"), "record_id", "left").withColumn(
         "is_first", F.isnull("is_first")
     )

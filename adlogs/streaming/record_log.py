@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlogs.functions.dates import utc_date, week_of
 from adlogs.operators.cleaning import clean_logs, drop_empty_rows
-from adlogs.plans.deliveries import stored_counterparts
+from adlogs.plans.deliveries import stored_counterparts, with_delivery_day
 from adlogs.schema import LOG_COLUMNS
 from adlogs.sources import inputs
 from adlogs.sources.warehouse import Warehouse
@@ -17,14 +16,14 @@ def log_records(records: DataFrame, batch_id: int, warehouse: Warehouse, name: s
     """Append the records of a micro-batch that the table of this name does not hold yet.
 
     A redelivery keeps its ``delivered_at``, so however late it comes, only the ids of that one
-    week have to be read to recognise it.
+    day have to be read to recognise it.
     """
     log = warehouse.table(name, partition_by="delivery_week")
-    records = records.withColumn("delivery_week", week_of(utc_date("delivered_at")))
+    records = with_delivery_day(records)
     # Redeliveries are exact copies, so they collapse before the shuffle and without a sort.
     unseen = records.distinct()
     if log.exists():
-        logged = stored_counterparts(log, records, ["record_id"])
+        logged = stored_counterparts(log, records, ["record_id"], "delivery_date")
         unseen = unseen.join(logged, "record_id", "left_anti")
     append_once(log, unseen, batch_id)
 
@@ -46,4 +45,4 @@ def stream_clean_reports(
     warehouse = Warehouse.at(spark, root)
     feed = read_stream(spark, source, inputs.FEED)
     run_stream(CLEAN_REPORTS, feed, update_clean_reports, warehouse, every)
-    return warehouse.read(CLEAN_REPORTS).drop("delivery_week")
+    return warehouse.read(CLEAN_REPORTS).drop("delivery_date", "delivery_week")

@@ -2,7 +2,7 @@
 
 A record may be restated or redelivered at any distance, and no result may depend on the order of
 arrival, so no watermark could ever release state. The jobs therefore keep their state in
-append-only tables partitioned by week, of which a micro-batch reads only the weeks that it names.
+append-only tables partitioned by week, of which a micro-batch reads only the days that it names.
 """
 
 from collections.abc import Callable
