@@ -22,10 +22,12 @@ from adlogs.quality.csv_audit import publish_audit
 from adlogs.quality.dictionary import dictionary_of
 from adlogs.quality.reconciliation import layer_totals
 from adlogs.queries import find_queries
+from adlogs.reports.pages import pages_of
 from adlogs.session import build_session
 from adlogs.sources.catalog import expose_tables
 from adlogs.sources.csv_export import CsvExport
-from adlogs.sources.warehouse import NIGHTLY_TABLES, Warehouse
+from adlogs.sources.inputs import staging_as_source
+from adlogs.sources.warehouse import NIGHTLY_TABLES, STAGING, Warehouse
 
 log = logging.getLogger("adlogs")
 
@@ -83,12 +85,13 @@ def _backfill(options: Namespace, warehouse: Warehouse) -> None:
 
 
 def _query(options: Namespace, warehouse: Warehouse) -> None:
-    """Run a query on a source folder; a result without a table of its own is published by name."""
+    """Run a query; a result without a table of its own is published by name."""
     query = find_queries()[options.name]
     takes = inspect.signature(query).parameters
     offered = {"root": warehouse.root, "every": options.every}
     extras = {name: value for name, value in offered.items() if name in takes}
-    result = query(warehouse.spark, options.source, **extras)
+    source = options.source or staging_as_source(warehouse.table(STAGING).location)
+    result = query(warehouse.spark, source, **extras)
     if "root" not in takes or options.save_as:
         table = warehouse.table(options.save_as or options.name)
         log.info("published %d rows at %s", table.replace(result), table.location)
@@ -103,6 +106,11 @@ def _describe(options: Namespace, warehouse: Warehouse) -> None:
         print(f"{field.name:28}{field.dataType.simpleString():16}{description}")
 
 
+def _report(options: Namespace, warehouse: Warehouse) -> None:
+    """Publish the pages of the campaign report from the published models."""
+    warehouse.table("report_pages").replace(pages_of(warehouse))
+
+
 def _document(options: Namespace, warehouse: Warehouse) -> None:
     """Publish the data dictionary of the nightly tables."""
     tables = {name: warehouse.read(name) for name in NIGHTLY_TABLES}
@@ -177,10 +185,11 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--last-day", required=True, type=date.fromisoformat)
     query = command("query", _query)
     query.add_argument("name", choices=find_queries(), metavar="name")
-    query.add_argument("--source", required=True, help="the folder that holds the inputs")
+    query.add_argument("--source", help="the folder of inputs; by default the staging table")
     query.add_argument("--save-as", metavar="TABLE", help="publish the result under this name")
     query.add_argument("--every", help="keep a stream running at this interval, as in '5 minutes'")
     command("describe", _describe).add_argument("name")
+    command("report", _report)
     command("document", _document)
     command("reconcile", _reconcile)
     command("compact", _compact).add_argument("name")

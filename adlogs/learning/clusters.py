@@ -61,7 +61,7 @@ def peer_groups(profiles: DataFrame, clusters: int = 5, seed: int = 0) -> DataFr
 
 
 def cluster_campaigns(spark: SparkSession, source: str) -> DataFrame:
-    """Five peer groups of the latest export's campaigns."""
+    """Five groups of campaigns that reach like audiences, so that each is compared with peers."""
     return peer_groups(audience_profiles(cleaned_export(spark, source, drop_empty=False)))
 
 

@@ -41,7 +41,7 @@ def forecast_spend(standing: DataFrame, first_day: date, days: int = 7) -> DataF
 def forecast_campaign_spend(
     spark: SparkSession, source: str, first_day: date = date(2025, 4, 7)
 ) -> DataFrame:
-    """Forecast the week from ``first_day`` and set beside it what the feed says was spent."""
+    """Forecast each campaign's spend for a week, beside what the feed says was really spent."""
     standing = standing_records(cleaned_feed(spark, source), ["xyz_campaign_id", "spent"])
     week = standing.where(F.col("report_date").between(first_day, first_day + timedelta(6)))
     actual = by_campaign(week, "report_date").agg(*sums("spent"))

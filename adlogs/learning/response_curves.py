@@ -32,5 +32,5 @@ def fit_response_curves(cleaned: DataFrame, min_rows: int = 10) -> DataFrame:
 
 
 def spend_response_curves(spark: SparkSession, source: str) -> DataFrame:
-    """A response curve for every campaign of the latest export that has enough paid ads."""
+    """How enquiries grow with an ad's spend, in each campaign that has enough paid ads."""
     return fit_response_curves(cleaned_export(spark, source, drop_empty=False))

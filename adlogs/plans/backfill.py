@@ -39,7 +39,10 @@ def backfill_report_days(
     first_day: date = date(2025, 3, 16),
     last_day: date = date(2025, 3, 22),
 ) -> DataFrame:
-    """Build the table from the feed as of ``built_at``, then backfill a range from all of it."""
+    """Rebuild a range of days in the per-day campaign table, to take in their late reports.
+
+    The table is first built from the feed as it was at ``built_at``. Returns the whole table.
+    """
     warehouse = Warehouse.at(spark, root)
     records = cleaned_feed(spark, source)
     known_at_first, _ = split_by_delivery(records, built_at)

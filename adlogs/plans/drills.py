@@ -1,6 +1,7 @@
 """Rehearsals of the nightly refresh on real exports: what a gate holds back, and a restart.
 
-They show, on a cluster's own storage, that the published tables survive a bad night.
+They show, on a cluster's own storage, that the published tables survive a bad night. Each runs in a
+warehouse of its own in the shared folder.
 """
 
 import logging
@@ -38,13 +39,13 @@ class _InterruptedWarehouse(Warehouse):
         return kind(self.spark, self.location(name), partition_by)
 
 
-def nightly_refresh_gated(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def nightly_refresh_gated(spark: SparkSession, source: str) -> DataFrame:
     """Refresh from the prior export and then from the latest, and report every step of both.
 
     ``table_rows`` is read from storage after each run, so it shows that the steps behind a failed
     gate left their tables as the earlier run wrote them.
     """
-    warehouse = Warehouse.at(spark, root)
+    warehouse = Warehouse.at(spark, None)
     rows = []
     for run_no, name in enumerate((inputs.PRIOR_EXPORT, inputs.LATEST_EXPORT), start=1):
         run = refresh_from_logs(inputs.read(spark, source, name), warehouse)
@@ -57,9 +58,9 @@ def nightly_refresh_gated(spark: SparkSession, source: str, root: str | None = N
     return local_frame(spark, rows, ddl)
 
 
-def nightly_refresh_restart(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+def nightly_refresh_restart(spark: SparkSession, source: str) -> DataFrame:
     """Stop a refresh inside its data model step, start it again, and total every table."""
-    warehouse = Warehouse.at(spark, root)
+    warehouse = Warehouse.at(spark, None)
     steps = nightly_steps(partial(load_logs, inputs.read(spark, source, inputs.PRIOR_EXPORT)))
     run_id = f"rehearsal-{uuid.uuid4().hex}"
     try:

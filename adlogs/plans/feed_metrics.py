@@ -37,10 +37,10 @@ def apply_delivery(records: DataFrame, warehouse: Warehouse) -> None:
 def incremental_campaign_metrics(
     spark: SparkSession, source: str, root: str | None = None, cut: datetime = DEFAULT_CUT
 ) -> DataFrame:
-    """Build the campaign metrics from the feed up to ``cut``, then update them with the rest.
+    """Bring the feed's campaign metrics up to date from a new delivery, without a full rebuild.
 
-    Restated and rebooked figures are taken back, and a group that is left without records goes,
-    so the table equals a full rebuild.
+    They are built from the feed up to ``cut`` and updated with the rest. Restated and rebooked
+    figures are taken back, and a group that is left without records goes.
     """
     warehouse = Warehouse.at(spark, root)
     for delivery in split_by_delivery(cleaned_feed(spark, source), cut):

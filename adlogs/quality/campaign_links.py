@@ -44,5 +44,5 @@ def campaign_groups(logs: DataFrame) -> DataFrame:
 
 
 def linked_campaign_groups(spark: SparkSession, source: str) -> DataFrame:
-    """The groups of linked campaigns in the latest export, taken as it is."""
+    """Groups of campaigns that share platform campaigns, to reconcile the two id systems."""
     return campaign_groups(inputs.read(spark, source, inputs.LATEST_EXPORT))

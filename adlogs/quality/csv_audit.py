@@ -45,10 +45,10 @@ def publish_audit(export: CsvExport, warehouse: Warehouse) -> None:
 
 
 def csv_malformed_lines(spark: SparkSession, source: str) -> DataFrame:
-    """The malformed lines of the landed CSV export."""
+    """The lines that get a file of the landed CSV export refused, for its sender to repair."""
     return malformed_lines(CsvExport.from_tables(spark, source))
 
 
 def csv_file_report(spark: SparkSession, source: str) -> DataFrame:
-    """An account of every file of the landed CSV export."""
+    """Whether each file of the landed CSV export loads, and what becomes of its lines."""
     return file_report(CsvExport.from_tables(spark, source))

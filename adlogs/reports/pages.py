@@ -17,7 +17,7 @@ from adlogs.plans.models import (
     publish_campaign_metrics,
     warehouse_on_staging,
 )
-from adlogs.sources.warehouse import CAMPAIGN_DAILY_METRICS, CAMPAIGN_METRICS, STAGING
+from adlogs.sources.warehouse import CAMPAIGN_DAILY_METRICS, CAMPAIGN_METRICS, STAGING, Warehouse
 
 
 @dataclass(frozen=True)
@@ -88,13 +88,21 @@ def page_data(campaign_metrics: DataFrame, campaign_daily_metrics: DataFrame) ->
     )
 
 
-def report_pages(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
-    """Publish both aggregates of the source's staging table, and return the report's data."""
-    warehouse = warehouse_on_staging(spark, source, root)
+def pages_of(warehouse: Warehouse) -> DataFrame:
+    """The report's data from the models that a warehouse has published."""
+    return page_data(warehouse.read(CAMPAIGN_METRICS), warehouse.read(CAMPAIGN_DAILY_METRICS))
+
+
+def report_pages(spark: SparkSession, source: str) -> DataFrame:
+    """The data of the campaign report as the source's staging table would give it.
+
+    No gate is run, so both models are published in a warehouse of their own.
+    """
+    warehouse = warehouse_on_staging(spark, source, None)
     staging = warehouse.read(STAGING)
     publish_campaign_metrics(warehouse, models.with_report_labels(staging))
     publish_campaign_daily_metrics(warehouse, models.daily_ad_logs(staging))
-    return page_data(warehouse.read(CAMPAIGN_METRICS), warehouse.read(CAMPAIGN_DAILY_METRICS))
+    return pages_of(warehouse)
 
 
 def _spread(model: DataFrame, pages: tuple[Page, ...], purchases: str) -> DataFrame:

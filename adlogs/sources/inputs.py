@@ -1,8 +1,13 @@
-"""The named inputs of a source folder, each a Parquet file or folder called ``<name>.parquet``."""
+"""The named inputs of a source folder, each a Parquet file or folder called ``<name>.parquet``.
+
+A published staging table can serve as a source too; see ``staging_as_source``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adlogs.errors import TableNotFoundError
 from adlogs.schema import EXPORT_FILE_SCHEMA, EXPORT_LINE_SCHEMA, FEED_SCHEMA, RULE_SCHEMA
+from adlogs.sources.tables import Table
 
 LATEST_EXPORT = "ad_logs"
 PRIOR_EXPORT = "ad_logs_prior"
@@ -20,13 +25,30 @@ SCHEMAS = {
     RULES: RULE_SCHEMA,
 }
 
+_STAGING_SOURCE = "staging:"
+
+
+def staging_as_source(table_location: str) -> str:
+    """A source whose staging and latest export are a table, and whose prior export it was before.
+
+    This lets the queries look at what the nightly refresh has just loaded.
+    """
+    return f"{_STAGING_SOURCE}{table_location}"
+
 
 def location(source: str, name: str) -> str:
-    """Where the source folder keeps an input."""
-    return f"{source.rstrip('/')}/{name}.parquet"
+    """Where the source keeps an input."""
+    if not source.startswith(_STAGING_SOURCE):
+        return f"{source.rstrip('/')}/{name}.parquet"
+    if name not in (STAGING, LATEST_EXPORT, PRIOR_EXPORT):
+        raise TableNotFoundError(f"{name} needs a source folder; staging cannot stand in for it")
+    return source.removeprefix(_STAGING_SOURCE)
 
 
 def read(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One input of the source folder."""
+    """One input of the source."""
+    if source.startswith(_STAGING_SOURCE):
+        table = Table(spark, location(source, name))
+        return table.read_previous() if name == PRIOR_EXPORT else table.read()
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(location(source, name))

@@ -89,6 +89,13 @@ class Table:
         folders = latest.folders if partitions is None else _within(latest.folders, partitions)
         return self._scan(folders, latest.schema)
 
+    def read_previous(self) -> DataFrame:
+        """The rows as they were before the latest write."""
+        if self.version() < 2:
+            raise TableNotFoundError(f"{self.location} has no earlier version")
+        previous = self._load(self.version() - 1)
+        return self._scan(previous.folders, previous.schema)
+
     def read_new_since(self, version: int) -> DataFrame:
         """The rows that were written after ``version``."""
         later = [self._load(number) for number in range(version + 1, self.version() + 1)]

@@ -4,10 +4,11 @@ import pytest
 
 from adlogs.cli import main
 from adlogs.plans.quarantine import QUARANTINE
+from adlogs.plans.staging import load_logs
 from adlogs.queries import find_queries
 from adlogs.schema import LOG_COLUMNS
 from adlogs.sources.warehouse import CAMPAIGN_METRICS
-from tests.rows import feed, record, values
+from tests.rows import export, feed, record, values
 
 
 @pytest.fixture
@@ -16,10 +17,10 @@ def run(spark, warehouse):
 
 
 def test_the_steps_of_the_refresh_run_one_by_one(run, warehouse, tmp_path, capsys):
-    export = tmp_path / "export.csv"
-    export.write_text(",".join(LOG_COLUMNS) + "\n1,10,100,30-34,M,7,1000,10,12.5,2,1\n")
+    file = tmp_path / "export.csv"
+    file.write_text(",".join(LOG_COLUMNS) + "\n1,10,100,30-34,M,7,1000,10,12.5,2,1\n")
     assert run("check-staging") == 1
-    assert run("load-staging", "--csv", str(export)) == 0
+    assert run("load-staging", "--csv", str(file)) == 0
     for step in ("check-staging", "build-data-model", "build-campaign-metrics"):
         assert run(step) == 0
     assert values(warehouse.read(CAMPAIGN_METRICS), "gender", "spent_rate") == [("Male", 1.25)]
@@ -41,7 +42,8 @@ def test_a_salvaged_refresh_is_exposed_and_documented(run, spark, warehouse, tmp
     assert sorted(values(warehouse.read(QUARANTINE), "ad_id")) == [1, 2]
     assert run("reconcile") == 0
     assert capsys.readouterr().out.count("4321") == 5
-    assert run("document") == 0
+    assert run("report") == run("document") == 0
+    assert values(warehouse.read("report_pages"), "impressions") == [4321] * 14
     assert all(values(warehouse.read("data_dictionary"), "description"))
 
 
@@ -71,6 +73,17 @@ def test_a_query_is_published_under_its_name(run, warehouse, odd_source):
     assert "wasted_share" in warehouse.read("wasted_spend").columns
 
 
+def test_without_a_source_a_query_looks_at_the_last_two_loads(run, spark, warehouse):
+    load_logs(export(spark, {}, {}), warehouse)
+    assert run("query", "export_diff") == 1
+    load_logs(export(spark, {}, {"ad_id": 3}, {"ad_id": 3}), warehouse)
+    assert run("query", "export_diff") == run("query", "duplicate_key_groups") == 0
+    changes = values(warehouse.read("export_diff"), "ad_id", "change")
+    assert sorted(changes) == [(2, "removed"), (3, "added")]
+    assert values(warehouse.read("duplicate_key_groups"), "ad_id") == [3]
+    assert run("query", "report_gaps") == 1
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["queries"]) == 0
     lines = capsys.readouterr().out.splitlines()
