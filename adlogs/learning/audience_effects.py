@@ -8,7 +8,7 @@ from adlogs.schema import AUDIENCE
 from adlogs.sources.cleaned import cleaned_export
 
 
-def click_effects(cleaned: DataFrame, max_sweeps: int = 500) -> DataFrame:
+def click_effects(cleaned: DataFrame, max_sweeps: int = 2000) -> DataFrame:
     """Per audience, three factors whose product is its click rate, and its expected clicks.
 
     Raw rates confuse the three, since ads pair some interests with some ages. The factors

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from adlogs.operators.frames import collect_bounded, sums
 from adlogs.operators.grouping import by_campaign
 from adlogs.sources.cleaned import cleaned_export
-from adlogs.sources.scratch import checkpoint_and_measure, materialize
+from adlogs.sources.scratch import materialize, store_and_measure
 
 MAX_AUDIENCE_VALUES = 10_000
 
@@ -43,7 +43,7 @@ def audience_profiles(cleaned: DataFrame) -> DataFrame:
 
 def peer_groups(profiles: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
     """Each campaign's ``cluster`` and its ``distance`` from that cluster's mean profile."""
-    profiles, campaigns = checkpoint_and_measure(profiles, F.count("*"))
+    profiles, campaigns = store_and_measure(profiles, F.count("*"))
     if not campaigns:
         return profiles.selectExpr("campaign_id", "impressions", "0 AS cluster", "0D AS distance")
     points = profiles.withColumn("features", array_to_vector("profile"))
@@ -67,7 +67,7 @@ def cluster_campaigns(spark: SparkSession, source: str) -> DataFrame:
 
 def _with_distances(members: DataFrame) -> tuple[DataFrame, set[int]]:
     mean = vector_to_array(Summarizer.mean(F.col("features")))
-    means, used = checkpoint_and_measure(
+    means, used = store_and_measure(
         members.groupBy("cluster").agg(mean.alias("mean")), F.collect_set("cluster")
     )
     squares = "zip_with(profile, mean, (own, usual) -> pow(own - usual, 2))"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adlogs.functions.logic import any_of
 from adlogs.operators.frames import local_frame, sums
 from adlogs.operators.joins import as_lookup, join_nulls_equal
-from adlogs.sources.scratch import checkpoint, checkpoint_and_measure
+from adlogs.sources.scratch import checkpoint, materialize, store_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -39,11 +39,12 @@ class FactorFit:
 
     def __init__(self, rows: DataFrame, features: Sequence[str], events: str, exposure: str):
         self.rows, self.features, self.events, self.exposure = rows, features, events, exposure
-        cells, overall = checkpoint_and_measure(
+        cells, overall = store_and_measure(
             rows.groupBy(*features).agg(*sums(exposure, events)),
             F.expr(f"array(count(*), try_divide(sum({events}), sum({exposure})))"),
         )
         self._windowed = overall[0] <= MAX_WINDOWED_CELLS
+        self._store = checkpoint if self._windowed else materialize
         self.base_rate: float = overall[1] or 0.0
         self.cells = cells.withColumns({f"{name}_factor": F.lit(1.0) for name in features})
 
@@ -58,7 +59,7 @@ class FactorFit:
 
     def sweep(self, prior_events: float = 0.0) -> None:
         """Rescale every feature once. ``prior_events`` holds thinly observed factors near 1."""
-        self.cells = checkpoint(self._rescaled(prior_events))
+        self.cells = self._store(self._rescaled(prior_events))
 
     def converge(self, share: float, events: float, max_sweeps: int) -> None:
         """Sweep until every value's expected events are within a share or a number of its own."""
@@ -70,7 +71,7 @@ class FactorFit:
             for name in unsettled:
                 cells = self._with_totals(cells, name).withColumn(f"{name}_is_off", is_off)
             misfit = F.count_if(any_of(F.col(f"{name}_is_off") for name in unsettled))
-            cells, misfits = checkpoint_and_measure(cells, misfit)
+            cells, misfits = store_and_measure(cells, misfit, self._store)
             self.cells = cells.select(self.cells.columns)
             if not misfits:
                 return

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlogs.operators.joins import as_lookup
-from adlogs.sources.scratch import checkpoint_and_measure
+from adlogs.sources.scratch import materialize, store_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     ordered = edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return checkpoint_and_measure(ordered.distinct(), F.count("*"))
+    return store_and_measure(ordered.distinct(), F.count("*"), materialize)
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from adlogs.functions.logic import all_of
 from adlogs.functions.text import quoted
-from adlogs.sources.scratch import checkpoint_and_measure
+from adlogs.sources.scratch import store_and_measure
 
 BROADCAST_BYTES_SETTING = "spark.adlogs.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -31,7 +31,7 @@ def as_lookup(facts: DataFrame) -> DataFrame:
         for field in facts.schema
         if not isinstance(field.dataType, _FIXED_WIDTH)
     ]
-    stored, size = checkpoint_and_measure(facts, F.sum(sum(variable_bytes, fixed_bytes)))
+    stored, size = store_and_measure(facts, F.sum(sum(variable_bytes, fixed_bytes)))
     is_small = (size or 0) <= _broadcast_limit(facts.sparkSession)
     return stored.hint("broadcast" if is_small else "merge")
 

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -41,13 +42,19 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage. For small frames this costs less than Parquet."""
+    """Compute a frame once and cut its lineage. For small frames this costs less than Parquet.
+
+    A loop that joins a frame with itself must use ``materialize``. A checkpoint keeps Spark's size
+    estimate, which every such join squares, until multiplying the estimates takes hours.
+    """
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
-def checkpoint_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """``checkpoint`` a frame and evaluate an aggregate over it in the same job."""
+def store_and_measure(
+    frame: DataFrame, measure: Column, store: Callable[[DataFrame], DataFrame] = checkpoint
+) -> tuple[DataFrame, Any]:
+    """Compute a frame once and evaluate an aggregate over it in the same job."""
     observation = Observation()
-    stored = checkpoint(frame.observe(observation, measure.alias("measure")))
+    stored = store(frame.observe(observation, measure.alias("measure")))
     return stored, observation.get["measure"]

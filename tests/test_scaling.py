@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlogs.errors import DataError
+from adlogs.learning import factors
 from adlogs.operators.components import connected_components
 from adlogs.operators.frames import collect_bounded, local_frame
 from adlogs.operators.joins import BROADCAST_BYTES_SETTING, as_lookup, join_nulls_equal
@@ -17,7 +18,7 @@ from adlogs.quality.repair import lenient_data_model
 from adlogs.reports.campaigns import top_ads_per_campaign
 from adlogs.reports.feed import report_gaps
 from adlogs.sources.csv_export import CsvExport
-from tests.rows import values
+from tests.rows import staging, values
 
 
 @pytest.fixture
@@ -32,6 +33,10 @@ def plan_of(setting):
     return run
 
 
+def estimated_bytes(frame) -> int:
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def test_running_totals_carry_over_between_slices(spark, many_partitions):
     dice = random.Random(1)
     groups = ["hot"] * 5 + [None] * 3 + ["a", "z"]
@@ -62,10 +67,19 @@ def test_components_follow_long_chains_and_wide_stars(spark):
     chain = [(node, node + 1) for node in range(100)]
     star = [(-1, node) for node in range(1000, 1300)]
     edges = local_frame(spark, [*chain, *star, *star, (500, 500)], "a bigint, b bigint")
-    members = connected_components(edges).groupBy("leader").agg(F.min("node"), F.count("*"))
+    leaders = connected_components(edges)
+    assert estimated_bytes(leaders) < 10**100
+    members = leaders.groupBy("leader").agg(F.min("node"), F.count("*"))
     assert sorted(row[1:] for row in members.collect()) == [(-1, 301), (0, 101), (500, 1)]
 
 
+def test_size_estimates_do_not_grow_from_one_sweep_to_the_next(spark, monkeypatch):
+    monkeypatch.setattr(factors, "MAX_WINDOWED_CELLS", 0)
+    fit = factors.FactorFit(staging(spark, {}), ["age", "gender"], "clicks", "impressions")
+    fit.sweep()
+    assert estimated_bytes(fit.cells) < 10**6
+
+
 def test_a_small_lookup_is_broadcast(spark, setting, plan_of):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     plan = plan_of(spark.range(100).join(as_lookup(spark.range(10)), "id"))
