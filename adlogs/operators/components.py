@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from adlogs.operators.joins import as_lookup
 from adlogs.sources.scratch import materialize, store_and_measure
 
+_ORDERED_PASSES = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges (``a``, ``b``) a ``leader``: one member of its component.
 
     In each pass every node joins the neighbour that comes first in a freshly hashed order. The
     graph loses a constant share of its nodes per pass on average, however long its chains are, and
-    no node's neighbours are ever gathered in one place.
+    no node's neighbours are ever gathered in one place. The first passes use the nodes' own order
+    instead, under which a star around its smallest node collapses at once.
     """
     passes = []
     edges, _ = _distinct_edges(edges)
@@ -35,10 +38,11 @@ def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    order = "candidate" if seed < _ORDERED_PASSES else f"xxhash64({seed}, candidate)"
     return (
         edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, candidate)")
         .groupBy("node")
-        .agg(F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS leader"))
+        .agg(F.expr(f"min_by(candidate, {order}) AS leader"))
     )
 
 
