@@ -1,41 +1,13 @@
 """Purchases per enquiry for small platform campaigns, pulled towards a prior fitted on all."""
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlogs.learning.beta_binomial import Histogram, most_likely_prior
+from adlogs.learning.beta_binomial import most_likely_prior
 from adlogs.operators.frames import sums
 from adlogs.sources.cleaned import cleaned_export
 from adlogs.sources.scratch import materialize
 
-_COUNTS = ("purchases", "refusals", "enquiries")
-# Counts below this number get a bin each; larger ones share one with those within 1/16384 of them.
-# That bounds a histogram of 64-bit counts at 716,000 bins.
-_BINS_PER_E_FOLD = 16_384
-
-
-def fit_prior(totals: DataFrame) -> tuple[float, float]:
-    """The alpha and beta under which the rows' ``purchases`` out of ``enquiries`` are likeliest.
-
-    The likelihood depends on the rows only through three histograms, which one pass gives.
-    """
-    bins = (
-        totals.withColumn("refusals", F.expr("enquiries - purchases"))
-        .unpivot([], list(_COUNTS), "kind", "value")
-        .groupBy("kind", F.floor(F.log1p("value") * _BINS_PER_E_FOLD))
-        .agg(F.avg("value").alias("mean"), F.count("*").alias("rows"))
-        .collect()
-    )
-    histograms = [
-        Histogram(
-            np.array([row.mean for row in bins if row.kind == kind]),
-            np.array([row.rows for row in bins if row.kind == kind]),
-        )
-        for kind in _COUNTS
-    ]
-    return most_likely_prior(*histograms)
-
 
 def smooth_approval_rates(cleaned: DataFrame) -> DataFrame:
     """Each platform campaign's posterior rate: the fewer its enquiries, the nearer the prior's."""
@@ -47,7 +19,7 @@ def smooth_approval_rates(cleaned: DataFrame) -> DataFrame:
         .groupBy("fb_campaign_id")
         .agg(*figures)
     )
-    alpha, beta = fit_prior(totals)
+    alpha, beta = most_likely_prior(totals, successes="purchases", trials="enquiries")
     return totals.withColumns({"alpha": F.lit(alpha), "beta": F.lit(beta)}).withColumn(
         "smoothed_rate", F.expr("(purchases + alpha) / (enquiries + alpha + beta)")
     )

@@ -8,7 +8,7 @@ from adlogs.schema import AUDIENCE
 from adlogs.sources.cleaned import cleaned_export
 
 
-def click_effects(cleaned: DataFrame, max_sweeps: int = 2000) -> DataFrame:
+def click_effects(cleaned: DataFrame) -> DataFrame:
     """Per audience, three factors whose product is its click rate, and its expected clicks.
 
     Raw rates confuse the three, since ads pair some interests with some ages. The factors
@@ -16,7 +16,7 @@ def click_effects(cleaned: DataFrame, max_sweeps: int = 2000) -> DataFrame:
     factor carries the overall level; the other two are relative and lie around 1.
     """
     fit = FactorFit(click_trials(cleaned), AUDIENCE, events="clicks", exposure="impressions")
-    fit.converge(share=0.0009, events=0.45, max_sweeps=max_sweeps)
+    fit.converge(share=0.0009, events=0.45)
     return fit.cells.withColumns(
         {
             "expected_clicks": fit.expected_events(),

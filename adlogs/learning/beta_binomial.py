@@ -1,65 +1,83 @@
-"""Maximising a beta-binomial likelihood, given histograms that Spark has aggregated."""
+"""Maximising a beta-binomial likelihood, which Spark sums exactly over the distinct counts."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import math
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-LOWEST, HIGHEST = 0.01, 10_000.0
-
+from adlogs.operators.frames import local_frame
+from adlogs.sources.scratch import checkpoint
 
-@dataclass(frozen=True)
-class Histogram:
-    """Counts, and how many rows have each."""
-
-    values: np.ndarray
-    rows: np.ndarray
+LOWEST, HIGHEST = 0.01, 10_000.0
 
-    def log_rising_factorial(self, start: float) -> float:
-        """The sum over all rows of ln(start * (start + 1) * ... * (start + value - 1))."""
-        return float(self.rows @ (_log_gamma(self.values + start) - _log_gamma(start)))
+# Each pass tries this many steps to either side of the best prior so far, in both coordinates.
+_STEPS = 16
+_SHRINK = 8
+_PRECISION = 1e-6
+_LEAST_GAIN = 1e-11
 
 
-def most_likely_prior(
-    successes: Histogram, failures: Histogram, trials: Histogram
-) -> tuple[float, float]:
-    """The maximum-likelihood alpha and beta between ``LOWEST`` and ``HIGHEST``.
+def most_likely_prior(totals: DataFrame, successes: str, trials: str) -> tuple[float, float]:
+    """The alpha and beta between ``LOWEST`` and ``HIGHEST`` that make the rows likeliest.
 
-    The likelihood is a long, narrow ridge whose top may lie on the border. Searching beta anew for
-    every alpha follows that ridge, where steps in both at once stall.
+    In alpha and beta the likelihood is a long, narrow ridge. The search runs across and along that
+    ridge instead, on a grid that shrinks around its best point and follows it over the border.
     """
-
-    def beta_terms(alpha: float, beta: float) -> float:
-        return failures.log_rising_factorial(beta) - trials.log_rising_factorial(alpha + beta)
-
-    def best_beta(alpha: float) -> float:
-        return _argmax(lambda beta: beta_terms(alpha, beta))
-
-    def profile(alpha: float) -> float:
-        return successes.log_rising_factorial(alpha) + beta_terms(alpha, best_beta(alpha))
-
-    alpha = _argmax(profile)
-    return alpha, best_beta(alpha)
-
-
-def _argmax(function: Callable[[float], float]) -> float:
-    """Golden-section search on a logarithmic scale."""
-    shrink = (5**0.5 - 1) / 2
-    near, far = LOWEST, HIGHEST
-    best = far * (near / far) ** shrink
-    top = function(best)
-    while abs(far / near - 1) > 1e-6:
-        probe = near * (far / near) ** shrink
-        if (value := function(probe)) > top:
-            near, best, top = best, probe, value
-        else:
-            near, far = probe, near
-    return best
-
-
-def _log_gamma(x: np.ndarray | float) -> np.ndarray:
-    """Stirling's series, taken six steps up where it is good to nine places."""
-    z = x + 6
-    series = 1 / (12 * z) - 1 / (360 * z**3) + 1 / (1260 * z**5)
-    steps = x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5)
-    return (z - 0.5) * np.log(z) - z + np.log(2 * np.pi) / 2 + series - np.log(steps)
+    counts = checkpoint(
+        totals.selectExpr(
+            f"stack(3, 'alpha', {successes}, 'beta', {trials} - {successes}, 'both', {trials})"
+            " AS (kind, value)"
+        )
+        .groupBy("kind", "value")
+        .count()
+    )
+    offsets = np.linspace(-1, 1, 2 * _STEPS + 1)
+    grid = np.stack(np.meshgrid(offsets, offsets), axis=-1).reshape(-1, 2)
+    centre, reach, top = np.full(2, 0.5), np.full(2, 0.5), -math.inf
+    while reach.max() > _PRECISION:
+        points = np.clip(centre + reach * grid, 0, 1)
+        likelihoods = _mean_log_likelihoods(counts, [_prior(*point) for point in points])
+        best = likelihoods.argmax()
+        moves_on = (abs(grid[best]) == 1) & (points[best] % 1 > 0)
+        moves_on &= likelihoods[best] > top + _LEAST_GAIN
+        centre, top = points[best], likelihoods[best]
+        reach = np.where(moves_on, 2 * reach, reach) if moves_on.any() else reach / _SHRINK
+    return _prior(*centre)
+
+
+def _prior(odds: float, strength: float) -> tuple[float, float]:
+    """The alpha and beta at a point of the unit square, which covers all that are allowed."""
+    span = math.log(HIGHEST / LOWEST)
+    log_odds = (2 * odds - 1) * span
+    smaller = LOWEST * math.exp(strength * (span - abs(log_odds)))
+    alpha, beta = (min(smaller * math.exp(max(it, 0)), HIGHEST) for it in (log_odds, -log_odds))
+    return alpha, beta
+
+
+def _mean_log_likelihoods(counts: DataFrame, priors: list[tuple[float, float]]) -> np.ndarray:
+    """Each prior's log-likelihood per row, up to a constant, from one pass over the counts."""
+    terms = [
+        (number, *term)
+        for number, (alpha, beta) in enumerate(priors)
+        for term in (("alpha", alpha, 1), ("beta", beta, 1), ("both", alpha + beta, -1))
+    ]
+    starts = local_frame(counts.sparkSession, terms, "prior int, kind string, start double, sign int")
+    rising = f"{_log_gamma_shift('value')} - {_log_gamma_shift('0')}"
+    # The grid, which is broadcast, has a fixed size.
+    summed = counts.join(F.broadcast(starts), "kind").groupBy("prior")
+    found = dict(summed.agg(F.expr(f"3 * sum(count * sign * ({rising})) / sum(count)")).collect())
+    return np.array([found.get(number, 0.0) for number in range(len(priors))])
+
+
+def _log_gamma_shift(value: str) -> str:
+    """SQL for ln Gamma(value + start), less what does not depend on ``start``.
+
+    This is Stirling's series, taken six steps up where it is good to nine places. Without the
+    large constant part it keeps that precision for any count.
+    """
+    base, z = f"({value} + 6D)", f"({value} + 6D + start)"
+    series = f"1 / (12 * {z}) - 1 / (360 * pow({z}, 3)) + 1 / (1260 * pow({z}, 5))"
+    steps = " * ".join(f"({value} + start + {step})" for step in range(6))
+    leading = f"({base} - 0.5) * log1p(start / {base}) + start * (ln({z}) - 1)"
+    return f"({leading} + {series} - ln({steps}))"

@@ -1,63 +1,73 @@
-"""Peer groups of campaigns, by k-means on the audiences that they reach."""
+"""Peer groups of campaigns, by k-means on the audiences that they reach.
+
+Ages and genders are dirty free text, so their number grows with the logs. Profiles are sparse
+throughout: a campaign costs what it reaches, not what exists.
+"""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from adlogs.operators.frames import collect_bounded, sums
+from adlogs.operators.frames import sums
 from adlogs.operators.grouping import by_campaign
+from adlogs.operators.joins import as_lookup
+from adlogs.operators.ranking import with_positions
 from adlogs.sources.cleaned import cleaned_export
 from adlogs.sources.scratch import materialize, store_and_measure
 
-MAX_AUDIENCE_VALUES = 10_000
-
 _SAME_PROFILE = 1e-12
 
 
 def audience_profiles(cleaned: DataFrame) -> DataFrame:
-    """Per campaign, its impressions and a ``profile`` of their share for each age and gender."""
+    """Per campaign, its impressions and their ``profile``: a share for each age and gender reached.
+
+    Each of those has an ``index`` below ``width``.
+    """
     shown = cleaned.where("xyz_campaign_id IS NOT NULL AND impressions > 0").withColumn(
         "value", F.expr("explode(array('age ' || age, 'gender ' || gender))")
     )
     reach = materialize(by_campaign(shown, "value").agg(*sums("impressions")))
-    distinct = reach.select("value").distinct()
-    found = collect_bounded(distinct, MAX_AUDIENCE_VALUES, "ages and genders")
-    values = F.lit(sorted(row.value for row in found)).cast("array<string>")
+    indexes = with_positions(reach.select("value").distinct(), [], ["value"]).selectExpr(
+        "value", "int(position - 1) AS index", "int(group_size) AS width"
+    )
     return (
-        reach.groupBy("campaign_id")
+        reach.join(as_lookup(indexes), "value")
+        .groupBy("campaign_id", "width")
         .agg(
             # Every impression is there twice, under its age and under its gender.
             F.expr("sum(impressions) DIV 2 AS impressions"),
-            F.expr("map_from_entries(collect_list(struct(value, impressions))) AS reach"),
+            F.expr("sort_array(collect_list(struct(index, impressions AS shown))) AS reach"),
         )
-        .withColumn("values", values)
         .selectExpr(
             "campaign_id",
             "impressions",
-            "transform(values, value -> coalesce(reach[value], 0) / impressions) AS profile",
+            "width",
+            "transform(reach, it -> struct(it.index, it.shown / impressions AS share)) AS profile",
         )
     )
 
 
 def peer_groups(profiles: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
     """Each campaign's ``cluster`` and its ``distance`` from that cluster's mean profile."""
-    profiles, campaigns = store_and_measure(profiles, F.count("*"))
-    if not campaigns:
-        return profiles.selectExpr("campaign_id", "impressions", "0 AS cluster", "0D AS distance")
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    # The block solver, which dense profiles would get, fails on fewer different points than k.
+    points = _with_sparse_features(profiles)
+    if points.isEmpty():
+        return points.selectExpr("campaign_id", "impressions", "0 AS cluster", "0D AS distance")
+    # The block solver fails on fewer different points than k.
     k_means = KMeans(k=clusters, seed=seed, maxIter=50, solver="row", predictionCol="cluster")
-    members, used = _with_distances(k_means.fit(points).transform(points))
+    members, used = store_and_measure(
+        k_means.fit(points).transform(points).drop("features"), F.collect_set("cluster")
+    )
     # K-means can leave a cluster empty. The profile that fits worst then founds it.
-    for spare in sorted(set(range(clusters)) - used):
-        misfit = members.orderBy(F.desc("distance"), "campaign_id").first()
+    for spare in sorted(set(range(clusters)) - set(used)):
+        misfit = _distances(members).orderBy(F.desc("distance"), "campaign_id").first()
         if misfit.distance <= _SAME_PROFILE:
             break
-        moved = F.when(F.col("profile") == F.lit(misfit.profile), spare).otherwise(F.col("cluster"))
-        members, _ = _with_distances(members.withColumn("cluster", moved))
-    return members.select("campaign_id", "impressions", "cluster", "distance")
+        is_like_misfit = F.xxhash64("profile") == misfit.profile_hash
+        moved = F.when(is_like_misfit, spare).otherwise(F.col("cluster"))
+        members = members.withColumn("cluster", moved)
+    return _distances(members).drop("profile_hash")
 
 
 def cluster_campaigns(spark: SparkSession, source: str) -> DataFrame:
@@ -65,13 +75,32 @@ def cluster_campaigns(spark: SparkSession, source: str) -> DataFrame:
     return peer_groups(audience_profiles(cleaned_export(spark, source, drop_empty=False)))
 
 
-def _with_distances(members: DataFrame) -> tuple[DataFrame, set[int]]:
-    mean = vector_to_array(Summarizer.mean(F.col("features")))
-    means, used = store_and_measure(
-        members.groupBy("cluster").agg(mean.alias("mean")), F.collect_set("cluster")
+def _with_sparse_features(profiles: DataFrame) -> DataFrame:
+    """SQL cannot make a sparse vector, but it can write one in the form that vectors are stored."""
+    stored_form = "struct(0Y AS type, width AS size, profile.index AS indices, profile.share AS values)"
+    schema = StructType([*profiles.schema]).add("features", VectorUDT())
+    return materialize(profiles.withColumn("features", F.expr(stored_form)), schema)
+
+
+def _distances(members: DataFrame) -> DataFrame:
+    campaign = ("campaign_id", "impressions", "cluster", "profile_hash")
+    shares = members.selectExpr("*", "xxhash64(profile) AS profile_hash").select(
+        *campaign, F.inline("profile")
+    )
+    # Only one row per cluster is broadcast unmeasured.
+    means = as_lookup(
+        shares.groupBy("cluster", "index")
+        .agg(*sums("share"))
+        .join(F.broadcast(members.groupBy("cluster").count()), "cluster")
+        .selectExpr("cluster", "index", "share / count AS mean")
+    )
+    whole_means = means.groupBy("cluster").agg(*sums(all_values="1", all_squares="mean * mean"))
+    reached = sums(values="1", squares="mean * mean", apart="pow(share - mean, 2)")
+    unreached = "if(values = all_values, 0, greatest(all_squares - squares, 0))"
+    return (
+        shares.join(means, ["cluster", "index"])
+        .groupBy(*campaign)
+        .agg(*reached)
+        .join(F.broadcast(whole_means), "cluster")
+        .selectExpr(*campaign, f"sqrt(apart + {unreached}) AS distance")
     )
-    squares = "zip_with(profile, mean, (own, usual) -> pow(own - usual, 2))"
-    distance = F.expr(f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))")
-    # One row per cluster is broadcast.
-    joined = members.join(F.broadcast(means), "cluster")
-    return joined.withColumn("distance", distance).drop("mean"), set(used)

@@ -5,25 +5,28 @@ factors in turn, so that every value of the feature is expected to have the even
 The logs are read once; the sweeps work on one cell per combination of values.
 """
 
-import logging
+import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlogs.errors import DataError
 from adlogs.functions.logic import any_of
 from adlogs.operators.frames import local_frame, sums
 from adlogs.operators.joins import as_lookup, join_nulls_equal
 from adlogs.sources.scratch import checkpoint, materialize, store_and_measure
 
-log = logging.getLogger(__name__)
-
 MODEL_SCHEMA = "feature string, value string, factor double"
 # Up to this many cells fit one task, in which windows give the totals per value with no shuffle.
 # Beyond it the totals are aggregated and joined on.
 MAX_WINDOWED_CELLS = 100_000
 
 _BASE_RATE = "base_rate"
+_REMEMBERED_SWEEPS = 6
+# How far a guess may move the logarithm of a factor.
+_LONGEST_LEAP = 10
 
 
 def click_trials(cleaned: DataFrame) -> DataFrame:
@@ -59,23 +62,32 @@ class FactorFit:
 
     def sweep(self, prior_events: float = 0.0) -> None:
         """Rescale every feature once. ``prior_events`` holds thinly observed factors near 1."""
-        self.cells = self._store(self._rescaled(prior_events))
+        self.cells = self._store(self._rescaled(self.cells, prior_events))
 
-    def converge(self, share: float, events: float, max_sweeps: int) -> None:
-        """Sweep until every value's expected events are within a share or a number of its own."""
-        is_off = F.expr(f"abs(expected - observed) > greatest({share} * observed, {events})")
-        # The feature that is rescaled last fits exactly.
-        unsettled = self.features[:-1]
-        for _ in range(max_sweeps):
-            cells = self._rescaled(0.0)
-            for name in unsettled:
-                cells = self._with_totals(cells, name).withColumn(f"{name}_is_off", is_off)
-            misfit = F.count_if(any_of(F.col(f"{name}_is_off") for name in unsettled))
-            cells, misfits = store_and_measure(cells, misfit, self._store)
-            self.cells = cells.select(self.cells.columns)
-            if not misfits:
+    def converge(self, share: float, events: float) -> None:
+        """Sweep until every value's expected events are within a share or a number of its own.
+
+        Plain sweeps crawl where the best factors tend to 0 or infinity. Each sweep therefore starts
+        from a guess made from the last few (Anderson acceleration); one that fits worse is undone.
+        """
+        columns, no_history = self.cells.columns, F.array()
+        best = start = self.cells.withColumn("history", no_history)
+        remembered, least_deviance = 0, math.inf
+        while True:
+            remembered = min(remembered + 1, _REMEMBERED_SWEEPS)
+            cells, (misfits, deviance, *products) = self._measured_sweep(
+                start, remembered, f"greatest({share} * observed, {events})"
+            )
+            if math.isfinite(deviance) and not misfits:
+                self.cells = cells.select(columns)
                 return
-        log.warning("the factors had not settled after %d sweeps", max_sweeps)
+            if remembered > 1 and not deviance <= least_deviance * (1 + 1e-12):
+                start, remembered = best.withColumn("history", no_history), 0
+            elif math.isfinite(deviance):
+                best, least_deviance = cells.select(*columns, "history"), deviance
+                start = self._guess(best, np.reshape(products, (remembered, remembered)))
+            else:
+                raise DataError("the factors that fit these rows lie beyond the range of a double")
 
     def model(self) -> DataFrame:
         """The fit as a table: the base rate, and a ``factor`` for each ``value`` of a ``feature``.
@@ -108,15 +120,56 @@ class FactorFit:
             .selectExpr(f"'{feature}' AS feature", f"string({feature}) AS value", "factor")
         )
 
-    def _rescaled(self, prior_events: float) -> DataFrame:
-        cells = self.cells.coalesce(1) if self._windowed else self.cells
+    def _measured_sweep(
+        self, start: DataFrame, remembered: int, tolerance: str
+    ) -> tuple[DataFrame, list[float]]:
+        """Sweep, and put the ``result`` and the ``step`` to it, as logarithms, first in ``history``.
+
+        Also measures the cells that misfit, the deviance, and the inner products of the steps.
+        """
+        logs = f"array({', '.join(f'ln({name}_factor)' for name in self.features)})"
+        step = f"zip_with({logs}, before, (new, old) -> coalesce(new - old, 0))"
+        latest = f"array(struct({logs} AS result, {step} AS step))"
+        cells = self._rescaled(start.withColumn("before", F.expr(logs)), 0.0).withColumn(
+            "history", F.expr(f"slice(concat({latest}, history), 1, {remembered})")
+        )
+        # The feature that is rescaled last fits exactly.
+        unsettled, is_off = self.features[:-1], F.expr(f"abs(expected - observed) > {tolerance}")
+        for name in unsettled:
+            cells = self._with_totals(cells, name).withColumn(f"{name}_is_off", is_off)
+        observed = F.col(self.events)
+        surprise = F.coalesce(F.ln(observed) - F.ln(self.expected_events()), F.lit(math.inf))
+        product = "aggregate(zip_with(history[{}].step, history[{}].step, (a, b) -> a * b), 0D, (a, b) -> a + b)"
+        measures = F.array(
+            F.count_if(any_of(F.col(f"{name}_is_off") for name in unsettled)),
+            F.coalesce(F.sum(F.when(observed > 0, observed * surprise)), F.lit(0.0)),
+            *(F.sum(F.expr(product.format(*pair))) for pair in np.ndindex(remembered, remembered)),
+        )
+        return store_and_measure(cells, measures, self._store)
+
+    def _guess(self, cells: DataFrame, step_products: np.ndarray) -> DataFrame:
+        """Mix the remembered results with the weights under which their steps cancel best."""
+        count = len(step_products)
+        ridge = (1e-10 * np.trace(step_products) or 1) * np.eye(count)
+        weights = np.linalg.solve(step_products + ridge, np.ones(count))
+        for at, name in enumerate(self.features):
+            leap = " + ".join(
+                f"{weight}D * coalesce(history[{age}].result[{at}] - history[0].result[{at}], 0)"
+                for age, weight in enumerate(weights / weights.sum())
+            )
+            limited = f"greatest(least({leap}, {_LONGEST_LEAP}), -{_LONGEST_LEAP})"
+            cells = cells.withColumn(f"{name}_factor", F.expr(f"{name}_factor * exp({limited})"))
+        return cells
+
+    def _rescaled(self, start: DataFrame, prior_events: float) -> DataFrame:
+        cells = start.coalesce(1) if self._windowed else start
         for name in self.features:
             factor, prior = f"{name}_factor", f"{prior_events!r}D"
             refitted = f"try_divide({factor} * (observed + {prior}), expected + {factor} * {prior})"
             cells = self._with_totals(cells, name).withColumn(
                 factor, F.expr(f"coalesce({refitted}, {factor})")
             )
-        return cells.select(self.cells.columns)
+        return cells.select(start.columns)
 
     def _with_totals(self, cells: DataFrame, feature: str) -> DataFrame:
         totals = {"observed": F.sum(self.events), "expected": F.sum(self.expected_events())}
@@ -128,15 +181,19 @@ class FactorFit:
 
 
 def with_rate(rows: DataFrame, model: DataFrame, features: Sequence[str], rate: str) -> DataFrame:
-    """Add the model's rate as the column ``rate``. A value that it has not seen has factor 1."""
-    model = as_lookup(model)
+    """Add the model's rate as the column ``rate``. A value that it has not seen has factor 1.
+
+    Each feature's factors are sized by themselves, so that a model with too many campaigns to
+    broadcast never has the rows shuffled by age or gender.
+    """
+    model = checkpoint(model)
     base_rate = model.where(F.col("feature") == _BASE_RATE).first().factor
     rows = rows.withColumn(rate, F.lit(base_rate))
     for name in features:
         factors = model.where(F.col("feature") == name).selectExpr("value _value", "factor _factor")
         keyed = rows.withColumn("_value", F.col(name).cast("string"))
         rows = (
-            join_nulls_equal(keyed, factors, ["_value"], "left")
+            join_nulls_equal(keyed, as_lookup(factors), ["_value"], "left")
             .withColumn(rate, F.expr(f"{rate} * coalesce(_factor, 1)"))
             .drop("_value", "_factor")
         )

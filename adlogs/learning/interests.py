@@ -1,30 +1,26 @@
 """Suggesting interests to a campaign, by item-to-item collaborative filtering.
 
 Two interests are similar if the same campaigns use them; the broader a campaign's taste, the less
-it counts. A campaign's score for an untried interest is that interest's mean cosine similarity to
-those it does use. Both steps are matrix products within tasks, so no pairs of a campaign's
-interests are ever listed or shuffled.
+it counts. Each interest recommends its most similar ones, and a campaign's score for an untried
+interest is the mean cosine similarity with which its own interests recommend it. Every step makes
+a bounded number of rows for each use of an interest, however many interests there are.
 """
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlogs.operators.frames import collect_bounded, sums, union_all
-from adlogs.operators.ranking import top_per_group
+from adlogs.operators.frames import sums
+from adlogs.operators.joins import as_lookup
+from adlogs.operators.ranking import top_per_group, with_positions
 from adlogs.schema import UNKNOWN_INTEREST
 from adlogs.sources import inputs
 from adlogs.sources.cleaned import cleaned_export
 from adlogs.sources.scratch import materialize
 
-MAX_INTERESTS = 1_000_000
-# Interests and campaigns are taken a block at a time, so that no matrix has more cells than this.
-MATRIX_CELLS = 4_000_000
-
-Batches = Iterator[pa.RecordBatch]
+SIMILAR_INTERESTS = 32
+# A campaign with more interests is dealt into baskets of about this size, and only those in one
+# basket are paired. Their weight makes up for the pairs that are split, so the estimate is unbiased.
+BASKET_SIZE = 128
 
 
 def interests_used(cleaned: DataFrame) -> DataFrame:
@@ -37,20 +33,33 @@ def interests_used(cleaned: DataFrame) -> DataFrame:
 
 
 def suggest_interests(uses: DataFrame, count: int = 5) -> DataFrame:
-    """Each campaign's best-scoring interests among those that only others use."""
+    """Each campaign's best-scoring interests among those that only others use.
+
+    If too few are recommended to it, the most used untried ones fill up, with a score of 0.
+    """
     uses = materialize(uses)
-    found = collect_bounded(uses.select("interest").distinct(), MAX_INTERESTS, "interests")
-    if not found:
-        return uses.selectExpr("campaign_id", "0 AS place", "interest", "0D AS score")
-    codes = np.sort([row.interest for row in found])
-    # The number of interests, which was just checked, bounds each list.
-    campaigns = uses.groupBy("campaign_id").agg(F.collect_list("interest").alias("used"))
-    width = max(MATRIX_CELLS // len(codes), 1)
-    finalists = union_all(
-        _best_of_block(campaigns, codes, slice(start, start + width), count)
-        for start in range(0, len(codes), width)
+    breadths = uses.groupBy("campaign_id").agg(F.count("*").alias("breadth"))
+    uses = uses.join(breadths := as_lookup(breadths), "campaign_id")
+    weights = as_lookup(uses.groupBy("interest").agg(*sums(weight="1 / breadth")))
+    recommended = uses.join(as_lookup(_similar_interests(uses, weights)), "interest").selectExpr(
+        "campaign_id", "other AS interest", "similarity / breadth AS score"
+    )
+    # Among the first breadth + count interests, at least count are untried.
+    by_use = as_lookup(with_positions(weights, [], [F.desc("weight"), "interest"]))
+    fillers = (
+        breadths.selectExpr("campaign_id", f"explode(sequence(1, breadth + {count})) AS position")
+        .join(by_use, "position")
+        .selectExpr("campaign_id", "interest", "0D AS score")
     )
-    best = top_per_group(finalists, ["campaign_id"], [F.desc("score"), "interest"], count)
+    tried = uses.selectExpr("campaign_id", "interest", "double('-infinity') AS score")
+    untried = (
+        recommended.union(fillers)
+        .union(tried)
+        .groupBy("campaign_id", "interest")
+        .agg(F.round(F.sum("score"), 12).alias("score"))
+        .where("score >= 0")
+    )
+    best = top_per_group(untried, ["campaign_id"], [F.desc("score"), "interest"], count)
     return best.select("campaign_id", "place", "interest", "score")
 
 
@@ -65,62 +74,20 @@ def recommend_interests(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _best_of_block(campaigns: DataFrame, codes: np.ndarray, block: slice, count: int) -> DataFrame:
-    usage, similarity = _usage_reader(codes), _similarity(campaigns, codes, block)
-
-    def score(batches: Batches) -> Batches:
-        for campaign_ids, used in usage(batches):
-            scores = (used @ similarity / used.sum(axis=1, keepdims=True)).round(12)
-            scores[used[:, block] > 0] = -np.inf
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            yield pa.record_batch(
-                {
-                    "campaign_id": np.repeat(campaign_ids, best.shape[1]),
-                    "interest": codes[block][best].ravel(),
-                    "score": np.take_along_axis(scores, best, axis=1).ravel(),
-                }
-            )
-
-    scored = campaigns.mapInArrow(score, "campaign_id bigint, interest bigint, score double")
-    return scored.where("score >= 0")
-
-
-def _similarity(campaigns: DataFrame, codes: np.ndarray, block: slice) -> np.ndarray:
-    """Cosines between all interests and those of a block, from one partial product per task."""
-    usage = _usage_reader(codes)
-    # One more column holds each interest's own weight.
-    shape = (len(codes), len(codes[block]) + 1)
-
-    def multiply(batches: Batches) -> Batches:
-        product = np.zeros(shape)
-        for _, used in usage(batches):
-            shares = used / used.sum(axis=1, keepdims=True)
-            product += shares.T @ np.column_stack([used[:, block], np.ones(len(used))])
-        cells = np.flatnonzero(product)
-        yield pa.record_batch({"cell": cells, "weight": product.flat[cells]})
-
-    partial = campaigns.mapInArrow(multiply, "cell bigint, weight double")
-    summed = partial.groupBy("cell").agg(*sums("weight")).toArrow()
-    total = np.zeros(shape)
-    total.flat[summed["cell"].to_numpy()] = summed["weight"].to_numpy()
-    together, own = total[:, :-1], total[:, -1]
-    return together / np.sqrt(np.outer(own, own[block]))
-
-
-def _usage_reader(codes: np.ndarray) -> Callable[[Batches], Iterator[tuple]]:
-    """Reads batches as campaign ids and a matrix with a 1 for each interest that they use.
-
-    Like the task functions it is a closure, so executors need numpy but not this package.
-    """
-    rows_at_once = max(MATRIX_CELLS // len(codes), 1)
-
-    def usage(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for batch in batches:
-            for start in range(0, len(batch), rows_at_once):
-                rows = batch.slice(start, rows_at_once)
-                owners = rows["used"].value_parent_indices().to_numpy()
-                used = np.zeros((len(rows), len(codes)))
-                used[owners, np.searchsorted(codes, rows["used"].flatten().to_numpy())] = 1
-                yield rows["campaign_id"].to_numpy(), used
-
-    return usage
+def _similar_interests(uses: DataFrame, weights: DataFrame) -> DataFrame:
+    """For each ``interest``, the ``other`` ones of the greatest ``similarity``."""
+    together = (
+        uses.withColumn("baskets", F.ceil(F.col("breadth") / BASKET_SIZE))
+        .groupBy("campaign_id", F.pmod(F.xxhash64("campaign_id", "interest"), "baskets"))
+        .agg(F.collect_list("interest").alias("basket"), F.expr("max(baskets / breadth) AS share"))
+        .withColumn("interest", F.explode("basket"))
+        .withColumn("other", F.explode(F.array_remove("basket", F.col("interest"))))
+        .groupBy("interest", "other")
+        .agg(*sums("share"))
+    )
+    cosines = (
+        together.join(weights, "interest")
+        .join(weights.toDF("other", "other_weight"), "other")
+        .selectExpr("interest", "other", "round(share / sqrt(weight * other_weight), 12) similarity")
+    )
+    return top_per_group(cosines, ["interest"], [F.desc("similarity"), "other"], SIMILAR_INTERESTS)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from adlogs.sources.storage import Folder
 
@@ -34,11 +35,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared}/{name}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a large frame once, as Parquet, so that each later use reads only what it needs."""
+def materialize(frame: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Compute a large frame once, as Parquet, so that each later use reads only what it needs.
+
+    It is read back in its own schema, unless another one is given that is stored the same way.
+    """
     location = scratch_folder(frame.sparkSession, "rows")
     frame.write.parquet(location, mode="append")
-    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+    return frame.sparkSession.read.schema(schema or frame.schema).parquet(location)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

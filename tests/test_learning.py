@@ -10,6 +10,7 @@ import pytest
 from adlogs.learning import (
     approval_rates,
     audience_effects,
+    beta_binomial,
     bootstrap,
     budget,
     click_rate,
@@ -53,6 +54,20 @@ def test_audience_factors_reproduce_the_clicks_of_every_value(spark, either_sour
         assert (error <= np.maximum(0.001 * totals.clicks, 0.5)).all()
 
 
+@pytest.mark.parametrize("windowed_cells", [0, 100])
+def test_factors_that_tend_to_zero_still_settle(spark, monkeypatch, windowed_cells):
+    monkeypatch.setattr(factors, "MAX_WINDOWED_CELLS", windowed_cells)
+    chain = [
+        {"age": str(n // 2), "interest": str((n + 1) // 2), "clicks": 0 if n % 2 else 5000}
+        for n in range(11)
+    ]
+    logs = staging(spark, *(cell | {"impressions": 10_000} for cell in chain))
+    cells = audience_effects.click_effects(logs).toPandas()
+    for name in AUDIENCE:
+        totals = cells.groupby(name)[["clicks", "expected_clicks"]].sum()
+        assert np.allclose(totals.expected_clicks, totals.clicks, rtol=0.001, atol=0)
+
+
 def test_many_cells_are_fitted_like_few(spark, odd_source, monkeypatch):
     logs = cleaned_export(spark, odd_source)
     windowed = click_rate.fit_click_rates(logs, sweeps=1).toArrow().to_pylist()
@@ -100,8 +115,7 @@ def test_a_purchase_model_stays_finite_when_one_feature_decides_all(spark):
     assert values(scored.orderBy("ad_id"), "probability") == pytest.approx([0, 0, 1, 1], abs=0.05)
 
 
-def test_no_other_prior_makes_the_approvals_likelier(spark, either_source):
-    found = approval_rates.smoothed_approval_rates(spark, either_source).toPandas()
+def assert_likeliest(found: pd.DataFrame, alpha: float, beta: float) -> None:
     pairs = Counter(zip(found.purchases, found.enquiries, strict=True))
 
     def log_beta(a: float, b: float) -> float:
@@ -111,14 +125,39 @@ def test_no_other_prior_makes_the_approvals_likelier(spark, either_source):
         total = sum(rows * log_beta(k + a, n - k + b) for (k, n), rows in pairs.items())
         return total / len(found) - log_beta(a, b)
 
-    alpha, beta = found.alpha[0], found.beta[0]
     grid = [(a, b) for a in np.geomspace(0.01, 1e4, 25) for b in np.geomspace(0.01, 1e4, 25)]
     nearby = [(alpha * a, beta * b) for a in (0.98, 1, 1.02) for b in (0.98, 1, 1.02)]
-    assert likelihood(alpha, beta) >= max(likelihood(*other) for other in grid + nearby) - 1e-8
-    expected = (found.purchases + alpha) / (found.enquiries + alpha + beta)
+    allowed = [other for other in grid + nearby if 0.01 <= min(other) and max(other) <= 1e4]
+    assert likelihood(alpha, beta) >= max(likelihood(*other) for other in allowed) - 1e-8
+
+
+def test_no_other_prior_makes_the_approvals_likelier(spark, either_source):
+    found = approval_rates.smoothed_approval_rates(spark, either_source).orderBy("fb_campaign_id")
+    found = found.toPandas()
+    counts = frame_of(
+        either_source,
+        f"""SELECT fb_campaign_id, sum(total_conversion)::BIGINT AS enquiries,
+                   sum(least(approved_conversion, total_conversion))::BIGINT AS purchases
+            FROM {CLEANED_LOGS} WHERE fb_campaign_id IS NOT NULL
+            GROUP BY ALL HAVING enquiries > 0 ORDER BY ALL""",
+    )
+    assert found[counts.columns].equals(counts)
+    alpha, beta = found.alpha[0], found.beta[0]
+    assert_likeliest(counts, alpha, beta)
+    expected = (counts.purchases + alpha) / (counts.enquiries + alpha + beta)
     assert np.allclose(found.smoothed_rate, expected)
 
 
+@pytest.mark.parametrize("prior", [(3, 40), (900, 7000), (1e7, 3e7)])
+def test_the_prior_is_exact_for_large_counts(spark, prior):
+    draw = np.random.default_rng(1)
+    enquiries = draw.integers(100_000, 2_000_000, 60)
+    purchases = draw.binomial(enquiries, draw.beta(*prior, 60))
+    counts = pd.DataFrame({"enquiries": enquiries, "purchases": purchases})
+    found = beta_binomial.most_likely_prior(spark.createDataFrame(counts), "purchases", "enquiries")
+    assert_likeliest(counts, *found)
+
+
 def test_the_prior_stays_in_bounds_when_nothing_sells(spark):
     rows = staging(spark, *({"fb_campaign_id": n, "approved_conversion": 0} for n in range(5)))
     found = approval_rates.smooth_approval_rates(rows).first()
@@ -202,6 +241,12 @@ def test_there_are_as_many_clusters_as_different_profiles(spark, kinds, copies):
     assert found.cluster.nunique() == kinds and found.distance.max() < 1e-9
 
 
+def test_any_number_of_ages_is_clustered(spark):
+    logs = staging(spark, *({"xyz_campaign_id": n % 50, "age": str(n)} for n in range(10_001)))
+    found = clusters.peer_groups(clusters.audience_profiles(logs)).toPandas()
+    assert (len(found), found.cluster.nunique()) == (50, 5)
+
+
 def test_suggestions_are_adopted_more_than_popular_interests(spark, medium_source):
     def used(logs: str) -> dict[int, set[int]]:
         statement = f"""SELECT DISTINCT xyz_campaign_id, interest::BIGINT FROM {logs}
@@ -224,13 +269,30 @@ def test_suggestions_are_adopted_more_than_popular_interests(spark, medium_sourc
     assert sum(row.adopted for row in found) >= 2 * baseline
 
 
-def test_scoring_interests_block_by_block_changes_nothing(spark, monkeypatch):
-    pairs = [(1, 1), (1, 2), (2, 2), (2, -3), (3, 4), (4, 1), (4, 2), (4, -3), (4, 4)]
+def test_suggestions_by_hand(spark):
+    pairs = [(1, 1), (1, 2), (2, 2), (2, -3), (3, 4)]
     uses = local_frame(spark, pairs, "campaign_id bigint, interest bigint")
-    at_once = interests.suggest_interests(uses, count=2).toArrow().to_pylist()
-    assert Counter(row["campaign_id"] for row in at_once) == {1: 2, 2: 2, 3: 2}
-    monkeypatch.setattr(interests, "MATRIX_CELLS", 3 * 4)
-    assert_same_rows(interests.suggest_interests(uses, count=2).toArrow().to_pylist(), at_once)
+    # Interest 2 has a cosine of 0.5 / sqrt(1 * 0.5) with either of its partners, and 4 has none.
+    half_cosine = pytest.approx(0.5**0.5 / 2)
+    assert sorted(map(tuple, interests.suggest_interests(uses, count=2).collect())) == [
+        (1, 1, -3, half_cosine),
+        (1, 2, 4, 0.0),
+        (2, 1, 1, half_cosine),
+        (2, 2, 4, 0.0),
+        (3, 1, -3, 0.0),
+        (3, 2, 2, 0.0),
+    ]
+
+
+def test_fifty_thousand_interests_and_a_campaign_that_uses_a_third(spark):
+    narrow = spark.range(50_000).selectExpr(
+        "id AS campaign_id", "explode(array(id, (id + 1) % 50000)) AS interest"
+    )
+    broad = spark.range(17_000).selectExpr("-1L AS campaign_id", "id AS interest")
+    found = interests.suggest_interests(narrow.union(broad)).toPandas()
+    assert len(found) == 5 * 50_001
+    best = found[found.place <= 2].groupby("campaign_id").interest.agg(set)
+    assert (best[30_000], best[-1]) == ({29_999, 30_002}, {17_000, 49_999})
 
 
 def test_the_forecast_beats_repeating_last_week(spark, medium_source):
