@@ -13,6 +13,7 @@ accepted_values   a distinct non-null value that is not in ``accepted``
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -99,24 +100,21 @@ def fault_in(rule: Rule, schema: T.StructType) -> str | None:
 def check(table: DataFrame, rules: Sequence[Rule]) -> Verdict:
     """Run all the rules in one query, whatever fails.
 
-    All row tests share one scan. Each group test reads and shuffles only its own columns.
+    All row tests share one scan. Group tests on the same columns share one count of their values.
     """
     rules = list(dict.fromkeys(rules))
     for rule in rules:
         if fault := fault_in(rule, table.schema):
             raise ValueError(f"{rule}: {fault}")
+    by_keys: dict[tuple[str, ...], list[Column]] = defaultdict(list)
+    for number, rule in enumerate(rules):
+        keys = () if rule.test in ROW_TESTS else tuple(sorted(set(rule.columns)))
+        failed = F.count_if(_group_breaks(rule) if keys else _breaks(rule))
+        by_keys[keys].append(F.create_map(F.lit(number), failed))
     counts = [
-        failures_of(table, rule).selectExpr(f"map({number}, count(*)) AS failed")
-        for number, rule in enumerate(rules)
-        if rule.test in GROUP_TESTS
+        (_groups(table, keys) if keys else table).select(F.map_concat(*failed).alias("failed"))
+        for keys, failed in by_keys.items()
     ]
-    row_counts = [
-        F.create_map(F.lit(number), F.count_if(_breaks(rule)))
-        for number, rule in enumerate(rules)
-        if rule.test in ROW_TESTS
-    ]
-    if row_counts:
-        counts.append(table.select(F.map_concat(*row_counts).alias("failed")))
     found = dict(union_all(counts).select(F.explode("failed")).collect()) if counts else {}
     return Verdict({rule: found[number] for number, rule in enumerate(rules)})
 
@@ -125,14 +123,7 @@ def failures_of(table: DataFrame, rule: Rule) -> DataFrame:
     """One row per failure: whole rows for a row test, else values with their ``row_count``."""
     if rule.test in ROW_TESTS:
         return table.where(_breaks(rule))
-    keys = [F.col(quoted(name)) for name in dict.fromkeys(rule.columns)]
-    if rule.test != "duplicate_key":
-        table = table.where(keys[0].isNotNull())
-    row_count = F.count("*").alias("row_count")
-    if rule.test == "accepted_values":
-        accepted = [value for value in rule.accepted if value is not None]
-        return table.where(~keys[0].isin(accepted)).groupBy(keys).agg(row_count)
-    return table.groupBy(keys).agg(row_count).where("row_count > 1")
+    return _groups(table, dict.fromkeys(rule.columns)).where(_group_breaks(rule))
 
 
 def failing_rows(table: DataFrame, rules: Iterable[Rule], test: str) -> DataFrame:
@@ -145,3 +136,16 @@ def failing_rows(table: DataFrame, rules: Iterable[Rule], test: str) -> DataFram
 
 def _breaks(rule: Rule) -> Column:
     return ROW_TESTS[rule.test](F.col(quoted(rule.columns[0])), rule)
+
+
+def _groups(table: DataFrame, keys: Iterable[str]) -> DataFrame:
+    return table.groupBy(*map(quoted, keys)).agg(F.count("*").alias("row_count"))
+
+
+def _group_breaks(rule: Rule) -> Column:
+    value, is_repeated = F.col(quoted(rule.columns[0])), F.col("row_count") > 1
+    if rule.test == "duplicate_key":
+        return is_repeated
+    if rule.test == "unique":
+        return value.isNotNull() & is_repeated
+    return value.isNotNull() & ~value.isin([it for it in rule.accepted if it is not None])

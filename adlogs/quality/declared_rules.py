@@ -1,25 +1,40 @@
 """Running rules that people maintain in a table, where one faulty entry must not stop the rest."""
 
+import itertools
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from adlogs.operators.frames import collect_bounded, local_frame
+from adlogs.operators.frames import local_frame
 from adlogs.operators.rules import Rule, check, fault_in
 from adlogs.sources import inputs
 
 log = logging.getLogger(__name__)
 
-MAX_RULES = 10_000
+# Keeps each query small enough to plan quickly.
+RULES_PER_QUERY = 250
 
 
 def run_declared_rules(table: DataFrame, declarations: DataFrame) -> DataFrame:
     """Each declared rule's ``status`` (pass, fail or error) and its number of failures.
 
     A declaration has ``rule_id``, ``test_name``, ``column_names``, ``min_value`` and ``accepted``.
-    A rule that is declared twice runs once.
+    Any number of them is run, a batch at a time.
     """
-    declared = collect_bounded(declarations, MAX_RULES, "declared rules")
+    batches = itertools.batched(declarations.toLocalIterator(), RULES_PER_QUERY)
+    results = (result for batch in batches for result in _run_batch(table, batch))
+    return local_frame(table.sparkSession, results, "rule_id bigint, status string, failed bigint")
+
+
+def declared_rule_suite(spark: SparkSession, source: str) -> DataFrame:
+    """Run the source's table of rules against its staging table."""
+    return run_declared_rules(
+        inputs.read(spark, source, inputs.STAGING), inputs.read(spark, source, inputs.RULES)
+    )
+
+
+def _run_batch(table: DataFrame, declared: Iterable[Row]) -> list[tuple]:
     sound, results = {}, []
     for row in declared:
         rule = _rule_from(row)
@@ -31,14 +46,7 @@ def run_declared_rules(table: DataFrame, declarations: DataFrame) -> DataFrame:
     failures = check(table, list(sound.values())).failures
     for rule_id, rule in sound.items():
         results.append((rule_id, "fail" if failures[rule] else "pass", failures[rule]))
-    return local_frame(table.sparkSession, results, "rule_id bigint, status string, failed bigint")
-
-
-def declared_rule_suite(spark: SparkSession, source: str) -> DataFrame:
-    """Run the source's table of rules against its staging table."""
-    return run_declared_rules(
-        inputs.read(spark, source, inputs.STAGING), inputs.read(spark, source, inputs.RULES)
-    )
+    return results
 
 
 def _rule_from(row: Row) -> Rule:

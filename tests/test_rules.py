@@ -89,6 +89,12 @@ def test_faulty_declarations_are_reported_and_the_others_run(spark, table):
     assert values(results, "status", "failed") == expected
 
 
+def test_any_number_of_declared_rules_runs(spark, table):
+    rules = [(number, "min_value", ["spent"], number % 5 - 1.0, None) for number in range(10_001)]
+    results = run_declared_rules(table, local_frame(spark, rules, DECLARATION)).orderBy("rule_id")
+    assert values(results, "failed") == [0, 1, 2, 2, 3] * 2000 + [0]
+
+
 def count_by_hand(rows: list[dict], rule: dict) -> int:
     keys = [tuple(row[name] for name in rule["column_names"]) for row in rows]
     present = [key[0] for key in keys if key[0] is not None]

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlogs.errors import DataError
-from adlogs.learning import factors
+from adlogs.learning import click_rate, factors
+from adlogs.operators import rules
 from adlogs.operators.components import connected_components
 from adlogs.operators.frames import collect_bounded, local_frame
 from adlogs.operators.joins import BROADCAST_BYTES_SETTING, as_lookup, join_nulls_equal
@@ -80,6 +81,27 @@ def test_size_estimates_do_not_grow_from_one_sweep_to_the_next(spark, monkeypatc
     assert estimated_bytes(fit.cells) < 10**6
 
 
+def test_a_model_of_many_campaigns_shuffles_rows_by_campaign_only(spark, setting, plan_of):
+    logs = staging(spark, *({"xyz_campaign_id": n} for n in range(500)))
+    model = click_rate.fit_click_rates(logs)
+    setting(BROADCAST_BYTES_SETTING, 2000)
+    plan = plan_of(click_rate.with_predicted_rate(logs, model))
+    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (3, 1)
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_more_rules_on_the_same_columns_add_no_scan(spark, small_source, monkeypatch, plan_of):
+    queries, union_all = [], rules.union_all
+    monkeypatch.setattr(rules, "union_all", lambda it: queries.append(union_all(it)) or queries[-1])
+    table = spark.read.parquet(f"{small_source}/ad_staging.parquet")
+    few = [rules.Rule("unique", ("gender",)), rules.Rule("duplicate_key", ("ad_id", "age"))]
+    more = [rules.Rule("accepted_values", ("gender",), accepted=(it,)) for it in "mfo"]
+    more += [rules.Rule("duplicate_key", columns) for columns in (("gender",), ("age", "ad_id"))]
+    rules.check(table, few)
+    rules.check(table, few + more)
+    assert [plan_of(query).count("FileScan") for query in queries] == [2, 2]
+
+
 def test_a_small_lookup_is_broadcast(spark, setting, plan_of):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     plan = plan_of(spark.range(100).join(as_lookup(spark.range(10)), "id"))
