@@ -1,6 +1,7 @@
 """Removing passages that the corpus repeats, by hashing sliding runs of sentences."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -8,13 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlogs.llm.arrays import list_array, owners, struct_array
-from adlogs.llm.texts import Words, map_texts, text_or_empty
-from adlogs.operators.joins import as_lookup
+from adlogs.llm.texts import Words, chunks, map_texts, mix, text_or_empty
 from adlogs.sources.scratch import materialize
 
 _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 _CLOSING_MARKS = np.frombuffer(b"\"')]", np.uint8)
-_SPANS = "array<struct<hash: long, words: int, start: int, size: int, again: boolean>>"
+_KEYS = "array<struct<hash: long, words: int>>"
 _SHORTENED = pa.struct(
     {"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))}
 )
@@ -33,6 +33,17 @@ class SpanLength:
     enough_words: int = 25
 
 
+class _Spans(NamedTuple):
+    """Spans in their order: their text, their bytes there, and whether it has had them before."""
+
+    text: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    hash: np.ndarray
+    words: np.ndarray
+    again: np.ndarray
+
+
 def remove_repeated_spans(documents: DataFrame, length: SpanLength = SpanLength()) -> DataFrame:
     """Cut from each ``text`` the sentences of every span that is not the first of its kind.
 
@@ -45,43 +56,67 @@ def remove_repeated_spans(documents: DataFrame, length: SpanLength = SpanLength(
     code points of the original) and their sum ``removed_chars``.
 
     A null text stays null, and a text that repeats another in full becomes empty. Rows that share
-    an id are not repeats of each other, and a row without an id is left alone. Other columns are
-    ignored, and no documents give no rows.
+    an id are not repeats of each other, and a row without an id is only compared with itself.
+    Other columns are ignored, and no documents give no rows.
     """
-    documents = documents.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    found = map_texts("text", lambda texts: _spans(texts, length), _SPANS)
-    spans = materialize(
-        documents.where("doc_id IS NOT NULL").select("doc_id", "version", F.inline(found))
-    )
-    repeated = (
+    keys = map_texts("text", lambda texts: _keys(texts, length), _KEYS)
+    spans = materialize(documents.where("doc_id IS NOT NULL").select("doc_id", F.inline(keys)))
+    # Both lookups grow with the corpus. Stored, they join in the shape whose hot keys Spark splits.
+    repeated = materialize(
         spans.groupBy("hash", "words")
         .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
         .where("first_id < last_id")
         .drop("last_id")
     )
-    later = spans.join(as_lookup(repeated), ["hash", "words"]).where("doc_id > first_id")
-    cuts = (
-        later.select(*spans.columns)
-        .union(spans.where("again"))
-        .groupBy("doc_id", "version")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "size"))).alias("cuts"))
+    known = materialize(
+        spans.join(repeated, ["hash", "words"])
+        .where("doc_id > first_id")
+        .groupBy("doc_id")
+        .agg(F.collect_set("hash").alias("known"))
     )
-    shorten = F.arrow_udf(_shorten, "text string, removed array<struct<start: long, end: long>>")
-    text_to_cut = F.when(F.col("cuts").isNotNull(), text_or_empty("text"))
+
+    @F.arrow_udf("text string, removed array<struct<start: long, end: long>>")
+    def shorten(texts: pa.Array, hashes: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_shortened(texts[it], hashes[it], length) for it in chunks(texts)])
+
+    removed_chars = F.expr("aggregate(removed, 0L, (total, it) -> total + it.end - it.start)")
     return (
-        documents.join(as_lookup(cuts), ["doc_id", "version"], "left")
-        .withColumn("shortened", shorten(text_to_cut, "cuts"))
+        documents.select("doc_id", "text")
+        .join(known, "doc_id", "left")
+        .withColumn("shortened", shorten(text_or_empty("text"), "known"))
         .selectExpr(
             "doc_id",
             "coalesce(shortened.text, text) AS text",
             "coalesce(shortened.removed, array()) AS removed",
         )
-        .selectExpr("*", "aggregate(removed, 0L, (n, it) -> n + it.end - it.start) AS removed_chars")
+        .withColumn("removed_chars", removed_chars)
     )
 
 
-def _spans(texts: pa.Array, length: SpanLength) -> pa.Array:
-    """Each text's spans with their place in bytes, and whether the text has had them before."""
+def _keys(texts: pa.Array, length: SpanLength) -> pa.Array:
+    """Each text's distinct spans. Their number of words makes a false match rarer still."""
+    spans = _spans(texts, length)
+    keys = struct_array(hash=spans.hash.view(np.int64), words=spans.words.astype(np.int32))
+    bounds = np.searchsorted(spans.text[~spans.again], np.arange(len(texts) + 1))
+    return list_array(keys.filter(~spans.again), bounds)
+
+
+def _shortened(texts: pa.Array, known: pa.Array, length: SpanLength) -> pa.Array:
+    """Each text without its own repeats and those ``known`` from others; null if it has none."""
+    spans = _spans(texts, length)
+    salts = mix(np.arange(len(texts), dtype=np.uint64))
+    known_salts = np.repeat(salts, known.value_lengths().fill_null(0).to_numpy())
+    known_keys = known.flatten().to_numpy().view(np.uint64) + known_salts
+    cut = np.flatnonzero(spans.again | np.isin(spans.hash + salts[spans.text], known_keys))
+    bounds = np.searchsorted(spans.text[cut], np.arange(len(texts) + 1))
+    rows = [None] * len(texts)
+    for row in np.flatnonzero(np.diff(bounds)).tolist():
+        own = cut[bounds[row] : bounds[row + 1]]
+        rows[row] = _without(texts[row].as_buffer().to_pybytes(), spans.start[own], spans.end[own])
+    return pa.array(rows, _SHORTENED)
+
+
+def _spans(texts: pa.Array, length: SpanLength) -> _Spans:
     words = Words.between_spaces(texts)
     first_word = _sentence_bounds(words)
     text, first, end = _shortest_runs(first_word, np.searchsorted(first_word, words.bounds), length)
@@ -91,15 +126,10 @@ def _spans(texts: pa.Array, length: SpanLength) -> pa.Array:
     again = np.zeros(len(hashes), bool)
     again[order[1:]] = (np.diff(hashes[order]) == 0) & (np.diff(text[order]) == 0)
     # A span takes the white space after it, so that neighbouring spans leave no gap.
-    stop = np.minimum(np.append(words.starts, len(words.data))[end], words.text_starts[text + 1] - 1)
-    spans = struct_array(
-        hash=hashes.view(np.int64),
-        words=(end - first).astype(np.int32),
-        start=(words.starts[first] - words.text_starts[text]).astype(np.int32),
-        size=(stop - words.starts[first]).astype(np.int32),
-        again=again,
-    )
-    return list_array(spans, np.searchsorted(text, np.arange(len(texts) + 1)))
+    next_word = np.append(words.starts, len(words.data))[end]
+    stop = np.minimum(next_word, words.text_starts[text + 1] - 1)
+    origin = words.text_starts[text]
+    return _Spans(text, words.starts[first] - origin, stop - origin, hashes, end - first, again)
 
 
 def _sentence_bounds(words: Words) -> np.ndarray:
@@ -132,18 +162,9 @@ def _shortest_runs(
     return text[within_text], first[within_text], end[within_text]
 
 
-def _shorten(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-    rows = [
-        _without(text.as_buffer().to_pybytes(), spans.values) if spans.is_valid else None
-        for text, spans in zip(texts, cuts, strict=True)
-    ]
-    return pa.array(rows, _SHORTENED)
-
-
-def _without(text: bytes, spans: pa.StructArray) -> tuple[str, list[tuple[int, int]]]:
+def _without(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[str, list[tuple]]:
     """A text without the sorted spans, and the stretches of code points that they cover."""
-    starts = spans.field("start").to_numpy()
-    ends = np.maximum.accumulate(starts + spans.field("size").to_numpy())
+    ends = np.maximum.accumulate(ends)
     gaps = np.flatnonzero(starts[1:] > ends[:-1])
     kept, removed, done, characters = [], [], 0, 0
     for start, end in zip(starts[np.append(0, gaps + 1)], ends[np.append(gaps, -1)], strict=True):

@@ -23,7 +23,8 @@ def remaining_words(texts: list[str], length: SpanLength) -> list[list[str]]:
         for first in range(len(sentences)):
             for end in range(first + 1, len(sentences) + 1):
                 run = sentences[first:end]
-                if is_long_enough(run) and not (is_long_enough(run[1:]) and is_long_enough(run[:-1])):
+                is_shortest = not is_long_enough(run[1:]) or not is_long_enough(run[:-1])
+                if is_long_enough(run) and is_shortest:
                     span = " ".join(word.lower() for words in run for word in words)
                     removed.update(range(first, end) if span in seen else ())
                     seen.add(span)
