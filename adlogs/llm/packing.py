@@ -25,7 +25,8 @@ END_ID = 1
 TOKENIZER = "byte_bpe_50k.json"
 PIECES_PER_GROUP = 16_384
 
-_TEXT_BYTES_PER_STEP = 4 * 1024 * 1024
+_TEXT_BYTES_PER_STEP = 1024 * 1024
+_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _PLACE = StructType().add("sequence_id", "long").add("offset", "long")
 
 
@@ -52,7 +53,7 @@ def cut_pieces(
                 yield _pieces(batch["doc_id"][chunk], ids, np.diff(bounds) + 1, window)
 
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return texts.mapInArrow(cut, _PIECES)
 
 
 def pack(

@@ -58,6 +58,22 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def hash_bytes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash each stretch of the data, eight bytes at a step."""
+    eight_bytes_at = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
+    sizes = ends - starts
+    hashes = mix(eight_bytes_at[starts] & _LOW_BYTES[np.minimum(sizes, 8)])
+    long = np.flatnonzero(sizes > 8)
+    if len(long):
+        steps = (sizes[long] - 1) // 8
+        done = 8 * ranges(1, steps)
+        left = np.minimum(np.repeat(sizes[long], steps) - done, 8)
+        parts = eight_bytes_at[np.repeat(starts[long], steps) + done] & _LOW_BYTES[left]
+        parts = mix(parts + done.astype(np.uint64) * _BASE)
+        hashes[long] += np.add.reduceat(parts, bounds_of(steps)[:-1])
+    return mix(hashes + sizes.astype(np.uint64))
+
+
 def permutations(count: int) -> np.ndarray:
     """Fixed odd numbers. Multiplying by one of them permutes the 32-bit hashes."""
     return mix(np.arange(1, count + 1, dtype=np.uint64)).astype(np.uint32) | 1
@@ -100,7 +116,7 @@ class Words:
     def _where(cls, in_word: np.ndarray, data: bytes, text_starts: np.ndarray) -> "Words":
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
         starts, ends = edges[::2].copy(), edges[1::2].copy()
-        bounds, hashes = np.searchsorted(starts, text_starts), _hash_bytes(data, starts, ends)
+        bounds, hashes = np.searchsorted(starts, text_starts), hash_bytes(data, starts, ends)
         return cls(np.frombuffer(data, np.uint8), text_starts, bounds, starts, ends, hashes)
 
     def ends_line(self) -> np.ndarray:
@@ -131,19 +147,3 @@ def _joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     empty, line_break = pa.scalar("", texts.type), pa.scalar("\n", texts.type)
     data, bounds = utf8_bytes(pc.binary_join_element_wise(texts, empty, line_break))
     return data.tobytes(), bounds
-
-
-def _hash_bytes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash each stretch of the data, eight bytes at a step."""
-    eight_bytes_at = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
-    sizes = ends - starts
-    hashes = mix(eight_bytes_at[starts] & _LOW_BYTES[np.minimum(sizes, 8)])
-    long = np.flatnonzero(sizes > 8)
-    if len(long):
-        steps = (sizes[long] - 1) // 8
-        done = 8 * ranges(1, steps)
-        left = np.minimum(np.repeat(sizes[long], steps) - done, 8)
-        parts = eight_bytes_at[np.repeat(starts[long], steps) + done] & _LOW_BYTES[left]
-        parts = mix(parts + done.astype(np.uint64) * _BASE)
-        hashes[long] += np.add.reduceat(parts, bounds_of(steps)[:-1])
-    return mix(hashes + sizes.astype(np.uint64))

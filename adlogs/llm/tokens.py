@@ -2,24 +2,28 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from adlogs.llm.arrays import binary_array, bounds_of, ranges
-from adlogs.llm.texts import utf8_bytes
+from adlogs.llm.texts import hash_bytes, utf8_bytes
 
 _WORDS_PER_CALL = 512
 _REMEMBERED_BYTES = 16 * 1024 * 1024
+_SLOTS = 1 << 22
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+_CUT_BEFORE = " \n.,;:!?"
+_IS_CUT_BEFORE = bytes(chr(byte) in _CUT_BEFORE for byte in range(256))
 
 
 class Encoder:
     """A tokenizer of the ``tokenizers`` library that adds no special tokens and truncates nothing.
 
-    Byte-level BPE never merges a word with the space after it. Texts can therefore be cut at those
-    places and each distinct word encoded once, which gives the same ids several times faster. Any
-    other kind of tokenizer gets whole texts.
+    Byte-level BPE never merges a word with the space or punctuation after it. Texts can therefore
+    be cut at those places and each distinct word encoded once, which gives the same ids several
+    times faster. Any other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, definition: bytes):
@@ -36,28 +40,33 @@ class Encoder:
             return np.concatenate(ids), bounds_of([len(each) for each in ids])
         data, text_bounds = utf8_bytes(texts)
         cuts = _word_cuts(data, text_bounds)
-        word = self._word_numbers(binary_array(data, cuts))
-        word_bounds = bounds_of(self._word_sizes)
-        sizes = self._word_sizes[word]
-        ids = self._word_ids[ranges(word_bounds[word], sizes)]
+        word = self._word_numbers(data, cuts)
+        starts = self._word_bounds[word]
+        sizes = self._word_bounds[word + 1] - starts
+        ids = self._word_ids[ranges(starts, sizes)]
         return ids, bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
 
     def _forget_words(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._word_ids = np.empty(0, np.uint32)
-        self._word_sizes = np.empty(0, np.int64)
+        """Remember only the empty word. A slot holds the number of the last word hashed to it."""
+        self._words = pa.array([b""], pa.large_binary())
+        self._word_ids, self._word_bounds = np.empty(0, np.uint32), np.zeros(2, np.int64)
+        self._slots = np.zeros(_SLOTS, np.int32)
 
-    def _word_numbers(self, words: pa.Array) -> np.ndarray:
+    def _word_numbers(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         """Each word's place among the remembered words, which are extended by the new ones."""
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget_words()
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        ids, bounds = self._encode_words(self._words[known:])
+        words = binary_array(data, cuts)
+        slot = hash_bytes(data.tobytes(), cuts[:-1], cuts[1:]).view(np.int64) & (_SLOTS - 1)
+        numbers = self._slots[slot]
+        is_new = pc.not_equal(self._words.take(numbers), words).to_numpy(zero_copy_only=False)
+        new = words.filter(is_new).dictionary_encode()
+        numbers[is_new] = self._slots[slot[is_new]] = len(self._words) + new.indices.to_numpy()
+        ids, bounds = self._encode_words(new.dictionary)
+        self._words = pa.concat_arrays([self._words, new.dictionary])
+        self._word_bounds = np.concatenate([self._word_bounds, len(self._word_ids) + bounds[1:]])
         self._word_ids = np.concatenate([self._word_ids, ids])
-        self._word_sizes = np.concatenate([self._word_sizes, np.diff(bounds)])
-        return numbered.indices.to_numpy()[known:]
+        return numbers
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         spelled = words.cast(pa.large_string()).to_numpy(zero_copy_only=False)
@@ -83,7 +92,7 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
         or splitter.add_prefix_space
         or not splitter.use_regex
         or not vocabulary.keys() >= set(ByteLevel.alphabet())
-        or any(it.lstrip or it.rstrip or " " in it.content for it in added)
+        or any(it.lstrip or it.rstrip or set(it.content) & set(_CUT_BEFORE) for it in added)
         or not all(it.content.isascii() for it in added)
     ):
         return None
@@ -93,11 +102,12 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
 
 
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and the spaces that surely follow something other than a space."""
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    last, before_last = data[spaces - 1], data[spaces - 2]
+    """The bounds of the texts, each space after what is surely none, each sign after a letter."""
+    places = np.flatnonzero(np.frombuffer(data[2:].tobytes().translate(_IS_CUT_BEFORE), bool)) + 2
+    last, before_last = data[places - 1], data[places - 2]
     may_be_space = (last <= ord(" ")) | (last > 127) & np.isin(before_last, _WIDE_SPACE_BYTES)
+    is_letter = (ord("a") <= last | 32) & (last | 32 <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~may_be_space]] = True
+    is_cut[places[np.where(data[places] <= ord(" "), ~may_be_space, is_letter)]] = True
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)

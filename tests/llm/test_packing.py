@@ -28,7 +28,7 @@ def plain_ids(texts: list[str | None], name: str = packing.TOKENIZER) -> list[li
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(monkeypatch, name):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 50_000)
     parts = [*" \n\t\r\x1c\x00\x85\xa0\u1680\u180e\u2003\u2028\u205f\u3000\ufeffaé😀'.1", " ", " "]
-    parts += ["'s", "the", " of", "<|endoftext|>", "<|end"]
+    parts += ["'s", "the", " of", "<|endoftext|>", "<|end", "Z", ",", "?!", "@"]
     draw, encoder = random.Random(1), tokens.Encoder(definition(name))
     for size in (1, 500, 500, 500, 500):
         texts = ["".join(draw.choices(parts, k=n % 50)) for n in range(size)]
@@ -76,19 +76,21 @@ def test_odd_rows_come_back_from_their_sequences(spark, many_partitions):
         padding = 0 if sequence.n_tokens.bit_count() == 1 else 48 - sequence.n_tokens
         assert ids[sequence.n_tokens :] == [7] * padding
         for doc_id, offset, length in sequence.pieces:
-            pieces[doc_id].append((starts[sequence.sequence_id, offset], ids[offset : offset + length]))
+            start = starts[sequence.sequence_id, offset]
+            pieces[doc_id].append((start, ids[offset : offset + length]))
     found = [[it for _, ids in sorted(pieces[doc_id]) for it in ids] for doc_id, _ in rows]
     assert found == [[*ids, 1] for ids in plain_ids([text for _, text in rows])]
 
 
 def test_the_result_does_not_depend_on_the_partitioning(spark):
     given = documents(spark, [(n, "tie " * (n % 7)) for n in range(200)])
-    results = [packing.pack(packing.cut_pieces(it, 16), 16, 50) for it in (given, given.coalesce(1))]
-    assert tuples(results[0]) == tuples(results[1])
+    spread, together = (packing.cut_pieces(it, 16) for it in (given, given.coalesce(1)))
+    assert tuples(packing.pack(spread, 16, 50)) == tuples(packing.pack(together, 16, 50))
 
 
 def test_a_repeated_row_is_packed_each_time_and_spread_over_groups(spark):
-    packed = packing.pack(packing.cut_pieces(documents(spark, [(1, "a")] * 400)), pieces_per_group=50)
+    pieces = packing.cut_pieces(documents(spark, [(1, "a")] * 400))
+    packed = packing.pack(pieces, pieces_per_group=50)
     sizes = [count for _, count in packed.groupBy("sequence_id").count().collect()]
     assert sum(sizes) == 400 and max(sizes) < 120
 
