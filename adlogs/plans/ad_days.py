@@ -1,17 +1,17 @@
 """The ad-day table: the standing record of every ad and day, kept current from deliveries.
 
-It is partitioned by report date, so a delivery costs what its own days hold, however long the
-history is.
+Late records scatter a delivery over most days, so rewriting the days that it touches would cost
+nearly a full reload. A delivery only appends its winners instead. Reading picks the standing
+record on the days that have such appends, and a day is rewritten once it has many.
 """
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adlogs.operators.ad_days import AD_DAY, PRECEDENCE, standing_records
-from adlogs.operators.frames import partition_sizes
 from adlogs.plans.deliveries import DEFAULT_CUT, split_by_delivery, stored_counterparts
+from adlogs.plans.folding import fold_appends, writes_per_partition
 from adlogs.sources.cleaned import cleaned_feed
 from adlogs.sources.tables import Table
 from adlogs.sources.warehouse import Warehouse
@@ -19,19 +19,34 @@ from adlogs.sources.warehouse import Warehouse
 AD_DAYS = "ad_days"
 
 
-def merge_records(records: DataFrame, warehouse: Warehouse) -> None:
-    """Insert the new ad-days of a delivery and update the restated ones.
+def ad_day_versions(warehouse: Warehouse) -> Table:
+    """The stored records: those that stand, and those displaced since their day was rewritten."""
+    return warehouse.table(f"{AD_DAYS}_versions", partition_by="report_date")
+
+
+def read_ad_days(warehouse: Warehouse) -> DataFrame:
+    """The standing record of every ad and day."""
+    versions = ad_day_versions(warehouse)
+    writes = writes_per_partition(versions)
+    settled = versions.read(day for day in writes if writes[day] == 1)
+    return settled.union(standing_records(versions.read(day for day in writes if writes[day] > 1)))
+
+
+def merge_records(records: DataFrame, warehouse: Warehouse) -> int:
+    """Insert the new ad-days of a delivery, update the restated ones, and return their number.
 
     Stored and delivered records compete on equal terms, so deliveries may come twice and in any
-    order. Only the days on which a delivered record wins are rewritten, and all at once.
+    order. All of a delivery's changes become visible at once.
     """
-    ad_days = warehouse.table(AD_DAYS, partition_by="report_date")
-    if not ad_days.exists():
-        ad_days.replace(standing_records(records))
-    elif days := _days_with_news(records, ad_days):
-        delivered = records.where(F.col("report_date").isin(days))
-        contenders = ad_days.read(days).unionByName(delivered)
-        ad_days.replace_partitions(standing_records(contenders), days)
+    versions = ad_day_versions(warehouse)
+    contenders = records.selectExpr("false AS is_stored", "*")
+    if versions.exists():
+        stored = stored_counterparts(versions, records, AD_DAY, "report_date")
+        incumbents = stored.selectExpr("true AS is_stored", *AD_DAY, *PRECEDENCE)
+        contenders = contenders.unionByName(incumbents, allowMissingColumns=True)
+    written = versions.append(standing_records(contenders).where("NOT is_stored").drop("is_stored"))
+    fold_appends(versions, standing_records)
+    return written
 
 
 def upsert_ad_reports(
@@ -46,13 +61,4 @@ def upsert_ad_reports(
     first, second = split_by_delivery(cleaned_feed(spark, source), cut)
     for delivery in (first, second, first):
         merge_records(delivery, warehouse)
-    return warehouse.read(AD_DAYS)
-
-
-def _days_with_news(records: DataFrame, ad_days: Table) -> list[date]:
-    stored = stored_counterparts(ad_days, records, AD_DAY, "report_date")
-    contenders = stored.selectExpr(*AD_DAY, *PRECEDENCE, "true AS is_stored").union(
-        records.selectExpr(*AD_DAY, *PRECEDENCE, "false AS is_stored")
-    )
-    winners = standing_records(contenders).where("NOT is_stored")
-    return sorted(partition_sizes(winners, "report_date"))
+    return read_ad_days(warehouse)

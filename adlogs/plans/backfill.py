@@ -41,12 +41,14 @@ def backfill_report_days(
 ) -> DataFrame:
     """Rebuild a range of days in the per-day campaign table, to take in their late reports.
 
-    The table is first built from the feed as it was at ``built_at``. Returns the whole table.
+    A table that does not exist yet is first built from the feed as it was at ``built_at``. Returns
+    the whole table.
     """
     warehouse = Warehouse.at(spark, root)
     records = cleaned_feed(spark, source)
-    known_at_first, _ = split_by_delivery(records, built_at)
-    build_days(known_at_first, warehouse)
+    if not _table(warehouse).exists():
+        known_at_first, _ = split_by_delivery(records, built_at)
+        build_days(known_at_first, warehouse)
     rebuild_days(records, warehouse, first_day, last_day)
     return warehouse.read(CAMPAIGN_DAYS)
 

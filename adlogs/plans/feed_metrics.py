@@ -8,7 +8,7 @@ from adlogs.operators.frames import sums
 from adlogs.operators.models import SEGMENT, SEGMENT_TOTALS, with_report_labels, with_segment_rates
 from adlogs.plans.deliveries import DEFAULT_CUT, split_by_delivery
 from adlogs.plans.ledger import ledger_of, post_records
-from adlogs.plans.totals import Totals, by_hash_of, signed_measures, summed_measures
+from adlogs.plans.totals import Totals, signed_measures, summed_measures
 from adlogs.schema import MEASURES, TARGETING
 from adlogs.sources.cleaned import cleaned_feed
 from adlogs.sources.warehouse import Warehouse
@@ -20,11 +20,14 @@ def _contributions(entries: DataFrame) -> DataFrame:
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
-    totals = rows.groupBy(*SEGMENT).agg(*summed_measures(SEGMENT_TOTALS), *sums("_records"))
+    return rows.groupBy(*SEGMENT).agg(*summed_measures(SEGMENT_TOTALS), *sums("_records"))
+
+
+def _finish(totals: DataFrame) -> DataFrame:
     return with_segment_rates(totals.where("_records > 0"))
 
 
-FEED_METRICS = Totals("feed_campaign_metrics", _contributions, _add_up, by_hash_of(*SEGMENT))
+FEED_METRICS = Totals("feed_campaign_metrics", _contributions, _add_up, _finish)
 
 
 def apply_delivery(records: DataFrame, warehouse: Warehouse) -> None:

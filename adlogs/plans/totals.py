@@ -1,7 +1,9 @@
-"""Tables of sums that are brought up to date from the new entries of a ledger.
+"""Totals that are brought up to date from the new entries of a ledger.
 
-Each table records the ledger version that it reflects. An update that is repeated does nothing,
-and one that was missed is made up for by the next.
+An update appends one row of signed sums for each key that changed, so it costs what the batch
+changes and not what the table holds. Reading adds the rows of a key up, and every so often they are
+folded into one. The table records the ledger version that it reflects: an update that is repeated
+does nothing, and one that was missed is made up for by the next.
 """
 
 from collections.abc import Callable, Mapping
@@ -11,66 +13,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlogs.functions.dates import week_of
-from adlogs.operators.frames import partition_sizes, sums
+from adlogs.operators.frames import sums
+from adlogs.plans.folding import fold_appends
 from adlogs.sources.tables import Table
 from adlogs.sources.warehouse import Warehouse
 
-# A table without a date is hashed into this many partitions when it is created; by default one for
-# each core of the cluster. An update rewrites only those that hold a changed key.
-BUCKETS_SETTING = "spark.adlogs.totalsBuckets"
-
-_BUCKET = "_bucket"
+_WEEK = "_week"
 
 
 @dataclass(frozen=True)
 class Totals:
-    """A table of sums per key. Columns that start with an underscore are its bookkeeping.
+    """Sums per key. Columns that start with an underscore are their bookkeeping.
 
-    ``contributions`` shapes ledger entries like rows of the table. ``add_up`` combines any mix of
-    contributions and stored rows into the new rows. ``bucket`` assigns each row its partition.
+    ``contributions`` shapes ledger entries like stored rows, and ``add_up`` combines any such rows
+    into one per key. ``finish`` turns complete sums into what readers see. If a ``day`` is among
+    the keys, the table is partitioned by its week, so that folding leaves past weeks alone.
     """
 
     name: str
     contributions: Callable[[DataFrame], DataFrame]
     add_up: Callable[[DataFrame], DataFrame]
-    bucket: Callable[[Table], Column]
+    finish: Callable[[DataFrame], DataFrame] = lambda totals: totals
+    day: str | None = None
+
+    def table(self, warehouse: Warehouse) -> Table:
+        """The stored rows, of which a key may have several."""
+        return warehouse.table(f"{self.name}_sums", partition_by=_WEEK if self.day else None)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        """The published totals without their bookkeeping columns."""
-        rows = warehouse.read(self.name)
+        """The current totals without their bookkeeping columns."""
+        rows = self.finish(self.add_up(self.table(warehouse).read()))
         return rows.select([name for name in rows.columns if not name.startswith("_")])
 
-    def update(self, warehouse: Warehouse, ledger: Table) -> None:
-        """Add the ledger's new entries, rewriting only the partitions that they touch."""
-        table = warehouse.table(self.name, partition_by=_BUCKET)
+    def update(self, warehouse: Warehouse, ledger: Table) -> int:
+        """Add the ledger's new entries, and return the number of keys that they change."""
+        table = self.table(warehouse)
         reflected, current = table.position() or 0, ledger.version()
         if reflected == current:
-            return
-        bucket = self.bucket(table)
-        rows, touched = self.contributions(ledger.read_new_since(reflected)), []
-        if table.exists():
-            touched = list(partition_sizes(rows.select(bucket), _BUCKET))
-            rows = rows.unionByName(table.read(touched), allowMissingColumns=True)
-        table.replace_partitions(self.add_up(rows).select("*", bucket), touched, current)
-
-
-def by_week_of(day: str) -> Callable[[Table], Column]:
-    """One partition a week, for totals that have a date among their keys."""
-    return lambda table: week_of(day).alias(_BUCKET)
-
-
-def by_hash_of(*keys: str) -> Callable[[Table], Column]:
-    """Partitions by a hash of the keys. Their number is stored with the table and then stays."""
-
-    def bucket(table: Table) -> Column:
-        if table.exists():
-            count = table.schema()[_BUCKET].metadata["buckets"]
-        else:
-            cores = table.spark.sparkContext.defaultParallelism
-            count = int(table.spark.conf.get(BUCKETS_SETTING, str(cores)))
-        return F.pmod(F.xxhash64(*keys), count).alias(_BUCKET, metadata={"buckets": count})
-
-    return bucket
+            return 0
+        changes = self._combined(self.contributions(ledger.read_new_since(reflected)))
+        changed_keys = table.append(changes, current)
+        fold_appends(table, self._combined)
+        fold_appends(ledger)
+        return changed_keys
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        totals = self.add_up(rows)
+        return totals.withColumn(_WEEK, week_of(self.day)) if self.day else totals
 
 
 def signed_measures(totals: Mapping[str, str]) -> list[str]:

@@ -2,13 +2,16 @@
 
 from collections.abc import Iterable
 
+from pyspark.sql.types import StructType
+
 from adlogs.errors import TableNotFoundError
 from adlogs.functions.text import quoted
+from adlogs.sources.tables import partition_of
 from adlogs.sources.warehouse import Warehouse
 
 
 def expose_tables(warehouse: Warehouse, names: Iterable[str], database: str) -> None:
-    """Point the view ``<database>.<name>`` in Spark's catalog at each unpartitioned table.
+    """Point the view ``<database>.<name>`` in Spark's catalog at each table.
 
     A view keeps the table's column descriptions. It shows the version that is current now until it
     is exposed again, so clients need never see the tables of a run that failed later on.
@@ -16,8 +19,18 @@ def expose_tables(warehouse: Warehouse, names: Iterable[str], database: str) ->
     spark = warehouse.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
     for name in names:
-        folders = warehouse.table(name).folders()
-        if not folders:
-            raise TableNotFoundError(f"no table is published at {warehouse.location(name)}")
-        rows = " UNION ALL ".join(f"SELECT * FROM parquet.{quoted(folder)}" for folder in folders)
+        table = warehouse.table(name)
+        if not table.folders():
+            raise TableNotFoundError(f"no rows are published at {table.location}")
+        schema = table.read().schema
+        rows = " UNION ALL ".join(_select(folder, schema) for folder in table.folders())
         spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {rows}")
+
+
+def _select(folder: str, schema: StructType) -> str:
+    columns = {name: quoted(name) for name in schema.names}
+    if value := partition_of(folder):
+        name = folder.rpartition("/")[2].removesuffix(f"={value}")
+        kind = schema[name].dataType.simpleString()
+        columns[name] = f"CAST('{value}' AS {kind}) AS {quoted(name)}"
+    return f"SELECT {', '.join(columns.values())} FROM parquet.{quoted(folder)}"

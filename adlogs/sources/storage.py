@@ -23,10 +23,6 @@ class Folder:
         """Whether the entry, or without a name the folder itself, exists."""
         return self._fs.exists(self._entry(name))
 
-    def has_match(self, pattern: str) -> bool:
-        """Whether some entry matches a glob pattern."""
-        return bool(self._fs.globStatus(self._entry(pattern)))
-
     def names(self, name: str = "") -> list[str]:
         """The sorted names inside a subfolder; none if it does not exist."""
         if not self.exists(name):
@@ -58,5 +54,9 @@ class Folder:
             raise FileExistsError(self.path(name))
         self._fs.deleteOnExit(self._entry(name))
 
+    def remove(self, name: str) -> None:
+        """Remove a subfolder that this process made."""
+        self._fs.delete(self._entry(name), True)
+
     def _entry(self, name: str):
         return self._new_path(self.path(name))

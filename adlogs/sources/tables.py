@@ -3,12 +3,13 @@
 Overwriting a Parquet folder deletes it first, so a job that dies leaves no table at all. Here every
 write goes to a new folder, and becomes part of the table only when a small commit file lists it::
 
-    staging/write=3f9c.../part-*.parquet
-    ad_days/write=81aa.../report_date=2025-03-03/part-*.parquet
-    ad_days/_commits/00000002.json
+    campaign_days/_data/write=81aa.../report_date=2025-03-03/part-*.parquet
+    campaign_days/_commits/00000002.json
+    campaign_days/not-plain-parquet.parquet
 
-Nothing is ever deleted; ``Table.superseded_folders`` tells a retention job what can go. A table has
-one writer at a time.
+The last file makes a plain Parquet reader fail, where it would otherwise mix old rows with new.
+A table has one writer at a time. A process removes the folders that it wrote itself once they are
+of no use; ``Table.unused_folders`` lists those that earlier processes left.
 """
 
 import uuid
@@ -23,13 +24,17 @@ from adlogs.errors import TableNotFoundError
 from adlogs.functions.text import quoted
 from adlogs.sources.storage import Folder
 
-_COMMITS = "_commits"
-_WRITE = "write"
+# A frame stays readable until its version is no longer among this many latest ones.
+KEPT_VERSIONS = 3
+
+_DATA = "_data"
+_NOTICE = "not-plain-parquet.parquet"
+_own_writes: set[str] = set()
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One published state of a table: all of its ``folders``, and those with ``new`` rows.
+    """One published state of a table: all of its ``folders``, and those just ``appended``.
 
     ``position`` says how far into its source the table is: a micro-batch id, or the version of
     the table it is derived from. It is published with the data, so no input is applied twice.
@@ -38,7 +43,7 @@ class Commit:
     version: int
     schema: dict
     folders: list[str]
-    new: list[str]
+    appended: list[str]
     position: int | None = None
 
 
@@ -70,16 +75,21 @@ class Table:
         """The source position given with the latest write."""
         return self._latest().position
 
-    def schema(self) -> StructType:
-        """The columns of the latest write, with their metadata."""
-        return StructType.fromJson(self._latest().schema)
-
     def folders(self) -> list[str]:
         """The locations of the Parquet folders that make up the table now."""
         return [self._folder.path(folder) for folder in self._latest().folders]
 
+    def unused_folders(self) -> list[str]:
+        """The folders of failed writes and of versions no longer kept. Ask while nothing writes."""
+        kept = range(self.version() - KEPT_VERSIONS + 1, self.version() + 1)
+        used = {folder for version in kept for folder in self._load(version).folders}
+        partly_used = {_write_of(folder) for folder in used}
+        writes = {f"{_DATA}/{name}" for name in self._folder.names(_DATA)}
+        parts = {part for write in partly_used for part in self._partition_folders(write)}
+        return [self._folder.path(it) for it in sorted(writes - partly_used | parts - used)]
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The rows of all or some partitions. Later writes do not affect the frame.
+        """The rows of all or some partitions, as they are now.
 
         Plain Parquet that another tool wrote at the location is read as it is.
         """
@@ -97,49 +107,24 @@ class Table:
         return self._scan(previous.folders, previous.schema)
 
     def read_new_since(self, version: int) -> DataFrame:
-        """The rows that were written after ``version``."""
+        """The rows that were appended after ``version``."""
         later = [self._load(number) for number in range(version + 1, self.version() + 1)]
-        return self._scan([name for commit in later for name in commit.new], self._latest().schema)
+        return self._scan([name for it in later for name in it.appended], self._latest().schema)
 
     def replace(self, rows: DataFrame, position: int | None = None) -> int:
         """Replace the whole table and return the number of rows written."""
-        return self._publish(_gathered(rows, self.partition_by), [], position)
+        return self._publish(rows, [], position)
 
     def append(self, rows: DataFrame, position: int | None = None) -> int:
-        """Add rows without shuffling them, and return their number. See also ``compact``."""
-        return self._publish(rows, self._latest().folders, position)
+        """Add rows and return their number."""
+        return self._publish(rows, self._latest().folders, position, is_append=True)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable, position: int | None = None
     ) -> int:
         """Put ``rows`` in place of the given partitions; the files of all others stay untouched."""
         folders = self._latest().folders
-        kept = set(folders) - set(_within(folders, partitions))
-        return self._publish(_gathered(rows, self.partition_by), kept, position)
-
-    def compact(self) -> None:
-        """Rewrite each partition that appends have spread over several folders into one."""
-        latest = self._latest()
-        by_partition: dict[str, list[str]] = {}
-        for folder in latest.folders:
-            by_partition.setdefault(folder.partition("/")[2], []).append(folder)
-        spread = [name for names in by_partition.values() if len(names) > 1 for name in names]
-        if not spread:
-            return
-        column = next(iter(by_partition)).partition("=")[0] or None
-        written, _ = self._write(_gathered(self._scan(spread, latest.schema), column), column)
-        folders = sorted({*latest.folders, *written} - {*spread})
-        self.commit(Commit(latest.version + 1, latest.schema, folders, [], latest.position))
-
-    def superseded_folders(self, keep_versions: int = 2) -> list[str]:
-        """Data folders that were once published but belong to none of the latest versions."""
-        first_kept = max(self.version() - max(keep_versions, 1), 0) + 1
-        folders: set[str] = set()
-        for version in range(1, first_kept):
-            folders.update(self._load(version).folders)
-        for version in range(first_kept, self.version() + 1):
-            folders.difference_update(self._load(version).folders)
-        return [self._folder.path(folder) for folder in sorted(folders)]
+        return self._publish(rows, set(folders) - set(_within(folders, partitions)), position)
 
     def commit(self, commit: Commit) -> None:
         """Make written folders the table. This is the one step at which readers see a change."""
@@ -149,12 +134,12 @@ class Table:
         return self._load(self.version())
 
     def _load(self, version: int) -> Commit:
-        if version == 0:
+        if version <= 0:
             return Commit(0, StructType().jsonValue(), [], [])
         return Commit(**self._folder.read_json(_commit_name(version)))
 
     def _read_plain(self, partitions: Iterable | None) -> DataFrame:
-        if not self._folder.exists() or self._folder.has_match(f"{_WRITE}=*"):
+        if not self._folder.exists() or self._folder.exists(_NOTICE):
             raise TableNotFoundError(f"no table is published at {self.location}")
         rows = self.spark.read.parquet(self.location)
         if partitions is None:
@@ -167,40 +152,67 @@ class Table:
         if not folders:
             return reader.parquet().limit(0)
         paths = [self._folder.path(folder) for folder in folders]
-        if "/" not in folders[0]:
+        if partition_of(folders[0]) is None:
             return reader.parquet(*paths)
-        rows = reader.option("basePath", self.location).parquet(*paths)
+        rows = reader.option("basePath", self._folder.path(_DATA)).parquet(*paths)
         return rows.select(*map(quoted, schema.names))
 
-    def _publish(self, rows: DataFrame, kept: Iterable[str], position: int | None) -> int:
+    def _publish(
+        self, rows: DataFrame, kept: Iterable[str], position: int | None, is_append: bool = False
+    ) -> int:
         version = self.version() + 1
-        written, row_count = self._write(rows, self.partition_by)
-        folders = sorted([*kept, *written])
-        self.commit(Commit(version, rows.schema.jsonValue(), folders, written, position))
+        if version == 1 and not self._folder.exists(_NOTICE):
+            self._folder.create_json(_NOTICE, {"read with": "adlogs, or the views that it exposes"})
+        written, row_count = self._write(rows)
+        folders, appended = sorted([*kept, *written]), written if is_append else []
+        self.commit(Commit(version, rows.schema.jsonValue(), folders, appended, position))
+        expired, oldest_kept = (self._load(version - KEPT_VERSIONS + it) for it in (0, 1))
+        self._retire(set(expired.folders) - set(oldest_kept.folders))
         return row_count
 
-    def _write(self, rows: DataFrame, partition_by: str | None) -> tuple[list[str], int]:
-        folder = f"{_WRITE}={uuid.uuid4().hex}"
-        counted = Observation()
-        rows.observe(counted, F.expr("count(*) AS rows")).write.parquet(
-            self._folder.path(folder), partitionBy=partition_by
-        )
-        if not partition_by:
-            return [folder], counted.get["rows"]
-        names = self._folder.names(folder)
-        written = [f"{folder}/{name}" for name in names if name.startswith(f"{partition_by}=")]
+    def _retire(self, folders: set[str]) -> None:
+        own = {folder for folder in folders if self._folder.path(folder) in _own_writes}
+        for folder in own:
+            _own_writes.remove(self._folder.path(folder))
+            self._folder.remove(folder)
+        for write in set(map(_write_of, own)) - own:
+            if not self._partition_folders(write):
+                self._folder.remove(write)
+
+    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
+        write, counted = f"{_DATA}/write={uuid.uuid4().hex}", Observation()
+        if self.partition_by:
+            # A partition gets few files, and a hot one is still split over many tasks.
+            rows = rows.hint("rebalance", self.partition_by)
+        try:
+            rows.observe(counted, F.expr("count(*) AS rows")).write.parquet(
+                self._folder.path(write), partitionBy=self.partition_by
+            )
+        except Exception:
+            self._folder.remove(write)
+            raise
+        written = self._partition_folders(write) if self.partition_by else [write]
+        _own_writes.update(map(self._folder.path, written))
         return written, counted.get["rows"]
 
+    def _partition_folders(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._folder.names(write) if "=" in name]
+
+
+def partition_of(folder: str) -> str | None:
+    """The partition that a folder holds, as text; None in a table without partitions."""
+    column, _, value = folder.rpartition("/")[2].partition("=")
+    return None if column == "write" else value
+
 
 def _commit_name(version: int) -> str:
-    return f"{_COMMITS}/{version:08d}.json"
+    return f"_commits/{version:08d}.json"
 
 
-def _gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:
-    """Shuffled so that a partition gets few files, and a hot one is still split over many tasks."""
-    return rows.hint("rebalance", partition_by) if partition_by else rows
+def _write_of(folder: str) -> str:
+    return "/".join(folder.split("/")[:2])
 
 
 def _within(folders: list[str], partitions: Iterable) -> list[str]:
     wanted = {str(partition) for partition in partitions}
-    return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
+    return [folder for folder in folders if str(partition_of(folder)) in wanted]

@@ -7,7 +7,7 @@ from adlogs.functions.rates import total_ratio
 from adlogs.operators.ad_days import CAMPAIGN_FIGURES, usable_records
 from adlogs.operators.frames import sums
 from adlogs.plans.ledger import ledger_of, post_records
-from adlogs.plans.totals import Totals, by_hash_of, signed_measures, summed_measures
+from adlogs.plans.totals import Totals, signed_measures, summed_measures
 from adlogs.schema import MEASURES
 from adlogs.sources import inputs
 from adlogs.sources.warehouse import Warehouse
@@ -24,13 +24,16 @@ def _contributions(entries: DataFrame) -> DataFrame:
 
 def _add_up(rows: DataFrame) -> DataFrame:
     latest = F.max("_latest")
-    totals = rows.groupBy("ad_id").agg(
+    return rows.groupBy("ad_id").agg(
         latest["xyz_campaign_id"].alias("campaign_id"),
         *sums("days"),
         latest["report_date"].alias("last_date"),
         *summed_measures(_TOTALS),
         latest.alias("_latest"),
     )
+
+
+def _finish(totals: DataFrame) -> DataFrame:
     return totals.withColumns(
         {
             "click_rate": total_ratio("clicks", "impressions") * 100,
@@ -39,7 +42,7 @@ def _add_up(rows: DataFrame) -> DataFrame:
     )
 
 
-AD_TOTALS = Totals("ad_totals", _contributions, _add_up, by_hash_of("ad_id"))
+AD_TOTALS = Totals("ad_totals", _contributions, _add_up, _finish)
 
 
 def update_ad_totals(feed: DataFrame, batch_id: int, warehouse: Warehouse) -> None:

@@ -10,7 +10,7 @@ from adlogs.functions.numbers import whole_cents
 from adlogs.operators.ad_days import CAMPAIGN_DAY, usable_records
 from adlogs.operators.frames import sums
 from adlogs.plans.ledger import ledger_of, post_records
-from adlogs.plans.totals import Totals, by_week_of
+from adlogs.plans.totals import Totals
 from adlogs.sources import inputs
 from adlogs.sources.warehouse import Warehouse
 from adlogs.streaming.runner import read_stream, run_stream
@@ -31,11 +31,14 @@ def _contributions(entries: DataFrame) -> DataFrame:
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
-    days = rows.groupBy("xyz_campaign_id", "report_date").agg(*sums("spent_cents", "_records"))
+    return rows.groupBy("xyz_campaign_id", "report_date").agg(*sums("spent_cents", "_records"))
+
+
+def _finish(days: DataFrame) -> DataFrame:
     return days.where("_records > 0")
 
 
-DAILY_SPEND = Totals("daily_spend", _contributions, _add_up, by_week_of("report_date"))
+DAILY_SPEND = Totals("daily_spend", _contributions, _add_up, _finish, day="report_date")
 
 
 def spikes(spend: DataFrame) -> DataFrame:

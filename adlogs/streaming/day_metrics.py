@@ -9,7 +9,7 @@ from adlogs.operators.ad_days import CAMPAIGN_DAY, CAMPAIGN_FIGURES, usable_reco
 from adlogs.operators.frames import sums
 from adlogs.operators.models import CAMPAIGN_TOTALS
 from adlogs.plans.ledger import ledger_of, post_records
-from adlogs.plans.totals import Totals, by_week_of, signed_measures, summed_measures
+from adlogs.plans.totals import Totals, signed_measures, summed_measures
 from adlogs.sources import inputs
 from adlogs.sources.warehouse import Warehouse
 from adlogs.streaming.record_log import log_records
@@ -24,15 +24,15 @@ def _contributions(entries: DataFrame) -> DataFrame:
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
-    return (
-        rows.groupBy(*CAMPAIGN_DAY)
-        .agg(*sums("total_ads"), *summed_measures(CAMPAIGN_TOTALS))
-        .where("total_ads > 0")
-        .withColumn("ctr", click_through_rate("total_clicks", "total_impressions"))
-    )
+    return rows.groupBy(*CAMPAIGN_DAY).agg(*sums("total_ads"), *summed_measures(CAMPAIGN_TOTALS))
 
 
-DAY_METRICS = Totals("campaign_day_metrics", _contributions, _add_up, by_week_of("report_date"))
+def _finish(totals: DataFrame) -> DataFrame:
+    ctr = click_through_rate("total_clicks", "total_impressions")
+    return totals.where("total_ads > 0").withColumn("ctr", ctr)
+
+
+DAY_METRICS = Totals("campaign_day_metrics", _contributions, _add_up, _finish, day="report_date")
 
 
 def update_day_metrics(feed: DataFrame, batch_id: int, warehouse: Warehouse) -> None:

@@ -8,7 +8,7 @@ from adlogs.functions.text import strip
 from adlogs.operators.cleaning import has_negative_measure
 from adlogs.operators.frames import sums
 from adlogs.plans.deliveries import stored_counterparts, with_delivery_day
-from adlogs.plans.totals import Totals, by_week_of
+from adlogs.plans.totals import Totals
 from adlogs.schema import ACCEPTED_GENDERS, IDS, MEASURES
 from adlogs.sources import inputs
 from adlogs.sources.tables import Table
@@ -44,7 +44,7 @@ def _add_up(rows: DataFrame) -> DataFrame:
     return rows.groupBy("delivery_date").agg(*sums("records", "redeliveries", *_FAULTS))
 
 
-FEED_QUALITY = Totals("feed_quality", _contributions, _add_up, by_week_of("delivery_date"))
+FEED_QUALITY = Totals("feed_quality", _contributions, _add_up, day="delivery_date")
 
 
 def update_quality(feed: DataFrame, batch_id: int, warehouse: Warehouse) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlogs.operators.cleaning import clean_logs, drop_empty_rows
 from adlogs.plans.deliveries import stored_counterparts, with_delivery_day
+from adlogs.plans.folding import fold_appends
 from adlogs.schema import LOG_COLUMNS
 from adlogs.sources import inputs
 from adlogs.sources.warehouse import Warehouse
@@ -26,6 +27,7 @@ def log_records(records: DataFrame, batch_id: int, warehouse: Warehouse, name: s
         logged = stored_counterparts(log, records, ["record_id"], "delivery_date")
         unseen = unseen.join(logged, "record_id", "left_anti")
     append_once(log, unseen, batch_id)
+    fold_appends(log)
 
 
 def update_clean_reports(feed: DataFrame, batch_id: int, warehouse: Warehouse) -> None:

@@ -74,7 +74,7 @@ def test_a_running_stream_works_off_a_backlog_in_steps(spark, warehouse, tmp_pat
         (running,) = spark.streams.active
         running.processAllAvailable()
         running.stop()
-    assert warehouse.table(ad_totals.AD_TOTALS.name).version() == 3
+    assert ad_totals.AD_TOTALS.table(warehouse).version() == 3
     assert_matches_sql(totals.result(), str(tmp_path), sql.AD_TOTALS)
 
 

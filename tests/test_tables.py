@@ -2,11 +2,15 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from adlogs.errors import TableNotFoundError
+from adlogs.plans.folding import FOLD_SETTING, fold_appends
+from adlogs.sources import tables
 from adlogs.sources.catalog import expose_tables
 from adlogs.sources.scratch import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
 from adlogs.sources.storage import Folder
@@ -27,8 +31,31 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced_from_it(spark, w
     earlier = table.read()
     table.replace(earlier.where("id = 2"))
     assert (values(earlier, "id"), values(table.read(), "id")) == ([1, 2], [2])
-    assert table.superseded_folders(keep_versions=2) == []
-    assert values(spark.read.parquet(*table.superseded_folders(keep_versions=1)), "id") == [1, 2]
+
+
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_a_plain_reader_fails_instead_of_mixing_loads(spark, warehouse, partition_by):
+    table = warehouse.table("numbers", partition_by)
+    for _ in range(2):
+        table.replace(numbers(spark, 1, 2))
+    recursive = spark.read.option("recursiveFileLookup", True)
+    for reader in (spark.read, spark.read.schema("id int"), recursive):
+        with pytest.raises(Exception, match="not-plain-parquet"):
+            reader.parquet(table.location).collect()
+
+
+def test_a_process_retires_its_own_old_folders_and_only_lists_the_others(spark, tmp_path):
+    table = Table(spark, str(tmp_path), partition_by="part")
+    with mock.patch.object(tables, "_own_writes", set()):
+        table.replace(numbers(spark, 0, 10))
+    with mock.patch.object(Table, "commit", side_effect=OSError), pytest.raises(OSError):
+        table.replace(numbers(spark, 99))
+    for number in range(1, 7):
+        table.replace_partitions(numbers(spark, number), [0])
+    stored = [pq.read_table(file)["id"][0].as_py() for file in tmp_path.rglob("part-*.parquet")]
+    assert sorted(stored) == [0, 4, 5, 6, 10, 99]
+    unused = [values(spark.read.parquet(folder), "id") for folder in table.unused_folders()]
+    assert sorted(unused) == [[0], [99]]
 
 
 def test_a_failed_write_is_never_visible(spark, warehouse):
@@ -54,15 +81,16 @@ def test_partitions_are_appended_to_replaced_and_emptied(spark, tmp_path):
     assert sorted(values(table.read(), "id", "part")) == [(1, 0), (13, 1)]
     assert table.read([0]).inputFiles() == untouched
     assert table.read([2]).collect() == []
-    assert sorted(values(table.read_new_since(1), "id")) == [12, 13]
+    assert values(table.read_new_since(1), "id") == [12]
 
 
 @pytest.mark.parametrize(("partition_by", "folders"), [(None, 1), ("part", 2)])
-def test_compacting_changes_the_folders_and_nothing_else(spark, warehouse, partition_by, folders):
+def test_folding_changes_only_the_folders(spark, warehouse, setting, partition_by, folders):
+    setting(FOLD_SETTING, 2)
     table = warehouse.table("numbers", partition_by)
     for position, ids in enumerate([(1, 11), (2,), (3,)]):
         table.append(numbers(spark, *ids), position)
-    warehouse.table("numbers").compact()
+        fold_appends(table)
     assert sorted(values(table.read(), "id", "part")) == [(1, 0), (2, 0), (3, 0), (11, 1)]
     assert (len(table.folders()), table.position(), table.version()) == (folders, 2, 4)
     assert values(table.read_new_since(2), "id") == [3]
@@ -80,6 +108,14 @@ def test_a_view_shows_the_exposed_version_with_its_descriptions(spark, warehouse
     assert values(client.read("theirs"), "id") == [2]
 
 
+def test_a_view_of_a_partitioned_table_has_each_partition_once(spark, warehouse):
+    table = warehouse.table("parts", partition_by="part")
+    table.replace(numbers(spark, 1, 11))
+    table.replace_partitions(numbers(spark, 12), [1])
+    expose_tables(warehouse, ["parts"], "exposed")
+    assert sorted(values(spark.table("exposed.parts"), "id", "part")) == [(1, 0), (12, 1)]
+
+
 def test_a_named_table_can_be_plain_parquet_elsewhere(spark, tmp_path):
     numbers(spark, 5).write.parquet(str(tmp_path / "theirs"))
     warehouse = Warehouse(spark, str(tmp_path / "ours"), {"staging": str(tmp_path / "theirs")})
