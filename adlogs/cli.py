@@ -5,7 +5,7 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial
 
 from adlogs.errors import DataError, StaleRunError, TableNotFoundError
@@ -32,6 +32,21 @@ from adlogs.sources.warehouse import NIGHTLY_TABLES, STAGING, Warehouse
 log = logging.getLogger("adlogs")
 
 
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.replace(tzinfo=moment.tzinfo or UTC)
+
+
+# The parameters that some queries take: how to read each, and what it means.
+_QUERY_OPTIONS = {
+    "every": (str, "keep a stream running at this interval, as in '5 minutes'"),
+    "first_day": (date.fromisoformat, "the first day to forecast or to rebuild"),
+    "last_day": (date.fromisoformat, "the last day to rebuild"),
+    "built_at": (_moment, "the moment of the feed from which a missing table is first built"),
+    "cut": (_moment, "the moment that parts the feed into two deliveries; UTC unless stated"),
+}
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
     options = _parser().parse_args(arguments)
@@ -68,7 +83,7 @@ def _step(step: Step, options: Namespace, warehouse: Warehouse) -> None:
 
 def _audit_csv(options: Namespace, warehouse: Warehouse) -> None:
     """Publish what would become of each CSV file, and which lines need repair."""
-    publish_audit(CsvExport.from_files(warehouse.spark, options.csv), warehouse)
+    publish_audit(CsvExport.with_line_numbers(warehouse.spark, options.csv), warehouse)
 
 
 def _merge(options: Namespace, warehouse: Warehouse) -> None:
@@ -88,8 +103,11 @@ def _query(options: Namespace, warehouse: Warehouse) -> None:
     """Run a query; a result without a table of its own is published by name."""
     query = find_queries()[options.name]
     takes = inspect.signature(query).parameters
-    offered = {"root": warehouse.root, "every": options.every}
-    extras = {name: value for name, value in offered.items() if name in takes}
+    extras = {name: value for name in _QUERY_OPTIONS if (value := getattr(options, name))}
+    if unknown := sorted(extras.keys() - takes.keys()):
+        _parser().error(f"{options.name} does not take {', '.join(map(_flag, unknown))}")
+    if "root" in takes:
+        extras["root"] = warehouse.root
     source = options.source or staging_as_source(warehouse.table(STAGING).location)
     result = query(warehouse.spark, source, **extras)
     if "root" not in takes or options.save_as:
@@ -122,14 +140,14 @@ def _reconcile(options: Namespace, warehouse: Warehouse) -> None:
     layer_totals(warehouse).show(truncate=False)
 
 
-def _compact(options: Namespace, warehouse: Warehouse) -> None:
-    """Merge the many small folders of a table that a stopped stream has appended to."""
-    warehouse.table(options.name).compact()
+def _expose(options: Namespace, warehouse: Warehouse) -> None:
+    """Give tables a view in Spark's catalog, as a lasting name for SQL clients."""
+    expose_tables(warehouse, options.names, options.database)
 
 
-def _superseded(options: Namespace, warehouse: Warehouse) -> None:
-    """Print the folders of a table that only its older versions use."""
-    for folder in warehouse.table(options.name).superseded_folders(options.keep):
+def _unused(options: Namespace, warehouse: Warehouse) -> None:
+    """Print the folders of a table that a retention job may remove."""
+    for folder in warehouse.table(options.name).unused_folders():
         print(folder)
 
 
@@ -143,7 +161,8 @@ def _loader(options: Namespace, warehouse: Warehouse) -> Callable[[Warehouse], o
     stage = stage_with_quarantine if options.salvage else replace_staging
     if options.logs:
         return partial(load_logs, warehouse.spark.read.parquet(options.logs), stage=stage)
-    return partial(load_csv_files, options.csv, all_or_nothing=options.all_or_nothing, stage=stage)
+    chosen = {name: getattr(options, name) for name in ("multiline", "all_or_nothing", "min_rows")}
+    return partial(load_csv_files, options.csv, stage=stage, **chosen)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -174,6 +193,8 @@ def _parser() -> argparse.ArgumentParser:
         export.add_argument("--logs", help="a typed export in Parquet")
         loading.add_argument("--salvage", action="store_true", help="set failing rows aside")
         loading.add_argument("--all-or-nothing", action="store_true", help="stop at a damaged file")
+        loading.add_argument("--min-rows", type=int, default=0, help="stop at fewer CSV rows")
+        loading.add_argument("--multiline", action="store_true", help="allow quoted line breaks")
     for step in STEPS_AFTER_LOAD:
         command(step.name.replace("_", "-"), partial(_step, step), _summary(step.action))
 
@@ -187,18 +208,23 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=find_queries(), metavar="name")
     query.add_argument("--source", help="the folder of inputs; by default the staging table")
     query.add_argument("--save-as", metavar="TABLE", help="publish the result under this name")
-    query.add_argument("--every", help="keep a stream running at this interval, as in '5 minutes'")
+    for name, (parse, about) in _QUERY_OPTIONS.items():
+        query.add_argument(_flag(name), type=parse, help=about)
     command("describe", _describe).add_argument("name")
     command("report", _report)
     command("document", _document)
     command("reconcile", _reconcile)
-    command("compact", _compact).add_argument("name")
-    superseded = command("superseded", _superseded)
-    superseded.add_argument("name")
-    superseded.add_argument("--keep", type=int, default=2, help="how many versions are still used")
+    expose = command("expose", _expose)
+    expose.add_argument("names", nargs="+", metavar="name")
+    expose.add_argument("--database", required=True)
+    command("unused", _unused).add_argument("name")
     return parser
 
 
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
 def _named_location(text: str) -> tuple[str, str]:
     name, _, location = text.partition("=")
     if not location:

@@ -3,8 +3,8 @@
 Every line gets one ``outcome``, the first of these that applies:
 
 - ``blank``: nothing but spaces and tabs;
-- ``unknown_file``, ``bad_header``: there is no header, or it names a column twice;
-- ``unclosed_quote``, ``too_many_fields``, ``bad_number``: the line is malformed;
+- ``unknown_file``, ``bad_header``: there is no header, or it names a column twice or is not UTF-8;
+- ``not_utf8``, ``unclosed_quote``, ``too_many_fields``, ``bad_number``: the line is malformed;
 - ``empty``, ``negative``: the line is readable, but cleaning drops it;
 - ``staged``: the line becomes a staging row.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adlogs.functions.csv_fields import (
+    MISSING_TOKENS,
     has_unclosed_quote,
     is_blank,
     is_missing_sql,
@@ -29,7 +30,7 @@ from adlogs.operators.cleaning import clean_values, has_negative_measure
 from adlogs.operators.joins import as_lookup, join_nulls_equal
 from adlogs.schema import EXPORT_COLUMNS, LOG_COLUMNS, LOG_SCHEMA, MEASURES
 
-MALFORMED = ("unclosed_quote", "too_many_fields", "bad_number")
+MALFORMED = ("not_utf8", "unclosed_quote", "too_many_fields", "bad_number")
 UNUSABLE = ("unknown_file", "bad_header", *MALFORMED)
 READABLE = ("empty", "negative", "staged")
 
@@ -40,44 +41,38 @@ _ABSENT = "absent columns"
 
 
 def parse_headers(files: DataFrame) -> DataFrame:
-    """A lookup of each file's normalised ``columns``, and whether its header repeats a name."""
-    names = split_fields(F.ltrim("header", F.lit(BYTE_ORDER_MARK)))
-    is_bad = F.expr("size(array_distinct(array_compact(columns))) < size(columns)")
+    """A lookup of each file's normalised ``columns``, and whether its header is of no use."""
+    names = split_fields(F.ltrim(F.try_validate_utf8("header"), F.lit(BYTE_ORDER_MARK)))
+    repeats = F.expr("array_size(array_distinct(array_compact(columns))) < array_size(columns)")
     return as_lookup(
         files.withColumn("columns", F.transform(names, normalised_header_field)).select(
-            "file_id", "file_name", "columns", is_bad.alias("bad_header")
+            "file_id", "file_name", "columns", (F.isnull("columns") | repeats).alias("bad_header")
         )
     )
 
 
-def parse_lines(
-    lines: DataFrame, headers: DataFrame, extra_columns: Sequence[str] = ()
-) -> DataFrame:
+def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Add each line's ``outcome``, its leftmost ``bad_column`` and its typed ``record``.
 
-    The record holds the export columns and, as text, the given extra ones. The tail of a short line
-    is null, and so are the columns that the file lacks, which are listed in ``absent``.
+    The record holds the export columns, and ``extras`` maps any others to their text. The tail of a
+    short line is null, and so are the columns that the file lacks, which are listed in ``absent``.
     """
-    bound = join_nulls_equal(lines, _layouts(headers, extra_columns), ["file_id"], "left")
+    bound = join_nulls_equal(lines, _layouts(headers), ["file_id"], "left")
     typed = {name: parse_whole(F.expr(_field(name))) for name in _WHOLE_COLUMNS}
     typed["spent"] = parse_decimal(F.expr(_field("spent")))
     typed |= {name: null_if_missing(_field(name)) for name in _TEXT_COLUMNS}
-    extras = [
-        null_if_missing(f"get(fields, extra_slots[{at}])").alias(name)
-        for at, name in enumerate(extra_columns)
-    ]
+    extras = "transform_values(extra_slots, (name, slot) -> get(fields, slot)) AS extras"
     return (
         bound.withColumn("fields", split_fields(F.col("line")))
         .withColumns({**typed, "outcome": _line_outcome()})
         .withColumn("bad_column", F.when(F.isnull("outcome"), _leftmost_bad_column()))
         .select(
-            "line_id",
-            "file_id",
-            "line",
+            *lines.columns,
             F.coalesce("outcome", _record_outcome()).alias("outcome"),
             "bad_column",
             "absent",
-            F.struct(*EXPORT_COLUMNS, *extras).alias("record"),
+            F.struct(*EXPORT_COLUMNS).alias("record"),
+            F.expr(extras),
         )
     )
 
@@ -120,24 +115,29 @@ def account_for_files(parsed: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def staged_rows(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def staged_rows(
+    parsed: DataFrame, keep: Sequence[str] = (), extra_columns: Sequence[str] = ()
+) -> DataFrame:
     """The cleaned records of the lines that reach staging, after the line's ``keep`` columns."""
+    texts = {name: F.col("extras")[name] for name in extra_columns}
+    extras = [F.when(~text.isin(*MISSING_TOKENS), text).alias(name) for name, text in texts.items()]
     absent = F.col("absent").alias(_ABSENT)
-    rows = parsed.where("outcome = 'staged'").select(*keep, "record.*", absent)
+    rows = parsed.where("outcome = 'staged'").select(*keep, "record.*", *extras, absent)
     return clean_values(rows, supplied=lambda name: ~F.array_contains(_ABSENT, name)).drop(_ABSENT)
 
 
-def _layouts(headers: DataFrame, extra_columns: Sequence[str]) -> DataFrame:
+def _layouts(headers: DataFrame) -> DataFrame:
     """Where each column stands in its file's lines, from 0. A column that is absent has slot -1."""
     slots = [f"int(array_position(columns, '{name}')) - 1 AS {name}" for name in EXPORT_COLUMNS]
-    extra_slots = [F.array_position("columns", name).cast("int") - 1 for name in extra_columns]
+    entries = "transform(columns, (name, slot) -> struct(name, slot))"
+    extra_slots = f"map_from_entries(filter({entries}, it -> it.name NOT IN {EXPORT_COLUMNS}))"
     return headers.select(
         "file_id",
         "bad_header",
         F.size("columns").alias("width"),
         _absent_from_header(LOG_COLUMNS).alias("absent"),
         F.expr(f"struct({', '.join(slots)}) AS slots"),
-        F.array(*extra_slots).alias("extra_slots"),
+        F.expr(f"if(bad_header, NULL, {extra_slots}) AS extra_slots"),
     )
 
 
@@ -155,6 +155,7 @@ def _line_outcome() -> Column:
         F.when(is_blank(F.col("line")), "blank")
         .when(F.isnull("width"), "unknown_file")
         .when(F.col("bad_header"), "bad_header")
+        .when(~F.is_valid_utf8("line"), "not_utf8")
         .when(has_unclosed_quote(F.col("fields")), "unclosed_quote")
         .when(F.expr("size(fields) > width"), "too_many_fields")
         .when(F.expr(f"forall(fields, field -> {is_missing_sql('field')})"), "empty")

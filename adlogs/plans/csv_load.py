@@ -6,29 +6,28 @@ file's lines, so it does not matter how large one file is.
 """
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from adlogs.errors import DataError
 from adlogs.operators import csv_parsing
-from adlogs.operators.frames import collect_bounded
 from adlogs.operators.joins import as_lookup
 from adlogs.plans.staging import Stager, replace_staging
 from adlogs.schema import EXPORT_COLUMNS
-from adlogs.sources.csv_export import CsvExport
+from adlogs.sources.csv_export import CsvExport, below_headers
 from adlogs.sources.scratch import materialize
 from adlogs.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-MAX_EXTRA_COLUMNS = 10_000
+FILE_FINDINGS = "staging_file_findings"
+# The log names this many faulty files; the table of findings has them all.
+LOGGED_FILES = 100
 
 
 class DamagedExportError(DataError):
-    """So much of an export was refused that it must not replace staging."""
+    """So little of an export is usable that it must not replace staging."""
 
 
 @dataclass(frozen=True)
@@ -46,43 +45,48 @@ def load_csv(
     export: CsvExport,
     warehouse: Warehouse,
     all_or_nothing: bool = False,
+    min_rows: int = 0,
     stage: Stager = replace_staging,
 ) -> CsvLoad:
     """Clean the accepted files and replace staging with their rows, extra columns included.
 
-    The load stops, and staging stays as it was, if every file is refused: an empty table would
-    pass both gates and wipe out the models. With ``all_or_nothing`` one refused file stops it.
+    An empty table would pass both gates and wipe out the models. So the load fails, and changes no
+    table, if refusals leave no line of data, or if fewer than ``min_rows`` rows survive cleaning.
+    With ``all_or_nothing`` one refused file fails it.
     """
-    headers = csv_parsing.parse_headers(export.files)
-    extra_columns = _extra_columns(headers)
-    accepted_lines, files = _judge(export.lines, headers, extra_columns)
-    read, cleaned, loaded, refused, accepted_extras = files.selectExpr(
+    accepted_lines, files = _judge(export)
+    read, cleaned, loaded, refused, extras = files.selectExpr(
         "coalesce(sum(empty_rows + negative_rows + staged_rows), 0)",
         "coalesce(sum(staged_rows), 0)",
         "count_if(status = 'loaded')",
         "count_if(status != 'loaded')",
         "array_distinct(flatten(collect_set(extra_columns) FILTER (WHERE status = 'loaded')))",
     ).first()
-    if refused and (all_or_nothing or not loaded):
-        raise DamagedExportError(f"{refused} of the export's {refused + loaded} files are damaged")
-    only_in_refused_files = set(extra_columns) - set(accepted_extras)
-    rows = csv_parsing.staged_rows(accepted_lines).drop(*only_in_refused_files)
-    written = stage(rows, warehouse)
+    if refused and (all_or_nothing or not read):
+        first = _finding(files.where("status != 'loaded'").orderBy("file_name").first())
+        raise DamagedExportError(f"{refused} of {refused + loaded} files are damaged; {first}")
+    if cleaned < min_rows:
+        raise DamagedExportError(f"only {cleaned} rows are left to stage, of {min_rows} required")
+    extra_columns = sorted(set(extras) - set(EXPORT_COLUMNS))
+    written = stage(csv_parsing.staged_rows(accepted_lines, extra_columns=extra_columns), warehouse)
+    warehouse.table(FILE_FINDINGS).replace(files)
     log.info("read %d rows, %d left after cleaning, wrote %d to staging", read, cleaned, written)
     return CsvLoad(read, cleaned, written, refused, files)
 
 
-def load_csv_files(
-    path: str, warehouse: Warehouse, all_or_nothing: bool = False, stage: Stager = replace_staging
-) -> CsvLoad:
-    """``load_csv`` for a CSV file, a folder tree of them or a glob."""
-    return load_csv(CsvExport.from_files(warehouse.spark, path), warehouse, all_or_nothing, stage)
+def load_csv_files(path: str, warehouse: Warehouse, multiline: bool = False, **options) -> CsvLoad:
+    """``load_csv``, with its options, for a CSV file, a folder tree of them or a glob.
+
+    With ``multiline`` a quoted field may hold line breaks; without, that gets its file refused.
+    """
+    return load_csv(CsvExport.from_files(warehouse.spark, path, multiline), warehouse, **options)
 
 
 def typed_rows(export: CsvExport) -> DataFrame:
     """The non-blank lines of the accepted files in their declared types, not yet cleaned."""
-    accepted_lines, _ = _judge(export.lines, csv_parsing.parse_headers(export.files))
-    return accepted_lines.where("outcome != 'blank'").select("line_id", "file_id", "record.*")
+    accepted_lines, _ = _judge(export)
+    ids = [name for name in ("line_id", "file_id") if name in accepted_lines.columns]
+    return accepted_lines.where("outcome != 'blank'").select(*ids, "record.*")
 
 
 def read_csv_export(spark: SparkSession, source: str) -> DataFrame:
@@ -90,30 +94,24 @@ def read_csv_export(spark: SparkSession, source: str) -> DataFrame:
     return typed_rows(CsvExport.from_tables(spark, source))
 
 
-def _judge(
-    lines: DataFrame, headers: DataFrame, extra_columns: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
+def _judge(export: CsvExport) -> tuple[DataFrame, DataFrame]:
     """The parsed lines of the files that load, and the findings for every file."""
-    parsed = materialize(
-        csv_parsing.parse_lines(lines, headers, extra_columns).drop("line", "bad_column")
-    )
+    headers = csv_parsing.parse_headers(export.files)
+    parsed = csv_parsing.parse_lines(export.lines, headers).drop("line", "bad_column")
+    parsed = below_headers(materialize(parsed))
     files = as_lookup(csv_parsing.account_for_files(parsed, headers))
-    for file in files.where("status != 'loaded' OR size(missing_measures) > 0").toLocalIterator():
-        _warn_of(file)
+    faulty = files.where("status != 'loaded' OR size(missing_measures) > 0")
+    for file in faulty.orderBy("status", "file_name").take(LOGGED_FILES):
+        log.warning("%s", _finding(file))
     return parsed.join(files.where("status = 'loaded'"), "file_id", "left_semi"), files
 
 
-def _warn_of(file: Row) -> None:
+def _finding(file: Row) -> str:
+    if file.status == "bad_header" and file.extra_columns is None:
+        return f"refused {file.file_name}: it is empty, or its header is not UTF-8"
     if file.status == "bad_header":
-        log.warning("refused %s: its header names a column twice", file.file_name)
-    elif file.status == "bad_lines":
+        return f"refused {file.file_name}: its header names a column twice"
+    if file.status == "bad_lines":
         damage = {reason: file[reason] for reason in csv_parsing.MALFORMED if file[reason]}
-        log.warning("refused %s: malformed lines %s", file.file_name, damage)
-    else:
-        log.warning("%s lacks %s", file.file_name, ", ".join(file.missing_measures))
-
-
-def _extra_columns(headers: DataFrame) -> list[str]:
-    names = headers.selectExpr("explode(columns) AS name").distinct()
-    extras = names.where(~F.col("name").isin(*EXPORT_COLUMNS))
-    return sorted(row.name for row in collect_bounded(extras, MAX_EXTRA_COLUMNS, "extra columns"))
+        return f"refused {file.file_name}: malformed lines {damage}"
+    return f"{file.file_name} lacks {', '.join(file.missing_measures)}"

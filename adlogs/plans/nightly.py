@@ -37,13 +37,14 @@ def nightly_steps(load: Callable[[Warehouse], object]) -> tuple[Step, ...]:
 
 
 def refresh_from_csv(
-    path: str, warehouse: Warehouse, run_id: str | None = None, all_or_nothing: bool = False
+    path: str, warehouse: Warehouse, run_id: str | None = None, **load_options
 ) -> RunReport:
     """Refresh the warehouse from the CSV files at ``path``. Give a stopped run's id to resume it.
 
-    Refused files are reported and left out; they stop the run only with ``all_or_nothing``.
+    Refused files are reported and left out. Unless the options of ``load_csv_files`` ask for more,
+    they stop the run only if they leave no line of data.
     """
-    load = partial(load_csv_files, path, all_or_nothing=all_or_nothing)
+    load = partial(load_csv_files, path, **load_options)
     return run_steps(warehouse, nightly_steps(load), run_id)
 
 

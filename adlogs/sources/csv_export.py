@@ -1,16 +1,21 @@
 """A CSV export as two frames: its files with their headers, and the lines below them."""
 
+import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adlogs.errors import DataError
 from adlogs.functions.csv_fields import is_blank
 from adlogs.functions.windows import so_far, whole
+from adlogs.operators.frames import local_frame
 from adlogs.operators.joins import as_lookup
-from adlogs.sources import inputs
-
-LINES_PER_TASK = 1_000_000
+from adlogs.sources import csv_records, inputs
+from adlogs.sources.scratch import checkpoint
+from adlogs.sources.task_files import is_reachable
 
 _SPLIT = ["path", "split_start"]
 _PART_OF_A_FILE = r"(?<=\.csv)/part-[^/]*\z"
@@ -18,7 +23,12 @@ _PART_OF_A_FILE = r"(?<=\.csv)/part-[^/]*\z"
 
 @dataclass(frozen=True)
 class CsvExport:
-    """``files`` has file_id, file_name and header; ``lines`` has line_id, file_id and line."""
+    """``files`` has file_id, file_name and header; ``lines`` has file_id, line and maybe line_id.
+
+    A file's header is its first line that is not blank, and null if it has none. A folder named
+    ``*.csv`` whose ``part-*`` files start with the same header, as parallel exporters write them,
+    counts as one file. Lines may end with LF, CRLF or CR.
+    """
 
     files: DataFrame
     lines: DataFrame
@@ -32,48 +42,98 @@ class CsvExport:
         )
 
     @classmethod
-    def from_files(cls, spark: SparkSession, path: str) -> "CsvExport":
-        """A CSV file, a folder tree of them or a glob. ``line_id`` is the number in the file.
+    def from_files(cls, spark: SparkSession, path: str, multiline: bool = False) -> "CsvExport":
+        """A CSV file, a folder tree of them or a glob, to be read in one pass.
+
+        Only the start of each file is read for its header, and lines are bound to it by their file
+        alone. They still include the headers; see ``below_headers``. With ``multiline``, a quoted
+        field may hold line breaks.
+        """
+        text, paths = _open(spark, path)
+        packed_by_hadoop = any(it.endswith(csv_records.COMPRESSED_BY_HADOOP) for it in paths)
+        if packed_by_hadoop or not is_reachable(unquote(paths[0])):
+            if multiline:
+                raise DataError(f"records that span lines need files that pyarrow can open: {path}")
+            return cls.with_line_numbers(spark, path)
+        listed = local_frame(spark, zip(paths), "path string")
+        parts = checkpoint(_as_files(csv_records.first_records(listed, multiline)))
+        # Hashes keep the lookup at a few bytes a file, however long paths and headers are.
+        bindings = parts.selectExpr("xxhash64(path) AS part", "file_id", "xxhash64(header) AS head")
+        records = csv_records.multiline_records(listed) if multiline else text
+        bound = records.join(as_lookup(bindings), F.expr("xxhash64(path) = part"), "left")
+        lines = bound.selectExpr(
+            "coalesce(file_id, raise_error(path || ' is not in the listing')) AS file_id",
+            "line",
+            "if(xxhash64(line) = head, part, NULL) AS header_of",
+        )
+        files = parts.select("file_id", "file_name", "header").distinct()
+        return cls(files, _evened_out(lines, paths))
 
-        A folder named ``*.csv`` whose ``part-*`` files start with the same header, as parallel
-        exporters write them, counts as one file.
+    @classmethod
+    def with_line_numbers(cls, spark: SparkSession, path: str) -> "CsvExport":
+        """The same with each line's number in its file as ``line_id``, for one more pass.
 
-        Large files are read in many splits. One pass finds the first line and the length of each
-        split, which yields the headers and numbers every line without shuffling any. Blank lines
-        above a header are skipped, and so is a file that holds nothing else.
+        That pass finds the first line and the length of each split of a file.
         """
-        text = _positioned_lines(spark, path)
+        text, paths = _open(spark, path)
+        text = _with_positions(text)
         splits = as_lookup(_describe_splits(text))
-        files = splits.where("lines_before = 0").select("file_id", "file_name", "header")
+        headerless = local_frame(spark, zip(paths), "path string").join(splits, "path", "anti")
+        files = _as_files(headerless.withColumn("header", F.lit(None))).unionByName(
+            splits.where("lines_before = 0"), allowMissingColumns=True
+        )
         line_id = "lines_before + position - first_position + 1 AS line_id"
         lines = (
             text.join(splits.drop("file_name", "header"), _SPLIT)
             .where("position != header_position")
             .selectExpr(line_id, "file_id", "line")
         )
-        return cls(files, _evened_out(lines, splits))
+        return cls(files.select("file_id", "file_name", "header"), lines)
+
+
+def below_headers(lines: DataFrame) -> DataFrame:
+    """Stored lines without the headers among them. A header that a file repeats is a line."""
+    if "header_of" not in lines.columns:
+        return lines
+    occurrence = F.row_number().over(Window.partitionBy("header_of").orderBy("file_id"))
+    repeats = lines.where("header_of IS NOT NULL").withColumn("header_of", occurrence)
+    return lines.where("header_of IS NULL").union(repeats.where("header_of > 1")).drop("header_of")
+
+
+def _open(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """Every ``line`` with its ``path`` and ``split_start``, and the paths that Spark has listed."""
+    try:
+        text = spark.read.text(path, recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise DataError(f"{path} does not exist") from None
+    # The listing spells a URL without a host as file:///, and the lines spell it as file:/.
+    paths = [re.sub(r"^(\w+):///", r"\1:/", url) for url in text.inputFiles()]
+    if not paths:
+        raise DataError(f"{path} holds no files")
+    places = ("_metadata.file_path AS path", "_metadata.file_block_start AS split_start")
+    return text.selectExpr(*places, "value AS line"), paths
+
+
+def _as_files(parts: DataFrame) -> DataFrame:
+    named = parts.withColumn("file_name", F.regexp_replace("path", _PART_OF_A_FILE, ""))
+    return named.withColumn("file_id", F.xxhash64("file_name", "header"))
 
 
-def _evened_out(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """Shuffle the lines only if one split would hold up the rest, as a large gzip file does.
+def _evened_out(lines: DataFrame, paths: list[str]) -> DataFrame:
+    """Shuffle the lines only if they come in fewer gzip files than there are cores.
 
-    Parsing a line costs many times more than unpacking and moving it.
+    Such a file is unpacked by one task, and parsing a line costs many times more than moving it.
     """
-    largest, total = splits.agg(F.max("line_count"), F.sum("line_count")).fillna(0).first()
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if largest <= max(LINES_PER_TASK, 2 * total / cores):
-        return lines
-    return lines.repartition(max(cores, total // LINES_PER_TASK), "file_id", "line_id")
+    is_lumpy = len(paths) < cores and all(path.endswith(".gz") for path in paths)
+    return lines.repartition(cores) if is_lumpy else lines
 
 
-def _positioned_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with a position that rises by one within its split and is equal in every job."""
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").cast("binary").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.rtrim("value", F.lit("\r")).alias("line"),
-    )
+def _with_positions(text: DataFrame) -> DataFrame:
+    """Add a position that rises by one within a split and is equal in every job."""
+    spark, text = text.sparkSession, text.withColumn("position", F.monotonically_increasing_id())
     # Spark packs splits into tasks anew for each job, by the number of cores it then has. Passing
     # through the JVM's RDD fixes the packing, and so the positions, without storing a copy.
     pinned = spark._jsparkSession.createDataFrame(text._jdf.rdd(), text._jdf.schema())
@@ -90,17 +150,12 @@ def _describe_splits(text: DataFrame) -> DataFrame:
         F.min_by("line", written_at).alias("header"),
     )
     path = whole(Window.partitionBy("path").orderBy("split_start"))
-    named = splits.withColumns(
+    headed = splits.withColumns(
         {
-            "file_name": F.regexp_replace(F.col("path").cast("string"), _PART_OF_A_FILE, ""),
             "header_position": F.first("header_position", ignorenulls=True).over(path),
             "header": F.first("header", ignorenulls=True).over(path),
         }
     )
-    file = so_far(Window.partitionBy("file_name", "header").orderBy(*_SPLIT))
-    return named.where("header IS NOT NULL").withColumns(
-        {
-            "file_id": F.first("first_position").over(file),
-            "lines_before": F.sum("line_count").over(file) - F.col("line_count"),
-        }
-    )
+    file = so_far(Window.partitionBy("file_id").orderBy(*_SPLIT))
+    lines_before = F.sum("line_count").over(file) - F.col("line_count")
+    return _as_files(headed.where("header IS NOT NULL")).withColumn("lines_before", lines_before)

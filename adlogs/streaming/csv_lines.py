@@ -22,7 +22,7 @@ def load_lines(source: str, lines: DataFrame, batch_id: int, warehouse: Warehous
     headers = parse_headers(inputs.read(warehouse.spark, source, inputs.EXPORT_FILES))
     unusable = F.col("outcome").isin(*UNUSABLE)
     parsed = parse_lines(lines, headers).withColumn("line", F.when(unusable, F.col("line")))
-    parsed.persist()
+    parsed = parsed.drop("extras").persist()
     try:
         set_aside = parsed.where(unusable).selectExpr(
             "line_id", "file_id", "outcome AS reason", "bad_column", "line"

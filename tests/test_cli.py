@@ -3,12 +3,14 @@
 import pytest
 
 from adlogs.cli import main
+from adlogs.plans.ad_days import read_ad_days
+from adlogs.plans.feed_metrics import FEED_METRICS
 from adlogs.plans.quarantine import QUARANTINE
 from adlogs.plans.staging import load_logs
 from adlogs.queries import find_queries
 from adlogs.schema import LOG_COLUMNS
 from adlogs.sources.warehouse import CAMPAIGN_METRICS
-from tests.rows import export, feed, record, values
+from tests.rows import export, feed, march, record, values
 
 
 @pytest.fixture
@@ -51,14 +53,41 @@ def test_a_delivery_is_merged_and_a_day_is_backfilled(run, spark, warehouse, tmp
     delivery = str(tmp_path / "delivery")
     feed(spark, record(1, day=1), record(2, day=1, clicks=3), record(3, day=2)).write.save(delivery)
     assert run("merge", "--delivery", delivery) == 0
-    assert sorted(values(warehouse.read("ad_days"), "record_id")) == [2, 3]
-    assert values(warehouse.read("feed_campaign_metrics"), "total_clicks") == [13]
+    assert sorted(values(read_ad_days(warehouse), "record_id")) == [2, 3]
+    assert values(FEED_METRICS.read(warehouse), "total_clicks") == [13]
     days = ("--first-day", "2025-03-01", "--last-day", "2025-03-01")
     for _ in range(2):
         assert run("backfill", "--feed", delivery, *days) == 0
     assert values(warehouse.read("campaign_days"), "total_clicks") == [3]
-    assert run("superseded", "campaign_days", "--keep", "1") == 0
-    assert capsys.readouterr().out.count("report_date=2025-03-01") == 1
+    assert run("expose", "campaign_days", "--database", "days") == 0
+    assert values(spark.table("days.campaign_days"), "report_date") == [march(1)]
+    (tmp_path / "warehouse/campaign_days/_data/write=of-a-crash").mkdir()
+    assert run("unused", "campaign_days") == 0
+    assert capsys.readouterr().out.rpartition("/")[2] == "write=of-a-crash\n"
+
+
+def test_a_query_takes_dates_and_a_backfill_keeps_the_other_days(run, spark, warehouse, tmp_path):
+    def backfill(day: int, clicks: int) -> None:
+        records = [record(n, n, delay=40, clicks=clicks) for n in (1, 2)]
+        feed(spark, *records).write.save(f"{tmp_path}/{day}/ad_reports.parquet")
+        days = ("--first-day", f"2025-03-0{day}", "--last-day", f"2025-03-0{day}")
+        assert run("query", "backfill_report_days", "--source", f"{tmp_path}/{day}", *days) == 0
+
+    backfill(day=1, clicks=5)
+    backfill(day=2, clicks=6)
+    assert sorted(values(warehouse.read("campaign_days"), "total_clicks")) == [5, 6]
+    with pytest.raises(SystemExit):
+        run("query", "wasted_spend", "--first-day", "2025-03-01")
+
+
+def test_a_zero_byte_export_exits_with_one_and_leaves_the_tables(run, warehouse, tmp_path):
+    file = tmp_path / "export.csv"
+    file.write_text(",".join(LOG_COLUMNS) + "\n1,10,100,30-34,M,7,1000,10,12.5,2,1\n")
+    assert run("refresh", "--csv", str(file), "--min-rows", "2") == 1
+    assert run("refresh", "--csv", str(file)) == 0
+    file.write_text("")
+    assert run("refresh", "--csv", str(file)) == 1
+    assert warehouse.read("staging").count() == warehouse.read(CAMPAIGN_METRICS).count() == 1
 
 
 def test_the_audit_names_file_and_line(run, warehouse, tmp_path):

@@ -2,7 +2,9 @@
 
 import csv
 import gzip
+import io
 import itertools
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,14 +14,16 @@ from pyspark.sql import functions as F
 from adlogs.errors import DataError
 from adlogs.functions.csv_fields import MISSING_TOKENS, has_unclosed_quote, split_fields
 from adlogs.functions.numbers import parse_decimal, parse_whole
+from adlogs.operators.csv_parsing import parse_headers, parse_lines
 from adlogs.operators.frames import local_frame
+from adlogs.operators.joins import BROADCAST_BYTES_SETTING
 from adlogs.plans import sql
-from adlogs.plans.csv_load import load_csv, load_csv_files, typed_rows
+from adlogs.plans.csv_load import FILE_FINDINGS, load_csv, load_csv_files, typed_rows
 from adlogs.plans.models import publish_data_model
 from adlogs.plans.nightly import metrics_published_by, refresh_from_csv
 from adlogs.quality.csv_audit import malformed_lines
 from adlogs.schema import EXPORT_COLUMNS
-from adlogs.sources import csv_export
+from adlogs.sources import csv_export, csv_records
 from adlogs.sources.csv_export import CsvExport
 from adlogs.sources.warehouse import DATA_MODEL, STAGING
 from tests.compare import assert_matches_sql
@@ -125,6 +129,76 @@ def test_a_load_refuses_damaged_files_and_keeps_extra_columns(spark, warehouse,
     assert "1.csv lacks approved_conversion, impressions, spent, total_conversion" in caplog.text
     assert "refused 2.csv: malformed lines {'bad_number': 1}" in caplog.text
     assert "refused 3.csv" in caplog.text
+    statuses = values(warehouse.read(FILE_FINDINGS).orderBy("file_name"), "status")
+    assert statuses == ["loaded", "bad_lines", "bad_header"]
+
+
+def test_a_refused_file_with_a_very_wide_header_costs_only_itself(spark, warehouse):
+    wide = ",".join(["ad_id", *(f"extra{number}" for number in range(10_001))])
+    load = load_csv(landed(spark, {wide: ["x"], "ad_id": ["1"]}), warehouse)
+    assert (load.written, warehouse.read(STAGING).columns) == (1, list(EXPORT_COLUMNS))
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize(
+    ("files", "reason"),
+    [
+        (None, "does not exist"),
+        ([], "holds no files"),
+        ([b""], "it is empty"),
+        ([b"ad_id,ad_n\xffme\n1,a"], "header is not UTF-8"),
+        ([b"ad_id,ad_name\n1,caf\xe9"], "not_utf8"),
+        ([b'ad_name\n"never closed\nmore', b"ad_id\n\n"], "unclosed_quote"),
+    ],
+)
+def test_an_unreadable_export_fails_the_load(warehouse, tmp_path, files, reason, multiline):
+    if files is not None:
+        (tmp_path / "export").mkdir()
+    for number, content in enumerate(files or []):
+        (tmp_path / "export" / f"{number}.csv").write_bytes(content)
+    with pytest.raises(DataError, match=reason):
+        load_csv_files(str(tmp_path / "export"), warehouse, multiline)
+    assert not warehouse.table(STAGING).exists()
+
+
+@pytest.mark.parametrize("reachable", [True, False])
+def test_any_line_end_loads_and_a_repeated_header_is_a_line(
+    warehouse, tmp_path, monkeypatch, reachable
+):
+    monkeypatch.setattr(csv_export, "is_reachable", lambda file: reachable)
+    for number, end in enumerate(["\n", "\r\n", "\r"]):
+        lines = [*[" "] * number, "ad_name", f"ad {number}", "ad_name", ""]
+        (tmp_path / f"100% of {number}+.csv").write_bytes(end.join(lines).encode("utf-8-sig"))
+    (tmp_path / "empty.csv").write_text("")
+    assert load_csv_files(f"{tmp_path}/*.csv", warehouse).refused_files == 1
+    names = sorted(values(warehouse.read(STAGING), "ad_name"))
+    assert names == ["ad 0", "ad 1", "ad 2", *["ad_name"] * 3]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
+def test_records_may_span_lines_and_splits(warehouse, tmp_path, monkeypatch, end):
+    monkeypatch.setattr(csv_records, "SPLIT_BYTES", 97)
+    draw, text = random.Random(end), io.StringIO()
+    names = ["x" + "".join(draw.choices('a,"\n\r', k=draw.randrange(12))) for _ in range(150)]
+    rows = list(enumerate([*names, "\n" * 400, "1,a\n" * 100]))
+    csv.writer(text, quoting=csv.QUOTE_STRINGS, lineterminator=end).writerows(rows)
+    content = f'ad_id,ad_name{end}-1,5" disk{end}{text.getvalue()}'.encode()
+    (tmp_path / "plain.csv").write_bytes(content)
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(content))
+    load_csv_files(f"{tmp_path}/p*.csv*", warehouse, multiline=True)
+    staged = sorted(values(warehouse.read(STAGING), "ad_id", "ad_name"))
+    assert staged == sorted([(-1, '5" disk'), *rows] * 2)
+
+
+def test_a_file_of_many_splits_is_scanned_once_and_not_shuffled(spark, tmp_path, setting):
+    (tmp_path / "export.csv").write_text("ad_id" + "\n1234567" * 5000)
+    setting("spark.sql.files.maxPartitionBytes", 400)
+    setting(BROADCAST_BYTES_SETTING, 1000)
+    export = CsvExport.from_files(spark, str(tmp_path))
+    parsed = parse_lines(export.lines, parse_headers(export.files))
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 1
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 2
 
 
 def test_an_extra_column_may_have_any_name(spark, warehouse):
@@ -145,7 +219,7 @@ def test_an_all_or_nothing_load_stops_at_a_damaged_file(spark, warehouse):
 def test_an_export_of_damaged_files_only_stops_the_refresh(spark, warehouse, tmp_path):
     (tmp_path / "export.csv").write_text("ad_id\n1\nx")
     run = refresh_from_csv(str(tmp_path / "export.csv"), warehouse)
-    assert run.results[0].error == "1 of the export's 1 files are damaged"
+    assert run.results[0].error.startswith("1 of 1 files are damaged")
     assert not warehouse.table(STAGING).exists()
     assert values(metrics_published_by(run, warehouse), "campaign_id", "reach") == []
 
@@ -156,7 +230,7 @@ def test_lines_keep_their_numbers_however_files_are_split(spark, tmp_path, setti
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
     setting("spark.sql.files.maxPartitionBytes", 300)
     setting("spark.sql.files.openCostInBytes", 1)
-    export = CsvExport.from_files(spark, str(tmp_path))
+    export = CsvExport.with_line_numbers(spark, str(tmp_path))
     setting("spark.sql.files.maxPartitionBytes", 1000)
     assert values(export.files, "header") == ["ad_id", "ad_id"]
     for file_id in values(export.files, "file_id"):
@@ -164,12 +238,11 @@ def test_lines_keep_their_numbers_however_files_are_split(spark, tmp_path, setti
         assert sorted(read) == list(enumerate(lines, start=1))[1:]
 
 
-def test_the_lines_of_a_large_gzip_file_are_spread_over_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_export, "LINES_PER_TASK", 100)
+def test_the_lines_of_a_large_gzip_file_are_spread_over_tasks(spark, tmp_path):
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"ad_id" + b"\n7" * 999))
-    lines = CsvExport.from_files(spark, str(tmp_path)).lines
+    lines = CsvExport.from_files(spark, str(tmp_path)).lines.where("header_of IS NULL")
     per_task = values(lines.groupBy(F.spark_partition_id()).count(), "count")
-    assert sum(per_task) == 999 and max(per_task) < 200
+    assert sum(per_task) == 999 and max(per_task) <= 1000 / spark.sparkContext.defaultParallelism
 
 
 def test_the_header_is_the_first_line_that_is_not_blank(spark, tmp_path, setting):
@@ -177,9 +250,11 @@ def test_the_header_is_the_first_line_that_is_not_blank(spark, tmp_path, setting
     (tmp_path / "blank.csv").write_text("\n\t\n")
     (tmp_path / "empty.csv").write_text("")
     setting("spark.sql.files.maxPartitionBytes", 300)
-    export = CsvExport.from_files(spark, str(tmp_path))
-    assert values(export.files, "header") == ["ad_id"]
-    assert values(typed_rows(export), "line_id", "ad_id") == [(202, 7)]
+    for read in (CsvExport.from_files, CsvExport.with_line_numbers):
+        export = read(spark, str(tmp_path))
+        assert values(export.files.orderBy("file_name"), "header") == [None, None, "ad_id"]
+        assert values(typed_rows(export), "ad_id") == [7]
+    assert values(typed_rows(export), "line_id") == [202]
 
 
 def test_the_parts_of_a_file_are_refused_together(spark, warehouse, tmp_path):
