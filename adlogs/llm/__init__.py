@@ -1,8 +1 @@
 """Preparing text for language-model training: filtering, deduplicating, searching and packing."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The code that runs inside tasks travels with them, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

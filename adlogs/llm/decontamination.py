@@ -8,6 +8,7 @@ with a common minimum make a candidate, which is verified on the shingles of the
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlogs.llm.arrays import bounds_of, distinct, list_array, owners, ranges, struct_array
+from adlogs.llm.arrays import bounds_of, distinct, owners, ranges, sums
 from adlogs.llm.texts import Words, map_texts, permutations, text_or_empty
 from adlogs.operators.frames import union_all
 from adlogs.sources.scratch import materialize, store_and_measure
@@ -29,10 +30,14 @@ MISS_CHANCE = 1e-6
 # What an item's entries in the index take, counted as bytes of text.
 _ITEM_BYTES = 200
 _MATCHES = "array<struct<item_id: long, shared_shingles: long, item_shingles: long>>"
+_MATCH = pa.struct(dict.fromkeys(["item_id", "shared_shingles", "item_shingles"], pa.int64()))
 
 
 class _Partition(NamedTuple):
-    """The items of more than half of ``size`` and up to ``size`` shingles, by their minima."""
+    """The items of more than half of ``size`` and up to ``size`` shingles, by their minima.
+
+    ``may_be_minimum``, indexed by a value's low bits, spares most values the search among them.
+    """
 
     size: int
     permutations: int
@@ -128,7 +133,7 @@ def _index(items: pa.Table, width: int, min_containment: float) -> _Index:
         minima = np.ravel([np.minimum.reduceat(hashes * it, starts) for it in permutations(count)])
         order = np.argsort(minima)
         may_be_minimum = np.zeros(1 << min(len(minima).bit_length() + 6, 25), bool)
-        may_be_minimum[minima % len(may_be_minimum)] = True
+        may_be_minimum[minima & (len(may_be_minimum) - 1)] = True
         holders = np.tile(members.astype(np.int32), count)[order]
         partitions.append((size, count, minima[order], holders, may_be_minimum))
     return _Index(items["item_id"].to_numpy(), shingles, bounds, partitions)
@@ -142,31 +147,33 @@ def _permutations_needed(item_size: int, window_size: int, containment: float) -
 
 def _search(texts: pa.Array, index: _Index, width: int, min_containment: float) -> pa.Array:
     shingles, bounds = Words.alphanumeric(texts).shingles(width)
-    partitions = [_Partition(*fields) for fields in index.partitions]
-    text, item = _candidates(shingles.astype(np.uint32), bounds, partitions)
-    shared = np.zeros(len(text), np.int64)
-    for pair in range(len(text)):
-        if pair == 0 or text[pair] != text[pair - 1]:
-            present = np.sort(shingles[bounds[text[pair]] : bounds[text[pair] + 1]])
-        wanted = index.shingles[index.bounds[item[pair]] : index.bounds[item[pair] + 1]]
-        shared[pair] = (present.take(np.searchsorted(present, wanted), mode="clip") == wanted).sum()
-    sizes = index.bounds[item + 1] - index.bounds[item]
-    holds = shared / sizes >= min_containment
-    matches = struct_array(item_id=index.item_ids[item], shared_shingles=shared, item_shingles=sizes)
-    return list_array(matches.filter(holds), np.searchsorted(text[holds], np.arange(len(bounds))))
-
-
-def _candidates(hashes: np.ndarray, bounds: np.ndarray, partitions: list[_Partition]) -> np.ndarray:
-    """The sorted texts and their items for which some window has one of the item's minima."""
-    pairs = [np.empty((2, 0), np.int64)]
-    for partition in partitions:
-        text, minima = _window_minima(hashes, bounds, partition)
-        minima = minima.ravel()
-        likely = np.flatnonzero(partition.may_be_minimum[minima % len(partition.may_be_minimum)])
-        first, end = (partition.minima.searchsorted(minima[likely], it) for it in ("left", "right"))
-        window = np.repeat(likely, end - first) % max(len(text), 1)
-        pairs.append(np.stack([text[window], partition.items[ranges(first, end - first)]]))
-    return np.unique(np.concatenate(pairs, axis=1), axis=1)
+    matches: list[list[tuple]] = [[] for _ in range(len(texts))]
+    for partition in map(_Partition._make, index.partitions):
+        for text, items in _candidates(shingles.astype(np.uint32), bounds, partition):
+            present = np.sort(shingles[bounds[text] : bounds[text + 1]])
+            sizes = index.bounds[items + 1] - index.bounds[items]
+            wanted = index.shingles[ranges(index.bounds[items], sizes)]
+            is_present = present.take(present.searchsorted(wanted), mode="clip") == wanted
+            shared = sums(is_present, bounds_of(sizes))
+            found = np.column_stack([index.item_ids[items], shared, sizes])
+            matches[text].extend(map(tuple, found[shared / sizes >= min_containment].tolist()))
+    return pa.array(matches, pa.list_(_MATCH))
+
+
+def _candidates(
+    hashes: np.ndarray, bounds: np.ndarray, partition: _Partition
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each text that has any, with the items that share a minimum with one of its windows."""
+    window_texts, minima = _window_minima(hashes, bounds, partition)
+    minima = minima.T.ravel()
+    likely = np.flatnonzero(partition.may_be_minimum[minima & (len(partition.may_be_minimum) - 1)])
+    first = partition.minima.searchsorted(minima[likely])
+    is_hit = partition.minima.take(first, mode="clip") == minima[likely]
+    texts, starts = np.unique(window_texts[likely[is_hit] // partition.permutations], True)
+    for text, hits in zip(texts.tolist(), np.split(first[is_hit], starts)[1:], strict=True):
+        hits = np.unique(hits)
+        holders = partition.minima.searchsorted(partition.minima[hits], "right") - hits
+        yield text, np.unique(partition.items[ranges(hits, holders)])
 
 
 def _window_minima(

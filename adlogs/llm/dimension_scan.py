@@ -19,7 +19,7 @@ _VALUES_PER_STEP = 1 << 20
 
 
 class Checkpoints(NamedTuple):
-    """Where each block of columns ends, and the largest credible share of a distance up to there."""
+    """Where each block of columns ends, and the largest credible share of a distance so far."""
 
     ends: np.ndarray
     shares: np.ndarray
@@ -58,7 +58,7 @@ def column_blocks(rotated: np.ndarray, tests: Checkpoints) -> list[np.ndarray]:
 def scan(
     queries: Vectors, floors: np.ndarray, block: Vectors, tests: Checkpoints, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's ``k`` best other rows that reach its floor: (query, row, exact inner product)."""
+    """Each query's ``k`` best other rows that reach its floor: (query, row, exact score)."""
     left, right = queries.column_blocks[0], block.column_blocks[0]
     partial = _squares(left)[:, None] + _squares(right) - 2 * (left @ right.T)
     partial[queries.ids[:, None] == block.ids] = np.inf

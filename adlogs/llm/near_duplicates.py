@@ -229,11 +229,12 @@ def _across_groups(pooled: DataFrame, block_places: int) -> DataFrame:
     # The largest group's blocks have the negative numbers.
     block = "if(component_id = largest, ~pmod(set_id, largest_blocks), pmod(set_id, other_blocks))"
     partners = "sequence(if(block < 0, 0, -largest_blocks), other_blocks - 1)"
+    tile = "shiftleft(least(block, partner), 32) + greatest(block, partner)"
     return (
         pooled.join(as_lookup(layout), "pool")
         .withColumn("block", F.expr(block))
         .withColumn("partner", F.explode(F.array_remove(F.expr(partners), F.col("block"))))
-        .withColumn("tile", F.expr("shiftleft(least(block, partner), 32) + greatest(block, partner)"))
+        .withColumn("tile", F.expr(tile))
     )
 
 
@@ -260,5 +261,8 @@ def _smallest_reachable(edges: DataFrame) -> DataFrame:
 
 
 def _regrouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    joined = rows.join(groups, "component_id", "left")
-    return joined.withColumn("component_id", F.coalesce("smallest", "component_id")).drop("smallest")
+    return (
+        rows.join(groups, "component_id", "left")
+        .withColumn("component_id", F.coalesce("smallest", "component_id"))
+        .drop("smallest")
+    )

@@ -8,7 +8,7 @@ best there is the floor below which the candidates of its other lists are abando
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +24,13 @@ from adlogs.llm.dimension_scan import (
     directions,
     scan,
 )
+from adlogs.llm.sampling import bounded_sample
 from adlogs.operators.joins import as_lookup
 from adlogs.sources.scratch import materialize, store_and_measure
 
 NEIGHBOURS = 20
 TARGET_RECALL = 0.97
-SAMPLE_VALUES = 2**21
+SAMPLE_VALUES = 2**24
 SIGNIFICANCE = 0.002
 ROWS_PER_BLOCK = 4096
 
@@ -39,6 +40,7 @@ _CALIBRATION_QUERIES = 256
 _PAIRS_PER_SCAN = 1 << 17
 # The share of a query's lists that it scans before it has a floor.
 _FIRST_SHARE = 0.08
+_BLOCKS = "list long, part long, ids binary, originals binary, columns array<binary>"
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,7 @@ def build_index(
     """
     shape = F.struct(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1)))
     rows, (count, dimensions) = store_and_measure(_usable(vectors), shape, materialize)
-    drawn = rows.orderBy(F.xxhash64("id")).limit(max(sample_values // dimensions, 1))
+    drawn = bounded_sample(rows, "id", max(sample_values // dimensions, 1))
     sample = _matrix(drawn.toArrow()["vector"], dimensions)
     lists = min(math.isqrt(count), len(sample) // _SAMPLE_ROWS_PER_LIST)
     centroids = _centroids(sample, lists) if lists > 1 else np.ones((1, dimensions), np.float32)
@@ -96,7 +98,7 @@ def build_index(
     blocks = (
         _in_parts(materialize(listed), "part", rows_per_block)
         .groupBy("list", "part")
-        .applyInArrow(store, "list long, part long, ids binary, originals binary, columns array<binary>")
+        .applyInArrow(store, _BLOCKS)
     )
     probes = _probes_needed(sample, centroids, k, target_recall)
     return VectorIndex(materialize(blocks), rotation, centroids, probes, tests, rows_per_block)
@@ -121,6 +123,18 @@ def search(index: VectorIndex, queries: DataFrame, k: int = NEIGHBOURS) -> DataF
     return _best(others.unionByName(first.drop("rank")), k)
 
 
+def measure_recall(index: VectorIndex, queries: DataFrame, k: int = NEIGHBOURS) -> float:
+    """The share of the queries' true ``k`` nearest that ``search`` finds; 1 if there are none.
+
+    The truth takes a scan of every list without the tests, so give a sample of the queries.
+    """
+    no_tests = index.tests._replace(shares=np.ones_like(index.tests.shares))
+    truth = search(replace(index, probes=len(index.centroids), tests=no_tests), queries, k)
+    found = search(index, queries, k).selectExpr("query_id", "vec_id", "1D AS hit")
+    both = truth.join(found, ["query_id", "vec_id"], "left")
+    return both.selectExpr("coalesce(avg(coalesce(hit, 0)), 1)").first()[0]
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     return (
         vectors.selectExpr("bigint(vec_id) AS id", "embedding AS vector")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adlogs.llm.arrays import list_array
 from adlogs.llm.boosting import Forest, fit_forest
+from adlogs.llm.sampling import bounded_sample
 from adlogs.llm.statistics import text_statistics
 from adlogs.llm.texts import map_texts
 
@@ -29,17 +30,15 @@ def train_quality_model(
     ids. Null labels and null ids are ignored, and labels that disagree count by their mean. With
     no labelled document, the model scores every text 0.5.
     """
-    drawn = (
+    labelled = (
         labels.where("quality IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("label"))
         .join(documents.select("doc_id"), "doc_id", "semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
     examples = (
         documents.select("doc_id", "text")
-        .join(F.broadcast(drawn), "doc_id")
+        .join(F.broadcast(bounded_sample(labelled, "doc_id", max_examples)), "doc_id")
         .select("doc_id", "label", map_texts("text", _feature_lists, "array<double>").alias("row"))
         .distinct()
         .orderBy(F.xxhash64("doc_id", "row"))

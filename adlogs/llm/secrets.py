@@ -107,8 +107,10 @@ def redact_secrets(
     scanner = _Scanner(documents.sparkSession, vocabulary, max_characters_per_token)
 
     def redacted(texts: pa.Array) -> pa.Array:
-        scanned = zip(texts, scanner.scan(texts), strict=True)
-        changed = [_redact(it.as_py(), found, placeholder) if found else None for it, found in scanned]
+        changed = [
+            _redact(text.as_py(), found, placeholder) if found else None
+            for text, found in zip(texts, scanner.scan(texts), strict=True)
+        ]
         return pa.array(changed, pa.string())
 
     return documents.withColumn("text", F.coalesce(map_texts("text", redacted, "string"), "text"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from adlogs.operators.frames import union_all
 from adlogs.operators.joins import as_lookup
-from adlogs.sources.scratch import materialize, store_and_measure
+from adlogs.sources.scratch import checkpoint, materialize, store_and_measure
 
 MAX_SHARD_BYTES = 64 * 1024 * 1024
 # What a row counts beside its text, so that empty rows fill a shard too.
@@ -87,30 +87,38 @@ def _prefix(depth: int | str, address: str = "address") -> Column:
 
 
 def _directory(sizes: DataFrame, shallowest: int, deepest: int, max_bytes: int) -> DataFrame:
-    """For each used ``slot`` of ``deepest`` bits, the ``entry`` of the bucket that it belongs to.
+    """For each ``slot`` of ``deepest`` bits, the ``entry`` of the bucket that it belongs to.
 
     That is its shortest prefix that fits or cannot split. A slot with none needs a subdirectory.
     """
-    slots = sizes.groupBy(_prefix(deepest).alias("slot")).agg(
+    slots = sizes.groupBy(_prefix(deepest)).agg(
         F.sum("n_bytes").alias("bytes"),
         F.max("n_bytes").alias("largest_row"),
         F.min("address").alias("lowest"),
         F.max("address").alias("highest"),
     )
-    # A bucket has at most a few slots for each shard that it splits into.
-    bucket = Window.partitionBy("depth", _prefix("depth", "lowest"))
-    size, largest_row = F.sum("bytes").over(bucket), F.max("largest_row").over(bucket)
-    is_one_address = F.min("lowest").over(bucket) == F.max("highest").over(bucket)
-    rows_per_page = F.when(
-        size > F.greatest(F.lit(max_bytes), largest_row),
-        F.greatest(F.floor(max_bytes / largest_row), F.lit(1)),
-    )
-    entry = F.struct("depth", rows_per_page.alias("rows_per_page"))
-    return (
+    buckets = checkpoint(
         slots.withColumn("depth", F.explode(F.sequence(F.lit(shallowest), F.lit(deepest))))
-        .select("slot", F.when((size <= max_bytes) | is_one_address, entry).alias("entry"))
-        .groupBy("slot")
-        .agg(F.min("entry").alias("entry"))
+        .groupBy("depth", _prefix("depth", "lowest").alias("bits"))
+        .agg(
+            F.sum("bytes").alias("bytes"),
+            F.max("largest_row").alias("largest_row"),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
+        )
+        .withColumn("splits", F.expr(f"bytes > {max_bytes} AND lowest < highest"))
+    )
+    halves = buckets.where("splits").selectExpr(
+        "depth + 1 AS depth", "explode(array(2 * bits, 2 * bits + 1)) AS bits"
+    )
+    reached = buckets.join(halves, ["depth", "bits"], "semi").union(
+        buckets.where(F.col("depth") == shallowest)
+    )
+    overflows = f"bytes > greatest({max_bytes}, largest_row)"
+    rows_per_page = f"if({overflows}, greatest({max_bytes} div largest_row, 1), NULL)"
+    return reached.where(f"NOT splits OR depth = {deepest}").select(
+        F.explode(F.sequence(_prefix(deepest, "lowest"), _prefix(deepest, "highest"))).name("slot"),
+        F.expr(f"if(splits, NULL, struct(depth, {rows_per_page} AS rows_per_page)) AS entry"),
     )
 
 

@@ -55,7 +55,8 @@ def _word_statistics(words: Words) -> dict[str, np.ndarray]:
     line_bounds = np.searchsorted(line_starts, words.bounds)
     lines = np.diff(line_bounds)
     distinct_lines = np.diff(distinct(words.run_hashes(line_starts, line_ends), line_bounds)[1])
-    stutters = (words.hashes == np.roll(words.hashes, 1)) & (np.diff(owners(counts), prepend=-1) == 0)
+    follows_word = np.diff(owners(counts), prepend=-1) == 0
+    stutters = follows_word & (words.hashes == np.roll(words.hashes, 1))
 
     def per_word(values: np.ndarray) -> np.ndarray:
         return _share(sums(values, words.bounds), counts)

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlogs.llm.boosting import Forest, fit_forest
+from adlogs.llm.sampling import bounded_sample
 from adlogs.operators.joins import as_lookup
 
 ALLOW, BLOCK = "allow", "block"
@@ -95,9 +96,10 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def label_urls(
     pages: DataFrame, rules: Sequence[Rule], spam_words: Sequence[str] = SPAM_WORDS
 ) -> DataFrame:
-    """Labels to start from: a rule's ``verdict``, else block for a spam word in the host, else allow.
+    """Labels to start from: a rule's ``verdict``, else block if the host has a spam word.
 
-    The trees never see the words, so they learn what such URLs look like and find others like them.
+    All other URLs count as allowed. The trees never see the words, so they learn what such URLs
+    look like and find others like them.
     """
     words = F.lit(list(spam_words)).cast("array<string>")
     spam = F.when(F.arrays_overlap(F.split("host", "[^a-z]+"), words), BLOCK).otherwise(ALLOW)
@@ -122,8 +124,8 @@ def train_url_model(
         .groupBy("suffix")
         .agg(F.count("*").alias("urls"), block_rate.alias("block_rate"))
     )
-    drawn = urls.where("blocked IS NOT NULL").orderBy(F.xxhash64("url"), "blocked")
-    examples = _with_features(drawn.limit(max_examples), suffixes).select("blocked", *FEATURES)
+    drawn = bounded_sample(urls.where("blocked IS NOT NULL"), "url", max_examples)
+    examples = _with_features(drawn, suffixes).select("blocked", *FEATURES)
     table = np.array(sorted(examples.collect()), float).reshape(-1, 1 + len(FEATURES))
     return UrlModel(fit_forest(table[:, 1:], table[:, 0], trees, depth), suffixes)
 

@@ -13,7 +13,6 @@ from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -22,6 +21,7 @@ from adlogs.llm.texts import text_or_empty
 from adlogs.llm.warc_records import Record, digest, encode_record, read_records, whole_number
 from adlogs.operators.joins import as_lookup
 from adlogs.sources.storage import Folder
+from adlogs.sources.task_files import resolve
 
 ARCHIVE_BYTES = 1024**3
 MANIFEST = "_manifest"
@@ -77,12 +77,12 @@ def write_warc(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_encode_page(date=date, **page) for page in _rows(batches))
         for first in records:
-            name = f"{uuid.uuid4().hex}.warc.gz"
-            size = _write_archive(f"{target}/{name}", itertools.chain([first], records), archive_bytes)
+            name, remaining = f"{uuid.uuid4().hex}.warc.gz", itertools.chain([first], records)
+            size = _write_archive(f"{target}/{name}", remaining, archive_bytes)
             yield pa.record_batch({"name": [name], "bytes": [size]})
 
-    archives = _with_originals(pages, min_revisit_bytes).mapInArrow(write, "name string, bytes long")
-    archives.write.parquet(folder.path(MANIFEST))
+    marked = _with_originals(pages, min_revisit_bytes)
+    marked.mapInArrow(write, "name string, bytes long").write.parquet(folder.path(MANIFEST))
 
 
 def read_warc(spark: SparkSession, location: str) -> DataFrame:
@@ -164,7 +164,7 @@ def _encode_page(
 
 def _write_archive(file: str, records: Iterator[bytes], archive_bytes: int) -> int:
     """Write records until the archive is full, and give it its name once it is complete."""
-    file_system, path = _resolve(file)
+    file_system, path = resolve(file)
     file_system.create_dir(path.rpartition("/")[0])
     size = 0
     with file_system.open_output_stream(f"{path}.open", None, _BATCH_BYTES) as archive:
@@ -178,7 +178,7 @@ def _write_archive(file: str, records: Iterator[bytes], archive_bytes: int) -> i
 
 def _read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for listed in _rows(batches):
-        file_system, path = _resolve(listed["file"])
+        file_system, path = resolve(listed["file"])
         rows, size = [], 0
         with file_system.open_input_file(path) as archive:
             for record in read_records(io.BufferedReader(archive, _BATCH_BYTES)):
@@ -211,8 +211,3 @@ def _as_row(file: str, record: Record) -> dict:
         "payload": payload,
         "error": record.error,
     }
-
-
-def _resolve(file: str) -> tuple[FileSystem, str]:
-    """The file system and path of a location as Hadoop spells it."""
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(file, safe="/:@")))

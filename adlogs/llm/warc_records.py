@@ -133,4 +133,5 @@ def _agrees(stated: str | None, data: bytes) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
     actual = hashlib.new(algorithm, data).digest()
-    return value.rstrip("=") in (base64.b32encode(actual).decode().lower().rstrip("="), actual.hex())
+    in_base_32 = base64.b32encode(actual).decode().lower().rstrip("=")
+    return value.rstrip("=") in (in_base_32, actual.hex())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adlogs.operators.frames import local_frame
 
 SYLLABLES = "ba de fi go hu ka le mi no pu ré sa ti vo wü zan".split()
-WORDS = ["".join(parts) for size in (1, 2, 3) for parts in itertools.product(SYLLABLES, repeat=size)]
+WORDS = ["".join(parts) for n in (1, 2, 3) for parts in itertools.product(SYLLABLES, repeat=n)]
 # Names that the operators use for their results or on the way to them.
 CLASHING_NAMES = (
     "address block bucket component_id content count cuts depth document entry findings group hash "

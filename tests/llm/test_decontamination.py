@@ -36,7 +36,8 @@ def test_items_of_every_size_are_found_whole_and_edited(spark, threshold, block_
     texts = []
     for seed in range(150):
         item = edited(draw.choice(items)[1], draw.randrange(4), seed)
-        texts.append((seed, f"{prose(seed, draw.randrange(40))} {item} {prose(-seed - 1, seed % 3)}"))
+        before, after = prose(seed, draw.randrange(40)), prose(1000 + seed, seed % 3)
+        texts.append((seed, f"{before} {item} {after}"))
     given = documents(spark, texts), benchmark(spark, items)
     expected = all_matches(texts, items, threshold)
     assert 30 < len(expected) < 140
@@ -52,7 +53,8 @@ def test_the_query_agrees_with_brute_force_and_shuffles_no_document(spark, mediu
         return list(zip(table[key].to_pylist(), table["text"].to_pylist(), strict=True))
 
     leaks = queries.benchmark_leaks(spark, medium_source)
-    assert tuples(leaks) == all_matches(rows("documents", "doc_id"), rows("benchmark", "item_id"), 0.8)
+    expected = all_matches(rows("documents", "doc_id"), rows("benchmark", "item_id"), 0.8)
+    assert tuples(leaks) == expected
     assert "Exchange" not in plan(leaks)
 
 
@@ -60,7 +62,8 @@ def test_odd_rows(spark):
     item = prose(1, 2)
     items = [(1, item), (1, item), (2, item), (None, item), (3, None), (4, ""), (5, "too short")]
     clean = [(1, None), (2, ""), (3, "too short")]
-    leaking = [(4, item.upper().replace(" ", "!! ")), (None, item), (5, f"{prose(2, 20_000)} {item}")]
+    leaking = [(4, item.upper().replace(" ", "!! ")), (None, item)]
+    leaking.append((5, f"{prose(2, 20_000)} {item}"))
     given = documents(spark, [*clean, *leaking, leaking[0]]), benchmark(spark, items)
     found = tuples(find_contamination(*given), "doc_id", "item_id")
     assert found == in_order((doc_id, item_id) for doc_id in (None, 4, 4, 5) for item_id in (1, 2))

@@ -35,14 +35,18 @@ def test_the_query_agrees_with_brute_force(spark, medium_source):
     assert tuples(queries.duplicate_groups(spark, medium_source)) == expected
 
 
-@pytest.mark.parametrize(("width", "sets_per_block", "broadcast_bytes"), [(2, 8, 0), (5, 30, 10**8)])
+@pytest.mark.parametrize(
+    ("width", "sets_per_block", "broadcast_bytes"), [(2, 8, 0), (5, 30, 10**8)]
+)
 def test_no_link_is_lost_near_the_threshold(
     spark, setting, many_partitions, width, sets_per_block, broadcast_bytes
 ):
     setting(BROADCAST_BYTES_SETTING, broadcast_bytes)
     draw, most_edits = random.Random(width), 24 // width
     texts = [edited(prose(n % 3), draw.randint(most_edits // 3, most_edits), n) for n in range(200)]
-    chain = itertools.accumulate(range(40), lambda it, n: edited(it, 8 // width, n), initial=prose(9))
+    chain = [prose(9)]
+    for seed in range(40):
+        chain.append(edited(chain[-1], 8 // width, seed))
     texts += [*chain, *[prose(10)] * 50, *(f"{prose(11)} {prose(n, 1)}" for n in range(20, 60))]
     draw.shuffle(texts)
     rows = list(enumerate(texts))
@@ -52,9 +56,12 @@ def test_no_link_is_lost_near_the_threshold(
 
 def test_work_stays_linear_for_near_copies_and_a_shared_passage(spark, monkeypatch):
     shipped, links = [], near_duplicates._links
-    monkeypatch.setattr(
-        near_duplicates, "_links", lambda tiles, *rest: shipped.append(tiles.count()) or links(tiles, *rest)
-    )
+
+    def counted_links(tiles, *arguments):
+        shipped.append(tiles.count())
+        return links(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted_links)
     texts = [edited(prose(0, 30), 1, n) for n in range(400)]
     texts += [f"{prose(1)} {prose(n, 4)}" for n in range(2, 402)]
     result = near_duplicate_groups(documents(spark, enumerate(texts)), sets_per_block=16)
@@ -87,7 +94,7 @@ def test_odd_rows(spark):
 
 def test_an_id_with_two_texts_links_the_copies_of_both(spark):
     rows = [(1, prose(1)), (2, prose(2)), (3, prose(1)), (3, edited(prose(2), 1, 0))]
-    assert {row.component_id for row in near_duplicate_groups(documents(spark, rows)).collect()} == {1}
+    assert tuples(near_duplicate_groups(documents(spark, rows)), "component_id") == [(1,)] * 4
 
 
 def test_no_documents(spark):

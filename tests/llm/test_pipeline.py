@@ -36,13 +36,15 @@ def test_each_stage_catches_its_own_fault_and_nothing_else(spark, medium_source)
     }
     docs = frame(spark, [(n, text, "en", "web", len(text)) for n, text in texts.items()], COLUMNS)
     schema, expected = docs.dtypes, set(texts)
-    for (_, stage), dropped in zip(corpus_pipeline.STAGES, [{20}, {21, 22}, {23}, set()], strict=False):
+    faults = [{20}, {21, 22}, {23}, set()]
+    for (_, stage), dropped in zip(corpus_pipeline.STAGES[:-1], faults, strict=True):
         docs = materialize(stage(spark, docs, medium_source))
         expected -= dropped
         assert docs.dtypes == schema
         assert tuples(docs, "doc_id") == sorted(zip(expected))
     texts[24] = texts[24].replace("hunter2222", "<SECRET>")
-    assert tuples(docs, "doc_id", "text", "n_chars") == [(n, texts[n], len(texts[n])) for n in sorted(expected)]
+    kept = [(doc_id, texts[doc_id], len(texts[doc_id])) for doc_id in sorted(expected)]
+    assert tuples(docs, "doc_id", "text", "n_chars") == kept
     packed = corpus_pipeline.pack_sequences(spark, docs, medium_source)
     assert tuples(packed.where("start = 0"), "doc_id") == sorted(zip(expected))
 

@@ -47,9 +47,10 @@ def test_the_trees_learn_an_interaction_and_are_walked_alike_row_by_row():
     forest = fit_forest(features[500:], truth[500:].astype(float), trees=20, depth=3)
     chances = forest.probabilities(features[:500])
     assert np.mean((chances > 0.5) == truth[:500]) > 0.98
+    trees = list(zip(forest.feature, forest.threshold, forest.leaf, strict=True))
     for row, chance in zip(features[:20], chances, strict=False):
         log_odds = forest.prior
-        for feature, threshold, leaf in zip(forest.feature, forest.threshold, forest.leaf, strict=True):
+        for feature, threshold, leaf in trees:
             node = 0
             while node < len(feature):
                 node = 2 * node + (2 if row[feature[node]] > threshold[node] else 1)
@@ -69,7 +70,8 @@ def test_held_out_labels_are_predicted_and_never_learnt(spark, medium_source, tm
         row["quality"] = 1 - row["quality"]
     pq.write_table(pa.Table.from_pylist(marked), tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{medium_source}/documents.parquet")
-    assert {row.doc_id: row for row in queries.quality_scores(spark, str(tmp_path)).collect()} == result
+    again = queries.quality_scores(spark, str(tmp_path)).collect()
+    assert {row.doc_id: row for row in again} == result
 
 
 def test_odd_rows(spark):
@@ -81,7 +83,8 @@ def test_odd_rows(spark):
     model = train_quality_model(given, labels(spark, marks), max_examples=50)
     kept = keep_good(given, model)
     assert kept.columns == given.columns
-    assert tuples(kept.where("length(text) > 0"), "doc_id") == [(None,), (1,), *zip(range(1, 62, 2))]
+    good_ids = [None, 1, *range(1, 62, 2)]
+    assert tuples(kept.where("length(text) > 0"), "doc_id") == list(zip(good_ids))
     (null,), (empty,) = given.where("doc_id > 61").select(quality_score("text", model)).collect()
     assert 0 < null == empty < 1
 

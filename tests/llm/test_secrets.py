@@ -23,7 +23,7 @@ def known_shapes(text: str) -> list[str]:
 
 def test_the_query_agrees_with_plain_patterns(spark, tmp_path):
     draw = random.Random(1)
-    parts = ["token", "PassWD", "api_key", "apikey", "toKen", "ſecret", "=", ": ", '"', "'", " ", "\n"]
+    parts = ["token", "PassWD", "api_key", "apikey", "toKen", "ſecret", ": ", *"=\"' \n"]
     parts += ["abc", "x.y/z", "AKIA", "ABCDEFGH", "0123456789ab", "😀", "é", "token=", RANDOM_KEY]
     texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(1500)] + [None]
     documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))

@@ -1,7 +1,5 @@
 """Words and shingles found on bytes are those that plain string code finds."""
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -48,5 +46,5 @@ def test_chunks_cover_all_texts_and_cut_none():
 
 def test_null_and_broken_bytes_reach_python_as_text(spark):
     rows = spark.sql("SELECT string(bytes) AS text FROM VALUES (X'61FF'), (NULL) AS it (bytes)")
-    marked = map_texts("text", lambda it: pa.array([re.sub("^", ">", t) for t in it.tolist()]), "string")
+    marked = map_texts("text", lambda it: pa.array([f">{text}" for text in it]), "string")
     assert [row[0] for row in rows.select(marked).collect()] == [">a\ufffd", ">"]

@@ -23,7 +23,7 @@ def test_the_longest_fitting_rule_decides(spark):
     cases = {
         "http://a.org/x": ("a.org", "/x", "org/", "allow"),
         "http://org/": ("org", "/", "org/", "allow"),
-        "https://WWW.Example.ORG/es/5?q=/#a": ("www.example.org", "/es/5", "example.org/es/", "block"),
+        "http://M.Example.ORG/es/5?q=/#a": ("m.example.org", "/es/5", "example.org/es/", "block"),
         "https://example.org/en/17#/es/": ("example.org", "/en/17", "example.org/en/1", "block"),
         "https://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "https://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
@@ -62,7 +62,8 @@ def test_the_trees_tell_held_out_urls_apart(spark):
     result = urls.judge_urls(given.where("page_id < 200"), model).collect()
     assert np.mean([row.verdict == rows[row.page_id][2] for row in result]) >= 0.97
     features = np.array([[row[name] for name in urls.FEATURES] for row in result])
-    assert [row.block_score for row in result] == pytest.approx(model.forest.probabilities(features))
+    in_numpy = model.forest.probabilities(features)
+    assert [row.block_score for row in result] == pytest.approx(in_numpy)
 
 
 def test_the_query_runs_no_python(spark, medium_source):
@@ -73,12 +74,14 @@ def test_the_query_runs_no_python(spark, medium_source):
 
 
 def test_odd_rows(spark):
-    rows = [(None, "http://a.org/"), (1, None), (1, None), (2, ""), (3, "http://a.org/" + "x/" * 10**5)]
+    rows = [(None, "http://a.org/"), (1, None), (1, None), (2, "")]
+    rows.append((3, "http://a.org/" + "x/" * 10**5))
     given = frame(spark, rows, "page_id long, url string")
     assert tuples(judged(given), "page_id", "verdict") == [(row[0], "allow") for row in rows]
 
 
 def test_without_labels_everything_is_allowed(spark):
-    model = urls.train_url_model(frame(spark, [("http://a.net/", None)], "url string, verdict string"))
+    unlabelled = frame(spark, [("http://a.net/", None)], "url string, verdict string")
+    model = urls.train_url_model(unlabelled)
     assert tuples(urls.judge_urls(pages(spark, ["http://b.io/"]), model), "verdict") == [("allow",)]
     assert judged(pages(spark, [])).collect() == []

@@ -62,7 +62,8 @@ def test_archives_of_another_writer_are_read(spark, tmp_path):
         f"WARC-Payload-Digest: sha256:{hashlib.sha256(b'hello').hexdigest()}\r\n"
         f"Content-Type: application/http;msgtype=response\r\nContent-Length: {len(block)}\r\n\r\n"
     )
-    (tmp_path / "a crawl 100%.warc.gz").write_bytes(gzip.compress(head.encode() + block + b"\r\n\r\n"))
+    member = gzip.compress(head.encode() + block + b"\r\n\r\n")
+    (tmp_path / "a crawl 100%.warc.gz").write_bytes(member)
     found = tuples(read_warc(spark, str(tmp_path)), "url", "content_type", "payload", "error")
     assert found == [("http://a.test/", "text/plain", b"hello", None)]
 
