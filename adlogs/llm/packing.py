@@ -11,10 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from adlogs.llm.arrays import binary_array, bounds_of, owners, ranges
-from adlogs.llm.texts import chunks, text_or_empty
+from adlogs.llm.texts import chunks, prefer_small_batches, text_or_empty
 from adlogs.llm.tokens import Encoder
 from adlogs.llm.vocabularies import broadcast_vocabulary
 from adlogs.operators.joins import as_lookup, join_nulls_equal
@@ -27,7 +26,6 @@ PIECES_PER_GROUP = 16_384
 
 _TEXT_BYTES_PER_STEP = 1024 * 1024
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_PLACE = StructType().add("sequence_id", "long").add("offset", "long")
 
 
 def cut_pieces(
@@ -40,6 +38,7 @@ def cut_pieces(
     end id alone. Every row is cut, also a repeated one or one without an id. Other columns are
     ignored, and no documents give no pieces.
     """
+    prefer_small_batches(documents.sparkSession)
     definition = broadcast_vocabulary(documents.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,29 +60,30 @@ def pack(
 ) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there, replacing such columns.
 
-    Pieces are dealt by hash into groups of about ``pieces_per_group``, each packed on its own, so
-    a task's memory does not grow with the corpus. Sequence ids are unique but not consecutive.
+    Pieces are dealt by hash into groups of about ``pieces_per_group``, each packed on its own from
+    the lengths alone, so a task's memory stays small. Sequence ids are unique but not consecutive.
     Pieces of equal length are placed in the order of ``doc_id`` and ``start``; as long as ids are
     unique, the result does not depend on how the input is partitioned.
     """
-    pieces, count = store_and_measure(pieces.drop(*_PLACE.names), F.count("*"), materialize)
+    pieces = pieces.drop("sequence_id", "offset")
+    pieces, count = store_and_measure(pieces, F.count("*"), materialize)
     groups = max(-(-count // pieces_per_group), 1)
+    address = ("xxhash64(_metadata.file_path) AS file", "_metadata.row_index AS row")
+    lengths = pieces.selectExpr(*address, "doc_id", "start", "length")
     repeated_ids = pieces.where("start = 0").groupBy("doc_id").count().where("count > 1")
-    numbered = pieces.selectExpr("doc_id", "start", "_metadata.row_index", "struct(*) AS piece")
     # Rows that share an id are told apart by their place in the file, or they would share a group.
-    dealt = join_nulls_equal(numbered, as_lookup(repeated_ids), ["doc_id"], "left").selectExpr(
-        f"pmod(xxhash64(doc_id, start, if(count > 1, row_index, 0)), {groups}) AS group", "piece"
-    )
-
-    def pack_group(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        group = pa.Table.from_struct_array(rows["piece"]).sort_by(
-            [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
+    group = f"pmod(xxhash64(doc_id, start, if(count > 1, row, 0)), {groups}) AS group"
+    places = (
+        join_nulls_equal(lengths, as_lookup(repeated_ids), ["doc_id"], "left")
+        .selectExpr(group, *lengths.columns)
+        .groupBy("group")
+        .applyInArrow(
+            lambda rows: _place_group(rows, window),
+            "file long, row long, sequence_id long, offset long",
         )
-        sequences, offsets = best_fit(group["length"].to_pylist(), window)
-        group = group.append_column("sequence_id", [(key[0].as_py() << 32) + sequences])
-        return group.append_column("offset", [offsets])
-
-    return dealt.groupBy("group").applyInArrow(pack_group, StructType([*pieces.schema, *_PLACE]))
+    )
+    placed = pieces.selectExpr(*address, "struct(*) AS piece").join(places, ["file", "row"])
+    return placed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -157,6 +157,16 @@ class _OpenSequences:
             node //= 2
 
 
+def _place_group(group: pa.Table, window: int) -> pa.Table:
+    order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
+    group = group.sort_by([*order, ("file", "ascending"), ("row", "ascending")])
+    sequences, offsets = best_fit(group["length"].to_pylist(), window)
+    sequence_ids = (group["group"][0].as_py() << 32) + sequences
+    return pa.table(
+        {"file": group["file"], "row": group["row"], "sequence_id": sequence_ids, "offset": offsets}
+    )
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, window: int) -> pa.RecordBatch:
     counts = -(-sizes // window)
     document, start = owners(counts), window * ranges(0, counts)

@@ -7,13 +7,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from adlogs.llm.arrays import bounds_of, ranges
 
 # Small enough for the working arrays to stay in the processor's cache.
 CHUNK_BYTES = 1 << 19
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 1024 * 1024
 
 _IS_NOT_SPACE = bytes(chr(byte) not in string.whitespace for byte in range(256))
 _IS_ALPHANUMERIC = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
@@ -26,6 +28,15 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session has chosen a size.
+
+    With Spark's default, the JVM and each worker hold several buffers of up to 64 MB off the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive stretches of whole texts that hold about ``size`` bytes each."""
     starts = bounds_of(pc.binary_length(texts).to_numpy() + 1)[:-1]
@@ -39,6 +50,7 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], ddl:
     def compute_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(texts)])
 
+    prefer_small_batches(SparkSession.active())
     # The mark stops the optimiser from computing the column again for each filter on it.
     return F.arrow_udf(compute_batch, ddl).asNondeterministic()(text_or_empty(text))
 
