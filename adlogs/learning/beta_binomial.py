@@ -62,7 +62,8 @@ def _mean_log_likelihoods(counts: DataFrame, priors: list[tuple[float, float]])
         for number, (alpha, beta) in enumerate(priors)
         for term in (("alpha", alpha, 1), ("beta", beta, 1), ("both", alpha + beta, -1))
     ]
-    starts = local_frame(counts.sparkSession, terms, "prior int, kind string, start double, sign int")
+    ddl = "prior int, kind string, start double, sign int"
+    starts = local_frame(counts.sparkSession, terms, ddl)
     rising = f"{_log_gamma_shift('value')} - {_log_gamma_shift('0')}"
     # The grid, which is broadcast, has a fixed size.
     summed = counts.join(F.broadcast(starts), "kind").groupBy("prior")

@@ -77,9 +77,9 @@ def cluster_campaigns(spark: SparkSession, source: str) -> DataFrame:
 
 def _with_sparse_features(profiles: DataFrame) -> DataFrame:
     """SQL cannot make a sparse vector, but it can write one in the form that vectors are stored."""
-    stored_form = "struct(0Y AS type, width AS size, profile.index AS indices, profile.share AS values)"
+    fields = "0Y AS type, width AS size, profile.index AS indices, profile.share AS values"
     schema = StructType([*profiles.schema]).add("features", VectorUDT())
-    return materialize(profiles.withColumn("features", F.expr(stored_form)), schema)
+    return materialize(profiles.withColumn("features", F.expr(f"struct({fields})")), schema)
 
 
 def _distances(members: DataFrame) -> DataFrame:

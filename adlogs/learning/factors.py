@@ -123,7 +123,7 @@ class FactorFit:
     def _measured_sweep(
         self, start: DataFrame, remembered: int, tolerance: str
     ) -> tuple[DataFrame, list[float]]:
-        """Sweep, and put the ``result`` and the ``step`` to it, as logarithms, first in ``history``.
+        """Sweep, and put the logarithmic ``result`` and the ``step`` to it first in ``history``.
 
         Also measures the cells that misfit, the deviance, and the inner products of the steps.
         """
@@ -139,7 +139,8 @@ class FactorFit:
             cells = self._with_totals(cells, name).withColumn(f"{name}_is_off", is_off)
         observed = F.col(self.events)
         surprise = F.coalesce(F.ln(observed) - F.ln(self.expected_events()), F.lit(math.inf))
-        product = "aggregate(zip_with(history[{}].step, history[{}].step, (a, b) -> a * b), 0D, (a, b) -> a + b)"
+        terms = "zip_with(history[{}].step, history[{}].step, (a, b) -> a * b)"
+        product = f"aggregate({terms}, 0D, (total, term) -> total + term)"
         measures = F.array(
             F.count_if(any_of(F.col(f"{name}_is_off") for name in unsettled)),
             F.coalesce(F.sum(F.when(observed > 0, observed * surprise)), F.lit(0.0)),

@@ -19,7 +19,7 @@ from adlogs.sources.scratch import materialize
 
 SIMILAR_INTERESTS = 32
 # A campaign with more interests is dealt into baskets of about this size, and only those in one
-# basket are paired. Their weight makes up for the pairs that are split, so the estimate is unbiased.
+# basket are paired. Their weight makes up for the pairs that are split, so no bias arises.
 BASKET_SIZE = 128
 
 
@@ -85,9 +85,10 @@ def _similar_interests(uses: DataFrame, weights: DataFrame) -> DataFrame:
         .groupBy("interest", "other")
         .agg(*sums("share"))
     )
+    cosine = F.expr("share / sqrt(weight * other_weight)")
     cosines = (
         together.join(weights, "interest")
         .join(weights.toDF("other", "other_weight"), "other")
-        .selectExpr("interest", "other", "round(share / sqrt(weight * other_weight), 12) similarity")
+        .select("interest", "other", F.round(cosine, 12).alias("similarity"))
     )
     return top_per_group(cosines, ["interest"], [F.desc("similarity"), "other"], SIMILAR_INTERESTS)

@@ -2,11 +2,15 @@
 
 from adlogs.operators.sql import (
     AGE_IS_READABLE,
+    CENTS,
     CLEANED_LOGS,
     CLEANED_PRIOR_LOGS,
+    DELIVERY_DATE,
+    GENDER_LABEL,
     IS_EMPTY,
     IS_NEGATIVE,
     LOG_COLUMN_LIST,
+    USABLE_RECORDS,
     WITH_PARSED_EXPORT,
     campaign_totals,
     daily_log_tests,
@@ -143,3 +147,30 @@ SELECT ad_id, (row_number() OVER days)::INT AS version, {_TARGETING},
        report_date AS valid_from, lead(report_date) OVER days AS valid_to
 FROM starts WINDOW days AS (PARTITION BY ad_id ORDER BY report_date)
 """
+
+# The star schema's facts with their members, but without the keys, whose values are open.
+DESCRIBED_FACTS = f"""
+SELECT load_no, ad_id, xyz_campaign_id AS campaign_id, fb_campaign_id, age,
+       {GENDER_LABEL} AS gender, interest, {", ".join(MEASURES)}
+FROM (SELECT 1 AS load_no, * FROM {CLEANED_PRIOR_LOGS} UNION ALL SELECT 2, * FROM {CLEANED_LOGS})"""
+
+SPEND_LEDGER = f"""
+WITH records AS (
+    SELECT *, xyz_campaign_id AS campaign_id, date_trunc('week', report_date)::DATE AS report_week,
+           date_trunc('week', {DELIVERY_DATE})::DATE AS delivery_week
+    FROM {USABLE_RECORDS}
+), known AS (
+    SELECT *, row_number() OVER (PARTITION BY close_week, ad_id, report_date
+                                 ORDER BY delivered_at DESC, record_id DESC) = 1 AS stands
+    FROM records JOIN (SELECT DISTINCT delivery_week AS close_week FROM records)
+        ON delivery_week <= close_week
+), balances AS (
+    SELECT close_week, campaign_id, report_week,
+           sum(if(stands, {CENTS}, 0))::BIGINT AS balance_cents
+    FROM known GROUP BY ALL
+)
+SELECT close_week, campaign_id, report_week,
+       balance_cents - lag(balance_cents, 1, 0) OVER (
+           PARTITION BY campaign_id, report_week ORDER BY close_week) AS posted_cents,
+       balance_cents
+FROM balances QUALIFY posted_cents <> 0"""

@@ -18,6 +18,7 @@ from adlogs.plans import (
     models,
     quarantine,
     staging,
+    weekly_close,
 )
 from adlogs.plans import sql as plans_sql
 from adlogs.quality import (
@@ -47,6 +48,7 @@ STATEMENTS = {
     models.build_campaign_metrics: plans_sql.CAMPAIGN_METRICS,
     drills.nightly_refresh_gated: plans_sql.NIGHTLY_REFRESH_GATED,
     drills.nightly_refresh_restart: plans_sql.NIGHTLY_REFRESH_RESTART,
+    weekly_close.close_spend_ledger: plans_sql.SPEND_LEDGER,
     quarantine.publish_with_quarantine: plans_sql.PUBLISH_WITH_QUARANTINE,
     ad_days.upsert_ad_reports: plans_sql.UPSERT_AD_REPORTS,
     feed_metrics.incremental_campaign_metrics: plans_sql.INCREMENTAL_CAMPAIGN_METRICS,

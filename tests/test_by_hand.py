@@ -215,7 +215,8 @@ def test_drift_is_half_of_the_share_that_moved(expect):
 
 
 def test_the_most_advanced_row_of_an_ad_stays_whole(expect):
-    figures = [(1, 9, 5, 1), (1, 8, 7, 2), (1, 9, 6, 3), (2, 1, 1, None), (2, 1, 1, -4), (None, 1, 1, 1)]
+    figures = [(1, 9, 5, 1), (1, 8, 7, 2), (1, 9, 6, 3)]
+    figures += [(2, 1, 1, None), (2, 1, 1, -4), (None, 1, 1, 1)]
     expect(
         dedupe_ads,
         [(1, 9, 6, 3, 3), (2, 1, 1, -4, 2)],
@@ -244,14 +245,22 @@ def test_the_profile_ignores_missing_values(expect):
             constant("approved_conversion", 1.0, True),
             ("ad_name", 3, 0, None, None, None, None, None),
         ],
-        ad_logs=[ad(spent=math.nan, gender="M"), ad(spent=-1, gender="😀 "), ad(spent=4, clicks=None)],
+        ad_logs=[
+            ad(spent=math.nan, gender="M"),
+            ad(spent=-1, gender="😀 "),
+            ad(spent=4, clicks=None),
+        ],
     )
 
 
 def test_a_row_is_listed_once_for_each_contradiction(expect):
     expect(
         funnel_violations,
-        [("clicks_over_impressions", 1), ("purchases_over_enquiries", 1), ("spend_without_clicks", 2)],
+        [
+            ("clicks_over_impressions", 1),
+            ("purchases_over_enquiries", 1),
+            ("spend_without_clicks", 2),
+        ],
         "violation ad_id",
         ad_logs=[
             ad(impressions=9, purchases=3),

@@ -6,11 +6,12 @@ from datetime import date, timedelta
 import pandas as pd
 import pytest
 
+from adlogs.operators import models
 from adlogs.operators.sql import CLEANED_LOGS, USABLE_RECORDS
-from adlogs.reports import estimates, pages
+from adlogs.reports import estimates, pages, rivals
 from adlogs.sources.cleaned import cleaned_export
 from tests.compare import run_sql
-from tests.rows import values
+from tests.rows import staging, values
 
 
 def is_near(estimate: int, exact: int) -> bool:
@@ -109,3 +110,39 @@ def test_each_of_the_fourteen_pages_covers_the_whole_account(spark, either_sourc
     assert {tuple(row[2:]) for row in totals} == {account}
     genders = values(report.where("page = 'Genders'"), "category")
     assert sorted(genders) == ["Female", "Male", "Other"]
+
+
+def test_a_band_starts_at_its_edge_and_rates_come_from_sums(spark):
+    ads = [{"xyz_campaign_id": n, "clicks": clicks} for n, clicks in enumerate((0, 2, 4, 5, 50))]
+    logs = staging(spark, *ads)
+    segments = models.campaign_metrics(models.with_report_labels(logs))
+    report = pages.page_data(segments, models.campaign_daily_metrics(logs))
+    figures = ("click_rate", "approval_rate", "cost_per_click", "cost_per_purchase")
+    for page_no in (11, 14):
+        assert sorted(values(report.where(f"page_no = {page_no}"), "category", *figures)) == [
+            ("0.002 to 0.005", 0.003, 0.5, 25 / 6, 12.5),
+            ("0.005 to 0.01", 0.005, 0.5, 2.5, 12.5),
+            ("0.05 and above", 0.05, 0.5, 0.25, 12.5),
+            ("below 0.002", 0.0, 0.5, None, 12.5),
+        ]
+
+
+@pytest.mark.parametrize("leaders", [0, rivals.LEADERS_PER_AUDIENCE])
+def test_rivals_are_nearly_the_best_with_true_overlaps(spark, either_source, monkeypatch, leaders):
+    monkeypatch.setattr(rivals, "LEADERS_PER_AUDIENCE", leaders)
+    statement = f"""
+        WITH shares AS (
+            SELECT xyz_campaign_id AS id, age, gender, interest,
+                   sum(impressions) / sum(sum(impressions)) OVER (PARTITION BY id) AS share
+            FROM {CLEANED_LOGS} WHERE impressions > 0 GROUP BY id, age, gender, interest)
+        SELECT a.id AS campaign_id, b.id AS rival_id, sum(least(a.share, b.share)) AS exact
+        FROM shares a JOIN shares b USING (age, gender, interest) WHERE a.id <> b.id
+        GROUP BY ALL ORDER BY exact DESC"""
+    pairs = run_sql(either_source, statement).to_pandas()
+    best = pairs.groupby("campaign_id").head(5)
+    found = rivals.audience_overlap(spark, either_source).orderBy("campaign_id", "place").toPandas()
+    rival_counts = found.groupby("campaign_id").rival_id.nunique()
+    assert rival_counts.equals(best.groupby("campaign_id").size())
+    assert found.overlap.tolist() == pytest.approx(found.merge(pairs, how="left").exact.tolist())
+    assert not (found.groupby("campaign_id").overlap.diff() > 0).any()
+    assert found.overlap.sum() >= 0.97 * best.exact.sum()
