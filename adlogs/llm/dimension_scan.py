@@ -14,6 +14,8 @@ from adlogs.llm.arrays import ranges
 
 # Covers the rounding of single-precision distances, so that ties survive the tests.
 _SLACK = 1e-4
+# So far beyond any cosine that no test can reject, or none accept.
+_FAR = 1e6
 _DRAWS = 100_000
 _VALUES_PER_STEP = 1 << 20
 
@@ -65,7 +67,7 @@ def scan(
     floors = _with_first_guesses(queries, floors, block, partial, k)
     # An inner product reaches the floor exactly if the directions are within this squared distance.
     cosine = np.outer(floors / _norms(queries.originals), 1 / _norms(block.originals))
-    reach = 2 + _SLACK - 2 * np.clip(cosine, -1, 2).astype(np.float32)
+    reach = 2 + _SLACK - 2 * np.clip(cosine, -_FAR, _FAR).astype(np.float32)
     alive = partial <= np.float32(tests.shares[0]) * reach
     (query, row), partial, reach = np.nonzero(alive), partial[alive], reach[alive]
     for step in range(1, len(tests.ends)):

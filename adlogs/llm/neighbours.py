@@ -36,7 +36,7 @@ ROWS_PER_BLOCK = 4096
 
 _SAMPLE_ROWS_PER_LIST = 16
 _KMEANS_STEPS = 6
-_CALIBRATION_QUERIES = 256
+_CALIBRATION_QUERIES = 512
 _PAIRS_PER_SCAN = 1 << 17
 # The share of a query's lists that it scans before it has a floor.
 _FIRST_SHARE = 0.08
@@ -184,7 +184,9 @@ def _probes_needed(sample: np.ndarray, centroids: np.ndarray, k: int, recall: fl
     if len(sample) <= k:
         return len(centroids)
     homes, places = _nearest_list(sample, centroids), []
-    for row, query in enumerate(directions(sample[:_CALIBRATION_QUERIES])):
+    # The first rows have seeded the centroids, and would find their neighbours too easily.
+    for row in range(max(len(sample) - _CALIBRATION_QUERIES, len(centroids)), len(sample)):
+        query = sample[row]
         scores = sample @ query
         scores[row] = -np.inf
         cosines = centroids @ query
