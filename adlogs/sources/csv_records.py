@@ -21,7 +21,7 @@ from adlogs.sources.scratch import store_and_measure
 from adlogs.sources.task_files import resolve
 
 SPLIT_BYTES = 128 * 1024 * 1024
-# A quote that is still open after so many bytes is taken as never closed.
+# A quote that is still open after so many bytes is taken as never closed, which refuses its file.
 MAX_RECORD_BYTES = 64 * 1024 * 1024
 # Compressed files are read from their start. Only Spark can unpack the second kind.
 COMPRESSED, COMPRESSED_BY_HADOOP = (".gz", ".bz2", ".zst"), (".deflate", ".lz4", ".snappy")
@@ -133,7 +133,9 @@ def _records(
         if not is_foreign:
             record += line
         is_foreign &= quoted
-        if record and (not quoted or len(record) > MAX_RECORD_BYTES):
+        if quoted and len(record) > MAX_RECORD_BYTES:
+            break
+        if record and not quoted:
             yield bytes(record.rstrip(b"\r\n"))
             record.clear()
     if record:
