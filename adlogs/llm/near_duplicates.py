@@ -6,10 +6,11 @@ instead dealt into *blocks* of bounded size. A task compares two blocks, a *tile
 returns at most one link per set. There are two passes:
 
 1. Each set goes to its *home*, the first set that it shares any bucket with. The blocks of a home
-   are compared in a ring, which joins a group of near copies with work in proportion to its size.
+   are compared in a ring, and each with the home's *hub*, the set in the fullest buckets, which is
+   the likeliest original. This joins a group of near copies with work in proportion to its size.
 2. Buckets that still hold several groups are pooled by home. Sets that have too few shingles in
-   common with the other groups of their pool drop out, such as those that only share a passage.
-   The rest meet in all tiles, except those within the pool's largest group.
+   common with the other groups of their pool drop out, such as those that share only a passage or
+   a template. The rest meet in all tiles, except those within the pool's largest group.
 """
 
 import numpy as np
@@ -30,6 +31,7 @@ SETS_PER_BLOCK = 512
 
 # A larger set takes up several places of a block, which bounds the block's memory.
 _SHINGLES_PER_PLACE = 1024
+_ROUNDING = 1e-7
 _SET_ID = "set_id long, set_check long, n_shingles long"
 
 
@@ -61,10 +63,8 @@ def near_duplicate_groups(
     entries = _shared_buckets(originals)
     sets = _sets_at_home(documents, originals, entries, shingle_words, sets_per_block)
 
-    ring = _in_blocks(sets, ["home"], sets_per_block)
-    next_block = F.pmod(F.col("block") + 1, F.col("blocks"))
-    tiles = ring.withColumn("tile", F.explode(F.array_distinct(F.array("block", next_block))))
-    links = _links(tiles, ["home", "tile"], "doc_id", similarity)
+    ring = _in_blocks(sets, sets_per_block)
+    links = _links(_around_ring(ring), ["home", "tile"], "doc_id", similarity)
     groups = _smallest_reachable(links.union(copies.select("doc_id", "original_id")))
 
     members = _regrouped(ring.withColumn("component_id", F.col("doc_id")), groups)
@@ -141,21 +141,23 @@ def _copies(sketches: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """Each ``set_id`` in each ``bucket`` that it shares, with the bucket's ``first`` set."""
+    """Each ``set_id`` in each ``bucket`` that it shares, with its ``size`` and ``first`` set."""
     entries = sketches.select("set_id", F.explode("buckets").alias("bucket"))
     shared = (
         entries.groupBy("bucket")
-        .agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
-        .where("first < last")
+        .agg(F.min("set_id").alias("first"), F.count("*").alias("size"))
+        .where("size > 1")
     )
-    return materialize(entries.join(as_lookup(shared.drop("last")), "bucket"))
+    return materialize(entries.join(as_lookup(shared), "bucket"))
 
 
 def _sets_at_home(
     documents: DataFrame, sketches: DataFrame, entries: DataFrame, width: int, block_places: int
 ) -> DataFrame:
     """The full sets that share a bucket, each with its ``home`` and the ``places`` it takes."""
-    homes = entries.groupBy("set_id").agg(F.min("first").alias("home"))
+    homes = entries.groupBy("set_id").agg(
+        F.min("first").alias("home"), F.sum("size").alias("company")
+    )
     wanted = as_lookup(sketches.select("doc_id", "set_id").distinct().join(homes, "set_id"))
     places = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(block_places))
     return materialize(
@@ -168,10 +170,20 @@ def _sets_at_home(
     )
 
 
-def _in_blocks(sets: DataFrame, keys: list[str], block_places: int) -> DataFrame:
-    """Deal the sets of each key into as many ``blocks`` as they fill."""
-    sizes = sets.groupBy(*keys).agg(F.ceil(F.sum("places") / block_places).alias("blocks"))
-    return sets.join(as_lookup(sizes), keys).withColumn("block", F.pmod("set_id", "blocks"))
+def _in_blocks(sets: DataFrame, block_places: int) -> DataFrame:
+    """Deal the sets of each home into as many ``blocks`` as they fill, and name its ``hub``."""
+    homes = sets.groupBy("home").agg(
+        F.ceil(F.sum("places") / block_places).alias("blocks"),
+        F.max_by("set_id", "company").alias("hub"),
+    )
+    return sets.join(as_lookup(homes), "home").withColumn("block", F.pmod("set_id", "blocks"))
+
+
+def _around_ring(ring: DataFrame) -> DataFrame:
+    """Each set in its block's ``tile`` and the next one; the hub in all tiles of its home."""
+    neighbouring = "array_distinct(array(block, (block + 1) % blocks))"
+    tiles = F.expr(f"if(set_id = hub, sequence(0, blocks - 1), {neighbouring})")
+    return ring.withColumn("tile", F.explode(tiles))
 
 
 def _pooled(entries: DataFrame, members: DataFrame) -> DataFrame:
@@ -195,20 +207,28 @@ def _pooled(entries: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _able_to_link(pooled: DataFrame, similarity: float) -> DataFrame:
-    """The sets of which the other groups in their pool hold enough shingles for a link."""
+    """The sets of which the other groups in their pool hold enough shingles for a link.
+
+    Similarity ``s`` means an intersection of ``s / (1 + s)`` of the two sizes' sum. A shingle adds
+    most to that if the partner is the smallest set that holds it and is large enough to link.
+    """
     held = pooled.select("*", F.explode("shingles").alias("shingle")).drop("shingles")
     held = held.withColumn("shingle", F.xxhash64("pool", "shingle"))
     in_several_groups = (
         held.groupBy("shingle")
-        .agg(F.expr("min(component_id) < max(component_id) AS is_shared"))
+        .agg(
+            F.expr("min(component_id) < max(component_id) AS is_shared"),
+            F.min("n_shingles").alias("smallest"),
+        )
         .where("is_shared")
-        .select("shingle")
+        .drop("is_shared")
     )
+    size = F.col("n_shingles")
     able = (
-        held.join(as_lookup(in_several_groups), "shingle", "semi")
-        .groupBy("pool", "set_id", "n_shingles")
-        .count()
-        .where(F.col("count") >= F.floor(similarity * F.col("n_shingles")))
+        held.join(as_lookup(in_several_groups), "shingle")
+        .groupBy("pool", "set_id")
+        .agg(F.sum(1 / (size + F.greatest("smallest", similarity * size))).alias("at_best"))
+        .where(F.col("at_best") >= similarity / (1 + similarity) - _ROUNDING)
     )
     return materialize(pooled.join(as_lookup(able), ["pool", "set_id"], "semi"))
 

@@ -54,7 +54,16 @@ def test_no_link_is_lost_near_the_threshold(
     assert tuples(result) == all_pairs_groups(rows, width)
 
 
-def test_work_stays_linear_for_near_copies_and_a_shared_passage(spark, monkeypatch):
+HOT_GROUPS = {
+    "near copies of each other": ([edited(prose(0, 30), 1, n) for n in range(400)], 1),
+    "near only their original": ([edited(prose(0, 30), 6 * bool(n), n) for n in range(400)], 1),
+    "a template": ([f"{prose(0)} {edited('slot ' * 16, 17, n)}" for n in range(400)], 400),
+    "a shared passage": ([f"{prose(0)} {prose(n, 4)}" for n in range(1, 401)], 400),
+}
+
+
+@pytest.mark.parametrize(("texts", "groups"), HOT_GROUPS.values(), ids=HOT_GROUPS)
+def test_work_stays_in_proportion_to_a_hot_group(spark, monkeypatch, texts, groups):
     shipped, links = [], near_duplicates._links
 
     def counted_links(tiles, *arguments):
@@ -62,11 +71,9 @@ def test_work_stays_linear_for_near_copies_and_a_shared_passage(spark, monkeypat
         return links(tiles, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_links", counted_links)
-    texts = [edited(prose(0, 30), 1, n) for n in range(400)]
-    texts += [f"{prose(1)} {prose(n, 4)}" for n in range(2, 402)]
     result = near_duplicate_groups(documents(spark, enumerate(texts)), sets_per_block=16)
-    assert result.where("kept").count() == 401
-    assert sum(shipped) <= 2 * len(texts)
+    assert result.where("kept").count() == groups
+    assert sum(shipped) <= 2.1 * len(texts)
 
 
 def test_min_max_signatures_are_unbiased_and_vary_less_than_minima_alone():
