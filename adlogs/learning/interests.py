@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlogs.operators.frames import sums
-from adlogs.operators.joins import as_lookup
+from adlogs.operators.joins import as_lookup, join_nulls_equal
 from adlogs.operators.ranking import top_per_group, with_positions
 from adlogs.schema import UNKNOWN_INTEREST
 from adlogs.sources import inputs
@@ -38,8 +38,8 @@ def suggest_interests(uses: DataFrame, count: int = 5) -> DataFrame:
     If too few are recommended to it, the most used untried ones fill up, with a score of 0.
     """
     uses = materialize(uses)
-    breadths = uses.groupBy("campaign_id").agg(F.count("*").alias("breadth"))
-    uses = uses.join(breadths := as_lookup(breadths), "campaign_id")
+    breadths = as_lookup(uses.groupBy("campaign_id").agg(F.count("*").alias("breadth")))
+    uses = join_nulls_equal(uses, breadths, ["campaign_id"])
     weights = as_lookup(uses.groupBy("interest").agg(*sums(weight="1 / breadth")))
     recommended = uses.join(as_lookup(_similar_interests(uses, weights)), "interest").selectExpr(
         "campaign_id", "other AS interest", "similarity / breadth AS score"

@@ -45,7 +45,7 @@ def fits_broadcast(frame: DataFrame, row_count: int) -> bool:
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left or left anti join in which null is a key like any other.
+    """An inner, left, semi or anti join in which null is a key like any other.
 
     Such a join never shares its shuffle with an aggregation by the keys before or after it. That
     leaves Spark free to split a hot key, which it would otherwise keep whole.

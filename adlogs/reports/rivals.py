@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adlogs.operators.frames import sums
 from adlogs.operators.grouping import by_campaign
-from adlogs.operators.joins import as_lookup
+from adlogs.operators.joins import as_lookup, join_nulls_equal
 from adlogs.operators.ranking import top_per_group, with_positions
 from adlogs.schema import AUDIENCE
 from adlogs.sources.cleaned import cleaned_export
@@ -26,7 +26,7 @@ def closest_rivals(cleaned: DataFrame, count: int = 5) -> DataFrame:
     reach = materialize(by_campaign(shown, *AUDIENCE).agg(*sums("impressions")))
     sizes = sums(total="impressions", audiences="1")
     campaigns = as_lookup(reach.groupBy("campaign_id").agg(*sizes))
-    shares = reach.join(campaigns, "campaign_id").selectExpr(
+    shares = join_nulls_equal(reach, campaigns, ["campaign_id"]).selectExpr(
         "campaign_id", *AUDIENCE, "impressions / total AS share"
     )
     candidates = _through_leaders(shares, count).union(_through_orderings(shares))
