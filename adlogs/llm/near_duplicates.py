@@ -22,7 +22,7 @@ from adlogs.llm.arrays import list_array, struct_array, sums
 from adlogs.llm.minmax import band_keys, bands_needed, first_linked, shingle_sets
 from adlogs.llm.texts import map_texts, mix
 from adlogs.operators.components import connected_components
-from adlogs.operators.joins import as_lookup
+from adlogs.operators.joins import as_lookup, join_nulls_equal
 from adlogs.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
@@ -89,16 +89,15 @@ def drop_near_duplicates(
         near_duplicate_groups(documents, shingle_words, similarity)
         .groupBy("doc_id", "kept")
         .count()
-        .where("count > 1 OR NOT kept")
+        .where("doc_id IS NOT NULL AND (count > 1 OR NOT kept)")
     )
+    rows = documents.selectExpr("doc_id", "struct(*) AS row")
     repeated = (
-        documents.selectExpr("doc_id", "struct(*) AS row")
-        .join(contested.where("kept"), "doc_id", "semi")
+        join_nulls_equal(rows, as_lookup(contested.where("kept")), ["doc_id"], "semi")
         .groupBy("doc_id")
         .agg(F.expr("min_by(row, xxhash64(string(row))) AS row"))
     )
-    alone = documents.selectExpr("doc_id", "struct(*) AS row").join(contested, "doc_id", "anti")
-    return alone.union(repeated).select("row.*")
+    return rows.join(contested, "doc_id", "anti").union(repeated).select("row.*")
 
 
 def _sketch(width: int, bands: int) -> Column:
@@ -161,7 +160,7 @@ def _sets_at_home(
     wanted = as_lookup(sketches.select("doc_id", "set_id").distinct().join(homes, "set_id"))
     places = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(block_places))
     return materialize(
-        documents.join(as_lookup(wanted.select("doc_id")), "doc_id", "semi")
+        join_nulls_equal(documents, as_lookup(wanted.select("doc_id")), ["doc_id"], "semi")
         .distinct()
         .select("doc_id", _full_set(width).alias("set"))
         .select("doc_id", "set.set_id", "set.n_shingles", "set.shingles")
@@ -268,7 +267,8 @@ def _links(tiles: DataFrame, keys: list[str], node: str, similarity: float) -> D
         firsts = nodes[first_linked(sets.flatten().to_numpy(), sizes, similarity)]
         return pa.table({"a": nodes[nodes != firsts], "b": firsts[nodes != firsts]})
 
-    grouped = tiles.select(*keys, node, "shingles").groupBy(*keys)
+    # Under its own keys, a tile would stay in the task that joined its whole home or pool.
+    grouped = tiles.select(F.xxhash64(*keys).alias("tile"), node, "shingles").groupBy("tile")
     return grouped.applyInArrow(compare, "a long, b long")
 
 

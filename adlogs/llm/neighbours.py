@@ -25,7 +25,6 @@ from adlogs.llm.dimension_scan import (
     scan,
 )
 from adlogs.llm.sampling import bounded_sample
-from adlogs.operators.joins import as_lookup
 from adlogs.sources.scratch import materialize, store_and_measure
 
 NEIGHBOURS = 20
@@ -213,13 +212,14 @@ def _nearest_lists(centroids: np.ndarray, first: Column, end: Column) -> Column:
 def _in_parts(rows: DataFrame, part: str, rows_per_part: int) -> DataFrame:
     """Deal the rows of each list into parts, so that a hot list is spread over many tasks."""
     sizes = rows.groupBy("list").agg(F.ceil(F.count("*") / rows_per_part).alias("parts"))
-    dealt = rows.join(as_lookup(sizes), "list")
+    # One row per list is broadcast, and the sample bounds the lists.
+    dealt = rows.join(F.broadcast(sizes), "list")
     return dealt.withColumn(part, F.pmod(F.xxhash64("id"), "parts")).drop("parts")
 
 
 def _for_each_part(rows: DataFrame, others: DataFrame, part: str) -> DataFrame:
     """Repeat each row for every part that the other side has in its list."""
-    last_parts = as_lookup(others.groupBy("list").agg(F.max(part).alias(part)))
+    last_parts = F.broadcast(others.groupBy("list").agg(F.max(part).alias(part)))
     return rows.join(last_parts, "list").withColumn(part, F.explode(F.sequence(F.lit(0), part)))
 
 

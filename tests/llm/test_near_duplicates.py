@@ -10,7 +10,7 @@ import pytest
 from adlogs.llm import minmax, near_duplicates, queries
 from adlogs.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from adlogs.operators.joins import BROADCAST_BYTES_SETTING
-from tests.llm.corpus import documents, edited, in_order, prose, tuples
+from tests.llm.corpus import documents, edited, in_order, plan, prose, tuples
 
 
 def all_pairs_groups(rows: list[tuple[int, str | None]], width: int) -> list[tuple]:
@@ -76,6 +76,16 @@ def test_work_stays_in_proportion_to_a_hot_group(spark, monkeypatch, texts, grou
     assert sum(shipped) <= 2.1 * len(texts)
 
 
+def test_a_hot_home_is_spread_over_tasks_without_broadcasts(spark, setting):
+    setting(BROADCAST_BYTES_SETTING, -1)
+    sets = spark.range(100).selectExpr(
+        "id doc_id", "id set_id", "id % 2 home", "1 places", "1 company", "array(id) shingles"
+    )
+    tiles = near_duplicates._around_ring(near_duplicates._in_blocks(sets, 10))
+    links = near_duplicates._links(tiles, ["home", "tile"], "doc_id", 0.8)
+    assert "Exchange hashpartitioning(tile" in plan(links)
+
+
 def test_min_max_signatures_are_unbiased_and_vary_less_than_minima_alone():
     pairs = np.random.default_rng(1).integers(2**63, size=(4000, 8), dtype=np.uint64)
     sets = np.concatenate([pairs[:, :6], pairs[:, 2:]])

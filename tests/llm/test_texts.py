@@ -6,7 +6,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from adlogs.llm.arrays import distinct
-from adlogs.llm.texts import Words, chunks, map_texts
+from adlogs.llm.texts import (
+    BATCH_BYTES,
+    BATCH_BYTES_SETTING,
+    Words,
+    chunks,
+    map_texts,
+    prefer_small_batches,
+)
 
 TEXTS = st.lists(st.text("abAB é\x00.\n\t\xa0", max_size=60), max_size=6)
 
@@ -48,3 +55,11 @@ def test_null_and_broken_bytes_reach_python_as_text(spark):
     rows = spark.sql("SELECT string(bytes) AS text FROM VALUES (X'61FF'), (NULL) AS it (bytes)")
     marked = map_texts("text", lambda it: pa.array([f">{text}" for text in it]), "string")
     assert [row[0] for row in rows.select(marked).collect()] == [">a\ufffd", ">"]
+
+
+def test_batches_are_small_unless_the_session_has_chosen(spark):
+    undecided, decided = spark.newSession(), spark.newSession()
+    decided.conf.set(BATCH_BYTES_SETTING, "100")
+    for session, expected in ((undecided, BATCH_BYTES), (decided, 100)):
+        prefer_small_batches(session)
+        assert session.conf.get(BATCH_BYTES_SETTING) == str(expected)
