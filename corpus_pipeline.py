@@ -34,11 +34,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets replaced and ``n_chars`` counted anew; null stays null."""
-    redacted = redact_secrets(docs)
+    """Keep every row, with its secrets replaced and ``n_chars`` changed to match. Nulls stay."""
     if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return redact_secrets(docs)
+    n_chars, length = F.col("n_chars"), F.coalesce(F.length("text"), F.lit(0))
+    redacted = redact_secrets(docs.withColumn("n_chars", n_chars - length))
+    return redacted.withColumn("n_chars", n_chars + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
