@@ -14,6 +14,7 @@ from adlogs.plans.ad_days import merge_records
 from adlogs.plans.backfill import rebuild_days
 from adlogs.plans.csv_load import load_csv_files
 from adlogs.plans.feed_metrics import apply_delivery
+from adlogs.plans.folding import writes_per_partition
 from adlogs.plans.nightly import STEPS_AFTER_LOAD, nightly_steps
 from adlogs.plans.quarantine import stage_with_quarantine
 from adlogs.plans.runs import Step, run_steps
@@ -140,6 +141,13 @@ def _reconcile(options: Namespace, warehouse: Warehouse) -> None:
     layer_totals(warehouse).show(truncate=False)
 
 
+def _compact(options: Namespace, warehouse: Warehouse) -> None:
+    """Rewrite a stopped stream's table without partitions; the others are folded as they grow."""
+    table = warehouse.table(options.name)
+    if list(writes_per_partition(table)) == [None]:
+        table.replace(table.read(), table.position())
+
+
 def _expose(options: Namespace, warehouse: Warehouse) -> None:
     """Give tables a view in Spark's catalog, as a lasting name for SQL clients."""
     expose_tables(warehouse, options.names, options.database)
@@ -214,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     command("report", _report)
     command("document", _document)
     command("reconcile", _reconcile)
+    command("compact", _compact).add_argument("name")
     expose = command("expose", _expose)
     expose.add_argument("names", nargs="+", metavar="name")
     expose.add_argument("--database", required=True)

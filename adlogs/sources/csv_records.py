@@ -56,7 +56,7 @@ def multiline_records(files: DataFrame) -> DataFrame:
         ends = range(SPLIT_BYTES, size, SPLIT_BYTES)
         return ((path, start, end) for start, end in zip([0, *ends], [*ends, None], strict=True))
 
-    def survey(path: str, start: int, end: int | None) -> Iterator[tuple]:
+    def trace_quotes(path: str, start: int, end: int | None) -> Iterator[tuple]:
         from_outside, from_within = False, True
         with closing(_lines(path, start)) as lines:
             for offset, line in lines:
@@ -72,10 +72,9 @@ def multiline_records(files: DataFrame) -> DataFrame:
 
     split = "path string, start long, end long"
     splits, count = store_and_measure(_flat_map(files, cut, split), F.count("*"))
-    surveyed = _flat_map(
-        splits.repartition(count), survey, f"{split}, from_outside boolean, from_within boolean"
-    )
-    records = _flat_map(_with_start(surveyed).repartition(count), read, "path string, line binary")
+    ends = f"{split}, from_outside boolean, from_within boolean"
+    traced = _flat_map(splits.repartition(count), trace_quotes, ends)
+    records = _flat_map(_with_start(traced).repartition(count), read, "path string, line binary")
     return records.selectExpr("path", "string(line)")
 
 

@@ -192,6 +192,8 @@ class Table:
             self._folder.remove(write)
             raise
         written = self._partition_folders(write) if self.partition_by else [write]
+        if not written:
+            self._folder.remove(write)
         _own_writes.update(map(self._folder.path, written))
         return written, counted.get["rows"]
 

@@ -90,6 +90,14 @@ def test_a_zero_byte_export_exits_with_one_and_leaves_the_tables(run, warehouse,
     assert warehouse.read("staging").count() == warehouse.read(CAMPAIGN_METRICS).count() == 1
 
 
+def test_compacting_keeps_the_rows_and_the_position(run, spark, warehouse):
+    table = warehouse.table("lines")
+    for batch_id in range(2):
+        table.append(spark.range(2), batch_id)
+    assert run("compact", "lines") == 0
+    assert (len(table.folders()), table.read().count(), table.position()) == (1, 4, 1)
+
+
 def test_the_audit_names_file_and_line(run, warehouse, tmp_path):
     (tmp_path / "desk.csv").write_text("ad_id,clicks\n1,2\n\n3,many\n")
     assert run("audit-csv", "--csv", str(tmp_path / "*.csv")) == 0

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from adlogs.plans.folding import FOLD_SETTING
 from adlogs.sources.tables import Table
 from adlogs.streaming import ad_totals, alerts, csv_lines, day_metrics, monitor, record_log, sql
 from adlogs.streaming.runner import BATCH_BYTES_SETTING, append_once
@@ -78,6 +79,15 @@ def test_a_running_stream_works_off_a_backlog_in_steps(spark, warehouse, tmp_pat
     assert_matches_sql(totals.result(), str(tmp_path), sql.AD_TOTALS)
 
 
+def test_folding_after_every_batch_changes_no_alert(spark, warehouse, tmp_path, setting):
+    setting(FOLD_SETTING, 1)
+    records = odd_data.odd_inputs()["ad_reports"]
+    for batch_id in range(4):
+        alerts.update_alerts(spark.createDataFrame(records[batch_id::4]), batch_id, warehouse)
+    source = odd_data.write_source(tmp_path, {"ad_reports": records})
+    assert_matches_sql(warehouse.read(alerts.SPEND_ALERTS), source, sql.SPEND_ALERTS)
+
+
 def test_a_single_file_streams_too(spark, odd_source, warehouse):
     staged = csv_lines.stream_csv_to_staging(spark, odd_source, warehouse.root)
     assert_matches_sql(staged, odd_source, sql.STAGED_LINES)
