@@ -1,4 +1,7 @@
-"""Reports for the sender of a CSV export: what became of each file, and which lines to repair."""
+"""Reports for the sender of a CSV export: what became of each file, and which lines to repair.
+
+They need numbered lines: a landed export, or ``CsvExport.with_line_numbers``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
