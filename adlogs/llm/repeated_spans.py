@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlogs.llm.arrays import list_array, owners, struct_array
+from adlogs.llm.arrays import list_array, owners, ranges, struct_array
 from adlogs.llm.texts import Words, chunks, map_texts, mix, text_or_empty
 from adlogs.sources.scratch import materialize
 
@@ -25,12 +25,19 @@ class SpanLength:
     """When a run of sentences is long enough for a repeat of it to be no coincidence.
 
     It takes ``sentences`` sentences, and more until they have ``min_words`` words. Fewer sentences
-    will do if they have ``enough_words``.
+    will do if they have ``enough_words``. A repeat of ``passage_words`` words is found even if it
+    holds no such run, because its sentences are long or it has no punctuation at all.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 25
+    passage_words: int = 50
+
+    @property
+    def stand_in_words(self) -> int:
+        """How many words of such a passage stand in for a run of sentences."""
+        return self.passage_words - self.passage_words // 5
 
 
 class _Spans(NamedTuple):
@@ -50,7 +57,8 @@ def remove_repeated_spans(documents: DataFrame, length: SpanLength = SpanLength(
     A span is the shortest run of sentences of the given length that starts or ends at a sentence,
     so spans cover all of any repeated passage of that length. Case from A to Z and the amount of
     white space do not count. The first is the earliest in the document with the smallest id. A
-    sentence ends with its line, or with a word that ends in ``.``, ``!`` or ``?``.
+    sentence ends with its line, or with a word that ends in ``.``, ``!`` or ``?``. Only where a
+    passage holds no whole span do four fifths of its words count as one, and cut into a sentence.
 
     Returns per row ``doc_id``, the remaining ``text``, the ``removed`` stretches (start and end in
     code points of the original) and their sum ``removed_chars``.
@@ -119,8 +127,10 @@ def _shortened(texts: pa.Array, known: pa.Array, length: SpanLength) -> pa.Array
 def _spans(texts: pa.Array, length: SpanLength) -> _Spans:
     words = Words.between_spaces(texts)
     first_word = _sentence_bounds(words)
-    text, first, end = _shortest_runs(first_word, np.searchsorted(first_word, words.bounds), length)
-    first, end = first_word[first], first_word[end]
+    first, end = _shortest_runs(first_word, np.searchsorted(first_word, words.bounds), length)
+    extra = _stand_ins(words, first, end, length)
+    first, end = _in_order(np.append(first, extra), np.append(end, extra + length.stand_in_words))
+    text = np.searchsorted(words.bounds, first, "right") - 1
     hashes = words.run_hashes(first, end)
     order = np.argsort(hashes, kind="stable")
     again = np.zeros(len(hashes), bool)
@@ -141,8 +151,8 @@ def _sentence_bounds(words: Words) -> np.ndarray:
 
 def _shortest_runs(
     first_word: np.ndarray, text_bounds: np.ndarray, length: SpanLength
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, first sentence and end of each span, in the order in which they stand."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the end of each run of sentences, in the order in which they stand."""
     bound = np.arange(len(first_word))
 
     def ahead(words: int) -> np.ndarray:
@@ -155,11 +165,33 @@ def _shortest_runs(
     first = np.minimum(bound - length.sentences, behind(length.min_words))
     first = np.append(bound, np.maximum(first, behind(length.enough_words)))
     end = np.append(np.minimum(end, ahead(length.enough_words)), bound)
-    runs = np.sort((first << 32 | end)[(first >= 0) & (end < len(bound))])
-    first, end = np.divmod(runs[np.diff(runs, prepend=-1) != 0], 1 << 32)
-    text = owners(np.diff(text_bounds))[first]
-    within_text = end <= text_bounds[text + 1]
-    return text[within_text], first[within_text], end[within_text]
+    exists = (first >= 0) & (end < len(bound))
+    first, end = _in_order(first[exists], end[exists])
+    within_text = end <= text_bounds[owners(np.diff(text_bounds))[first] + 1]
+    return first_word[first[within_text]], first_word[end[within_text]]
+
+
+def _stand_ins(words: Words, first: np.ndarray, end: np.ndarray, length: SpanLength) -> np.ndarray:
+    """For each passage that holds none of the given spans, the first word of its stand-in.
+
+    That is its run of words with the smallest hash (winnowing; Schleimer et al., SIGMOD 2003). All
+    copies of a passage choose the same run, and so do most passages that overlap it.
+    """
+    counts = np.maximum(np.diff(words.bounds) - length.passage_words + 1, 0)
+    start = ranges(words.bounds[:-1], counts)
+    # A span at the very edge does not count: what lies outside decides if a sentence ends there.
+    next_end = np.append(end, len(words.starts))[np.searchsorted(first, start, "right")]
+    is_bare = next_end >= start + length.passage_words
+    hashes, bounds = words.shingles(length.stand_in_words)
+    shifts = np.arange(length.passage_words - length.stand_in_words + 1)
+    choices = hashes[ranges(bounds[:-1], counts)[is_bare, None] + shifts]
+    return start[is_bare] + choices.argmin(axis=1)
+
+
+def _in_order(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs, sorted by where they start and then by where they end."""
+    runs = np.sort(first << 32 | end)
+    return np.divmod(runs[np.diff(runs, prepend=-1) != 0], 1 << 32)
 
 
 def _without(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[str, list[tuple]]:

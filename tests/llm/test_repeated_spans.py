@@ -1,11 +1,14 @@
 """Removing repeated spans, by hand and against a sentence-by-sentence version."""
 
+import itertools
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from adlogs.llm.repeated_spans import SpanLength, remove_repeated_spans
+from adlogs.llm.texts import Words
 from adlogs.operators.joins import BROADCAST_BYTES_SETTING
 from tests.llm.corpus import documents, in_order, prose, sentence, tuples
 
@@ -19,20 +22,34 @@ def remaining_words(texts: list[str], length: SpanLength) -> list[list[str]]:
     seen, results = set(), []
     for text in texts:
         sentences = [part.split() for part in re.split(r"(?<=\.) |\n", text) if part.split()]
-        removed = set()
+        words, spans = text.split(), set()
+        bounds = [0, *itertools.accumulate(map(len, sentences))]
         for first in range(len(sentences)):
             for end in range(first + 1, len(sentences) + 1):
                 run = sentences[first:end]
                 is_shortest = not is_long_enough(run[1:]) or not is_long_enough(run[:-1])
                 if is_long_enough(run) and is_shortest:
-                    span = " ".join(word.lower() for words in run for word in words)
-                    removed.update(range(first, end) if span in seen else ())
-                    seen.add(span)
-        kept = [words for number, words in enumerate(sentences) if number not in removed]
-        results.append([word for words in kept for word in words])
+                    spans.add((bounds[first], bounds[end]))
+        removed = set()
+        for first, end in sorted(spans | stand_ins(text, spans, length)):
+            span = " ".join(words[first:end]).lower()
+            removed.update(range(first, end) if span in seen else ())
+            seen.add(span)
+        results.append([word for number, word in enumerate(words) if number not in removed])
     return results
 
 
+def stand_ins(text: str, spans: set[tuple], length: SpanLength) -> set[tuple]:
+    width, chosen = length.stand_in_words, set()
+    hashes, _ = Words.between_spaces(pa.array([text])).shingles(width)
+    for start in range(len(text.split()) - length.passage_words + 1):
+        stop = start + length.passage_words
+        if not any(start < first and end < stop for first, end in spans):
+            first = min(range(start, stop - width + 1), key=hashes.item)
+            chosen.add((first, first + width))
+    return chosen
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**8])
 def test_it_agrees_with_brute_force(spark, setting, many_partitions, broadcast_bytes):
     setting(BROADCAST_BYTES_SETTING, broadcast_bytes)
@@ -64,6 +81,30 @@ def test_a_passage_stays_only_where_it_comes_first(spark):
     ]
 
 
+def test_a_passage_without_punctuation_goes_but_for_its_ends(spark):
+    def words(name: str, count: int) -> str:
+        return " ".join(f"{name}_{number}" for number in range(count))
+
+    passage = words("shared", 300)
+    rows = [(n, f"{words(f'a{n}', 70 + n)} {passage} {words(f'b{n}', 80)}") for n in range(6)]
+    first, *later = tuples(remove_repeated_spans(documents(spark, rows)), "doc_id", "text")
+    assert first == rows[0]
+    for doc_id, text in later:
+        gone = set(rows[doc_id][1].split()) - set(text.split())
+        assert set(passage.split()[10:-10]) <= gone <= set(passage.split())
+
+
+def test_fifty_repeated_words_are_found_wherever_their_sentences_end(spark):
+    draw, rows = random.Random(2), []
+    for number in range(150):
+        source = " ".join(sentence(draw, draw.randint(10, 60)) for _ in range(9))
+        start = draw.randrange(40)
+        passage = " ".join(source.split()[start : start + 50])
+        rows += [(number, source), (1000 + number, f"{prose(number)} So {passage} and so on.")]
+    result = remove_repeated_spans(documents(spark, rows)).where("removed_chars > 0")
+    assert tuples(result, "doc_id") == list(zip(range(1000, 1150)))
+
+
 def test_short_sentences_may_repeat(spark):
     rows = [(seed, f"{prose(seed)} Yes. No. Thank you. {prose(-seed - 9)}") for seed in range(4)]
     assert tuples(remove_repeated_spans(documents(spark, rows)), "doc_id", "text") == rows
