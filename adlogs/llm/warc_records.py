@@ -10,6 +10,8 @@ _GZIP = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _COMPRESSION_LEVEL = 3
 _READ_BYTES = 32 * 1024
+# A member is inflated this much at a time, and a record's fields must end within as much.
+_STEP_BYTES = 1024 * 1024
 _BLANK_LINE = b"\r\n\r\n"
 
 
@@ -44,7 +46,8 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
     """The records of a seekable stream in their order, with one of them in memory at a time.
 
     Bytes that are no whole gzip member give one record with an error, and reading goes on at the
-    next member.
+    next member. A member that runs on beyond its ``Content-Length`` is an error too, and the
+    surplus is never held in memory, however far it inflates.
     """
     offset, pending, damage_start = 0, b"", None
     while pending := pending or stream.read(_READ_BYTES):
@@ -68,14 +71,28 @@ def _damage(start: int, end: int) -> Record:
 
 def _inflate_member(stream: BinaryIO, pending: bytes) -> tuple[bytes, int, bytes]:
     """The content of the next member, its compressed length, and what was read beyond it."""
-    inflater, parts, length = zlib.decompressobj(_GZIP), [], 0
-    while pending:
-        parts.append(inflater.decompress(pending))
-        length += len(pending) - len(inflater.unused_data)
-        if inflater.eof:
-            return b"".join(parts), length, inflater.unused_data
-        pending = stream.read(_READ_BYTES)
-    raise zlib.error("the stream ends within a member")
+    inflater, content, length, stated = zlib.decompressobj(_GZIP), bytearray(), 0, None
+    while not inflater.eof:
+        given = pending or stream.read(_READ_BYTES)
+        part = inflater.decompress(given, _STEP_BYTES)
+        if not given and not part:
+            raise zlib.error("the stream ends within a member")
+        pending = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+        length += len(given) - len(pending)
+        if stated is None and len(content) >= _STEP_BYTES:
+            stated = _stated_bytes(bytes(content))
+        if stated is None or len(content) <= stated:
+            content += part
+    return bytes(content), length, pending
+
+
+def _stated_bytes(start: bytes) -> int:
+    """How long the record that starts like this says it is; 0 if it does not say."""
+    fields, rest = _split_head(start)
+    length = whole_number(fields.get("content-length"))
+    if length is None or not start.startswith(b"WARC/"):
+        return 0
+    return len(start) - len(rest) + length + len(_BLANK_LINE)
 
 
 def _seek_member(stream: BinaryIO, offset: int) -> int:

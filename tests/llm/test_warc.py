@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 
 import pyarrow.parquet as pq
 import pytest
@@ -118,3 +119,26 @@ def test_the_query_describes_every_page(spark, medium_source):
 def test_no_pages(spark, tmp_path):
     write_warc(pages(spark, []), str(tmp_path))
     assert read_warc(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("head", "error"),
+    [
+        (b"WARC/1.1\r\nContent-Length: 2\r\n\r\nok\r\n\r\n", "wrong content length"),
+        (b"no record", "not a WARC record"),
+    ],
+)
+def test_a_member_that_runs_on_is_not_held_in_memory(head, error):
+    # Made up for the test: a small member that inflates to 100 MB.
+    endless = gzip.compress(head + bytes(10**8), 1)
+    block = b"many steps " * 300_000
+    archive = io.BytesIO(endless + encode_record({}, block))
+    tracemalloc.start()
+    try:
+        damaged, intact = read_records(archive)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (damaged.error, damaged.length) == (error, len(endless))
+    assert (intact.error, intact.offset, intact.payload) == (None, len(endless), block)
+    assert peak_bytes < 25 * 10**6
