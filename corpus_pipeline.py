@@ -16,6 +16,10 @@ from adlogs.llm.queries import quality_model
 from adlogs.llm.secrets import redact_secrets
 from adlogs.sources import inputs
 from adlogs.sources.scratch import materialize
+from adlogs.sources.storage import Folder
+from adlogs.sources.tables import Table
+
+_ORIGIN = "_origin.json"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +69,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """As ``run``, but keep each stage's result as a table in ``output``, and return them by name.
+
+    A stage is published whole or not at all. After a crash, the same call goes on at the stage
+    that did not finish. An ``output`` belongs to one source folder, whose files must not change.
+    """
+    folder, origin = Folder(spark, output), {"source": Folder(spark, sf_dir).location}
+    docs, results = inputs.read(spark, sf_dir, "documents"), {}
+    if not folder.exists(_ORIGIN):
+        folder.create_json(_ORIGIN, origin)
+    if folder.read_json(_ORIGIN) != origin:
+        raise FileExistsError(f"{folder.location} holds the stages of another source")
+    for name, stage in STAGES:
+        table = Table(spark, folder.path(name))
+        if not table.exists():
+            table.replace(stage(spark, docs, sf_dir))
+        docs = results[name] = table.read()
+    return results
