@@ -1,6 +1,7 @@
 """The corpus pipeline on documents with planted faults. The credential is made up for the test."""
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from adlogs.sources.scratch import materialize
@@ -66,3 +67,30 @@ def test_a_folder_of_empty_tables_gives_no_sequences(spark, small_source, tmp_pa
     for name in ("documents.parquet", "labels.parquet", "benchmark.parquet"):
         pq.write_table(pq.read_table(f"{small_source}/{name}")[:0], tmp_path / name)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_goes_on_at_its_unfinished_stage(spark, small_source, tmp_path, monkeypatch):
+    expected, started = tuples(corpus_pipeline.run(spark, small_source)), []
+
+    def watched(name, stage):
+        def run_stage(*arguments):
+            started.append(name)
+            dies = name == "secret_scans" and started.count(name) == 1
+            rows = stage(*arguments)
+            return rows.where("assert_true(doc_id < 9, 'made-up crash') IS NULL") if dies else rows
+
+        return name, run_stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*it) for it in corpus_pipeline.STAGES])
+    with pytest.raises(Exception, match="made-up crash"):
+        corpus_pipeline.run_resumable(spark, small_source, str(tmp_path))
+    results = corpus_pipeline.run_resumable(spark, small_source, str(tmp_path))
+    assert started == [*list(results)[:4], "secret_scans", "packing"]
+    assert tuples(results["packing"]) == expected
+
+
+def test_an_output_serves_one_source(spark, small_source, medium_source, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [])
+    corpus_pipeline.run_resumable(spark, small_source, str(tmp_path))
+    with pytest.raises(FileExistsError, match="another source"):
+        corpus_pipeline.run_resumable(spark, medium_source, str(tmp_path))
