@@ -158,8 +158,10 @@ def _split(rows: DataFrame, carried: str) -> DataFrame:
 
 
 def _with_features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
+    # Sized by themselves, the few top labels are still broadcast when the domains are too many.
+    lookups = {"top": as_lookup(suffixes.where("NOT contains(suffix, '.')")), "domain": suffixes}
     for name, suffix in _SUFFIXES.items():
-        figures = suffixes.toDF(name, f"{name}_urls", f"{name}_block_rate")
+        figures = lookups[name].toDF(name, f"{name}_urls", f"{name}_block_rate")
         urls = urls.withColumn(name, F.expr(suffix)).join(figures, name, "left")
         urls = urls.fillna(0, figures.columns[1:])
     return urls.withColumns({name: F.expr(sql) for name, sql in _LEXICAL_FEATURES.items()})

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from adlogs.llm import queries, urls
+from adlogs.operators.joins import BROADCAST_BYTES_SETTING
 from tests.llm.corpus import WORDS, frame, plan, tuples
 
 
@@ -73,6 +74,16 @@ def test_the_query_runs_no_python(spark, medium_source):
     assert {row.verdict for row in result.where("rule IS NULL").collect()} == {"allow", "block"}
 
 
+def test_many_domains_do_not_have_pages_shuffled_by_their_top_label(spark, setting):
+    given = pages(spark, [f"http://site{n}.{'com' if n % 9 else 'net'}/de/" for n in range(300)])
+    expected = tuples(judged(given))
+    setting(BROADCAST_BYTES_SETTING, 1000)
+    result = judged(given)
+    assert "hashpartitioning(domain#" in plan(result)
+    assert "hashpartitioning(top#" not in plan(result)
+    assert tuples(result) == expected
+
+
 def test_odd_rows(spark):
     rows = [(None, "http://a.org/"), (1, None), (1, None), (2, "")]
     rows.append((3, "http://a.org/" + "x/" * 10**5))
