@@ -169,7 +169,8 @@ def _loader(options: Namespace, warehouse: Warehouse) -> Callable[[Warehouse], o
     stage = stage_with_quarantine if options.salvage else replace_staging
     if options.logs:
         return partial(load_logs, warehouse.spark.read.parquet(options.logs), stage=stage)
-    chosen = {name: getattr(options, name) for name in ("multiline", "all_or_nothing", "min_rows")}
+    names = ("multiline", "all_or_nothing", "allow_empty", "min_rows")
+    chosen = {name: getattr(options, name) for name in names}
     return partial(load_csv_files, options.csv, stage=stage, **chosen)
 
 
@@ -201,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
         export.add_argument("--logs", help="a typed export in Parquet")
         loading.add_argument("--salvage", action="store_true", help="set failing rows aside")
         loading.add_argument("--all-or-nothing", action="store_true", help="stop at a damaged file")
+        loading.add_argument("--allow-empty", action="store_true", help="go on if no file loads")
         loading.add_argument("--min-rows", type=int, default=0, help="stop at fewer CSV rows")
         loading.add_argument("--multiline", action="store_true", help="allow quoted line breaks")
     for step in STEPS_AFTER_LOAD:

@@ -47,12 +47,14 @@ def load_csv(
     all_or_nothing: bool = False,
     min_rows: int = 0,
     stage: Stager = replace_staging,
+    allow_empty: bool = False,
 ) -> CsvLoad:
     """Clean the accepted files and replace staging with their rows, extra columns included.
 
     An empty table would pass both gates and wipe out the models. So the load fails, and changes no
     table, if refusals leave no line of data, or if fewer than ``min_rows`` rows survive cleaning.
-    With ``all_or_nothing`` one refused file fails it.
+    With ``all_or_nothing`` one refused file fails it. With ``allow_empty`` refusals alone do not,
+    and staging is replaced even if they leave it no row.
     """
     accepted_lines, files = _judge(export)
     read, cleaned, loaded, refused, extras = files.selectExpr(
@@ -62,7 +64,7 @@ def load_csv(
         "count_if(status != 'loaded')",
         "array_distinct(flatten(collect_set(extra_columns) FILTER (WHERE status = 'loaded')))",
     ).first()
-    if refused and (all_or_nothing or not read):
+    if refused and (all_or_nothing or not (read or allow_empty)):
         first = _finding(files.where("status != 'loaded'").orderBy("file_name").first())
         raise DamagedExportError(f"{refused} of {refused + loaded} files are damaged; {first}")
     if cleaned < min_rows:

@@ -216,6 +216,14 @@ def test_an_all_or_nothing_load_stops_at_a_damaged_file(spark, warehouse):
     assert not warehouse.table(STAGING).exists()
 
 
+def test_on_request_refusals_alone_do_not_stop_a_load(spark, warehouse):
+    load_csv(landed(spark, {"ad_id": ["1"]}), warehouse)
+    load = load_csv(landed(spark, {"ad_id": ["2", "x"]}), warehouse, allow_empty=True)
+    assert (load.written, load.refused_files) == (0, 1)
+    assert warehouse.read(STAGING).isEmpty()
+    assert warehouse.read(FILE_FINDINGS).first().status == "bad_lines"
+
+
 def test_an_export_of_damaged_files_only_stops_the_refresh(spark, warehouse, tmp_path):
     (tmp_path / "export.csv").write_text("ad_id\n1\nx")
     run = refresh_from_csv(str(tmp_path / "export.csv"), warehouse)
