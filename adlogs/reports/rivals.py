@@ -1,10 +1,17 @@
 """The campaigns that compete most for the same audiences.
 
 Two campaigns' overlap is the sum, over all audiences, of the smaller of their shares of
-impressions. Comparing all pairs is out of reach, so each campaign gets a fixed number of candidates
-from two sources, and only their overlap is computed, exactly.
+impressions. Campaigns are dealt into blocks and every two blocks meet once, so the result is exact.
+The work grows with the square of the campaigns, but a task compares two blocks at a time and passes
+on only each campaign's best rivals.
 """
 
+import math
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,27 +21,43 @@ from adlogs.operators.joins import as_lookup, join_nulls_equal
 from adlogs.operators.ranking import top_per_group, with_positions
 from adlogs.schema import AUDIENCE
 from adlogs.sources.cleaned import cleaned_export
-from adlogs.sources.scratch import materialize
+from adlogs.sources.scratch import checkpoint, materialize, store_and_measure
+
+# A block holds at most about this many campaigns and shares. Results depend on neither.
+BLOCK_CAMPAIGNS = 1024
+BLOCK_SHARES = 250_000
+
+_RIVALS = "campaign_id long, rival_id long, overlap double"
+
+
+class _Block(NamedTuple):
+    """Sorted campaigns and audiences; per audience, its ``members`` by number and their shares."""
 
-LEADERS_PER_AUDIENCE = 16
-ORDERINGS = 16
+    campaign_ids: np.ndarray
+    audiences: np.ndarray
+    members: list[np.ndarray]
+    shares: list[np.ndarray]
 
 
 def closest_rivals(cleaned: DataFrame, count: int = 5) -> DataFrame:
     """For each campaign, so many rivals by ``overlap``, or all that share an audience if fewer."""
-    shown = cleaned.where("xyz_campaign_id IS NOT NULL AND impressions > 0")
-    reach = materialize(by_campaign(shown, *AUDIENCE).agg(*sums("impressions")))
-    sizes = sums(total="impressions", audiences="1")
-    campaigns = as_lookup(reach.groupBy("campaign_id").agg(*sizes))
-    shares = join_nulls_equal(reach, campaigns, ["campaign_id"]).selectExpr(
-        "campaign_id", *AUDIENCE, "impressions / total AS share"
-    )
-    candidates = _through_leaders(shares, count).union(_through_orderings(shares))
-    both_ways = _overlaps(candidates, shares, campaigns).selectExpr(
-        "stack(2, campaign_id, rival_id, rival_id, campaign_id) AS (campaign_id, rival_id)",
-        "overlap",
-    )
-    best = top_per_group(both_ways, ["campaign_id"], [F.desc("overlap"), "rival_id"], count)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, shares, other_block, other_shares in zip(*batch.columns, strict=True):
+                own, other = _unpacked(shares.values), _unpacked(other_shares.values)
+                overlaps = _overlaps(own, other)
+                if block == other_block:
+                    np.fill_diagonal(overlaps, 0)
+                else:
+                    yield _best(overlaps.T, other.campaign_ids, own.campaign_ids, count)
+                yield _best(overlaps, own.campaign_ids, other.campaign_ids, count)
+
+    blocks = _blocks(cleaned)
+    # With this hint tasks read the stored blocks, and no copy is shuffled for each meeting.
+    others = blocks.toDF("other_block", "other_shares").hint("shuffle_replicate_nl")
+    found = blocks.join(others, F.expr("block <= other_block")).mapInArrow(compare, _RIVALS)
+    best = top_per_group(found, ["campaign_id"], [F.desc("overlap"), "rival_id"], count)
     return best.select("campaign_id", "place", "rival_id", "overlap")
 
 
@@ -43,55 +66,59 @@ def audience_overlap(spark: SparkSession, source: str) -> DataFrame:
     return closest_rivals(cleaned_export(spark, source, drop_empty=False))
 
 
-def _through_leaders(shares: DataFrame, count: int) -> DataFrame:
-    """Candidates with the largest shares of a campaign's audiences. There are always enough."""
-    largest_first = [F.desc("share"), "campaign_id"]
-    leaders = top_per_group(shares, AUDIENCE, largest_first, max(LEADERS_PER_AUDIENCE, count + 1))
-    known = _summed(shares.join(as_lookup(_as_rivals(leaders)), list(AUDIENCE)))
-    others = known.where("campaign_id != rival_id")
-    best = top_per_group(others, ["campaign_id"], [F.desc("overlap"), "rival_id"], 2 * count)
-    return best.select("campaign_id", "rival_id")
-
-
-def _through_orderings(shares: DataFrame) -> DataFrame:
-    """Candidates with a like mix of audiences, even if neither campaign leads in any.
-
-    Campaigns draw audiences in proportion to their shares, with common random numbers (weighted
-    MinHash). Sorting them by three draws puts those that overlap much side by side.
-    """
-    audience, draws = ", ".join(AUDIENCE), range(ORDERINGS + 2)
-    wait = f"-ln((shiftrightunsigned(xxhash64({{}}, {audience}), 11) + 0.5D) / {2**53}) / share"
-    drawn = shares.groupBy("campaign_id").agg(
-        *(F.expr(f"min_by(xxhash64({audience}), {wait.format(n)}) AS draw{n}") for n in draws)
-    )
-    keys = ", ".join(f"{n}, draw{n}, draw{n + 1}, draw{n + 2}" for n in range(ORDERINGS))
-    keyed = drawn.selectExpr(f"stack({ORDERINGS}, {keys}) AS (ordering, a, b, c)", "campaign_id")
-    order = ["b", "c", F.xxhash64("ordering", "campaign_id")]
-    placed = with_positions(keyed, ["ordering", "a"], order)
-    following = placed.selectExpr(
-        "ordering", "a", "position - 1 AS position", "campaign_id AS rival_id"
+def _blocks(cleaned: DataFrame) -> DataFrame:
+    """One row per ``block``, with all the ``shares`` of its campaigns."""
+    shown = cleaned.where("xyz_campaign_id IS NOT NULL AND impressions > 0")
+    reach, share_count = store_and_measure(
+        by_campaign(shown, *AUDIENCE).agg(*sums("impressions")), F.count("*"), materialize
     )
-    return placed.join(following, ["ordering", "a", "position"]).select("campaign_id", "rival_id")
-
-
-def _overlaps(candidates: DataFrame, shares: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Each pair once. It costs the audiences of its narrower campaign, however broad the other."""
-    sizes = campaigns.selectExpr("campaign_id", "struct(audiences, campaign_id) AS own")
-    pairs = (
-        candidates.join(sizes, "campaign_id")
-        .join(sizes.toDF("rival_id", "other"), "rival_id")
-        .selectExpr("least(own, other).campaign_id", "greatest(own, other).campaign_id")
-        .toDF("campaign_id", "rival_id")
-        .distinct()
+    totals = as_lookup(reach.groupBy("campaign_id").agg(*sums(total="impressions")))
+    audiences = as_lookup(with_positions(reach.select(*AUDIENCE).distinct(), [], AUDIENCE))
+    blocks = math.ceil(max(totals.count() / BLOCK_CAMPAIGNS, share_count / BLOCK_SHARES, 1))
+    share = F.expr("struct(campaign_id, position AS audience, impressions / total AS share)")
+    return checkpoint(
+        join_nulls_equal(reach, totals, ["campaign_id"])
+        .join(audiences, list(AUDIENCE))
+        .select(F.pmod(F.xxhash64("campaign_id"), blocks).alias("block"), share.alias("share"))
+        .groupBy("block")
+        .agg(F.collect_list("share").alias("shares"))
+        # Every two partitions make a task, so there are no more of them than blocks.
+        .repartition(blocks)
     )
-    paired = shares.join(as_lookup(pairs), "campaign_id")
-    return _summed(paired.join(_as_rivals(shares), ["rival_id", *AUDIENCE]))
-
 
-def _as_rivals(shares: DataFrame) -> DataFrame:
-    return shares.selectExpr("campaign_id AS rival_id", *AUDIENCE, "share AS rival_share")
 
-
-def _summed(meetings: DataFrame) -> DataFrame:
-    pairs = meetings.groupBy("campaign_id", "rival_id")
-    return pairs.agg(*sums(overlap="least(share, rival_share)"))
+def _unpacked(rows: pa.StructArray) -> _Block:
+    campaigns, audiences, shares = (column.to_numpy() for column in rows.flatten())
+    order = np.lexsort((campaigns, audiences))
+    campaign_ids, members = np.unique(campaigns[order], return_inverse=True)
+    audiences, starts = np.unique(audiences[order], return_index=True)
+    members, shares = np.split(members, starts[1:]), np.split(shares[order], starts[1:])
+    return _Block(campaign_ids.astype(np.int64), audiences, members, shares)
+
+
+def _overlaps(own: _Block, other: _Block) -> np.ndarray:
+    """The overlap of each campaign of one block with each of the other."""
+    width = len(other.campaign_ids)
+    overlaps = np.zeros(len(own.campaign_ids) * width)
+    _, here, there = np.intersect1d(own.audiences, other.audiences, return_indices=True)
+    for mine, theirs in zip(here.tolist(), there.tolist(), strict=True):
+        pairs = np.add.outer(own.members[mine] * width, other.members[theirs])
+        smaller = np.minimum.outer(own.shares[mine], other.shares[theirs])
+        np.add.at(overlaps, pairs.ravel(), smaller.ravel())
+    return overlaps.reshape(-1, width)
+
+
+def _best(
+    overlaps: np.ndarray, campaign_ids: np.ndarray, rival_ids: np.ndarray, count: int
+) -> pa.RecordBatch:
+    """Each row's ``count`` largest overlaps above 0. Of equal ones, the smaller ids come first."""
+    last = max(len(rival_ids) - max(count, 1), 0)
+    least = np.partition(overlaps, last, axis=1)[:, [last]]
+    rows, columns = np.nonzero((overlaps >= least) & (overlaps > 0))
+    values = overlaps[rows, columns]
+    places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    kept = np.lexsort((columns, -values, rows))[places < count]
+    return pa.record_batch(
+        [campaign_ids[rows[kept]], rival_ids[columns[kept]], values[kept]],
+        ["campaign_id", "rival_id", "overlap"],
+    )

@@ -3,10 +3,12 @@
 import math
 from datetime import date, timedelta
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from adlogs.operators import models
+from adlogs.operators.frames import local_frame
 from adlogs.operators.sql import CLEANED_LOGS, USABLE_RECORDS
 from adlogs.reports import estimates, pages, rivals
 from adlogs.sources.cleaned import cleaned_export
@@ -127,9 +129,9 @@ def test_a_band_starts_at_its_edge_and_rates_come_from_sums(spark):
         ]
 
 
-@pytest.mark.parametrize("leaders", [0, rivals.LEADERS_PER_AUDIENCE])
-def test_rivals_are_nearly_the_best_with_true_overlaps(spark, either_source, monkeypatch, leaders):
-    monkeypatch.setattr(rivals, "LEADERS_PER_AUDIENCE", leaders)
+@pytest.mark.parametrize("block", [40, rivals.BLOCK_CAMPAIGNS])
+def test_rivals_are_the_best_with_true_overlaps(spark, either_source, monkeypatch, block):
+    monkeypatch.setattr(rivals, "BLOCK_CAMPAIGNS", block)
     statement = f"""
         WITH shares AS (
             SELECT xyz_campaign_id AS id, age, gender, interest,
@@ -145,4 +147,20 @@ def test_rivals_are_nearly_the_best_with_true_overlaps(spark, either_source, mon
     assert rival_counts.equals(best.groupby("campaign_id").size())
     assert found.overlap.tolist() == pytest.approx(found.merge(pairs, how="left").exact.tolist())
     assert not (found.groupby("campaign_id").overlap.diff() > 0).any()
-    assert found.overlap.sum() >= 0.97 * best.exact.sum()
+    assert found.overlap.sum() == pytest.approx(best.exact.sum(), rel=1e-12)
+
+
+@pytest.mark.parametrize("campaigns", [0, 3, 300, 3000])
+def test_no_rival_is_lost_however_many_share_an_audience(spark, campaigns):
+    # Shares of 64 impressions add up without rounding, so that ties are real ones.
+    impressions = np.random.default_rng(1).multinomial(64, [1 / 24] * 24, campaigns)
+    rows = [(c, "30-34", "m", str(i), int(n)) for (c, i), n in np.ndenumerate(impressions)]
+    ddl = "xyz_campaign_id long, age string, gender string, interest string, impressions long"
+    expected = []
+    for campaign, own in enumerate(impressions):
+        overlaps = np.minimum(own, impressions).sum(axis=1) / 64
+        overlaps[campaign] = 0
+        best = enumerate(np.argsort(-overlaps, kind="stable")[:5], 1)
+        expected += [(campaign, place, it, overlaps[it]) for place, it in best if overlaps[it]]
+    found = rivals.closest_rivals(local_frame(spark, rows, ddl))
+    assert sorted(map(tuple, found.collect())) == expected
