@@ -1,9 +1,12 @@
 """Suggesting interests to a campaign, by item-to-item collaborative filtering.
 
 Two interests are similar if the same campaigns use them; the broader a campaign's taste, the less
-it counts. Each interest recommends its most similar ones, and a campaign's score for an untried
-interest is the mean cosine similarity with which its own interests recommend it. Every step makes
-a bounded number of rows for each use of an interest, however many interests there are.
+it counts. A campaign's score for an untried interest is the mean cosine similarity of its own
+interests with it.
+
+That score is a sum over the campaigns that link the two, and each adds its exact part by the
+shorter of two ways. A narrow one lists its pairs of interests. A broad one, which has more such
+pairs than meetings with other campaigns, is joined to the campaigns that it meets instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +20,6 @@ from adlogs.sources import inputs
 from adlogs.sources.cleaned import cleaned_export
 from adlogs.sources.scratch import materialize
 
-SIMILAR_INTERESTS = 32
-# A campaign with more interests is dealt into baskets of about this size, and only those in one
-# basket are paired. Their weight makes up for the pairs that are split, so no bias arises.
-BASKET_SIZE = 128
-
 
 def interests_used(cleaned: DataFrame) -> DataFrame:
     """The distinct pairs of ``campaign_id`` and ``interest`` code."""
@@ -40,8 +38,16 @@ def suggest_interests(uses: DataFrame, count: int = 5) -> DataFrame:
     uses = materialize(uses)
     breadths = as_lookup(uses.groupBy("campaign_id").agg(F.count("*").alias("breadth")))
     uses = join_nulls_equal(uses, breadths, ["campaign_id"])
-    weights = as_lookup(uses.groupBy("interest").agg(*sums(weight="1 / breadth")))
-    recommended = uses.join(as_lookup(_similar_interests(uses, weights)), "interest").selectExpr(
+    weights = as_lookup(uses.groupBy("interest").agg(*sums(weight="1 / breadth", users="1")))
+    uses = materialize(uses.join(weights, "interest"))
+    broad_ones = as_lookup(
+        uses.groupBy("campaign_id", "breadth")
+        .agg(*sums(meetings="users"))
+        .where("breadth * breadth > meetings")
+        .select("campaign_id")
+    )
+    narrow, broad = (uses.join(broad_ones, "campaign_id", how) for how in ("anti", "semi"))
+    recommended = uses.join(as_lookup(_similarities(narrow)), "interest").selectExpr(
         "campaign_id", "other AS interest", "similarity / breadth AS score"
     )
     # Among the first breadth + count interests, at least count are untried.
@@ -52,13 +58,9 @@ def suggest_interests(uses: DataFrame, count: int = 5) -> DataFrame:
         .selectExpr("campaign_id", "interest", "0D AS score")
     )
     tried = uses.selectExpr("campaign_id", "interest", "double('-infinity') AS score")
-    untried = (
-        recommended.union(fillers)
-        .union(tried)
-        .groupBy("campaign_id", "interest")
-        .agg(F.round(F.sum("score"), 12).alias("score"))
-        .where("score >= 0")
-    )
+    parts = recommended.union(fillers).union(tried)
+    scores = _summed(parts) if broad_ones.isEmpty() else _with_broad(parts, uses, broad, count)
+    untried = scores.withColumn("score", F.round("score", 12)).where("score >= 0")
     best = top_per_group(untried, ["campaign_id"], [F.desc("score"), "interest"], count)
     return best.select("campaign_id", "place", "interest", "score")
 
@@ -74,21 +76,58 @@ def recommend_interests(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _similar_interests(uses: DataFrame, weights: DataFrame) -> DataFrame:
-    """For each ``interest``, the ``other`` ones of the greatest ``similarity``."""
-    together = (
-        uses.withColumn("baskets", F.ceil(F.col("breadth") / BASKET_SIZE))
-        .groupBy("campaign_id", F.pmod(F.xxhash64("campaign_id", "interest"), "baskets"))
-        .agg(F.collect_list("interest").alias("basket"), F.expr("max(baskets / breadth) AS share"))
-        .withColumn("interest", F.explode("basket"))
-        .withColumn("other", F.explode(F.array_remove("basket", F.col("interest"))))
+def _similarities(uses: DataFrame) -> DataFrame:
+    """What these uses add to the ``similarity`` of each ``interest`` with every ``other`` one."""
+    others = uses.selectExpr("campaign_id", "interest AS other", "weight AS other_weight")
+    return (
+        uses.join(others, "campaign_id")
+        .where("interest != other")
         .groupBy("interest", "other")
-        .agg(*sums("share"))
+        .agg(*sums(similarity="1 / breadth / sqrt(weight * other_weight)"))
+    )
+
+
+def _with_broad(parts: DataFrame, uses: DataFrame, broad: DataFrame, count: int) -> DataFrame:
+    """The sums of the ``parts`` of scores and of what the ``broad`` campaigns' uses add to them.
+
+    Interests that the same broad campaigns use form a family. To each of them these add one
+    ``pull`` over the root of its weight. So an interest that has no other part can only be among a
+    campaign's best if it is among the breadth + count lightest of its family.
+    """
+    links = broad.selectExpr(
+        "campaign_id AS via", "interest", "weight", "1 / breadth / sqrt(weight) AS pull"
+    )
+    linked = materialize(
+        links.groupBy("interest", "weight").agg(F.sort_array(F.collect_list("via")).alias("vias"))
+    )
+    families = as_lookup(
+        linked.groupBy("vias").agg(F.min("interest").alias("family"), F.count("*").alias("size"))
     )
-    cosine = F.expr("share / sqrt(weight * other_weight)")
-    cosines = (
-        together.join(weights, "interest")
-        .join(weights.toDF("other", "other_weight"), "other")
-        .select("interest", "other", F.round(cosine, 12).alias("similarity"))
+    members = linked.join(families, "vias").select("interest", "weight", "family")
+    members = as_lookup(with_positions(members, ["family"], [F.round("weight", 12), "interest"]))
+    pulls = materialize(
+        uses.join(as_lookup(links.drop("weight")), "interest")
+        .where("campaign_id != via")
+        .groupBy("campaign_id", "breadth", "via")
+        .agg(*sums(pull="pull / breadth"))
+        .join(as_lookup(families.selectExpr("explode(vias) AS via", "family", "size")), "via")
+        .groupBy("campaign_id", "breadth", "family", "size")
+        .agg(*sums("pull"))
+    )
+    positions = f"explode(sequence(1, least(breadth + {count}, size))) AS position"
+    lightest = (
+        pulls.selectExpr("campaign_id", "family", positions)
+        .join(members, ["family", "position"])
+        .selectExpr("campaign_id", "interest", "0D AS score")
     )
-    return top_per_group(cosines, ["interest"], [F.desc("similarity"), "other"], SIMILAR_INTERESTS)
+    score = "score + coalesce(pull / sqrt(weight), 0) AS score"
+    return (
+        _summed(parts.union(lightest))
+        .join(members, "interest", "left")
+        .join(pulls, ["campaign_id", "family"], "left")
+        .selectExpr("campaign_id", "interest", score)
+    )
+
+
+def _summed(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("campaign_id", "interest").agg(*sums("score"))

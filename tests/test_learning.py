@@ -295,6 +295,21 @@ def test_fifty_thousand_interests_and_a_campaign_that_uses_a_third(spark):
     assert (best[30_000], best[-1]) == ({29_999, 30_002}, {17_000, 49_999})
 
 
+@pytest.mark.parametrize(("codes", "broad"), [(60, []), (500, [300, 200, 140])])
+def test_suggestions_have_the_best_mean_cosines_over_all_pairs(spark, codes, broad):
+    draw = np.random.default_rng(1)
+    breadths = np.array([*broad, *draw.integers(1, 9, 600)])[:, None]
+    used = np.array([draw.permutation(codes) for _ in breadths]) < breadths
+    used = used[:, used.any(axis=0)]
+    together = used.T @ (used / breadths)
+    lengths = np.sqrt(together.diagonal())
+    scores = np.where(used, -1, used / breadths @ (together / np.outer(lengths, lengths)))
+    uses = local_frame(spark, np.argwhere(used).tolist(), "campaign_id bigint, interest bigint")
+    found = interests.suggest_interests(uses).toPandas().sort_values(["campaign_id", "place"])
+    assert found.score.to_numpy() == pytest.approx(-np.sort(-scores)[:, :5].ravel())
+    assert found.score.to_numpy() == pytest.approx(scores[found.campaign_id, found.interest])
+
+
 def test_the_forecast_beats_repeating_last_week(spark, medium_source):
     found = forecast.forecast_campaign_spend(spark, medium_source).toPandas()
     statement = f"""SELECT xyz_campaign_id AS campaign_id, report_date + {{}} AS report_date,
