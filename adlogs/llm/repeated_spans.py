@@ -59,6 +59,7 @@ def remove_repeated_spans(documents: DataFrame, length: SpanLength = SpanLength(
     white space do not count. The first is the earliest in the document with the smallest id. A
     sentence ends with its line, or with a word that ends in ``.``, ``!`` or ``?``. Only where a
     passage holds no whole span do four fifths of its words count as one, and cut into a sentence.
+    A text too short for any span is one span as a whole.
 
     Returns per row ``doc_id``, the remaining ``text``, the ``removed`` stretches (start and end in
     code points of the original) and their sum ``removed_chars``.
@@ -128,6 +129,7 @@ def _spans(texts: pa.Array, length: SpanLength) -> _Spans:
     words = Words.between_spaces(texts)
     first_word = _sentence_bounds(words)
     first, end = _shortest_runs(first_word, np.searchsorted(first_word, words.bounds), length)
+    first, end = _with_short_texts(words, first, end)
     extra = _stand_ins(words, first, end, length)
     first, end = _in_order(np.append(first, extra), np.append(end, extra + length.stand_in_words))
     text = np.searchsorted(words.bounds, first, "right") - 1
@@ -171,6 +173,16 @@ def _shortest_runs(
     return first_word[first[within_text]], first_word[end[within_text]]
 
 
+def _with_short_texts(
+    words: Words, first: np.ndarray, end: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The runs in their order, and one of all its words for each text that has words but no run."""
+    runs_before = np.searchsorted(first, words.bounds)
+    short = np.flatnonzero((np.diff(runs_before) == 0) & (np.diff(words.bounds) > 0))
+    at = runs_before[short]
+    return np.insert(first, at, words.bounds[short]), np.insert(end, at, words.bounds[short + 1])
+
+
 def _stand_ins(words: Words, first: np.ndarray, end: np.ndarray, length: SpanLength) -> np.ndarray:
     """For each passage that holds none of the given spans, the first word of its stand-in.
 

@@ -30,7 +30,7 @@ def remaining_words(texts: list[str], length: SpanLength) -> list[list[str]]:
                 is_shortest = not is_long_enough(run[1:]) or not is_long_enough(run[:-1])
                 if is_long_enough(run) and is_shortest:
                     spans.add((bounds[first], bounds[end]))
-        removed = set()
+        spans, removed = spans or {(0, len(words))}, set()
         for first, end in sorted(spans | stand_ins(text, spans, length)):
             span = " ".join(words[first:end]).lower()
             removed.update(range(first, end) if span in seen else ())
@@ -110,6 +110,14 @@ def test_short_sentences_may_repeat(spark):
     assert tuples(remove_repeated_spans(documents(spark, rows)), "doc_id", "text") == rows
 
 
+def test_later_copies_of_a_short_text_become_empty(spark):
+    short = ["Hello", "Yes. No. Thank you. Good night.", sentence(random.Random(3), 24)]
+    unchanged = list(enumerate([*short, "Hello again", f"{prose(1)} {short[1]}"]))
+    copies = list(enumerate([*short, "HELLO "], 10))
+    result = remove_repeated_spans(documents(spark, [*copies, *unchanged]))
+    assert tuples(result, "doc_id", "text") == unchanged + [(doc_id, "") for doc_id, _ in copies]
+
+
 def test_odd_rows(spark):
     text, long = prose(1), prose(2, 20_000)
     unchanged = [(1, text), (1, text), (1, prose(3)), (None, text), (2, None), (3, ""), (4, " \n")]
