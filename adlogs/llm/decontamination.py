@@ -5,6 +5,7 @@ As in LSH Ensemble (Zhu et al., VLDB 2016), items are therefore partitioned by s
 is searched in overlapping windows of twice its largest size. That turns the wanted containment
 into a least resemblance, which sets the partition's number of permutations. A window and an item
 with a common minimum make a candidate, which is verified on the shingles of the whole document.
+An item shorter than a shingle is looked up directly, by the hash of all its words.
 """
 
 import math
@@ -46,11 +47,20 @@ class _Partition(NamedTuple):
     may_be_minimum: np.ndarray
 
 
+class _ShortItems(NamedTuple):
+    """The items of ``width`` words, too few for a shingle, by the sorted hashes of their words."""
+
+    width: int
+    hashes: np.ndarray
+    item_ids: np.ndarray
+
+
 class _Index(NamedTuple):
     item_ids: np.ndarray
     shingles: np.ndarray
     bounds: np.ndarray
     partitions: list[tuple]
+    short_items: list[tuple]
 
 
 def find_contamination(
@@ -68,7 +78,10 @@ def find_contamination(
     Documents are never shuffled. The benchmark is indexed and broadcast in blocks of about
     ``block_bytes`` of text, and each block costs one pass over the documents.
 
-    A text that is null or shorter than one shingle matches nothing, nor does an item without an
+    An item shorter than a shingle counts as one shingle, and is in every document that has all its
+    words in a row. An item of one common word is therefore found in many documents.
+
+    A text that is null or has no words matches nothing, and neither does an item without an
     id. A repeated item counts once; a repeated document, or one without an id, is reported like
     any other. Other columns are ignored, and if either table is empty there are no rows.
     """
@@ -136,7 +149,18 @@ def _index(items: pa.Table, width: int, min_containment: float) -> _Index:
         may_be_minimum[minima & (len(may_be_minimum) - 1)] = True
         holders = np.tile(members.astype(np.int32), count)[order]
         partitions.append((size, count, minima[order], holders, may_be_minimum))
-    return _Index(items["item_id"].to_numpy(), shingles, bounds, partitions)
+    item_ids = items["item_id"].to_numpy()
+    return _Index(item_ids, shingles, bounds, partitions, _short_items(words, item_ids, width))
+
+
+def _short_items(words: Words, item_ids: np.ndarray, width: int) -> list[tuple]:
+    sizes, groups = np.diff(words.bounds), []
+    for size in np.unique(sizes[(sizes > 0) & (sizes < width)]).tolist():
+        members = np.flatnonzero(sizes == size)
+        hashes = words.run_hashes(words.bounds[members], words.bounds[members + 1])
+        order = np.argsort(hashes)
+        groups.append((size, hashes[order], item_ids[members[order]]))
+    return groups
 
 
 def _permutations_needed(item_size: int, window_size: int, containment: float) -> int:
@@ -146,7 +170,8 @@ def _permutations_needed(item_size: int, window_size: int, containment: float) -
 
 
 def _search(texts: pa.Array, index: _Index, width: int, min_containment: float) -> pa.Array:
-    shingles, bounds = Words.alphanumeric(texts).shingles(width)
+    words = Words.alphanumeric(texts)
+    shingles, bounds = words.shingles(width)
     matches: list[list[tuple]] = [[] for _ in range(len(texts))]
     for partition in map(_Partition._make, index.partitions):
         for text, items in _candidates(shingles.astype(np.uint32), bounds, partition):
@@ -157,9 +182,24 @@ def _search(texts: pa.Array, index: _Index, width: int, min_containment: float)
             shared = sums(is_present, bounds_of(sizes))
             found = np.column_stack([index.item_ids[items], shared, sizes])
             matches[text].extend(map(tuple, found[shared / sizes >= min_containment].tolist()))
+    for short in map(_ShortItems._make, index.short_items):
+        for text, item_id in _short_matches(words, short):
+            matches[text].append((item_id, 1, 1))
     return pa.array(matches, pa.list_(_MATCH))
 
 
+def _short_matches(words: Words, short: _ShortItems) -> Iterator[tuple[int, int]]:
+    """Each text with the id of each of the items in it, once however often the item occurs."""
+    runs, bounds = words.shingles(short.width)
+    first = short.hashes.searchsorted(runs)
+    hits = np.flatnonzero(short.hashes.take(first, mode="clip") == runs)
+    texts = bounds.searchsorted(hits, "right") - 1
+    texts, first = np.divmod(np.unique(texts * len(short.hashes) + first[hits]), len(short.hashes))
+    holders = short.hashes.searchsorted(short.hashes[first], "right") - first
+    item_ids = short.item_ids[ranges(first, holders)]
+    return zip(np.repeat(texts, holders).tolist(), item_ids.tolist(), strict=True)
+
+
 def _candidates(
     hashes: np.ndarray, bounds: np.ndarray, partition: _Partition
 ) -> Iterator[tuple[int, np.ndarray]]:

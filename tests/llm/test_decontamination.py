@@ -58,15 +58,31 @@ def test_the_query_agrees_with_brute_force_and_shuffles_no_document(spark, mediu
     assert "Exchange" not in plan(leaks)
 
 
+@pytest.mark.parametrize("block_bytes", [10**6, 400])
+def test_items_shorter_than_a_shingle_are_found_whole(spark, block_bytes):
+    items = ["quokka", "red fox", "Red, fox!", "one two three", "north south east west"]
+    clean = list(enumerate(["quokkas", "fox red", "north south east one two", "three"]))
+    leaking = [
+        (4, "Quokka"),
+        (5, f"{prose(1)} RED fox, red fox. {prose(2)}"),
+        (6, "one, two, three: north south east west"),
+    ]
+    given = documents(spark, clean + leaking).coalesce(1), benchmark(spark, list(enumerate(items)))
+    expected = [(*pair, 1, 1, 1.0) for pair in [(4, 0), (5, 1), (5, 2), (6, 3), (6, 4)]]
+    assert tuples(find_contamination(*given, block_bytes=block_bytes)) == expected
+    assert tuples(drop_contaminated(*given, block_bytes=block_bytes), "doc_id", "text") == clean
+
+
 def test_odd_rows(spark):
     item = prose(1, 2)
     items = [(1, item), (1, item), (2, item), (None, item), (3, None), (4, ""), (5, "too short")]
-    clean = [(1, None), (2, ""), (3, "too short")]
+    clean = [(1, None), (2, ""), (6, "too brief")]
     leaking = [(4, item.upper().replace(" ", "!! ")), (None, item)]
-    leaking.append((5, f"{prose(2, 20_000)} {item}"))
+    leaking += [(5, f"{prose(2, 20_000)} {item}"), (3, "too short")]
     given = documents(spark, [*clean, *leaking, leaking[0]]), benchmark(spark, items)
     found = tuples(find_contamination(*given), "doc_id", "item_id")
-    assert found == in_order((doc_id, item_id) for doc_id in (None, 4, 4, 5) for item_id in (1, 2))
+    long_items = [(doc_id, item_id) for doc_id in (None, 4, 4, 5) for item_id in (1, 2)]
+    assert found == in_order([*long_items, (3, 5)])
     assert tuples(drop_contaminated(*given), "doc_id", "text") == clean
 
 
