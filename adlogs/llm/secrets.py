@@ -45,16 +45,23 @@ _SHAPES = {
     HEX: _Shape("", "[0-9a-f]", 24),
     RANDOM: _Shape("", "[A-Za-z0-9+/_-]", 20),
 }
-# What looks random or tokenises badly, but is a digest, an id, a number, a name or a path.
+# What looks random or tokenises badly, but is a digest or an id.
 _HARMLESS = re.compile(
     r"""(?:0x)?(?:[0-9A-Fa-f]{8}){4,16}
     | [0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}
     | (?:md5|sha1|sha256|sha384|sha512)-.*
-    | (?:[+/_-]*+(?:[A-Z]?[a-z]++|[A-Z]*+)[0-9]*+(?![A-Za-z]))++
+    """,
+    re.VERBOSE,
+)
+# The shape of a number, a name or a path. A key of one case has it too, so its letters decide.
+_IDENTIFIER = re.compile(
+    r"""(?:[+/_-]*+(?:[A-Z]?[a-z]++|[A-Z]*+)[0-9]*+(?![A-Za-z]))++
     | [a-z]*+(?:[A-Z]{1,5}[a-z]{2,}+[0-9]{0,4}+)++
     """,
     re.VERBOSE,
 )
+_LETTER_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_FILLER = re.compile(r"(.)\1{2,}+")
 # How the vocabulary splits a text before it merges bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Merging takes quadratic time, so the tokens of a longer string are counted stretch by stretch.
@@ -143,12 +150,25 @@ class _Scanner:
     def _looks_random(self, candidate: str) -> bool:
         if _HARMLESS.fullmatch(candidate):
             return False
+        if _IDENTIFIER.fullmatch(candidate) and self._is_made_of_words(candidate):
+            return False
+        return len(candidate) <= self._max_characters_per_token * self._count_tokens(candidate)
+
+    def _is_made_of_words(self, candidate: str) -> bool:
+        """Whether the letter parts, in lower case, are one token each or have long tokens.
+
+        A filler such as ``zzzz`` tokenises badly without being random, and counts as one letter.
+        """
+        parts = _LETTER_PART.findall(_FILLER.sub(r"\1", candidate))
+        letters, tokens = sum(map(len, parts)), sum(self._count_tokens(it.lower()) for it in parts)
+        return tokens == len(parts) or letters > self._max_characters_per_token * tokens
+
+    def _count_tokens(self, text: str) -> int:
         self._encoding = self._encoding or _load_encoding(self._ranks.value)
-        tokens = sum(
-            len(self._encoding.encode_ordinary(candidate[start : start + _STRETCH]))
-            for start in range(0, len(candidate), _STRETCH)
+        return sum(
+            len(self._encoding.encode_ordinary(text[start : start + _STRETCH]))
+            for start in range(0, len(text), _STRETCH)
         )
-        return len(candidate) <= self._max_characters_per_token * tokens
 
 
 def _load_encoding(rank_file: bytes) -> tiktoken.Encoding:

@@ -5,6 +5,8 @@ import random
 import re
 import string
 
+import pytest
+
 from adlogs.llm import queries
 from adlogs.llm.secrets import redact_secrets, scan_secrets
 from tests.llm.corpus import documents, in_order, prose, tuples
@@ -45,6 +47,22 @@ def test_random_strings_are_exposed(spark):
     assert sum(exposed) >= 297
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, string.ascii_uppercase])
+@pytest.mark.parametrize("separator", ["", "-"])
+def test_random_keys_of_one_case_are_exposed_and_redacted(spark, alphabet, separator):
+    # The keys are made up for the test.
+    draw = random.Random(3)
+    keys = [
+        separator.join("".join(draw.choices(alphabet, k=8)) for _ in range(draw.randint(3, 8)))
+        for _ in range(300)
+    ]
+    given = documents(spark, enumerate(f"é {key}." for key in keys))
+    result = tuples(scan_secrets(given))
+    exposed = [(doc_id,) for doc_id, it in result if it == [("random", 2, 2 + len(keys[doc_id]))]]
+    assert len(exposed) >= 294
+    assert tuples(redact_secrets(given).where("text = 'é <SECRET>.'"), "doc_id") == exposed
+
+
 def test_digests_and_identifiers_are_not_random(spark):
     harmless = [
         hashlib.sha256(b"").hexdigest().upper(),
@@ -54,6 +72,7 @@ def test_digests_and_identifiers_are_not_random(spark):
         "x86_64-pc-linux-gnu/libz_1_2/MAX_BUF_SZ",
         "Donaudampfschifffahrtsgesellschaft",
         "314159265358979323846",
+        "id-2025-03-04/v1/0815_4711",
         "international2national4development",
         prose(1, 50),
     ]
