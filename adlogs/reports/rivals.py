@@ -2,60 +2,69 @@
 
 Two campaigns' overlap is the sum, over all audiences, of the smaller of their shares of
 impressions. Campaigns are dealt into blocks and every two blocks meet once, so the result is exact.
-The work grows with the square of the campaigns, but a task compares two blocks at a time and passes
-on only each campaign's best rivals.
+The comparisons grow with the square of the campaigns, but a task holds two blocks at a time.
+
+A block holds campaigns with the same main audiences, so each finds good rivals in its own block.
+These set its floor, and a meeting passes on only the few rivals that lie above it.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlogs.operators.frames import sums
 from adlogs.operators.grouping import by_campaign
 from adlogs.operators.joins import as_lookup, join_nulls_equal
-from adlogs.operators.ranking import top_per_group, with_positions
+from adlogs.operators.ranking import top_per_group, with_positions, with_running_totals
 from adlogs.schema import AUDIENCE
 from adlogs.sources.cleaned import cleaned_export
 from adlogs.sources.scratch import checkpoint, materialize, store_and_measure
 
 # A block holds at most about this many campaigns and shares. Results depend on neither.
-BLOCK_CAMPAIGNS = 1024
-BLOCK_SHARES = 250_000
+BLOCK_CAMPAIGNS = 16_384
+BLOCK_SHARES = 1_000_000
 
 _RIVALS = "campaign_id long, rival_id long, overlap double"
 
 
 class _Block(NamedTuple):
-    """Sorted campaigns and audiences; per audience, its ``members`` by number and their shares."""
+    """Campaigns by id, and their ``audiences`` and ``shares`` in order between the ``bounds``.
+
+    A campaign's best rivals all overlap with it by more than its entry in ``floors``.
+    """
 
     campaign_ids: np.ndarray
+    bounds: np.ndarray
     audiences: np.ndarray
-    members: list[np.ndarray]
-    shares: list[np.ndarray]
+    shares: np.ndarray
+    floors: np.ndarray
+
+
+# A block is stored as the bytes of its arrays, which Spark hands over without converting them.
+_STORED_TYPES = ("<i8", "<i8", "<i8", "<f8", "<f8")
 
 
 def closest_rivals(cleaned: DataFrame, count: int = 5) -> DataFrame:
     """For each campaign, so many rivals by ``overlap``, or all that share an audience if fewer."""
+    wanted = max(count, 1)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, shares, other_block, other_shares in zip(*batch.columns, strict=True):
-                own, other = _unpacked(shares.values), _unpacked(other_shares.values)
-                overlaps = _overlaps(own, other)
-                if block == other_block:
-                    np.fill_diagonal(overlaps, 0)
-                else:
-                    yield _best(overlaps.T, other.campaign_ids, own.campaign_ids, count)
-                yield _best(overlaps, own.campaign_ids, other.campaign_ids, count)
-
-    blocks = _blocks(cleaned)
+            for block, arrays, other_block, other_arrays in zip(*batch.columns, strict=True):
+                own = _unpacked(arrays)
+                other = own if block == other_block else _unpacked(other_arrays)
+                yield from _meet(own, other, wanted)
+
+    blocks = _blocks(cleaned, wanted)
     # With this hint tasks read the stored blocks, and no copy is shuffled for each meeting.
-    others = blocks.toDF("other_block", "other_shares").hint("shuffle_replicate_nl")
+    others = blocks.toDF("other_block", "other_arrays").hint("shuffle_replicate_nl")
     found = blocks.join(others, F.expr("block <= other_block")).mapInArrow(compare, _RIVALS)
     best = top_per_group(found, ["campaign_id"], [F.desc("overlap"), "rival_id"], count)
     return best.select("campaign_id", "place", "rival_id", "overlap")
@@ -66,59 +75,134 @@ def audience_overlap(spark: SparkSession, source: str) -> DataFrame:
     return closest_rivals(cleaned_export(spark, source, drop_empty=False))
 
 
-def _blocks(cleaned: DataFrame) -> DataFrame:
-    """One row per ``block``, with all the ``shares`` of its campaigns."""
+def _blocks(cleaned: DataFrame, count: int) -> DataFrame:
+    """One row per ``block``, with its ``arrays``. The floors are those for ``count`` rivals."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        typed = zip(_block_of(rows, count), _STORED_TYPES, strict=True)
+        arrays = [array.astype(kind).tobytes() for array, kind in typed]
+        return pa.table({"block": rows["block"][:1], "arrays": [arrays]})
+
     shown = cleaned.where("xyz_campaign_id IS NOT NULL AND impressions > 0")
-    reach, share_count = store_and_measure(
-        by_campaign(shown, *AUDIENCE).agg(*sums("impressions")), F.count("*"), materialize
-    )
-    totals = as_lookup(reach.groupBy("campaign_id").agg(*sums(total="impressions")))
+    reach = materialize(by_campaign(shown, *AUDIENCE).agg(*sums("impressions")))
+    campaigns, blocks = _dealt(reach)
     audiences = as_lookup(with_positions(reach.select(*AUDIENCE).distinct(), [], AUDIENCE))
-    blocks = math.ceil(max(totals.count() / BLOCK_CAMPAIGNS, share_count / BLOCK_SHARES, 1))
-    share = F.expr("struct(campaign_id, position AS audience, impressions / total AS share)")
     return checkpoint(
-        join_nulls_equal(reach, totals, ["campaign_id"])
-        .join(audiences, list(AUDIENCE))
-        .select(F.pmod(F.xxhash64("campaign_id"), blocks).alias("block"), share.alias("share"))
+        join_nulls_equal(reach.join(audiences, list(AUDIENCE)), campaigns, ["campaign_id"])
+        .selectExpr("block", "campaign_id", "position AS audience", "impressions / total AS share")
+        # Every two partitions make a task, so each block gets one of its own.
+        .repartitionById(blocks, "block")
         .groupBy("block")
-        .agg(F.collect_list("share").alias("shares"))
-        # Every two partitions make a task, so there are no more of them than blocks.
-        .repartition(blocks)
+        .applyInArrow(pack, "block int, arrays array<binary>")
     )
 
 
-def _unpacked(rows: pa.StructArray) -> _Block:
-    campaigns, audiences, shares = (column.to_numpy() for column in rows.flatten())
-    order = np.lexsort((campaigns, audiences))
-    campaign_ids, members = np.unique(campaigns[order], return_inverse=True)
-    audiences, starts = np.unique(audiences[order], return_index=True)
-    members, shares = np.split(members, starts[1:]), np.split(shares[order], starts[1:])
-    return _Block(campaign_ids.astype(np.int64), audiences, members, shares)
-
-
-def _overlaps(own: _Block, other: _Block) -> np.ndarray:
-    """The overlap of each campaign of one block with each of the other."""
-    width = len(other.campaign_ids)
-    overlaps = np.zeros(len(own.campaign_ids) * width)
-    _, here, there = np.intersect1d(own.audiences, other.audiences, return_indices=True)
-    for mine, theirs in zip(here.tolist(), there.tolist(), strict=True):
-        pairs = np.add.outer(own.members[mine] * width, other.members[theirs])
-        smaller = np.minimum.outer(own.shares[mine], other.shares[theirs])
-        np.add.at(overlaps, pairs.ravel(), smaller.ravel())
-    return overlaps.reshape(-1, width)
-
-
-def _best(
-    overlaps: np.ndarray, campaign_ids: np.ndarray, rival_ids: np.ndarray, count: int
-) -> pa.RecordBatch:
-    """Each row's ``count`` largest overlaps above 0. Of equal ones, the smaller ids come first."""
-    last = max(len(rival_ids) - max(count, 1), 0)
-    least = np.partition(overlaps, last, axis=1)[:, [last]]
-    rows, columns = np.nonzero((overlaps >= least) & (overlaps > 0))
-    values = overlaps[rows, columns]
-    places = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    kept = np.lexsort((columns, -values, rows))[places < count]
-    return pa.record_batch(
-        [campaign_ids[rows[kept]], rival_ids[columns[kept]], values[kept]],
-        ["campaign_id", "rival_id", "overlap"],
+def _dealt(reach: DataFrame) -> tuple[DataFrame, int]:
+    """Each campaign's ``block`` and ``total`` of impressions, and the number of blocks."""
+    campaigns, room = store_and_measure(
+        reach.groupBy("campaign_id").agg(
+            *sums(total="impressions"),
+            F.greatest(F.count("*"), F.lit(BLOCK_SHARES // BLOCK_CAMPAIGNS)).alias("room"),
+            F.max_by(F.xxhash64("interest"), "impressions").alias("main_interest"),
+            F.max_by(F.xxhash64(*AUDIENCE), "impressions").alias("main_audience"),
+        ),
+        F.expr("coalesce(sum(room), 1)"),
     )
+    blocks = math.ceil(room / BLOCK_SHARES)
+    order = ["main_interest", "main_audience", "campaign_id"]
+    block = f"int((running_room - room) div {math.ceil(room / blocks)}) AS block"
+    dealt = with_running_totals(campaigns, [], order, ["room"])
+    return as_lookup(dealt.selectExpr("campaign_id", "total", block)), blocks
+
+
+def _block_of(rows: pa.Table, count: int) -> _Block:
+    """The block of these shares. A floor lies just below the last of the best overlaps in it."""
+    rows = rows.sort_by([("campaign_id", "ascending"), ("audience", "ascending")])
+    campaign_ids, starts = np.unique(rows["campaign_id"].to_numpy(), return_index=True)
+    audiences, shares = rows["audience"].to_numpy(), rows["share"].to_numpy()
+    floors = np.zeros(len(campaign_ids))
+    block = _Block(campaign_ids, np.append(starts, len(rows)), audiences, shares, floors)
+    if len(campaign_ids) > count:
+        stretches = np.arange(count) * len(campaign_ids) // count
+        for member, overlaps in enumerate(_overlaps(block, block)):
+            # The peaks of so many stretches are enough rivals, so nothing lower needs sorting.
+            high = overlaps[overlaps >= np.maximum.reduceat(overlaps, stretches).min()]
+            floors[member] = np.nextafter(np.sort(high)[-count], 0)
+    return block
+
+
+def _unpacked(arrays: pa.ListScalar) -> _Block:
+    typed = zip(arrays.values, _STORED_TYPES, strict=True)
+    return _Block(*(np.frombuffer(array.as_buffer(), kind) for array, kind in typed))
+
+
+def _overlaps(own: _Block, other: _Block) -> Iterator[np.ndarray]:
+    """For each campaign of one block in turn, its overlap with every rival in the other."""
+    width = len(other.campaign_ids)
+    kind = np.min_scalar_type(width)
+    order = pc.sort_indices(other.audiences).to_numpy()
+    members = np.repeat(np.arange(width, dtype=kind), np.diff(other.bounds))
+    encoded = pc.dictionary_encode(own.audiences)
+    audiences, numbers = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    spans = np.searchsorted(other.audiences[order], [audiences, audiences + 1]).T.tolist()
+
+    def per_own_share(values: np.ndarray) -> list[bytes]:
+        # Short pieces are joined much faster as bytes than as arrays.
+        pieces = np.array([values[start:end].tobytes() for start, end in spans], object)
+        return pieces[numbers].tolist()
+
+    rivals, shares = per_own_share(members[order]), per_own_share(other.shares[order])
+    sizes = np.diff(spans)[numbers, 0]
+    for member, (start, end) in enumerate(pairwise(own.bounds.tolist())):
+        smaller = own.shares[start:end].repeat(sizes[start:end])
+        np.minimum(smaller, np.frombuffer(b"".join(shares[start:end])), out=smaller)
+        overlaps = np.bincount(np.frombuffer(b"".join(rivals[start:end]), kind), smaller, width)
+        if other is own:
+            overlaps[member] = 0
+        yield overlaps
+
+
+def _meet(own: _Block, other: _Block, count: int) -> Iterator[pa.RecordBatch]:
+    """For the campaigns of either block, their best rivals in the other that top their floors."""
+    ours = _Leaders(own, min(count, len(other.campaign_ids)))
+    theirs = _Leaders(other, min(count, len(own.campaign_ids)))
+    for member, overlaps in enumerate(_overlaps(own, other)):
+        ours.choose_for(member, other.campaign_ids, overlaps)
+        if other is not own:
+            theirs.offer_to_all(own.campaign_ids[member], overlaps)
+    yield ours.rows()
+    yield theirs.rows()
+
+
+class _Leaders:
+    """The best rivals so far of a block's campaigns. Of equal ones, those that came first stay."""
+
+    def __init__(self, block: _Block, count: int) -> None:
+        self.block = block
+        self.overlaps = np.tile(block.floors, (count, 1))
+        self.rival_ids = np.zeros(self.overlaps.shape, np.int64)
+
+    def choose_for(self, member: int, rival_ids: np.ndarray, overlaps: np.ndarray) -> None:
+        """Keep the best of all the rivals of one campaign."""
+        (above,) = (overlaps > self.block.floors[member]).nonzero()
+        if len(above):
+            best = above[(-overlaps[above]).argsort(kind="stable")[: len(self.overlaps)]]
+            self.overlaps[: len(best), member] = overlaps[best]
+            self.rival_ids[: len(best), member] = rival_ids[best]
+
+    def offer_to_all(self, rival_id: int, overlaps: np.ndarray) -> None:
+        """Rank one more rival for every campaign whose last one it beats."""
+        (beaten,) = (overlaps > self.overlaps[-1]).nonzero()
+        if len(beaten):
+            self.overlaps[-1, beaten], self.rival_ids[-1, beaten] = overlaps[beaten], rival_id
+            order = (-self.overlaps[:, beaten]).argsort(axis=0, kind="stable")
+            self.overlaps[:, beaten] = self.overlaps[order, beaten]
+            self.rival_ids[:, beaten] = self.rival_ids[order, beaten]
+
+    def rows(self) -> pa.RecordBatch:
+        """One row for each rival that was kept."""
+        kept = np.nonzero(self.overlaps > self.block.floors)
+        return pa.record_batch(
+            [self.block.campaign_ids[kept[1]], self.rival_ids[kept], self.overlaps[kept]],
+            ["campaign_id", "rival_id", "overlap"],
+        )

@@ -164,3 +164,36 @@ def test_no_rival_is_lost_however_many_share_an_audience(spark, campaigns):
         expected += [(campaign, place, it, overlaps[it]) for place, it in best if overlaps[it]]
     found = rivals.closest_rivals(local_frame(spark, rows, ddl))
     assert sorted(map(tuple, found.collect())) == expected
+
+
+def logs_of(spark, impressions: np.ndarray):
+    """Cleaned logs from a table of impressions, with campaigns down and interests across."""
+    rows = [(c, "30-34", "m", str(i), int(n)) for (c, i), n in np.ndenumerate(impressions)]
+    ddl = "xyz_campaign_id long, age string, gender string, interest string, impressions long"
+    return local_frame(spark, rows, ddl)
+
+
+def test_blocks_pass_on_few_rivals_beyond_the_best(spark, monkeypatch):
+    # Every campaign overlaps with all others, and most with the sixth that has its main interest.
+    impressions = np.random.default_rng(1).integers(1, 50, (300, 6))
+    impressions[np.arange(300), np.arange(300) % 6] += 500
+    monkeypatch.setattr(rivals, "BLOCK_CAMPAIGNS", 50)
+    monkeypatch.setattr(rivals, "top_per_group", lambda found, *_: found.selectExpr("*", "0 place"))
+    assert 5 * 300 <= rivals.closest_rivals(logs_of(spark, impressions)).count() <= 6 * 300
+
+
+@pytest.mark.parametrize("count", [5, 60])
+def test_tied_and_lonely_campaigns_keep_their_rivals_across_blocks(spark, monkeypatch, count):
+    # Shares of four impressions tie often. The last three campaigns have one rival or none.
+    impressions = np.zeros((153, 14), int)
+    impressions[:150, :12] = np.random.default_rng(1).multinomial(4, [1 / 12] * 12, 150)
+    impressions[[150, 151, 152], [12, 12, 13]] = 4
+    monkeypatch.setattr(rivals, "BLOCK_CAMPAIGNS", 40)
+    expected = []
+    for campaign, own in enumerate(impressions):
+        overlaps = np.minimum(own, impressions).sum(axis=1) / 4
+        overlaps[campaign] = 0
+        best = enumerate(np.argsort(-overlaps, kind="stable")[:count], 1)
+        expected += [(campaign, place, it, overlaps[it]) for place, it in best if overlaps[it]]
+    found = rivals.closest_rivals(logs_of(spark, impressions), count)
+    assert sorted(map(tuple, found.collect())) == expected
