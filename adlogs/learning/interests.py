@@ -7,12 +7,17 @@ interests with it.
 That score is a sum over the campaigns that link the two, and each adds its exact part by the
 shorter of two ways. A narrow one lists its pairs of interests. A broad one, which has more such
 pairs than meetings with other campaigns, is joined to the campaigns that it meets instead.
+
+The parts of the scores far outnumber the uses. So uses are dealt to tasks by campaign first, and
+while the similarities can be broadcast, parts are made, summed and ranked without leaving a task.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adlogs.operators.frames import sums
+from adlogs.operators.frames import sums, union_all
 from adlogs.operators.joins import as_lookup, join_nulls_equal
 from adlogs.operators.ranking import top_per_group, with_positions
 from adlogs.schema import UNKNOWN_INTEREST
@@ -20,6 +25,9 @@ from adlogs.sources import inputs
 from adlogs.sources.cleaned import cleaned_export
 from adlogs.sources.scratch import materialize
 
+# A task sums about this many parts of scores, few enough not to spill. Results do not depend on it.
+PARTS_PER_TASK = 4_000_000
+
 
 def interests_used(cleaned: DataFrame) -> DataFrame:
     """The distinct pairs of ``campaign_id`` and ``interest`` code."""
@@ -47,8 +55,12 @@ def suggest_interests(uses: DataFrame, count: int = 5) -> DataFrame:
         .select("campaign_id")
     )
     narrow, broad = (uses.join(broad_ones, "campaign_id", how) for how in ("anti", "semi"))
-    recommended = uses.join(as_lookup(_similarities(narrow)), "interest").selectExpr(
-        "campaign_id", "other AS interest", "similarity / breadth AS score"
+    similarities = as_lookup(_similarities(narrow))
+    tasks = _task_count(similarities, weights)
+    recommended = (
+        uses.repartition(tasks, "campaign_id")
+        .join(similarities, "interest")
+        .selectExpr("campaign_id", "other AS interest", "similarity / breadth AS score")
     )
     # Among the first breadth + count interests, at least count are untried.
     by_use = as_lookup(with_positions(weights, [], [F.desc("weight"), "interest"]))
@@ -58,8 +70,10 @@ def suggest_interests(uses: DataFrame, count: int = 5) -> DataFrame:
         .selectExpr("campaign_id", "interest", "0D AS score")
     )
     tried = uses.selectExpr("campaign_id", "interest", "double('-infinity') AS score")
-    parts = recommended.union(fillers).union(tried)
-    scores = _summed(parts) if broad_ones.isEmpty() else _with_broad(parts, uses, broad, count)
+    # A union of frames that are partitioned alike stays partitioned that way.
+    parts = recommended.union(fillers.union(tried).repartition(tasks, "campaign_id"))
+    all_narrow = broad_ones.isEmpty()
+    scores = _summed(parts) if all_narrow else _with_broad(parts, uses, broad, count, tasks)
     untried = scores.withColumn("score", F.round("score", 12)).where("score >= 0")
     best = top_per_group(untried, ["campaign_id"], [F.desc("score"), "interest"], count)
     return best.select("campaign_id", "place", "interest", "score")
@@ -87,7 +101,17 @@ def _similarities(uses: DataFrame) -> DataFrame:
     )
 
 
-def _with_broad(parts: DataFrame, uses: DataFrame, broad: DataFrame, count: int) -> DataFrame:
+def _task_count(similarities: DataFrame, weights: DataFrame) -> int:
+    """Enough tasks for the parts: one for each use, and one for each similarity of its interest."""
+    per_use = similarities.select("interest").union(weights.select("interest"))
+    parts = per_use.join(weights, "interest").agg(F.sum("users")).first()[0] or 0
+    cores = weights.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(parts / PARTS_PER_TASK), cores)
+
+
+def _with_broad(
+    parts: DataFrame, uses: DataFrame, broad: DataFrame, count: int, tasks: int
+) -> DataFrame:
     """The sums of the ``parts`` of scores and of what the ``broad`` campaigns' uses add to them.
 
     Interests that the same broad campaigns use form a family. To each of them these add one
@@ -119,12 +143,16 @@ def _with_broad(parts: DataFrame, uses: DataFrame, broad: DataFrame, count: int)
         pulls.selectExpr("campaign_id", "family", positions)
         .join(members, ["family", "position"])
         .selectExpr("campaign_id", "interest", "0D AS score")
+        .repartition(tasks, "campaign_id")
     )
+    summed = _summed(parts.union(lightest)).join(members, "interest", "left")
+    # A window brings the pulls to the sums where they lie; a join would shuffle all the sums.
+    pulls = pulls.select("campaign_id", "family", "pull").repartition(tasks, "campaign_id")
     score = "score + coalesce(pull / sqrt(weight), 0) AS score"
     return (
-        _summed(parts.union(lightest))
-        .join(members, "interest", "left")
-        .join(pulls, ["campaign_id", "family"], "left")
+        union_all([summed, pulls], fill=True)
+        .withColumn("pull", F.max("pull").over(Window.partitionBy("campaign_id", "family")))
+        .where("score IS NOT NULL")
         .selectExpr("campaign_id", "interest", score)
     )
 

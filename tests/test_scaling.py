@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlogs.errors import DataError
-from adlogs.learning import click_rate, factors
+from adlogs.learning import click_rate, factors, interests
 from adlogs.operators import rules
 from adlogs.operators.components import connected_components
 from adlogs.operators.frames import collect_bounded, local_frame
@@ -155,3 +155,13 @@ def test_csv_lines_are_split_once_and_never_shuffled(spark, small_source, plan_o
     plan = plan_of(csv_malformed_lines(spark, small_source))
     assert plan.count("split(") == 1
     assert not re.search("Exchange hashpartitioning|Python", plan)
+
+
+@pytest.mark.parametrize("widest", [3, 200])
+def test_parts_of_interest_scores_are_ranked_without_a_shuffle(spark, plan_of, widest):
+    narrow = spark.range(300).selectExpr(
+        "id AS campaign_id", "explode(array(id % 20, (id + 1) % 20, (id + 7) % 20)) AS interest"
+    )
+    wide = spark.range(widest).selectExpr("-1L AS campaign_id", "id AS interest")
+    last_stage = plan_of(interests.suggest_interests(narrow.union(wide))).split("Exchange")[0]
+    assert "similarity" in last_stage
