@@ -13,6 +13,7 @@ from adlogs.operators.models import SEGMENT, with_report_labels
 from adlogs.operators.ranking import with_positions
 from adlogs.schema import AUDIENCE, MEASURES
 from adlogs.sources import inputs
+from adlogs.sources.scratch import materialize, store_and_measure
 from adlogs.sources.warehouse import Warehouse
 
 AD_FACTS = "ad_facts"
@@ -26,14 +27,12 @@ class Dimension:
     key: str
     attributes: tuple[str, ...]
 
-    def add_members(self, rows: DataFrame, warehouse: Warehouse) -> None:
-        """Append the combinations that are new, numbered on from the greatest key."""
-        table = warehouse.table(self.name)
-        new, last_key = rows.select(*self.attributes).distinct(), 0
+    def add_members(self, new: DataFrame, warehouse: Warehouse) -> None:
+        """Append distinct combinations that it lacks, numbered on from the greatest key."""
+        table, last_key = warehouse.table(self.name), 0
         if table.exists():
-            new = join_nulls_equal(new, table.read(), self.attributes, "left_anti")
             last_key = table.read().agg(F.max(self.key)).first()[0] or 0
-        numbered = with_positions(new, [], self.attributes)
+        numbered = with_positions(new.select(*self.attributes), [], self.attributes)
         table.append(numbered.selectExpr(f"position + {last_key} AS {self.key}", *self.attributes))
 
 
@@ -51,8 +50,8 @@ def load_export(logs: DataFrame, load_no: int, warehouse: Warehouse) -> int:
     repeated. A repeated load replaces its own facts and no others.
     """
     rows = facts = with_report_labels(clean_logs(logs)).select("ad_id", *SEGMENT, *MEASURES)
+    extend_dimensions(rows, warehouse)
     for dimension in DIMENSIONS:
-        dimension.add_members(rows, warehouse)
         members = as_lookup(warehouse.read(dimension.name))
         facts = join_nulls_equal(facts, members, dimension.attributes, "left")
     table = warehouse.table(AD_FACTS, partition_by="load_no")
@@ -62,13 +61,32 @@ def load_export(logs: DataFrame, load_no: int, warehouse: Warehouse) -> int:
     return written
 
 
+def extend_dimensions(rows: DataFrame, warehouse: Warehouse) -> None:
+    """Add the members that the rows name for the first time, found in one pass over the rows.
+
+    They are stored because numbering them takes several passes. A dimension that gains none is
+    left as it is.
+    """
+    belongs = [F.col("dimension") == place for place in range(len(DIMENSIONS))]
+    new, gains = store_and_measure(
+        _new_members(rows, warehouse), F.struct(*map(F.count_if, belongs)), materialize
+    )
+    for dimension, is_own, gain in zip(DIMENSIONS, belongs, gains, strict=True):
+        if gain or not warehouse.table(dimension.name).exists():
+            dimension.add_members(new.where(is_own), warehouse)
+
+
 def confirm_members(facts: DataFrame, warehouse: Warehouse) -> None:
     """Raise unless every fact finds exactly one member in each stored dimension."""
-    mentions = union_all(
-        frame.selectExpr(f"'{it.name}' AS dimension", f"{it.key} AS key", f"{members} AS members")
+    keys = facts.select(*[F.col(it.key).alias(it.name) for it in DIMENSIONS])
+    named = keys.unpivot([], keys.columns, "dimension", "key").withColumn("members", F.lit(0))
+    stored = [
+        warehouse.read(it.name).selectExpr(
+            f"'{it.name}' AS dimension", f"{it.key} AS key", "1 AS members"
+        )
         for it in DIMENSIONS
-        for frame, members in ((facts, 0), (warehouse.read(it.name), 1))
-    )
+    ]
+    mentions = union_all([named, *stored])
     counts = mentions.groupBy("dimension", "key").agg(*sums("members"))
     if fault := counts.where("members != 1").first():
         raise DataError(f"{fault.dimension} has {fault.members} members with the key {fault.key}")
@@ -92,3 +110,20 @@ def build_star_schema(spark: SparkSession, source: str, root: str | None = None)
     for load_no in (1, 2, 2):
         load_export(inputs.read(spark, source, exports[load_no]), load_no, warehouse)
     return described_facts(warehouse)
+
+
+def _new_members(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Each combination that a dimension lacks; ``dimension`` is its place in ``DIMENSIONS``."""
+    places = [
+        F.when(F.grouping(it.attributes[0]) == 0, place) for place, it in enumerate(DIMENSIONS)
+    ]
+    combinations = rows.groupingSets([it.attributes for it in DIMENSIONS], *SEGMENT)
+    named = combinations.agg(F.coalesce(*places).alias("dimension"))
+    stored = [
+        warehouse.read(it.name).selectExpr(*it.attributes, f"{place} AS dimension")
+        for place, it in enumerate(DIMENSIONS)
+        if warehouse.table(it.name).exists()
+    ]
+    # The empty frame supplies the columns of a dimension that was never published.
+    known = union_all([named.limit(0), *stored], fill=True)
+    return join_nulls_equal(named, known, named.columns, "left_anti")

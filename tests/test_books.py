@@ -6,10 +6,23 @@ from adlogs.errors import DataError
 from adlogs.operators.ad_days import usable_records
 from adlogs.plans import sql, star_schema
 from adlogs.plans.weekly_close import SPEND_LEDGER, close_spend_ledger, close_weeks
+from adlogs.schema import LOG_COLUMNS, TARGETING
 from tests.compare import assert_matches_sql
 from tests.rows import export, feed, march, record, values
 
 
+def counting(frame):
+    """The same rows, and a count of how many were read."""
+    read = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), read
+
+
 def test_facts_share_a_key_exactly_if_they_share_its_member(spark, either_source):
     facts = star_schema.build_star_schema(spark, either_source)
     without_keys = facts.drop("campaign_key", "audience_key")
@@ -32,6 +45,55 @@ def test_members_keep_their_keys_and_a_lost_one_is_noticed(spark, warehouse):
         star_schema.confirm_members(facts, warehouse)
 
 
+def test_an_export_is_read_once_for_all_members_and_once_for_the_facts(spark, warehouse):
+    logs, read = counting(export(spark, {}, {"fb_campaign_id": 5}, {"interest": 8}))
+    assert star_schema.load_export(logs, 1, warehouse) == 3
+    assert read.value == 2 * 3
+
+
+def test_one_reading_of_the_facts_confirms_both_dimensions(spark, warehouse):
+    star_schema.load_export(export(spark, {}, {"interest": 8}), 1, warehouse)
+    facts, read = counting(warehouse.read(star_schema.AD_FACTS))
+    star_schema.confirm_members(facts, warehouse)
+    assert read.value == 2
+    keyless = facts.selectExpr("bigint(NULL) AS campaign_key", "audience_key")
+    with pytest.raises(DataError, match="campaign_dimension has 0 members with the key None"):
+        star_schema.confirm_members(keyless, warehouse)
+    audiences = warehouse.table("audience_dimension")
+    audiences.append(audiences.read().where("audience_key = 2"))
+    with pytest.raises(DataError, match="audience_dimension has 2 members with the key 2"):
+        star_schema.confirm_members(facts, warehouse)
+
+
+def test_a_dimension_without_new_members_is_not_published_again(spark, warehouse):
+    for load_no, interest in [(1, 7), (2, 8), (2, 8)]:
+        star_schema.load_export(export(spark, {"interest": interest}), load_no, warehouse)
+    assert [warehouse.table(it.name).version() for it in star_schema.DIMENSIONS] == [1, 2]
+
+
+def test_empty_exports_null_members_and_repeated_rows_all_load(spark, warehouse):
+    assert star_schema.load_export(export(spark), 1, warehouse) == 0
+    assert star_schema.described_facts(warehouse).count() == 0
+    nameless = dict.fromkeys(("ad_id", *TARGETING))
+    logs = export(spark, {}, nameless, nameless, dict.fromkeys(LOG_COLUMNS), {"clicks": -1})
+    for load_no, rows in [(2, logs), (2, logs), (3, export(spark))]:
+        star_schema.load_export(rows, load_no, warehouse)
+    facts = star_schema.described_facts(warehouse).orderBy("ad_id")
+    assert [fact[:9] for fact in facts.collect()] == [
+        (2, None, 1, 2, None, None, "nan", "Other", "NA"),
+        (2, None, 1, 2, None, None, "nan", "Other", "NA"),
+        (2, 1, 2, 1, 10, 100, "30-34", "Male", "7"),
+    ]
+
+
+def test_a_load_that_stopped_between_the_dimensions_can_be_repeated(spark, warehouse):
+    campaign = spark.sql("SELECT 4L AS campaign_key, 10L AS campaign_id, 100L AS fb_campaign_id")
+    warehouse.table("campaign_dimension").append(campaign)
+    star_schema.load_export(export(spark, {}, {"fb_campaign_id": 5}), 1, warehouse)
+    facts = warehouse.read(star_schema.AD_FACTS)
+    assert sorted(values(facts, "ad_id", "campaign_key", "audience_key")) == [(1, 4, 1), (2, 5, 1)]
+
+
 def test_a_rebooking_credits_one_campaign_and_charges_another(spark, warehouse):
     booked = [record(1, day=4, spent=1.005), record(2, day=5, spent=2), record(3, day=5, spent=3)]
     rebooked = record(4, day=4, delay=6, spent=1.5, xyz_campaign_id=None)
