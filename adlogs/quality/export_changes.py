@@ -6,37 +6,35 @@ from pyspark.sql import functions as F
 from adlogs.functions.rates import total_ratio
 from adlogs.operators.frames import sums
 from adlogs.operators.grouping import by_campaign
+from adlogs.operators.skew import split_hot_keys
 from adlogs.schema import AUDIENCE, LOG_COLUMNS
 from adlogs.sources import inputs
 from adlogs.sources.cleaned import cleaned_export
 
 _SIDES = ("prior", "latest")
+_AD_TOTALS = {
+    "prior_rows": "in_prior",
+    "latest_rows": "in_latest",
+    "prior_impressions": "in_prior * impressions",
+    "latest_impressions": "in_latest * impressions",
+    "prior_spent": "in_prior * spent",
+    "latest_spent": "in_latest * spent",
+}
 
 
 def changed_ads(prior: DataFrame, latest: DataFrame) -> DataFrame:
     """The ads that were ``added`` or ``removed``, or whose rows ``changed`` in values or number.
 
-    Counting each distinct row on both sides compares an ad's rows exactly, with no join and
-    without ever holding them together.
+    One shuffle brings an ad's rows together, where they are compared exactly. Only an ad with too
+    many rows for one task takes two.
     """
-    versions = (
-        _side_by_side(prior, latest)
-        .where("ad_id IS NOT NULL")
-        .groupBy(*LOG_COLUMNS)
-        .agg(*sums("in_prior", "in_latest"))
-    )
-    change = """CASE WHEN sum(in_prior) = 0 THEN 'added'
-                     WHEN sum(in_latest) = 0 THEN 'removed'
-                     WHEN any(in_prior != in_latest) THEN 'changed' END AS change"""
-    totals = sums(
-        prior_rows="in_prior",
-        latest_rows="in_latest",
-        prior_impressions="in_prior * impressions",
-        latest_impressions="in_latest * impressions",
-        prior_spent="in_prior * spent",
-        latest_spent="in_latest * spent",
-    )
-    return versions.groupBy("ad_id").agg(F.expr(change), *totals).where("change IS NOT NULL")
+    rows = _side_by_side(prior, latest).where("ad_id IS NOT NULL")
+    ordinary, hot = split_hot_keys(rows, "ad_id")
+    differing = _differing_by_sorting(ordinary).unionByName(_differing_by_counting(hot))
+    change = """CASE WHEN prior_rows = 0 THEN 'added'
+                     WHEN latest_rows = 0 THEN 'removed'
+                     ELSE 'changed' END AS change"""
+    return differing.selectExpr("ad_id", change, *_AD_TOTALS)
 
 
 def audience_shift(prior: DataFrame, latest: DataFrame) -> DataFrame:
@@ -126,3 +124,33 @@ def _side_by_side(prior: DataFrame, latest: DataFrame) -> DataFrame:
     return prior.selectExpr(*LOG_COLUMNS, "1 AS in_prior", "0 AS in_latest").unionByName(
         latest.selectExpr(*LOG_COLUMNS, "0 AS in_prior", "1 AS in_latest")
     )
+
+
+def _differing_by_sorting(rows: DataFrame) -> DataFrame:
+    """The totals of the ads that differ: along their sorted rows, one side gets ahead in count."""
+    ad = Window.partitionBy("ad_id")
+    # The default frame of an ordered window takes in equal rows all at once.
+    in_order = ad.orderBy(*[name for name in LOG_COLUMNS if name != "ad_id"])
+    compared = rows.withColumns(
+        {
+            "is_uneven": F.sum("in_prior").over(in_order) != F.sum("in_latest").over(in_order),
+            "is_first": F.row_number().over(in_order) == 1,
+        }
+    )
+    totals = {name: F.sum(F.expr(figure)).over(ad) for name, figure in _AD_TOTALS.items()}
+    return (
+        compared.withColumns({"differs": F.bool_or("is_uneven").over(ad), **totals})
+        .where("is_first AND differs")
+        .select("ad_id", *totals)
+    )
+
+
+def _differing_by_counting(rows: DataFrame) -> DataFrame:
+    """The same, from counting each distinct row on both sides, which spreads an ad over tasks."""
+    versions = rows.groupBy(*LOG_COLUMNS).agg(*sums("in_prior", "in_latest"))
+    return (
+        versions.groupBy("ad_id")
+        .agg(F.expr("any(in_prior != in_latest) AS differs"), *sums(**_AD_TOTALS))
+        .where("differs")
+        .drop("differs")
+    )

@@ -5,9 +5,10 @@ import pytest
 from adlogs.operators.ad_days import usable_records
 from adlogs.plans import sql
 from adlogs.quality.dictionary import data_dictionary
-from adlogs.quality.export_changes import click_rate_effects
+from adlogs.quality.export_changes import changed_ads, click_rate_effects
 from adlogs.quality.reconciliation import unmatched_ads
 from adlogs.reports.feed import freshness
+from adlogs.schema import TARGETING
 from tests.compare import run_sql
 from tests.rows import feed, record, staging, values
 
@@ -38,6 +39,38 @@ def test_the_dictionary_describes_and_counts_every_column(spark, odd_source):
     }
 
 
+@pytest.mark.parametrize("copies", [1, 1001], ids=["ordinary ads", "hot ads"])
+def test_the_rows_of_an_ad_are_compared_as_multisets(spark, copies):
+    one, other, blank = {}, {"clicks": 11}, dict.fromkeys(TARGETING)
+    ads = {
+        None: ([one], [other]),
+        1: ([one, other, blank], [blank, other, one]),
+        2: ([{"spent": 0.0}], [{"spent": -0.0}]),
+        3: ([one, one, other], [one, other, other]),
+        4: ([one], [one, one]),
+        5: ([{"fb_campaign_id": None}], [{"fb_campaign_id": 0}]),
+        6: ([one, other | blank], [other, blank]),
+        7: ([], [one, other]),
+        8: ([blank], []),
+    }
+    prior, latest = (
+        staging(spark, *[row | {"ad_id": ad} for ad in ads for row in ads[ad][side]] * copies)
+        for side in (0, 1)
+    )
+    changes = dict.fromkeys((3, 4, 5, 6), "changed") | {7: "added", 8: "removed"}
+    assert sorted(changed_ads(prior, latest).collect()) == [
+        (ad, change, *[len(rows) * copies * each for each in (1, 1000, 12.5) for rows in ads[ad]])
+        for ad, change in changes.items()
+    ]
+
+
+def test_against_an_empty_export_every_ad_is_added_or_removed(spark):
+    nothing, logs = staging(spark), staging(spark, {}, *[{"ad_id": 2}] * 1001)
+    assert values(changed_ads(nothing, logs), "change") == ["added"] * 2
+    assert values(changed_ads(logs, nothing), "change") == ["removed"] * 2
+    assert changed_ads(nothing, nothing).isEmpty()
+
+
 def test_moving_impressions_is_mix_and_clicking_more_is_rate(spark):
     def ad(campaign: int, gender: str, impressions: int, clicks: int) -> dict:
         figures = {"impressions": impressions, "clicks": clicks}

@@ -14,7 +14,9 @@ from adlogs.operators.components import connected_components
 from adlogs.operators.frames import collect_bounded, local_frame
 from adlogs.operators.joins import BROADCAST_BYTES_SETTING, as_lookup, join_nulls_equal
 from adlogs.operators.ranking import with_positions, with_running_totals
+from adlogs.operators.skew import split_hot_keys
 from adlogs.quality.csv_audit import csv_malformed_lines, file_report
+from adlogs.quality.export_changes import export_diff
 from adlogs.quality.repair import lenient_data_model
 from adlogs.reports.campaigns import top_ads_per_campaign
 from adlogs.reports.feed import report_gaps
@@ -129,6 +131,20 @@ def test_a_hot_file_is_split_when_the_headers_are_too_many_to_broadcast(spark, s
     assert "SortMergeJoin(skew=true)" in plan_of(file_report(CsvExport(files, lines)))
 
 
+@pytest.mark.parametrize("hot_key", [-1, None])
+def test_a_hot_key_is_set_aside_whole_and_no_row_is_lost(spark, hot_key):
+    key = F.when(F.col("id") % 5 == 0, F.lit(hot_key)).otherwise(F.col("id"))
+    rows = spark.range(20_000).select(key.alias("key"))
+    ordinary, hot = (Counter(values(side, "key")) for side in split_hot_keys(rows, "key"))
+    assert ordinary + hot == Counter(values(rows, "key")) and not ordinary & hot
+    assert hot[hot_key] == 4000 and hot.total() < 5000
+
+
+def test_exports_without_a_hot_ad_are_compared_in_one_shuffle(spark, medium_source, plan_of):
+    plan = plan_of(export_diff(spark, medium_source))
+    assert [plan.count(step) for step in ("FileScan", "Exchange ", "Sort [")] == [2, 1, 1]
+
+
 def test_too_many_rows_to_collect_is_an_error_and_not_a_part(spark):
     with pytest.raises(DataError, match="more than 2 things"):
         collect_bounded(spark.range(3), 2, "things")
