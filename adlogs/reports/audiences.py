audience_cube: shuffle the ads once instead of twice

Symptom: The cube shuffled more than four times the bytes of its input.
Evidence: On 36 MB of input, grouping by ad and audience wrote 78 MB and combined almost nothing (2,414,273 rows in, 2,362,870 out); the window by ad then moved the same rows again, 80 MB.
Fix: Shuffle once by ad, and both sum its audiences and find shared ads along one sort. Hot ads, found by a narrow counting pass, and rows without an ad are summed before they are gathered. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 268 -> 266 s, shuffle 1.69 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 1.10 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 876 -> 821 s, shuffle 10.20 -> 5.20 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 6.60 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 638 -> 269 MB; with hot keys, at 1 GB of input CPU 247 -> 304 s, shuffle 1.69 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 1.14 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from adlogs.functions.numbers import whole_cents
 from adlogs.functions.rates import total_ratio
-from adlogs.operators.frames import sums
+from adlogs.functions.windows import whole
+from adlogs.operators.frames import sums, union_all
 from adlogs.operators.grouping import by_campaign
 from adlogs.operators.models import with_report_labels
 from adlogs.operators.ranking import top_per_group
+from adlogs.operators.skew import split_hot_keys
 from adlogs.schema import AUDIENCE, UNKNOWN_INTEREST
 from adlogs.sources.cleaned import cleaned_export
 
@@ -26,7 +28,7 @@ def cube(cleaned: DataFrame) -> DataFrame:
     A distinct count straight over a cube shuffles every ad eight times. Nearly all ads have a
     single audience, though, and can simply be added up; only the others keep their id.
     """
-    ad_cells = with_report_labels(cleaned).groupBy("ad_id", *AUDIENCE).agg(*sums(**_CUBE_TOTALS))
+    ad_cells = _ad_cells(with_report_labels(cleaned))
     # An ad has at most one row per audience by now, however many it had in the logs.
     is_shared = F.count("*").over(Window.partitionBy("ad_id")) > 1
     cells = (
@@ -117,3 +119,25 @@ def best_interests_per_audience(spark: SparkSession, source: str) -> DataFrame:
 def audience_lift(spark: SparkSession, source: str) -> DataFrame:
     """Which age and gender groups of the latest export click more or less than their campaign."""
     return lift(cleaned_export(spark, source, drop_empty=False))
+
+
+def _ad_cells(labelled: DataFrame) -> DataFrame:
+    """The totals of each ad and audience, so placed that a window by ad needs no further shuffle.
+
+    Hot ads and rows without an ad are summed before they are gathered. The others are summed by a
+    window, which shares its sort with the next one; an aggregation would hold the rows once more.
+    """
+    measures = [F.col(measure).alias(name) for name, measure in _CUBE_TOTALS.items()]
+    rows = labelled.select("ad_id", *AUDIENCE, *measures)
+    ordinary, hot = split_hot_keys(rows.where("ad_id IS NOT NULL"), "ad_id")
+    hot_cells = hot.groupBy("ad_id", *AUDIENCE).agg(*sums(*_CUBE_TOTALS))
+    without_ad = rows.where("ad_id IS NULL").groupBy(*AUDIENCE).agg(*sums(*_CUBE_TOTALS))
+    cell = Window.partitionBy("ad_id", *AUDIENCE).orderBy("ad_id")
+    totals = {name: F.sum(name).over(whole(cell)) for name in _CUBE_TOTALS}
+    return (
+        union_all([ordinary, hot_cells, without_ad], fill=True)
+        .repartition("ad_id")
+        .withColumns({**totals, "place": F.row_number().over(cell)})
+        .where("place = 1")
+        .drop("place")
+    )

@@ -104,6 +104,29 @@ def test_the_cube_counts_an_ad_once_in_each_subtotal(expect):
     )
 
 
+@pytest.mark.parametrize("copies", [2, 1001], ids=["ordinary ads", "hot ads"])
+def test_the_cube_sums_every_row_but_counts_no_repeated_or_null_ad(expect, copies):
+    own, shared = [ad(ad_id=1)], [ad(ad_id=2), ad(ad_id=2, gender="f")]
+    logs = [*own, *shared, ad(ad_id=None, gender=None)] * copies + [ad(ad_id=3)]
+    by_gender = [
+        ("Male", 3, 2 * copies + 1),
+        ("Female", 1, copies),
+        ("Other", 0, copies),
+        (None, 3, 4 * copies + 1),
+    ]
+    expect(
+        audiences.audience_cube,
+        [(age, code, *row) for age in ("nan", None) for code in ("NA", None) for row in by_gender],
+        "age interest gender ads purchases",
+        ad_logs=[row | ad(age=None, interest=None) for row in logs],
+    )
+
+
+@pytest.mark.parametrize("logs", [[], [ad(clicks=-1)]])
+def test_without_cleaned_rows_the_cube_has_no_grand_total(expect, logs):
+    expect(audiences.audience_cube, [], ad_logs=logs)
+
+
 def test_lift_compares_a_group_with_the_rest_of_its_campaign(expect):
     z_score = 0.2 / math.sqrt(0.2 * 0.8 * 2 / 100)
     expect(

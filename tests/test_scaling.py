@@ -18,6 +18,7 @@ from adlogs.operators.skew import split_hot_keys
 from adlogs.quality.csv_audit import csv_malformed_lines, file_report
 from adlogs.quality.export_changes import export_diff
 from adlogs.quality.repair import lenient_data_model
+from adlogs.reports.audiences import cube
 from adlogs.reports.campaigns import top_ads_per_campaign
 from adlogs.reports.feed import report_gaps
 from adlogs.sources.csv_export import CsvExport
@@ -145,6 +146,12 @@ def test_exports_without_a_hot_ad_are_compared_in_one_shuffle(spark, medium_sour
     assert [plan.count(step) for step in ("FileScan", "Exchange ", "Sort [")] == [2, 1, 1]
 
 
+def test_the_cube_shuffles_and_sorts_ads_once_even_if_many_have_no_id(spark, plan_of):
+    without_id = [{"ad_id": None, "interest": str(row % 200)} for row in range(2000)]
+    plan = plan_of(cube(staging(spark, *[{}] * 4000, *without_id)))
+    assert [plan.count(step) for step in ("Exchange hashpartitioning(ad_id", "Sort [")] == [1, 1]
+
+
 def test_too_many_rows_to_collect_is_an_error_and_not_a_part(spark):
     with pytest.raises(DataError, match="more than 2 things"):
         collect_bounded(spark.range(3), 2, "things")
